@@ -37,6 +37,7 @@ from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.warehouse import Warehouse, new_warehouse
 from recordprep.sinks.catalog import append
 from recordprep.sinks.reports import record_status, write_count_reports
+from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import records
 from recordprep.sources.tables import read_table
 
@@ -189,3 +190,135 @@ def run_status_audit(spark: SparkSession, data_dir: str, run_id: str | None = No
     run_id = run_id or new_run_id(run_ts)
     _, wh = _run(spark, data_dir, read_lines(spark, data_dir), run_id, run_ts)
     return wh.read_status(spark).where(F.col("run_id") == F.lit(run_id))
+
+
+def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema, wh: Warehouse,
+               run_id: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+    """Cleanse many logical runs at once, one per value of ``unit``.
+
+    De-duplication is within each unit; a unit with any unreadable birthdate
+    is rejected whole.  Returns the accepted rows of the stored routes (with
+    ``unit`` and ``_ingest_date``) and per-unit statistics.
+    """
+    sources = [s for s, _ in routes]
+    rows = add_load_time(cleansed_registrations(recs, sources, per=[unit]), run_ts)
+    staged = _stage(rows, wh.staging_path(run_id), ["route"])
+    stats = (staged.groupBy(unit)
+             .agg(F.count(F.lit(1)).alias("total"),
+                  F.count_if(F.col("birthday").isNull()).alias("n_bad"),
+                  *[F.count_if(F.col("route") == F.lit(r)).alias(f"n_{r}") for r in [*sources, OTHER]]))
+    rejected = stats.where(F.col("n_bad") > 0).select(unit)
+    accepted = (staged.where(F.col("route").isin(*sources))
+                .join(rejected, unit, "left_anti"))
+    return _with_ingest_date(accepted), stats
+
+
+def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                                  run_ts: datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Load every file that no successful run has loaded, each file on its own.
+
+    A file is done when a succeeded run of the run history lists it, or when
+    an earlier incremental run into the same warehouse accepted it; every
+    accepted and rejected file is recorded with the run, so an immediate
+    second run appends nothing.
+    """
+    run_ts = run_ts or now_ts()
+    run_id = run_id or new_run_id(run_ts)
+    wh = wh or new_warehouse(spark)
+    routes = read_routes(spark, data_dir)
+    schema = output_schema(read_table(spark, data_dir, "output_columns"))
+    done = (read_table(spark, data_dir, "load_runs").where(F.col("status") == "succeeded")
+            .select(F.explode("file_ids").alias("file_id")))
+    log_schema = "run_id string, file_id bigint, status string, n_rows bigint"
+    logged = (read_parquet_or_empty(spark, wh.file_log_path, log_schema)
+              .where(F.col("status") == "accepted").select("file_id"))
+    todo = (read_table(spark, data_dir, "signup_files").select("file_id")
+            .join(done.unionByName(logged), "file_id", "left_anti"))
+    lines = read_lines(spark, data_dir).join(todo, "file_id", "left_semi")
+    try:
+        accepted, stats = _unit_load(spark, records(lines, keep=["file_id"]), "file_id", routes,
+                                     schema, wh, run_id, run_ts)
+        tables = wh.prepare(spark, routes, schema)
+        for source, table in tables.items():
+            append(accepted.where(F.col("route") == F.lit(source)), table)
+        sources = [s for s, _ in routes]
+        stored = sum(F.col(f"n_{s}") for s in sources)
+        log = (todo.join(stats, "file_id", "left")
+               .select(F.lit(run_id).alias("run_id"), "file_id",
+                       F.when(F.coalesce("n_bad", F.lit(0)) > 0, "rejected").otherwise("accepted").alias("status"),
+                       F.when(F.coalesce("n_bad", F.lit(0)) > 0, F.lit(0))
+                       .otherwise(F.coalesce(stored, F.lit(0))).cast("bigint").alias("n_rows")))
+        log.write.mode("append").parquet(wh.file_log_path)
+        n_rows = (spark.read.schema(log_schema).parquet(wh.file_log_path)
+                  .where(F.col("run_id") == F.lit(run_id)).agg(F.sum("n_rows")).first()[0] or 0)
+    except Exception:
+        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
+        raise
+    record_status(spark, wh.audit_path, run_id, run_ts, "succeeded", n_rows)
+    return accepted.select(*LOADED_COLUMNS, "file_id")
+
+
+def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None,
+                   run_id: str | None = None, run_ts: datetime | None = None,
+                   wh: Warehouse | None = None) -> DataFrame:
+    """The daily load for every arrival day in ``[first, last]``, each day its own run.
+
+    All days are computed in one pass keyed by day: a failed day appends
+    nothing and does not stop the others.  Each day gets a status row and
+    its own count reports; days without arrivals succeed with zero rows.
+    """
+    run_ts = run_ts or now_ts()
+    run_id = run_id or new_run_id(run_ts)
+    wh = wh or new_warehouse(spark)
+    routes = read_routes(spark, data_dir)
+    sources = [s for s, _ in routes]
+    schema = output_schema(read_table(spark, data_dir, "output_columns"))
+    lines = read_lines(spark, data_dir)
+    if first is None or last is None:
+        lo, hi = lines.agg(F.min(F.to_date("arrived_at")), F.max(F.to_date("arrived_at"))).first()
+        first, last = first or lo, last or hi
+    if first is None:
+        return _empty_loaded(spark).withColumn("run_day", F.lit(None).cast("date"))
+    start = F.lit(first.isoformat()).cast("timestamp_ntz")
+    end = F.lit((last + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    lines = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+    recs = records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
+    accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
+    tables = wh.prepare(spark, routes, schema)
+    for source, table in tables.items():
+        append(accepted.where(F.col("route") == F.lit(source)), table)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
+    per_day = days.join(stats, "run_day", "left").na.fill(0)
+    ok = F.col("n_bad") == 0
+    (per_day.select(F.concat(F.lit(run_id + "-"), F.col("run_day").cast("string")).alias("run_id"),
+                    run_timestamp(run_ts).alias("run_ts"),
+                    F.when(ok, "succeeded").otherwise("failed").alias("status"),
+                    F.when(ok, sum(F.col(f"n_{s}") for s in sources)).otherwise(0).cast("bigint").alias("n_rows"))
+     .write.mode("append").parquet(wh.audit_path))
+    labels = [("Total", "total")] + [(s.capitalize(), f"n_{s}") for s in sources] + [(OTHER, f"n_{OTHER}")]
+    stack = ", ".join(f"'{lab}', {c}" for lab, c in labels)
+    reports = (per_day.selectExpr("run_day", f"stack({len(labels)}, {stack}) AS (label, n)")
+               .select("run_day", F.concat(F.lower("label")).alias("report"),
+                       format_count("label", "n").alias("value")))
+    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_day", "report").text(f"{wh.report_dir}/daily"))
+    return accepted.select(F.col("run_day"), "customer", "birthday", "nationality", "sex", "route",
+                           "_created_at", "_ingest_date")
+
+
+def loadable_rows(lines: DataFrame, sources: list[str], run_ts: datetime) -> DataFrame:
+    """Rows a lenient run would append: stored routes, readable birthdays, stamped."""
+    rows = add_load_time(cleansed_registrations(records(lines), sources), run_ts)
+    return _with_ingest_date(rows.where(F.col("route").isin(*sources) & F.col("birthday").isNotNull())
+                             ).select(*LOADED_COLUMNS)
+
+
+def load_into(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | None = None,
+              run_ts: datetime | None = None, lenient: bool = True) -> LoadOutcome:
+    """Run the batch load over all delivered lines into an existing warehouse."""
+    run_ts = run_ts or now_ts()
+    run_id = run_id or new_run_id(run_ts)
+    schema = output_schema(read_table(spark, data_dir, "output_columns"))
+    files = read_table(spark, data_dir, "signup_files") if lenient else None
+    return load_registrations(spark, read_lines(spark, data_dir), read_routes(spark, data_dir), schema,
+                              wh, run_id, run_ts, lenient=lenient, files=files)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordprep.operators.schema import ddl
 from recordprep.sinks.catalog import ensure_namespace, ensure_table
 from recordprep.sinks.reports import RUN_STATUS_SCHEMA
-from recordprep.sinks.storage import new_name, new_work_dir
+from recordprep.sinks.storage import new_name, new_work_dir, read_parquet_or_empty
 
 PARTITION_COLS = [("_ingest_date", "date")]
 
@@ -58,7 +58,7 @@ class Warehouse:
         return tables
 
     def read_status(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(RUN_STATUS_SCHEMA)).parquet(self.audit_path)
+        return read_parquet_or_empty(spark, self.audit_path, ddl(RUN_STATUS_SCHEMA))
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "registrations") -> Warehouse:
