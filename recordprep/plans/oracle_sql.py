@@ -68,3 +68,311 @@ cleansed AS (
 """
 
 CLEANSED_REGISTRATIONS = "WITH " + CLEANSED_CTE + " SELECT * FROM cleansed"
+
+ROUTE_OF_RAW = (f"CASE WHEN lower({_strip('platform')}) IN (SELECT source FROM active) "
+                f"THEN lower({_strip('platform')}) ELSE 'other' END")
+
+RECORD_COLS = "name, second_name, lastname, birthdate, nationality, sex, platform"
+
+SCAN_REGISTRATION_FILES = "WITH " + RECORDS_CTE + f"""
+SELECT file_id, line_no, {RECORD_COLS}, n_fields FROM records"""
+
+RAGGED_LINE_REPORT = """
+SELECT l.file_id, f.file_name, l.line_no, CAST(len(string_split(l.line, ';')) AS INTEGER) AS n_fields, l.line
+FROM reg_lines l LEFT JOIN signup_files f ON l.file_id = f.file_id
+WHERE l.line_no > 1 AND len(string_split(l.line, ';')) <> 7"""
+
+STREAMING_RAGGED_QUARANTINE = """
+SELECT file_id, line_no, CAST(len(string_split(line, ';')) AS INTEGER) AS n_fields, line
+FROM reg_lines WHERE line_no > 1 AND len(string_split(line, ';')) <> 7"""
+
+REQUIRE_FIELDS = "WITH " + RECORDS_CTE + f" SELECT file_id, line_no, {RECORD_COLS} FROM kept"
+
+DISTINCT_RAW_ROWS = "WITH " + CLEANSED_CTE + " SELECT * FROM distinct_raw"
+
+STRIP_NOISE_SYMBOLS = "WITH " + RECORDS_CTE + f"""
+SELECT file_id, line_no, {_strip('name')} AS name, {_strip('second_name')} AS second_name,
+       {_strip('lastname')} AS lastname, birthdate, {_strip('nationality')} AS nationality,
+       {_strip('sex')} AS sex, {_strip('platform')} AS platform
+FROM records"""
+
+MERGE_CUSTOMER_NAMES = "WITH " + RECORDS_CTE + f" SELECT file_id, line_no, {CUSTOMER_EXPR} AS customer FROM records"
+
+NORMALIZE_BIRTHDATE = "WITH " + RECORDS_CTE + f"""
+SELECT file_id, line_no, birthdate, (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday
+FROM records"""
+
+UNPARSEABLE_BIRTHDATES = "WITH " + RECORDS_CTE + f"""
+SELECT k.file_id, f.file_name, k.line_no, k.birthdate
+FROM kept k LEFT JOIN signup_files f ON k.file_id = f.file_id
+WHERE (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) IS NULL"""
+
+ROUTE_LABEL = "WITH " + RECORDS_CTE + f"""
+SELECT file_id, line_no, platform, lower({_strip('platform')}) AS route_key, {ROUTE_OF_RAW} AS route
+FROM records"""
+
+ROUTE_MATCH = "WITH " + CLEANSED_CTE + """
+SELECT customer, birthday, nationality, sex FROM cleansed WHERE route = 'facebook'"""
+
+ROUTE_OTHER = "WITH " + CLEANSED_CTE + """
+SELECT customer, birthday, nationality, sex, platform FROM cleansed WHERE route = 'other'"""
+
+COUNT_GLOBAL = "WITH " + CLEANSED_CTE + " SELECT count(*) AS n FROM cleansed"
+
+CONFIG_DRIVEN_ROUTES = "WITH " + CLEANSED_CTE + """,
+branches AS (
+  SELECT lower(source) AS route, target_table FROM platform_routes
+  WHERE active AND lower(source) NOT IN ('other', 'total')
+  UNION ALL SELECT 'other', NULL
+)
+SELECT b.route, b.target_table, (SELECT count(*) FROM cleansed c WHERE c.route = b.route) AS n_rows
+FROM branches b"""
+
+ROUTE_COUNT_REPORTS = "WITH " + CLEANSED_CTE + """,
+counts AS (
+  SELECT 'Total' AS label, count(*) AS n FROM cleansed
+  UNION ALL SELECT 'Pinterest', count_if(route = 'pinterest') FROM cleansed
+  UNION ALL SELECT 'Facebook', count_if(route = 'facebook') FROM cleansed
+  UNION ALL SELECT 'other', count_if(route = 'other') FROM cleansed
+)
+SELECT label, n, label || ' count: ' || CAST(n AS VARCHAR) AS value FROM counts"""
+
+DEDUPE_AFTER_CLEANSING = "WITH " + CLEANSED_CTE + """
+SELECT customer, birthday, nationality, sex, route, count(*) AS n_variants FROM cleansed GROUP BY ALL"""
+
+NEAR_DUPLICATE_GROUPS = "WITH " + CLEANSED_CTE + """
+SELECT lower(customer) AS name_key, birthday, count(*) AS n_rows,
+       count(DISTINCT customer) AS n_spellings, count(DISTINCT route) AS n_routes
+FROM cleansed WHERE birthday IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+CROSS_PLATFORM_CUSTOMERS = "WITH " + CLEANSED_CTE + """
+SELECT customer, birthday, count_if(route = 'facebook') AS n_facebook,
+       count_if(route = 'pinterest') AS n_pinterest, count_if(route = 'other') AS n_other
+FROM cleansed WHERE birthday IS NOT NULL GROUP BY 1, 2
+HAVING count_if(route = 'facebook') > 0 AND count_if(route = 'pinterest') > 0"""
+
+LATE_FILE_REPORT = """
+SELECT f.file_id, f.file_name, f.exported_at, f.arrived_at,
+       (epoch_us(f.arrived_at) - epoch_us(f.exported_at)) / 3600000000.0 AS delay_hours,
+       (SELECT count(*) FROM reg_lines l WHERE l.file_id = f.file_id AND l.line_no > 1) AS n_records
+FROM signup_files f
+WHERE epoch_us(f.arrived_at) - epoch_us(f.exported_at) > 86400000000"""
+
+REGISTRATIONS_PER_DAY_ROUTE = "WITH " + RECORDS_CTE + f"""
+SELECT CAST(arrived_at AS DATE) AS arrival_date, {ROUTE_OF_RAW} AS route, count(*) AS n_records,
+       count(DISTINCT ({RECORD_COLS})) AS n_distinct
+FROM kept GROUP BY 1, 2"""
+
+NATIONALITY_ROUTE_COUNTS = "WITH " + CLEANSED_CTE + """
+SELECT nationality, route, count(*) AS n_rows FROM cleansed GROUP BY 1, 2"""
+
+BIRTH_DECADE_BY_ROUTE = "WITH " + CLEANSED_CTE + """
+SELECT CAST(floor(year(birthday) / 10) * 10 AS INTEGER) AS decade, route, count(*) AS n_rows
+FROM cleansed GROUP BY 1, 2"""
+
+SEX_BY_ROUTE = "WITH " + CLEANSED_CTE + " SELECT sex, route, count(*) AS n_rows FROM cleansed GROUP BY 1, 2"
+
+AMBIGUOUS_BIRTHDATES = "WITH " + RECORDS_CTE + rf""",
+texts AS (SELECT birthdate, count(*) AS n_rows FROM kept GROUP BY 1),
+read AS (
+  SELECT birthdate, n_rows, {DASHED} AS dd FROM texts
+)
+SELECT birthdate, CAST(try_strptime(dd, '%m-%d-%Y') AS DATE) AS month_first,
+       CAST(try_strptime(dd, '%d-%m-%Y') AS DATE) AS day_first, n_rows
+FROM read
+WHERE regexp_full_match(dd, '\d{{1,2}}-\d{{1,2}}-\d{{4}}')
+  AND try_strptime(dd, '%m-%d-%Y') IS NOT NULL AND try_strptime(dd, '%d-%m-%Y') IS NOT NULL
+  AND try_strptime(dd, '%m-%d-%Y') <> try_strptime(dd, '%d-%m-%Y')"""
+
+NOISE_SYMBOL_REPORT = "WITH " + RECORDS_CTE + ", u AS (" + " UNION ALL ".join(
+    f"SELECT '{f}' AS field, count_if(regexp_matches({f}, '{NOISE_CLASS}')) AS n_rows, "
+    f"coalesce(sum(length({f}) - length({_strip(f)})), 0) AS n_chars FROM records"
+    for f in ["name", "second_name", "lastname", "nationality", "sex", "platform"]) + ") SELECT * FROM u"
+
+PLATFORM_SPELLING_MAP = "WITH " + RECORDS_CTE + f"""
+SELECT platform, {ROUTE_OF_RAW} AS route, count(*) AS n_rows FROM kept GROUP BY 1, 2"""
+
+UNKNOWN_PLATFORMS = "WITH " + RECORDS_CTE + rf""",
+k AS (SELECT lower({_strip('platform')}) AS route_key FROM kept)
+SELECT route_key, count(*) AS n_rows,
+       regexp_replace(route_key, '^\s+|\s+$', '', 'g') IN (SELECT source FROM active) AS near_miss
+FROM k WHERE route_key NOT IN (SELECT source FROM active) GROUP BY 1"""
+
+TOP_REPEAT_CUSTOMERS = "WITH " + RECORDS_CTE + f""",
+g AS (
+  SELECT {CUSTOMER_EXPR} AS customer, (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday,
+         count(*) AS n_rows
+  FROM kept GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, customer ASC, birthday ASC NULLS LAST) AS INTEGER)
+         AS rank_no, customer, birthday, n_rows
+FROM g ORDER BY rank_no LIMIT 20"""
+
+FIRST_SEEN_CTE = RECORDS_CTE + f""",
+seen AS (
+  SELECT file_id, arrived_at, {CUSTOMER_EXPR} AS customer,
+         (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday
+  FROM kept
+)"""
+
+CUSTOMER_FIRST_SEEN = "WITH " + FIRST_SEEN_CTE + """
+SELECT customer, birthday, min(arrived_at) AS first_arrived_at,
+       arg_min(file_id, (arrived_at, file_id)) AS first_file_id, count(DISTINCT file_id) AS n_files
+FROM seen WHERE birthday IS NOT NULL GROUP BY 1, 2"""
+
+STREAMING_FIRST_SEEN_CUSTOMERS = "WITH " + FIRST_SEEN_CTE + """
+SELECT customer, birthday, arg_min(file_id, (arrived_at, file_id)) AS first_file_id,
+       min(arrived_at) AS first_arrived_at
+FROM seen WHERE birthday IS NOT NULL GROUP BY 1, 2"""
+
+ROLLING_DAILY_SIGNUPS = "WITH " + RECORDS_CTE + """,
+daily AS (SELECT CAST(arrived_at AS DATE) AS arrival_date, count(*) AS n FROM kept GROUP BY 1),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY)) AS DATE) AS arrival_date
+  FROM daily
+),
+filled AS (SELECT c.arrival_date, coalesce(d.n, 0) AS n_records FROM cal c LEFT JOIN daily d USING (arrival_date))
+SELECT arrival_date, n_records,
+       CAST(sum(n_records) OVER (ORDER BY arrival_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS n_7day
+FROM filled"""
+
+CHANNEL_ROUTE_MIX = "WITH " + RECORDS_CTE + f""",
+m AS (
+  SELECT f.platform_hint, {ROUTE_OF_RAW} AS route, count(*) AS n_rows
+  FROM kept k LEFT JOIN signup_files f ON k.file_id = f.file_id GROUP BY 1, 2
+)
+SELECT platform_hint, route, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY platform_hint) AS share FROM m"""
+
+REDELIVERED_FILES = """
+WITH names AS (
+  SELECT file_name, count(*) AS n_copies, arg_min(file_id, (arrived_at, file_id)) AS first_file_id,
+         min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+  FROM signup_files GROUP BY 1 HAVING count(*) >= 2
+),
+content AS (
+  SELECT f.file_name, list(l.line_no || ':' || l.line ORDER BY l.line_no) AS body
+  FROM signup_files f LEFT JOIN reg_lines l ON l.file_id = f.file_id
+  WHERE f.file_name IN (SELECT file_name FROM names)
+  GROUP BY f.file_id, f.file_name
+)
+SELECT n.file_name, n.n_copies, n.first_file_id, n.first_arrived_at, n.last_arrived_at,
+       (SELECT count(DISTINCT body) FROM content c WHERE c.file_name = n.file_name) = 1 AS same_content
+FROM names n"""
+
+FILE_RECONCILIATION = "WITH " + RECORDS_CTE + rf""",
+dist AS (
+  SELECT file_id, {RECORD_COLS}, count(*) AS c FROM kept GROUP BY ALL
+),
+per_dist AS (
+  SELECT file_id, count(*) AS n_distinct,
+         coalesce(sum(c) FILTER (WHERE (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) IS NULL), 0) AS n_bad_date,
+         count_if({ROUTE_OF_RAW} = 'facebook') AS n_facebook,
+         count_if({ROUTE_OF_RAW} = 'pinterest') AS n_pinterest,
+         count_if({ROUTE_OF_RAW} = 'other') AS n_other
+  FROM dist GROUP BY 1
+),
+per_line AS (
+  SELECT l.file_id, count(*) AS n_lines, count_if(l.line_no > 1) AS n_records,
+         count_if(l.line_no > 1 AND len(string_split(l.line, ';')) <> 7) AS n_ragged
+  FROM reg_lines l GROUP BY 1
+),
+per_kept AS (SELECT file_id, count(*) AS n_kept FROM kept GROUP BY 1)
+SELECT f.file_id, coalesce(pl.n_lines, 0) AS n_lines, coalesce(pl.n_records, 0) AS n_records,
+       coalesce(pl.n_ragged, 0) AS n_ragged,
+       coalesce(pl.n_records, 0) - coalesce(pk.n_kept, 0) AS n_incomplete,
+       coalesce(pk.n_kept, 0) AS n_kept, coalesce(pd.n_distinct, 0) AS n_distinct,
+       CAST(coalesce(pd.n_bad_date, 0) AS BIGINT) AS n_bad_date,
+       coalesce(pd.n_facebook, 0) AS n_facebook, coalesce(pd.n_pinterest, 0) AS n_pinterest,
+       coalesce(pd.n_other, 0) AS n_other
+FROM signup_files f
+LEFT JOIN per_line pl ON pl.file_id = f.file_id
+LEFT JOIN per_kept pk ON pk.file_id = f.file_id
+LEFT JOIN per_dist pd ON pd.file_id = f.file_id"""
+
+FILE_INTEGRITY_CHECK = """
+WITH per AS (
+  SELECT file_id, count(*) AS n, sum(octet_length(encode(line))) AS bytes,
+         max(CASE WHEN line_no = 1 THEN line END) AS header
+  FROM reg_lines GROUP BY 1
+)
+SELECT f.file_id,
+  coalesce(p.n IS NOT NULL AND regexp_replace(p.header, '^\\x{FEFF}', '') =
+           'name;second_name;lastname;birthdate;nationality;sex;platform', false) AS header_ok,
+  coalesce(p.n IS NOT NULL AND f.has_bom = starts_with(p.header, chr(65279)), false) AS bom_ok,
+  coalesce(p.n IS NOT NULL AND f.n_bytes = p.bytes + p.n * CASE f.line_ending WHEN 'CRLF' THEN 2
+                                                                  WHEN 'LF' THEN 1 END, false) AS size_ok
+FROM signup_files f LEFT JOIN per p ON p.file_id = f.file_id"""
+
+ATTEMPTS_CTE = """
+attempts AS (
+  SELECT DISTINCT run_id, started_at, status, unnest(file_ids) AS file_id FROM load_runs
+)"""
+
+FILES_PENDING_LOAD = "WITH " + ATTEMPTS_CTE + """
+SELECT file_id, file_name, arrived_at FROM signup_files
+WHERE file_id NOT IN (SELECT file_id FROM attempts WHERE file_id IS NOT NULL)"""
+
+RESUME_AFTER_STOP = "WITH " + ATTEMPTS_CTE + """,
+per AS (
+  SELECT file_id, count(*) AS attempts, bool_or(status = 'succeeded') AS ok,
+         arg_max(run_id, (started_at, run_id)) AS last_run_id,
+         arg_max(status, (started_at, run_id)) AS last_status
+  FROM attempts GROUP BY 1
+)
+SELECT p.file_id, f.file_name, p.attempts, p.last_run_id, p.last_status
+FROM per p LEFT JOIN signup_files f ON f.file_id = p.file_id WHERE NOT p.ok"""
+
+RUN_HISTORY_SUMMARY = """
+SELECT status, count(*) AS n_runs, CAST(coalesce(sum(len(file_ids)), 0) AS BIGINT) AS n_file_slots,
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS avg_seconds
+FROM load_runs GROUP BY 1"""
+
+REVIEW_LABEL_SUMMARY = """
+SELECT reviewer, count(*) AS n_reviews, count_if(same_person) AS n_same,
+       count_if(same_person) / count(*) AS same_share,
+       count_if(file_id_a = file_id_b AND line_no_a = line_no_b) AS n_identical_pair
+FROM pair_reviews GROUP BY 1"""
+
+TARGET_TABLE_DUPLICATES = """
+SELECT customer, birthday, nationality, sex, route, count(*) AS n_rows,
+       min(_created_at) AS first_created_at, max(_created_at) AS last_created_at
+FROM registered_customers GROUP BY ALL HAVING count(*) >= 2"""
+
+SIDE_INPUT_MULTIPLY = """
+SELECT value_id, value, value * (SELECT params['multiplier'] FROM job_params WHERE param_set = 'default')
+       AS result
+FROM int_values"""
+
+ADD_CONSTANT_TWICE = """
+SELECT value_id, CAST(1 AS BIGINT) AS constant, value + 1 AS result FROM int_values
+UNION ALL
+SELECT value_id, CAST(10 AS BIGINT), value + 10 FROM int_values"""
+
+SINGLETON_PARAM_GUARD = """
+WITH g AS (
+  SELECT param_set, count(*) AS n_rows, bool_or(map_contains(params, 'multiplier')) AS has,
+         max(params['multiplier']) AS v
+  FROM job_params GROUP BY 1
+)
+SELECT param_set, n_rows, (n_rows = 1 AND coalesce(has, false)) AS has_multiplier,
+       CASE WHEN n_rows = 1 AND coalesce(has, false) THEN v END AS multiplier,
+       (n_rows = 1 AND coalesce(has, false)) AS usable
+FROM g"""
+
+PER_FILE_CLEANSED_CTE = RECORDS_CTE + f""",
+file_distinct AS (
+  SELECT file_id, {RECORD_COLS} FROM kept GROUP BY ALL
+),
+file_cleansed AS (
+  SELECT file_id, {ROUTE_OF_RAW} AS route FROM file_distinct
+)"""
+
+STREAMING_ROUTE_COUNTS = "WITH " + PER_FILE_CLEANSED_CTE + """,
+branches AS (SELECT source AS route FROM active WHERE source NOT IN ('other', 'total') UNION ALL SELECT 'other')
+SELECT b.route, (SELECT count(*) FROM file_cleansed c WHERE c.route = b.route) AS n_rows FROM branches b"""
+
+STREAMING_HOURLY_ARRIVALS = """
+SELECT date_trunc('hour', arrived_at) AS window_start,
+       date_trunc('hour', arrived_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_records, count(DISTINCT file_id) AS n_files
+FROM reg_lines WHERE line_no > 1 GROUP BY 1, 2"""
