@@ -30,17 +30,26 @@ def write_text_lines(df: DataFrame, col: str, path: str, suffix: str = ".txt",
                      mode: str = "overwrite") -> None:
     """One line per row, no header and no quoting, in sharded files ending in ``suffix``.
 
-    NULL becomes an empty line.
+    NULL becomes an empty line.  Spark's text writer keeps empty lines (the
+    CSV writer drops them) but always names its shards ``.txt``, so for
+    another suffix the shards this call just committed are renamed.
     """
     text = F.coalesce(F.col(col).cast("string"), F.lit(""))
-    out = df.select(text.alias("value"))
-    if suffix == ".txt":
-        out.write.mode(mode).text(path)
-    else:
-        (out.write.mode(mode).option("quote", "").option("escape", "")
-         .option("emptyValue", "").option("nullValue", "").option("header", False)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .option("extension", suffix.lstrip(".")).csv(path))
+    df.select(text.alias("value")).write.mode(mode).text(path)
+    if suffix != ".txt":
+        rename_suffix(df.sparkSession, path, ".txt", suffix)
+
+
+def rename_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files of ``folder`` ending in ``old`` to end in ``new``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        p = status.getPath()
+        name = p.getName()
+        if name.startswith("part-") and name.endswith(old):
+            fs.rename(p, jvm.org.apache.hadoop.fs.Path(root, name[: -len(old)] + new))
 
 
 def status_row(spark: SparkSession, run_id: str, run_ts: datetime, status: str, n_rows: int) -> DataFrame:
