@@ -36,7 +36,7 @@ from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.warehouse import Warehouse, new_warehouse
 from recordprep.sinks.catalog import append
-from recordprep.sinks.reports import record_status, write_count_reports
+from recordprep.sinks.reports import record_status, run_concurrently, write_count_reports
 from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import records
 from recordprep.sources.tables import read_table
@@ -111,9 +111,10 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
              .write.mode("overwrite").parquet(wh.quarantine_path(f"birthdates/{run_id}")))
         tables = wh.prepare(spark, routes, schema)
         names = [n for n, _ in schema]
-        for source, table in tables.items():
-            append(_with_ingest_date(staged.where((F.col("route") == F.lit(source)) & keep)
-                                     .select(*names, "route")), table)
+        run_concurrently([
+            lambda s=source, t=table: append(_with_ingest_date(
+                staged.where((F.col("route") == F.lit(s)) & keep).select(*names, "route")), t)
+            for source, table in tables.items()])
         n_rows = sum(by_route[s] for s in sources) - (st["bad_stored"] if lenient else 0)
         write_count_reports(reports_frame(spark, st["total"], by_route, sources),
                             report_dir or wh.report_dir)
@@ -213,6 +214,13 @@ def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema,
     return _with_ingest_date(accepted), stats
 
 
+def _append_by_route(spark: SparkSession, wh: Warehouse, routes, schema, rows: DataFrame) -> None:
+    """Append each source's rows to its table; the per-table jobs run concurrently."""
+    tables = wh.prepare(spark, routes, schema)
+    run_concurrently([lambda s=source, t=table: append(rows.where(F.col("route") == F.lit(s)), t)
+                      for source, table in tables.items()])
+
+
 def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: str | None = None,
                                   run_ts: datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
     """Load every file that no successful run has loaded, each file on its own.
@@ -238,9 +246,7 @@ def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: st
     try:
         accepted, stats = _unit_load(spark, records(lines, keep=["file_id"]), "file_id", routes,
                                      schema, wh, run_id, run_ts)
-        tables = wh.prepare(spark, routes, schema)
-        for source, table in tables.items():
-            append(accepted.where(F.col("route") == F.lit(source)), table)
+        _append_by_route(spark, wh, routes, schema, accepted)
         sources = [s for s, _ in routes]
         stored = sum(F.col(f"n_{s}") for s in sources)
         log = (todo.join(stats, "file_id", "left")
@@ -284,9 +290,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     lines = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
     recs = records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
     accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
-    tables = wh.prepare(spark, routes, schema)
-    for source, table in tables.items():
-        append(accepted.where(F.col("route") == F.lit(source)), table)
+    _append_by_route(spark, wh, routes, schema, accepted)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
     per_day = days.join(stats, "run_day", "left").na.fill(0)
     ok = F.col("n_bad") == 0
@@ -298,10 +302,9 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     labels = [("Total", "total")] + [(s.capitalize(), f"n_{s}") for s in sources] + [(OTHER, f"n_{OTHER}")]
     stack = ", ".join(f"'{lab}', {c}" for lab, c in labels)
     reports = (per_day.selectExpr("run_day", f"stack({len(labels)}, {stack}) AS (label, n)")
-               .select("run_day", F.concat(F.lower("label")).alias("report"),
-                       format_count("label", "n").alias("value")))
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_day", "report").text(f"{wh.report_dir}/daily"))
+               .select("run_day", format_count("label", "n").alias("value")))
+    (reports.repartition(spark.sparkContext.defaultParallelism, "run_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_day").text(f"{wh.report_dir}/daily"))
     return accepted.select(F.col("run_day"), "customer", "birthday", "nationality", "sex", "route",
                            "_created_at", "_ingest_date")
 

@@ -27,25 +27,34 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Records sharing a lower-cased name and a birthday are linked to their
     group's smallest record (a star, never all pairs); confirmed review
     pairs add edges; connected components give each record its cluster.
+    Nodes and starting edges are written once to the shared folder, so the
+    scan and cleansing run once however many rounds the components take.
     """
+    work = new_work_dir(spark, "components")
     recs = require_fields(raw_records(spark, data_dir))
-    nodes = recs.select(_node().alias("node"), F.lower(customer_name()).alias("k"),
-                        normalize_date("birthdate").alias("birthday"))
+    nodes = _stage(recs.select("file_id", "line_no", F.lower(customer_name()).alias("k"),
+                               normalize_date("birthdate").alias("birthday")), f"{work}/nodes")
     keyed = nodes.where(F.col("birthday").isNotNull())
-    heads = keyed.groupBy("k", "birthday").agg(F.min("node").alias("head"))
-    name_edges = keyed.join(heads, ["k", "birthday"]).select(F.col("node").alias("a"), F.col("head").alias("b"))
-    node_ids = nodes.select("node")
+    heads = keyed.groupBy("k", "birthday").agg(F.min(_node()).alias("head"))
+    name_edges = keyed.join(heads, ["k", "birthday"]).select(_node().alias("a"), F.col("head").alias("b"))
+    ids = nodes.select("file_id", "line_no")
     reviews = (read_table(spark, data_dir, "pair_reviews").where(F.col("same_person"))
+               .select("file_id_a", "line_no_a", "file_id_b", "line_no_b")
+               .join(ids.toDF("file_id_a", "line_no_a"), ["file_id_a", "line_no_a"], "left_semi")
+               .join(ids.toDF("file_id_b", "line_no_b"), ["file_id_b", "line_no_b"], "left_semi")
                .select(_node("file_id_a", "line_no_a").alias("a"), _node("file_id_b", "line_no_b").alias("b")))
-    reviews = (reviews.join(node_ids.withColumnRenamed("node", "a"), "a", "left_semi")
-               .join(node_ids.withColumnRenamed("node", "b"), "b", "left_semi"))
-    comps = connected_components(node_ids, name_edges.unionByName(reviews.select("a", "b")),
-                                 new_work_dir(spark, "components"))
+    edges = _stage(name_edges.unionByName(reviews), f"{work}/edges")
+    comps = connected_components(nodes.select(_node().alias("node")), edges, work)
     return comps.select(F.col("node.file_id").alias("file_id"), F.col("node.line_no").alias("line_no"),
                         F.col("component.file_id").alias("cluster_file_id"),
                         F.col("component.line_no").alias("cluster_line_no"))
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct (customer, birthday) per route."""
     return (cleansed(spark, data_dir).groupBy("route")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,28 @@ RUN_STATUS_SCHEMA = [("run_id", "string"), ("run_ts", "timestamp_ntz"),
 def write_count_reports(reports: DataFrame, report_dir: str) -> None:
     """One one-line text output ``count_<label>`` per label, replacing the last run's.
 
-    ``reports`` has ``label`` and ``value`` and a handful of rows; each
-    report is written as its own folder in overwrite mode.
+    ``reports`` has ``label`` and ``value`` and a handful of rows.  The
+    reports are tiny, independent jobs, so they are submitted concurrently.
     """
-    for r in reports.select("label").collect():
-        label = r["label"]
+    labels = [r["label"] for r in reports.select("label").collect()]
+
+    def write(label: str) -> None:
         (reports.where(F.col("label") == F.lit(label)).select("value").coalesce(1)
          .write.mode("overwrite").text(f"{report_dir}/count_{label.lower()}"))
 
+    run_concurrently([lambda lab=lab: write(lab) for lab in labels])
+
+
+def run_concurrently(jobs: list, max_workers: int = 8) -> None:
+    """Run small, independent Spark jobs from several driver threads and wait for all."""
+    if len(jobs) <= 1:
+        for job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
 
 def write_text_lines(df: DataFrame, col: str, path: str, suffix: str = ".txt",
                      mode: str = "overwrite") -> None:
