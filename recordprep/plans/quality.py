@@ -94,14 +94,23 @@ def sample_for_review(spark: SparkSession, data_dir: str, fraction: float = 0.01
 
 
 def duplicate_pair_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
-    """Train on reviews whose id is not a multiple of ``holdout_mod``, predict the rest."""
-    lines = read_table(spark, data_dir, "reg_lines").select("file_id", "line_no", "line")
+    """Train on reviews whose id is not a multiple of ``holdout_mod``, predict the rest.
+
+    The line table is shuffled once, to keep only reviewed lines; both
+    sides of every pair are then looked up in that much smaller set, which
+    is written once because training and scoring both read it.
+    """
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    wanted = (reviews.select(F.col("file_id_a").alias("file_id"), F.col("line_no_a").alias("line_no"))
+              .unionByName(reviews.select(F.col("file_id_b").alias("file_id"), F.col("line_no_b").alias("line_no")))
+              .distinct())
+    lines = _stage(read_table(spark, data_dir, "reg_lines").select("file_id", "line_no", "line")
+                   .join(wanted, ["file_id", "line_no"], "left_semi"), new_work_dir(spark, "pair-lines"))
     la = lines.select(F.col("file_id").alias("file_id_a"), F.col("line_no").alias("line_no_a"),
                       F.col("line").alias("line_a"))
     lb = lines.select(F.col("file_id").alias("file_id_b"), F.col("line_no").alias("line_no_b"),
                       F.col("line").alias("line_b"))
-    pairs = (read_table(spark, data_dir, "pair_reviews")
-             .join(la, ["file_id_a", "line_no_a"]).join(lb, ["file_id_b", "line_no_b"])
+    pairs = (reviews.join(la, ["file_id_a", "line_no_a"]).join(lb, ["file_id_b", "line_no_b"])
              .select("review_id", "same_person", F.col("same_person").cast("double").alias("label"),
                      "line_a", "line_b"))
     feats = pair_features(pairs)

@@ -155,5 +155,18 @@ def route_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """A bounded number of cleansed rows for a person to look at."""
-    return cleansed(spark, data_dir).select("customer", "birthday", "nationality", "sex", "route").limit(n)
+    """A bounded number of cleansed rows for a person to look at.
+
+    The first few thousand complete records are de-duplicated and cleansed
+    on their own, which is enough unless repeats are very dense; each such
+    row is one of the full run's rows, so the preview is a sub-bag of it.
+    Only when that small probe yields fewer than ``n`` rows does the whole
+    input get cleansed.
+    """
+    src = sources(spark, data_dir)
+    cols = ["customer", "birthday", "nationality", "sex", "route"]
+    probe_records = C.require_fields(raw_records(spark, data_dir)).limit(max(50 * n, 1000))
+    probe = C.cleansed_registrations(probe_records, src).select(*cols).limit(n)
+    if probe.count() >= n:
+        return probe
+    return cleansed(spark, data_dir).select(*cols).limit(n)

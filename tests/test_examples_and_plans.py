@@ -87,3 +87,13 @@ def test_day_filter_reaches_the_scan(spark, sf001):
 def test_hot_key_aggregates_partially(spark, sf001):
     plan = physical(reports.dedupe_after_cleansing(spark, sf001))
     assert "partial_count" in plan
+
+
+def test_preview_is_a_bounded_sub_bag(spark, sf001):
+    from collections import Counter
+    full = Counter(registrations.cleansed_registrations(spark, sf001)
+                   .select("customer", "birthday", "nationality", "sex", "route").collect())
+    for n in (5, 20):
+        rows = Counter(registrations.preview_rows(spark, sf001, n).collect())
+        assert sum(rows.values()) == min(n, sum(full.values()))
+        assert all(full[r] >= c for r, c in rows.items())
