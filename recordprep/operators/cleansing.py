@@ -80,14 +80,15 @@ def cleanse(df: DataFrame, sources: list[str], keep: list[str] | None = None,
 
 
 def cleansed_registrations(records: DataFrame, sources: list[str],
-                           per: list[str] | None = None) -> DataFrame:
+                           per: list[str] | None = None, raw: list[str] | None = None) -> DataFrame:
     """Required fields, raw de-duplication, then cleansing and routing.
 
     ``per`` names columns (such as ``file_id``) within which duplicates are
-    removed; by default the whole input is one run.
+    removed; by default the whole input is one run.  ``raw`` names raw
+    fields to carry along unchanged, for tracing a row back to its text.
     """
     kept = require_fields(records).select(*(per or []), *RECORD_FIELDS)
-    return cleanse(distinct_raw(kept, keys=per), sources, keep=per)
+    return cleanse(distinct_raw(kept, keys=per), sources, keep=(per or []) + (raw or []))
 
 
 def run_timestamp(run_ts: datetime | str) -> Column:

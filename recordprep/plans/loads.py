@@ -83,7 +83,7 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
     sources = [s for s, _ in routes]
     try:
         recs = records(lines)
-        rows = add_load_time(cleansed_registrations(recs, sources), run_ts)
+        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"]), run_ts)
         staged = _stage(rows, wh.staging_path(run_id), ["route"])
         aggs = [F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("birthday").isNull()).alias("bad"),
@@ -102,7 +102,8 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
         keep = F.col("route").isin(*sources)
         if lenient and st["bad"]:
             keep = keep & F.col("birthday").isNotNull()
-            bad = require_fields(recs).where(normalize_date("birthdate").isNull())
+            bad_texts = staged.where(F.col("birthday").isNull()).select("birthdate").distinct()
+            bad = require_fields(recs).join(bad_texts, "birthdate", "left_semi")
             if files is not None:
                 bad = bad.join(files.select("file_id", "file_name"), "file_id", "left")
             else:

@@ -20,6 +20,8 @@ from recordprep.operators import routing as R
 from recordprep.operators.schema import conform, output_schema, to_json_text
 from recordprep.plans.common import cleansed, lines, now_ts, raw_records, sources
 from recordprep.sources.lines import RECORD_FIELDS
+from recordprep.sinks.reports import write_count_reports
+from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.tables import read_table
 
 NAME_FIELDS = ["name", "second_name", "lastname", "nationality", "sex", "platform"]
@@ -149,9 +151,20 @@ def config_driven_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(F.broadcast(targets), "route").select("route", "target_table", "n_rows")
 
 
-def route_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four labelled counts: Total, one per source, and other."""
-    return R.count_reports(cleansed(spark, data_dir), sources(spark, data_dir))
+def route_count_reports(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Four labelled counts: Total, one per source, and other.
+
+    Each count is also written as a one-line text report ``count_<label>``
+    under ``report_dir`` (a fresh shared folder by default), replacing any
+    earlier report of that name.  The counts are computed once, in one
+    global aggregate, and the returned rows are read back from it.
+    """
+    counts = R.count_reports(cleansed(spark, data_dir), sources(spark, data_dir))
+    out = report_dir or new_work_dir(spark, "route-counts")
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    written = spark.read.parquet(f"{out}/counts")
+    write_count_reports(written, out)
+    return written
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -150,14 +150,19 @@ def top_repeat_customers(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 
 def customer_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First file and arrival of each cleansed customer and birthday."""
+    """First file and arrival of each cleansed customer and birthday.
+
+    Two plain aggregates: first per (customer, birthday, file), then per
+    (customer, birthday), where the earliest (arrival, file) pair wins and
+    the number of first-level rows is the number of files.
+    """
     recs = complete_records(spark, data_dir, keep=["file_id", "arrived_at"])
-    first = F.min(F.struct("arrived_at", "file_id"))
-    return (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
-                        normalize_date("birthdate").alias("birthday"))
-            .where(F.col("birthday").isNotNull())
-            .groupBy("customer", "birthday")
-            .agg(first.alias("_first"), F.count_distinct("file_id").alias("n_files"))
+    per_file = (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
+                            normalize_date("birthdate").alias("birthday"))
+                .where(F.col("birthday").isNotNull())
+                .groupBy("customer", "birthday", "file_id").agg(F.min("arrived_at").alias("arrived_at")))
+    return (per_file.groupBy("customer", "birthday")
+            .agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"), F.count(F.lit(1)).alias("n_files"))
             .select("customer", "birthday", F.col("_first.arrived_at").alias("first_arrived_at"),
                     F.col("_first.file_id").alias("first_file_id"), "n_files"))
 
