@@ -28,10 +28,8 @@ from recordprep.functions.text import (
     route_of,
     strip_symbols,
 )
-from recordprep.sources.lines import RECORD_FIELDS
+from recordprep.sources.lines import RECORD_FIELDS, REQUIRED_FIELDS
 
-# Fields that must be non-empty in the raw text for a record to be kept.
-REQUIRED_FIELDS = ["name", "lastname", "birthdate", "nationality", "platform"]
 
 # Columns of a cleansed registration.
 CLEANSED_COLUMNS = ["customer", "birthday", "nationality", "sex", "platform", "route"]
@@ -80,14 +78,16 @@ def cleanse(df: DataFrame, sources: list[str], keep: list[str] | None = None,
 
 
 def cleansed_registrations(records: DataFrame, sources: list[str],
-                           per: list[str] | None = None, raw: list[str] | None = None) -> DataFrame:
+                           per: list[str] | None = None, raw: list[str] | None = None,
+                           complete: bool = False) -> DataFrame:
     """Required fields, raw de-duplication, then cleansing and routing.
 
     ``per`` names columns (such as ``file_id``) within which duplicates are
     removed; by default the whole input is one run.  ``raw`` names raw
     fields to carry along unchanged, for tracing a row back to its text.
+    ``complete`` says the records were already filtered to complete ones.
     """
-    kept = require_fields(records).select(*(per or []), *RECORD_FIELDS)
+    kept = (records if complete else require_fields(records)).select(*(per or []), *RECORD_FIELDS)
     return cleanse(distinct_raw(kept, keys=per), sources, keep=(per or []) + (raw or []))
 
 

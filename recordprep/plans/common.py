@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordprep.operators.cleansing import cleansed_registrations
 from recordprep.operators.routing import active_sources, route_config
-from recordprep.sources.lines import records
+from recordprep.sources.lines import complete_records, records
 from recordprep.sources.tables import read_table
 
 
@@ -28,9 +28,14 @@ def raw_records(spark: SparkSession, data_dir: str, keep: list[str] | None = Non
     return records(lines(spark, data_dir), keep=keep)
 
 
+def complete(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Complete raw records (required fields present) of all delivered lines."""
+    return complete_records(lines(spark, data_dir), keep=keep)
+
+
 def cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered lines cleansed as one run."""
-    return cleansed_registrations(raw_records(spark, data_dir), sources(spark, data_dir))
+    return cleansed_registrations(complete(spark, data_dir), sources(spark, data_dir), complete=True)
 
 
 def now_ts() -> datetime:

@@ -27,18 +27,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordprep.functions.dates import normalize_date
 from recordprep.functions.text import format_count
-from recordprep.operators.cleansing import add_load_time, cleansed_registrations, require_fields, run_timestamp
+from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
 from recordprep.operators.routing import OTHER
-from recordprep.operators.schema import conform, ddl, output_schema
+from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.warehouse import Warehouse, new_warehouse
 from recordprep.sinks.catalog import append
 from recordprep.sinks.reports import record_status, run_concurrently, write_count_reports
 from recordprep.sinks.storage import read_parquet_or_empty
-from recordprep.sources.lines import records
+from recordprep.sources.lines import complete_records
 from recordprep.sources.tables import read_table
 
 LOADED_COLUMNS = ["customer", "birthday", "nationality", "sex", "_created_at", "route", "_ingest_date"]
@@ -82,8 +81,8 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
     """One batch run over ``lines``; raises :class:`LoadFailed` on an unreadable date."""
     sources = [s for s, _ in routes]
     try:
-        recs = records(lines)
-        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"]), run_ts)
+        recs = complete_records(lines)
+        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"], complete=True), run_ts)
         staged = _stage(rows, wh.staging_path(run_id), ["route"])
         aggs = [F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("birthday").isNull()).alias("bad"),
@@ -103,7 +102,7 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
         if lenient and st["bad"]:
             keep = keep & F.col("birthday").isNotNull()
             bad_texts = staged.where(F.col("birthday").isNull()).select("birthdate").distinct()
-            bad = require_fields(recs).join(bad_texts, "birthdate", "left_semi")
+            bad = recs.join(bad_texts, "birthdate", "left_semi")
             if files is not None:
                 bad = bad.join(files.select("file_id", "file_name"), "file_id", "left")
             else:
@@ -203,7 +202,7 @@ def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema,
     ``unit`` and ``_ingest_date``) and per-unit statistics.
     """
     sources = [s for s, _ in routes]
-    rows = add_load_time(cleansed_registrations(recs, sources, per=[unit]), run_ts)
+    rows = add_load_time(cleansed_registrations(recs, sources, per=[unit], complete=True), run_ts)
     staged = _stage(rows, wh.staging_path(run_id), ["route"])
     stats = (staged.groupBy(unit)
              .agg(F.count(F.lit(1)).alias("total"),
@@ -245,7 +244,7 @@ def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: st
             .join(done.unionByName(logged), "file_id", "left_anti"))
     lines = read_lines(spark, data_dir).join(todo, "file_id", "left_semi")
     try:
-        accepted, stats = _unit_load(spark, records(lines, keep=["file_id"]), "file_id", routes,
+        accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
                                      schema, wh, run_id, run_ts)
         _append_by_route(spark, wh, routes, schema, accepted)
         sources = [s for s, _ in routes]
@@ -289,7 +288,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     start = F.lit(first.isoformat()).cast("timestamp_ntz")
     end = F.lit((last + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     lines = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-    recs = records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
+    recs = complete_records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
     accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
     _append_by_route(spark, wh, routes, schema, accepted)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
@@ -312,7 +311,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
 
 def loadable_rows(lines: DataFrame, sources: list[str], run_ts: datetime) -> DataFrame:
     """Rows a lenient run would append: stored routes, readable birthdays, stamped."""
-    rows = add_load_time(cleansed_registrations(records(lines), sources), run_ts)
+    rows = add_load_time(cleansed_registrations(complete_records(lines), sources, complete=True), run_ts)
     return _with_ingest_date(rows.where(F.col("route").isin(*sources) & F.col("birthday").isNotNull())
                              ).select(*LOADED_COLUMNS)
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from recordprep.functions.dates import normalize_date
 from recordprep.functions.text import strip_symbols
-from recordprep.operators.cleansing import customer_name, require_fields
+from recordprep.operators.cleansing import customer_name
 from recordprep.operators.graph import connected_components
 from recordprep.operators.pair_model import fit_pair_model, pair_features, score_pairs
 from recordprep.operators.sampling import bernoulli_sample
-from recordprep.plans.common import cleansed, raw_records
+from recordprep.plans.common import cleansed, complete
 from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.lines import RECORD_FIELDS
 from recordprep.sources.tables import read_table
@@ -31,7 +31,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     scan and cleansing run once however many rounds the components take.
     """
     work = new_work_dir(spark, "components")
-    recs = require_fields(raw_records(spark, data_dir))
+    recs = complete(spark, data_dir)
     nodes = _stage(recs.select("file_id", "line_no", F.lower(customer_name()).alias("k"),
                                normalize_date("birthdate").alias("birthday")), f"{work}/nodes")
     keyed = nodes.where(F.col("birthday").isNotNull())
@@ -80,7 +80,7 @@ def approx_top_lastnames(spark: SparkSession, data_dir: str, support: float = 0.
     one partial count per distinct name; the threshold comes from a scalar
     subquery over the same records.
     """
-    names = require_fields(raw_records(spark, data_dir)).select(strip_symbols("lastname").alias("lastname"))
+    names = complete(spark, data_dir).select(strip_symbols("lastname").alias("lastname"))
     total = names.agg(F.count(F.lit(1))).scalar()
     counts = names.groupBy("lastname").agg(F.count(F.lit(1)).cast("double").alias("approx_count"))
     return counts.where(F.col("approx_count") >= total * F.lit(support))
@@ -88,7 +88,7 @@ def approx_top_lastnames(spark: SparkSession, data_dir: str, support: float = 0.
 
 def sample_for_review(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About ``fraction`` of the complete records, the same for the same seed."""
-    recs = require_fields(raw_records(spark, data_dir))
+    recs = complete(spark, data_dir)
     return bernoulli_sample(recs, fraction, seed, ["file_id", "line_no"]).select(
         "file_id", "line_no", *RECORD_FIELDS)
 

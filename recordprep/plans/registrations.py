@@ -18,7 +18,7 @@ from recordprep.functions.text import capitalize_first, route_key, route_of, str
 from recordprep.operators import cleansing as C
 from recordprep.operators import routing as R
 from recordprep.operators.schema import conform, output_schema, to_json_text
-from recordprep.plans.common import cleansed, lines, now_ts, raw_records, sources
+from recordprep.plans.common import cleansed, complete, lines, now_ts, raw_records, sources
 from recordprep.sources.lines import RECORD_FIELDS
 from recordprep.sinks.reports import write_count_reports
 from recordprep.sinks.storage import new_work_dir
@@ -55,12 +55,12 @@ def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose required fields are non-empty in the raw text."""
-    return C.require_fields(raw_records(spark, data_dir)).select("file_id", "line_no", *RECORD_FIELDS)
+    return complete(spark, data_dir).select("file_id", "line_no", *RECORD_FIELDS)
 
 
 def distinct_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct complete raw records over all files, with their copy counts."""
-    kept = C.require_fields(raw_records(spark, data_dir)).select(*RECORD_FIELDS)
+    kept = complete(spark, data_dir).select(*RECORD_FIELDS)
     return C.distinct_raw(kept)
 
 
@@ -86,7 +86,7 @@ def normalize_birthdate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete records whose birthdate cannot be read."""
-    kept = C.require_fields(raw_records(spark, data_dir))
+    kept = complete(spark, data_dir)
     return kept.where(normalize_date("birthdate").isNull()).select("file_id", "line_no", "birthdate")
 
 
@@ -178,8 +178,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """
     src = sources(spark, data_dir)
     cols = ["customer", "birthday", "nationality", "sex", "route"]
-    probe_records = C.require_fields(raw_records(spark, data_dir)).limit(max(50 * n, 1000))
-    probe = C.cleansed_registrations(probe_records, src).select(*cols).limit(n)
+    probe_records = complete(spark, data_dir).limit(max(50 * n, 1000))
+    probe = C.cleansed_registrations(probe_records, src, complete=True).select(*cols).limit(n)
     if probe.count() >= n:
         return probe
     return cleansed(spark, data_dir).select(*cols).limit(n)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from recordprep.functions.dates import year_last_readings
 from recordprep.functions.text import NOISE_SYMBOLS, route_key, route_of, strip_symbols, trim_space
-from recordprep.operators.cleansing import customer_name, require_fields
+from recordprep.operators.cleansing import customer_name
 from recordprep.functions.dates import normalize_date
-from recordprep.plans.common import cleansed, raw_records, sources
+from recordprep.plans.common import cleansed, complete, raw_records, sources
 from recordprep.sources.lines import RECORD_FIELDS
 from recordprep.sources.tables import read_table
 
@@ -27,7 +27,7 @@ KEY5 = ["customer", "birthday", "nationality", "sex", "route"]
 
 def complete_records(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Rows that pass the required-field test, with ``keep`` line columns."""
-    return require_fields(raw_records(spark, data_dir, keep=keep or ["file_id", "line_no"]))
+    return complete(spark, data_dir, keep=keep or ["file_id", "line_no"])
 
 
 def dedupe_after_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordprep.functions.dates import normalize_date
 from recordprep.functions.records import split_fields
-from recordprep.operators.cleansing import add_load_time, cleansed_registrations, customer_name, require_fields
+from recordprep.operators.cleansing import add_load_time, cleansed_registrations, customer_name
 from recordprep.operators.routing import OTHER
 from recordprep.sinks.storage import read_parquet_or_empty
-from recordprep.sources.lines import records
+from recordprep.sources.lines import complete_records
 
 STREAM_LOADED_SCHEMA = ("file_id bigint, customer string, birthday date, nationality string, sex string, "
                         "route string, _created_at timestamp_ntz")
@@ -55,8 +55,8 @@ def registration_batches(out_dir: str, sources: list[str]) -> Callable[[DataFram
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = add_load_time(cleansed_registrations(records(batch, keep=["file_id"]), sources,
-                                                    per=["file_id"]), _batch_time())
+        rows = add_load_time(cleansed_registrations(complete_records(batch, keep=["file_id"]), sources,
+                                                    per=["file_id"], complete=True), _batch_time())
         stage = f"{out_dir}/_staging/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         staged = spark.read.schema(rows.schema).parquet(stage)
@@ -77,7 +77,8 @@ def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
 def route_count_batches(out_dir: str, sources: list[str]) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: per-file cleansed rows counted by route."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleansed_registrations(records(batch, keep=["file_id"]), sources, per=["file_id"])
+        rows = cleansed_registrations(complete_records(batch, keep=["file_id"]), sources, per=["file_id"],
+                                      complete=True)
         write_batch(rows.groupBy("route").agg(F.count(F.lit(1)).alias("n_rows")), f"{out_dir}/counts", batch_id)
     return handle
 
@@ -124,7 +125,7 @@ def first_seen_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = require_fields(records(batch, keep=["file_id", "arrived_at"]))
+        recs = complete_records(batch, keep=["file_id", "arrived_at"])
         firsts = (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
                               normalize_date("birthdate").alias("birthday"))
                   .where(F.col("birthday").isNotNull())
