@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collections.abc import Callable
+
 from recordprep.functions.numeric import add_constant, scale_by
+from recordprep.operators.python_udf import filter_rows, map_column
 from recordprep.operators.side_input import singleton_guard, singleton_map_value
 from recordprep.sinks.reports import write_text_lines
 from recordprep.sinks.storage import new_work_dir
@@ -56,3 +59,16 @@ def add_constant_twice(spark: SparkSession, data_dir: str, constants: tuple[int,
 def singleton_param_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named side-input set: whether it is usable as a one-row multiplier."""
     return singleton_guard(read_table(spark, data_dir, "job_params"), "param_set", "params", "multiplier")
+
+
+def python_map_filter(spark: SparkSession, data_dir: str,
+                      fn: Callable[[int], int] = lambda v: v + 1,
+                      predicate: Callable[[int], bool] = lambda v: v % 2 == 0) -> DataFrame:
+    """Apply a user Python function to every integer and keep rows its predicate accepts.
+
+    The callables run in Arrow batches; the defaults add one and keep even
+    results.
+    """
+    values = read_table(spark, data_dir, "int_values").select("value_id", "value")
+    mapped = map_column(values, "value", fn, "bigint", out="result")
+    return filter_rows(mapped, "result", predicate)

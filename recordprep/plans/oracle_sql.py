@@ -376,3 +376,6 @@ SELECT date_trunc('hour', arrived_at) AS window_start,
        date_trunc('hour', arrived_at) + INTERVAL 1 HOUR AS window_end,
        count(*) AS n_records, count(DISTINCT file_id) AS n_files
 FROM reg_lines WHERE line_no > 1 GROUP BY 1, 2"""
+
+PYTHON_MAP_FILTER = """
+SELECT value_id, value, value + 1 AS result FROM int_values WHERE (value + 1) % 2 = 0"""

@@ -10,13 +10,14 @@ from recordprep.sources.lines import RECORD_FIELDS
 
 
 def read_delimited(spark: SparkSession, path: str, fields: list[str] = RECORD_FIELDS,
-                   sep: str = ";") -> DataFrame:
+                   sep: str = ";", partition_columns: list[str] | None = None) -> DataFrame:
     """Read delimited files with one header line each into string fields.
 
     Quotes are ordinary characters and nothing is trimmed or inferred.
     Missing trailing fields become '' and surplus fields are ignored, as
     Spark's permissive mode does.  A byte-order mark and CRLF endings are
-    handled by the reader.
+    handled by the reader; blank lines are skipped.  ``partition_columns``
+    keeps columns discovered from ``name=value`` folders (such as a file id).
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     df = (spark.read.schema(schema)
@@ -25,7 +26,7 @@ def read_delimited(spark: SparkSession, path: str, fields: list[str] = RECORD_FI
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nullValue", None).option("emptyValue", "")
           .csv(path))
-    return df.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields])
+    return df.select(*(partition_columns or []), *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> None:

@@ -97,3 +97,21 @@ def test_preview_is_a_bounded_sub_bag(spark, sf001):
         rows = Counter(registrations.preview_rows(spark, sf001, n).collect())
         assert sum(rows.values()) == min(n, sum(full.values()))
         assert all(full[r] >= c for r, c in rows.items())
+
+
+def test_python_callables_in_batches(spark):
+    from recordprep.operators.python_udf import filter_rows, map_column
+    df = spark.createDataFrame([(1, 3), (2, None), (3, -4), (4, 10 ** 13)], "value_id bigint, value bigint")
+    out = filter_rows(map_column(df, "value", lambda v: v * 2 + 1, "bigint", out="r"), "r", lambda v: v > 0)
+    assert sorted((r.value_id, r.r) for r in out.collect()) == [(1, 7), (4, 2 * 10 ** 13 + 1)]
+    plan = physical(out)
+    assert "ArrowEvalPython" in plan
+
+
+def test_delimited_round_trip(spark, tmp_dir):
+    from recordprep.sources.delimited import read_delimited, write_delimited
+    from tests.test_cleansing import EDGE_ROWS, write_file
+    raw = read_delimited(spark, write_file(tmp_dir, EDGE_ROWS[:-1]))
+    out = os.path.join(tmp_dir, "again")
+    write_delimited(raw, out)
+    assert sorted(read_delimited(spark, out).collect()) == sorted(raw.collect())
