@@ -1,0 +1,26 @@
+"""Filtering a large table by a set of keys, with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set shipped to every task (about 16 MB of 8-byte keys).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def fits_broadcast(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> bool:
+    """Whether ``keys`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return keys.limit(max_rows + 1).count() <= max_rows
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, on: list[str], broadcast: bool) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns occur in ``keys``.
+
+    With ``broadcast`` the key set is shipped to every task and the large
+    side is never shuffled, so a key holding a large share of the rows puts
+    no load on any single task.  Without it both sides shuffle on the keys;
+    callers should then apply it after their own aggregation, where each
+    key has fewer rows, and adaptive execution splits what is still skewed.
+    """
+    return df.join(F.broadcast(keys) if broadcast else keys, on, "left_semi")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from recordprep.functions.text import format_count
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
+from recordprep.operators.joins import fits_broadcast, keep_keys
 from recordprep.operators.routing import OTHER
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
@@ -194,15 +195,22 @@ def run_status_audit(spark: SparkSession, data_dir: str, run_id: str | None = No
 
 
 def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema, wh: Warehouse,
-               run_id: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+               run_id: str, run_ts: datetime, restrict: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleanse many logical runs at once, one per value of ``unit``.
 
-    De-duplication is within each unit; a unit with any unreadable birthdate
-    is rejected whole.  Returns the accepted rows of the stored routes (with
-    ``unit`` and ``_ingest_date``) and per-unit statistics.
+    De-duplication is within each unit, keyed by the unit and all seven raw
+    fields, so even a unit holding a large share of all rows is spread over
+    many tasks; a unit with any unreadable birthdate is rejected whole.
+    ``restrict`` keeps only the listed units, applied after de-duplication
+    (it is used when the unit list is too large to broadcast).  Returns the
+    accepted rows of the stored routes (with ``unit`` and ``_ingest_date``)
+    and per-unit statistics.
     """
     sources = [s for s, _ in routes]
-    rows = add_load_time(cleansed_registrations(recs, sources, per=[unit], complete=True), run_ts)
+    cleansed = cleansed_registrations(recs, sources, per=[unit], complete=True)
+    if restrict is not None:
+        cleansed = keep_keys(cleansed, restrict, [unit], broadcast=False)
+    rows = add_load_time(cleansed, run_ts)
     staged = _stage(rows, wh.staging_path(run_id), ["route"])
     stats = (staged.groupBy(unit)
              .agg(F.count(F.lit(1)).alias("total"),
@@ -242,10 +250,14 @@ def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: st
               .where(F.col("status") == "accepted").select("file_id"))
     todo = (read_table(spark, data_dir, "signup_files").select("file_id")
             .join(done.unionByName(logged), "file_id", "left_anti"))
-    lines = read_lines(spark, data_dir).join(todo, "file_id", "left_semi")
+    small = fits_broadcast(todo)
+    lines = read_lines(spark, data_dir)
+    if small:
+        lines = keep_keys(lines, todo, ["file_id"], broadcast=True)
     try:
         accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
-                                     schema, wh, run_id, run_ts)
+                                     schema, wh, run_id, run_ts,
+                                     restrict=None if small else todo)
         _append_by_route(spark, wh, routes, schema, accepted)
         sources = [s for s, _ in routes]
         stored = sum(F.col(f"n_{s}") for s in sources)

@@ -97,3 +97,13 @@ def test_merge_adds_only_new_rows(spark):
     assert merge_rows(spark, wh, ROUTES, SCHEMA, null_day) == 0
     assert read_targets(spark, wh, ROUTES, SCHEMA).count() == 3
     assert new_distinct_rows(null_day, read_targets(spark, wh, ROUTES, SCHEMA)).count() == 0
+
+
+def test_unit_restriction_after_deduplication(spark):
+    wh = new_warehouse(spark, "t_restrict")
+    lines = lines_frame(spark, GOOD, file_id=1).unionByName(lines_frame(spark, GOOD, file_id=2))
+    only = spark.createDataFrame([(2,)], "file_id bigint")
+    from recordprep.sources.lines import complete_records
+    accepted, _ = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", ROUTES, SCHEMA, wh,
+                             "r", RUN_TS, restrict=only)
+    assert {r.file_id for r in accepted.collect()} == {2}
