@@ -24,11 +24,14 @@ def _node(file_id: str = "file_id", line_no: str = "line_no"):
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete records linked transitively by name and birthday or by reviewer confirmation.
 
-    Records sharing a lower-cased name and a birthday are linked to their
-    group's smallest record (a star, never all pairs); confirmed review
-    pairs add edges; connected components give each record its cluster.
-    Nodes and starting edges are written once to the shared folder, so the
-    scan and cleansing run once however many rounds the components take.
+    Records sharing a lower-cased name and a birthday form a group whose
+    head is its smallest record; a record without a readable birthday is
+    its own head.  Confirmed review pairs link heads, and connected
+    components run on that contracted graph only, which is as small as the
+    reviews.  Each record's cluster is its head's component, and because a
+    head is the smallest record of its group, the component label is the
+    smallest record of the whole cluster.  Never all pairs of a group are
+    formed, and a hot group is reduced by partial aggregation.
     """
     work = new_work_dir(spark, "components")
     recs = complete(spark, data_dir)
@@ -36,18 +39,25 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                                normalize_date("birthdate").alias("birthday")), f"{work}/nodes")
     keyed = nodes.where(F.col("birthday").isNotNull())
     heads = keyed.groupBy("k", "birthday").agg(F.min(_node()).alias("head"))
-    name_edges = keyed.join(heads, ["k", "birthday"]).select(_node().alias("a"), F.col("head").alias("b"))
-    ids = nodes.select("file_id", "line_no")
+    node_head = _stage(
+        keyed.join(heads, ["k", "birthday"]).select(_node().alias("node"), "head").unionByName(
+            nodes.where(F.col("birthday").isNull()).select(_node().alias("node"), _node().alias("head"))),
+        f"{work}/node_head")
     reviews = (read_table(spark, data_dir, "pair_reviews").where(F.col("same_person"))
-               .select("file_id_a", "line_no_a", "file_id_b", "line_no_b")
-               .join(ids.toDF("file_id_a", "line_no_a"), ["file_id_a", "line_no_a"], "left_semi")
-               .join(ids.toDF("file_id_b", "line_no_b"), ["file_id_b", "line_no_b"], "left_semi")
                .select(_node("file_id_a", "line_no_a").alias("a"), _node("file_id_b", "line_no_b").alias("b")))
-    edges = _stage(name_edges.unionByName(reviews), f"{work}/edges")
-    comps = connected_components(nodes.select(_node().alias("node")), edges, work)
-    return comps.select(F.col("node.file_id").alias("file_id"), F.col("node.line_no").alias("line_no"),
-                        F.col("component.file_id").alias("cluster_file_id"),
-                        F.col("component.line_no").alias("cluster_line_no"))
+    ha = node_head.select(F.col("node").alias("a"), F.col("head").alias("head_a"))
+    hb = node_head.select(F.col("node").alias("b"), F.col("head").alias("head_b"))
+    links = (reviews.join(ha, "a").join(hb, "b")
+             .select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
+             .where(F.col("a") != F.col("b")))
+    links = _stage(links, f"{work}/links")
+    linked = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    comps = connected_components(linked, links, work).withColumnRenamed("node", "head")
+    clusters = node_head.join(comps, "head", "left").select(
+        "node", F.coalesce("component", "head").alias("component"))
+    return clusters.select(F.col("node.file_id").alias("file_id"), F.col("node.line_no").alias("line_no"),
+                           F.col("component.file_id").alias("cluster_file_id"),
+                           F.col("component.line_no").alias("cluster_line_no"))
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
