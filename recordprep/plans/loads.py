@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from recordprep.functions.text import format_count
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
-from recordprep.operators.joins import fits_broadcast, keep_keys
+from recordprep.operators.joins import keep_keys
 from recordprep.operators.routing import OTHER
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
@@ -37,7 +37,6 @@ from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.warehouse import Warehouse, new_warehouse
 from recordprep.sinks.catalog import append
 from recordprep.sinks.reports import record_status, run_concurrently, write_count_reports
-from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import complete_records
 from recordprep.sources.tables import read_table
 
@@ -229,53 +228,6 @@ def _append_by_route(spark: SparkSession, wh: Warehouse, routes, schema, rows: D
                       for source, table in tables.items()])
 
 
-def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                                  run_ts: datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
-    """Load every file that no successful run has loaded, each file on its own.
-
-    A file is done when a succeeded run of the run history lists it, or when
-    an earlier incremental run into the same warehouse accepted it; every
-    accepted and rejected file is recorded with the run, so an immediate
-    second run appends nothing.
-    """
-    run_ts = run_ts or now_ts()
-    run_id = run_id or new_run_id(run_ts)
-    wh = wh or new_warehouse(spark)
-    routes = read_routes(spark, data_dir)
-    schema = output_schema(read_table(spark, data_dir, "output_columns"))
-    done = (read_table(spark, data_dir, "load_runs").where(F.col("status") == "succeeded")
-            .select(F.explode("file_ids").alias("file_id")))
-    log_schema = "run_id string, file_id bigint, status string, n_rows bigint"
-    logged = (read_parquet_or_empty(spark, wh.file_log_path, log_schema)
-              .where(F.col("status") == "accepted").select("file_id"))
-    todo = (read_table(spark, data_dir, "signup_files").select("file_id")
-            .join(done.unionByName(logged), "file_id", "left_anti"))
-    small = fits_broadcast(todo)
-    lines = read_lines(spark, data_dir)
-    if small:
-        lines = keep_keys(lines, todo, ["file_id"], broadcast=True)
-    try:
-        accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
-                                     schema, wh, run_id, run_ts,
-                                     restrict=None if small else todo)
-        _append_by_route(spark, wh, routes, schema, accepted)
-        sources = [s for s, _ in routes]
-        stored = sum(F.col(f"n_{s}") for s in sources)
-        log = (todo.join(stats, "file_id", "left")
-               .select(F.lit(run_id).alias("run_id"), "file_id",
-                       F.when(F.coalesce("n_bad", F.lit(0)) > 0, "rejected").otherwise("accepted").alias("status"),
-                       F.when(F.coalesce("n_bad", F.lit(0)) > 0, F.lit(0))
-                       .otherwise(F.coalesce(stored, F.lit(0))).cast("bigint").alias("n_rows")))
-        log.write.mode("append").parquet(wh.file_log_path)
-        n_rows = (spark.read.schema(log_schema).parquet(wh.file_log_path)
-                  .where(F.col("run_id") == F.lit(run_id)).agg(F.sum("n_rows")).first()[0] or 0)
-    except Exception:
-        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
-        raise
-    record_status(spark, wh.audit_path, run_id, run_ts, "succeeded", n_rows)
-    return accepted.select(*LOADED_COLUMNS, "file_id")
-
-
 def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None,
                    run_id: str | None = None, run_ts: datetime | None = None,
                    wh: Warehouse | None = None) -> DataFrame:

@@ -46,14 +46,15 @@ class Warehouse:
         return f"{self.root}/_staging/{run_id}"
 
     def prepare(self, spark: SparkSession, routes: list[tuple[str, str | None]],
-                schema: list[tuple[str, str]]) -> dict[str, str]:
+                schema: list[tuple[str, str]],
+                partition_cols: list[tuple[str, str]] = PARTITION_COLS) -> dict[str, str]:
         """Create namespace and one table per source if absent; source -> table."""
         ensure_namespace(spark, self.database, location=f"{self.root}/namespace",
                          comment="cleansed customer registrations by sign-up platform")
         tables = {}
         for source, target in routes:
             name = target or f"{source}_data"
-            ensure_table(spark, self.table(name), schema, PARTITION_COLS, self.table_location(name))
+            ensure_table(spark, self.table(name), schema, partition_cols, self.table_location(name))
             tables[source] = self.table(name)
         return tables
 

@@ -5,6 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from recordprep.plans import incremental
+from recordprep.plans.incremental import incremental_registration_load
 from recordprep.plans.loads import daily_backfill, registration_load_day
 from recordprep.plans.warehouse import new_warehouse
 from tests.test_cleansing import lines_frame
@@ -63,3 +65,45 @@ def test_backfill_runs_each_day_alone(spark, tmp_dir):
     assert reports.where(F.col("run_day") == "2026-03-01").count() == 4
     assert reports.count() == 16
     assert spark.table(wh.table("facebook_data")).count() == 2
+
+
+def with_file_tables(spark, root, succeeded=()):
+    """Add the delivered-file list and a run history in which ``succeeded`` files were loaded."""
+    spark.createDataFrame([(f, datetime.datetime.fromisoformat(a)) for f, a, _ in DELIVERIES],
+                          "file_id bigint, arrived_at timestamp") \
+        .write.parquet(os.path.join(root, "signup_files.parquet"))
+    spark.createDataFrame([(1, "succeeded", list(succeeded)), (2, "failed", [2, 3, 4])],
+                          "run_id bigint, status string, file_ids array<bigint>") \
+        .write.parquet(os.path.join(root, "load_runs.parquet"))
+    return root
+
+
+def test_incremental_load_skips_loaded_files_and_rejects_whole_files(spark, tmp_dir):
+    d = with_file_tables(spark, data_folder(spark, tmp_dir), succeeded=[1])
+    wh = new_warehouse(spark, "t_incr")
+    rows = incremental_registration_load(spark, d, wh=wh, run_id="i1").collect()
+    assert sorted((r.file_id, r.customer) for r in rows) == [(2, "Ann Lee"), (4, "Fay Go")]
+    log = {r.file_id: (r.status, r.n_rows) for r in
+           spark.read.parquet(wh.file_log_path).where(F.col("status") != "pending").collect()}
+    assert log == {2: ("accepted", 1), 3: ("rejected", 0), 4: ("accepted", 1)}
+    assert incremental_registration_load(spark, d, wh=wh, run_id="i2").count() == 0
+    assert spark.table(wh.table("facebook_data")).count() == 1
+    assert spark.table(wh.table("pinterest_data")).count() == 1
+    status = {r.run_id: (r.status, r.n_rows) for r in wh.read_status(spark).collect()}
+    assert status == {"i1": ("succeeded", 2), "i2": ("succeeded", 0)}
+
+
+def test_incremental_load_resumes_a_stopped_run_without_repeats(spark, tmp_dir):
+    d = with_file_tables(spark, data_folder(spark, tmp_dir))
+    wh = new_warehouse(spark, "t_resume")
+    stopped = incremental.plan_run(spark, d, wh, run_id="s1")
+    incremental.execute_run(spark, d, wh, stopped)
+    assert spark.table(wh.table("facebook_data")).count() == 2
+    rows = incremental_registration_load(spark, d, wh=wh, run_id="s2").collect()
+    assert sorted((r.file_id, r.customer) for r in rows) == [(1, "Ann Lee"), (1, "Bo Kim"), (2, "Ann Lee"),
+                                                              (4, "Fay Go")]
+    assert spark.table(wh.table("facebook_data")).count() == 2
+    assert spark.table(wh.table("pinterest_data")).count() == 2
+    assert {r.run_id for r in wh.read_status(spark).collect()} == {"s1"}
+    assert incremental_registration_load(spark, d, wh=wh).count() == 0
+    assert spark.table(wh.table("facebook_data")).count() == 2
