@@ -113,35 +113,62 @@ def read_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.count_distinct("file_id").alias("n_files")))
 
 
-def first_seen_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: emit customers not emitted by any earlier batch.
+FIRST_SEEN_SCHEMA = "customer string, birthday date, first_file_id bigint, first_arrived_at timestamp_ntz"
 
-    Within the batch the earliest arrival wins (ties: smaller file), and
-    keys already emitted by earlier batches are removed with an anti join
-    against the emitted output, which is the de-duplication state that
-    survives restarts.
-    """
-    schema = "customer string, birthday date, first_file_id bigint, first_arrived_at timestamp_ntz, _batch_id bigint"
 
+def first_seen_stream(stream: DataFrame) -> DataFrame:
+    """Running first arrival per cleansed customer and birthday, as a streaming aggregation.
+
+    The earliest ``(arrived_at, file_id)`` per key is kept in Spark's keyed
+    state store, which the query's checkpoint carries across restarts; each
+    micro-batch only touches the state of its own keys, so its cost follows
+    the batch, not the number of customers seen so far.  Records are reduced
+    per task before the shuffle, so a customer holding many records moves
+    one row per task.
+
+    Each record also carries its micro-batch's time (``current_timestamp``
+    is fixed per batch and kept in the offset log, so a replayed batch gets
+    the same value).  ``_changed`` is true when the key's first record came
+    from the latest batch that touched the key, i.e. the current one.
+    """
+    batch_ts = F.current_timestamp()
+    recs = complete_records(stream, keep=["file_id", "arrived_at"])
+    return (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
+                        normalize_date("birthdate").alias("birthday"), batch_ts.alias("batch_ts"))
+            .where(F.col("birthday").isNotNull())
+            .groupBy("customer", "birthday")
+            .agg(F.min(F.struct("arrived_at", "file_id", "batch_ts")).alias("f"),
+                 F.max("batch_ts").alias("last_batch_ts"))
+            .select("customer", "birthday", F.col("f.file_id").alias("first_file_id"),
+                    F.col("f.arrived_at").alias("first_arrived_at"),
+                    (F.col("f.batch_ts") == F.col("last_batch_ts")).alias("_changed")))
+
+
+def start_first_seen(stream: DataFrame, out_dir: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Write each micro-batch's new or improved first arrivals to ``out_dir/first_seen``.
+
+    Update mode hands every key the batch touched to the sink; only keys
+    whose first arrival the batch set are written, so in an arrival-ordered
+    stream every key is written once.  A later batch holding an earlier (or
+    tied, smaller-file) record writes the key again, and reading keeps the
+    smallest.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        recs = complete_records(batch, keep=["file_id", "arrived_at"])
-        firsts = (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
-                              normalize_date("birthdate").alias("birthday"))
-                  .where(F.col("birthday").isNotNull())
-                  .groupBy("customer", "birthday")
-                  .agg(F.min(F.struct("arrived_at", "file_id")).alias("f"))
-                  .select("customer", "birthday", F.col("f.file_id").alias("first_file_id"),
-                          F.col("f.arrived_at").alias("first_arrived_at")))
-        seen = (read_parquet_or_empty(spark, f"{out_dir}/first_seen", schema)
-                .where(F.col("_batch_id") < F.lit(batch_id)).select("customer", "birthday"))
-        write_batch(firsts.join(seen, ["customer", "birthday"], "left_anti"), f"{out_dir}/first_seen", batch_id)
-    return handle
+        write_batch(batch.where("_changed").drop("_changed"), f"{out_dir}/first_seen", batch_id)
+
+    writer = (first_seen_stream(stream).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "customer string, birthday date, first_file_id bigint, first_arrived_at timestamp_ntz, _batch_id bigint"
-    return read_parquet_or_empty(spark, f"{out_dir}/first_seen", schema).drop("_batch_id")
+    """One row per key: the smallest first arrival any batch wrote for it."""
+    rows = read_parquet_or_empty(spark, f"{out_dir}/first_seen", FIRST_SEEN_SCHEMA + ", _batch_id bigint")
+    return (rows.groupBy("customer", "birthday")
+            .agg(F.min(F.struct("first_arrived_at", "first_file_id")).alias("f"))
+            .select("customer", "birthday", "f.first_file_id", "f.first_arrived_at"))
 
 
 def ragged_stream(stream: DataFrame) -> DataFrame:

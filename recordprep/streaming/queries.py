@@ -44,7 +44,8 @@ def streaming_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_first_seen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleansed customer and birthday once, from its first file."""
-    out = _run(spark, data_dir, S.first_seen_batches, "stream-first-seen")
+    out = new_work_dir(spark, "stream-first-seen")
+    S.start_first_seen(table_stream(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
     return S.read_first_seen(spark, out)
 
 

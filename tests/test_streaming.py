@@ -96,7 +96,7 @@ def test_route_counts_hourly_first_seen_and_ragged(spark, tmp_dir):
     run(S.hourly_arrival_batches(out), f"{out}/_ck2")
     hours = {(str(r.window_start), r.n_records, r.n_files) for r in S.read_hourly_arrivals(spark, out).collect()}
     assert hours == {("2026-01-01 10:00:00", 6, 2), ("2026-01-02 08:00:00", 3, 1)}
-    run(S.first_seen_batches(out), f"{out}/_ck3")
+    S.start_first_seen(line_stream(spark, landing, max_files_per_trigger=1), out, f"{out}/_ck3").awaitTermination()
     seen = {(r.customer, str(r.birthday)): r.first_file_id for r in S.read_first_seen(spark, out).collect()}
     assert seen == {("Ann Lee", "1990-01-02"): 1, ("Bo Kim", "1980-03-02"): 1, ("Ed Fu", "1960-06-06"): 3}
     q = S.start_ragged_quarantine(line_stream(spark, landing), f"{out}/ragged", f"{out}/_ck4")
@@ -104,3 +104,24 @@ def test_route_counts_hourly_first_seen_and_ragged(spark, tmp_dir):
     S.start_ragged_quarantine(line_stream(spark, landing), f"{out}/ragged", f"{out}/_ck4").awaitTermination()
     ragged = {(r.file_id, r.line_no, r.n_fields) for r in spark.read.parquet(f"{out}/ragged").collect()}
     assert ragged == {(1, 5, 6), (3, 4, 1)}
+
+
+def test_first_seen_keeps_state_across_restarts(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    for f in FILES[:2]:
+        land(landing, *f)
+    out = new_work_dir(spark, "t-first")
+    ck = f"{out}/_checkpoint"
+    S.start_first_seen(line_stream(spark, landing, max_files_per_trigger=1), out, ck).awaitTermination()
+    land(landing, *FILES[2])
+    # Made-up late copy: same arrival as file 1 but a smaller file id, landing after a restart.
+    land(landing, 0, "2026-01-01 10:15:00", ["Bo;;Kim;1980-03-02;UK;m;pinterest"])
+    S.start_first_seen(line_stream(spark, landing, max_files_per_trigger=1), out, ck).awaitTermination()
+    S.start_first_seen(line_stream(spark, landing), out, ck).awaitTermination()
+    seen = {(r.customer, str(r.birthday)): (r.first_file_id, str(r.first_arrived_at))
+            for r in S.read_first_seen(spark, out).collect()}
+    assert seen == {("Ann Lee", "1990-01-02"): (1, "2026-01-01 10:15:00"),
+                    ("Bo Kim", "1980-03-02"): (0, "2026-01-01 10:15:00"),
+                    ("Ed Fu", "1960-06-06"): (3, "2026-01-02 08:00:00")}
+    emitted = Counter((r.customer, r._batch_id) for r in spark.read.parquet(f"{out}/first_seen").collect())
+    assert sum(n for (c, _), n in emitted.items() if c == "Ann Lee") == 1
