@@ -32,6 +32,7 @@ from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.loads import LOADED_COLUMNS, _unit_load
 from recordprep.plans.warehouse import Warehouse, new_warehouse
+from recordprep.sinks.catalog import add_partition
 from recordprep.sinks.reports import record_status, run_concurrently
 from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import complete_records
@@ -109,7 +110,7 @@ def execute_run(spark: SparkSession, data_dir: str, wh: Warehouse, run: Incremen
          .select(*names, "_ingest_date", F.lit(run.run_id).alias("_load_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_ingest_date", "_load_id").parquet(wh.table_location(name)))
-        spark.catalog.recoverPartitions(table)
+        add_partition(spark, table, {"_ingest_date": run.run_ts.date().isoformat(), "_load_id": run.run_id})
         spark.catalog.refreshTable(table)
 
     run_concurrently([lambda s=s, t=t: write(s, t) for s, t in tables.items()])

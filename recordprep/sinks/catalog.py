@@ -32,7 +32,14 @@ def ensure_namespace(spark: SparkSession, database: str, location: str | None =
 
 def ensure_table(spark: SparkSession, table: str, schema: list[tuple[str, str]],
                  partition_cols: list[tuple[str, str]], location: str) -> None:
-    """Create a partitioned Parquet table at ``location`` if absent, keeping existing files."""
+    """Create a partitioned Parquet table at ``location`` if absent, keeping existing files.
+
+    Partitions already on storage are recovered only when the catalog entry
+    is new: listing a large table's partition folders on every load would
+    cost more as the table grows.
+    """
+    if spark.catalog.tableExists(table):
+        return
     cols = ddl(schema + partition_cols)
     parts = ", ".join(f"`{n}`" for n, _ in partition_cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
@@ -41,6 +48,12 @@ def ensure_table(spark: SparkSession, table: str, schema: list[tuple[str, str]],
         spark.catalog.recoverPartitions(table)
 
 
+def add_partition(spark: SparkSession, table: str, values: dict[str, str]) -> None:
+    """Register one partition written to the table's folder outside the catalog."""
+    spec = ", ".join(f"`{k}` = '{_quote(v)}'" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+
+
 def append(df: DataFrame, table: str) -> None:
     """Append rows, matching the table's columns by name."""
     cols = spark_columns(df.sparkSession, table)
