@@ -77,6 +77,10 @@ RECORD_COLS = "name, second_name, lastname, birthdate, nationality, sex, platfor
 SCAN_REGISTRATION_FILES = "WITH " + RECORDS_CTE + f"""
 SELECT file_id, line_no, {RECORD_COLS}, n_fields FROM records"""
 
+SPLIT_RECORD_FIELDS = """
+SELECT file_id, line_no, string_split(line, ';') AS parts, CAST(len(string_split(line, ';')) AS INTEGER) AS n_fields
+FROM reg_lines"""
+
 RAGGED_LINE_REPORT = """
 SELECT l.file_id, f.file_name, l.line_no, CAST(len(string_split(l.line, ';')) AS INTEGER) AS n_fields, l.line
 FROM reg_lines l LEFT JOIN signup_files f ON l.file_id = f.file_id
