@@ -69,6 +69,11 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+def text_shape(c: Column | str) -> Column:
+    """Write every digit as ``9`` and every ASCII letter as ``a``, keeping all other characters."""
+    return F.regexp_replace(F.regexp_replace(_col(c), "[0-9]", "9"), "[A-Za-z]", "a")
+
+
 def format_count(label: Column | str, n: Column | str) -> Column:
     """Render ``'<label> count: <n>'``."""
     return F.format_string("%s count: %d", _col(label), _col(n))

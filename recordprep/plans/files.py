@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,31 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def export_delay_by_channel(spark: SparkSession, data_dir: str, max_delay: timedelta = timedelta(hours=24),
+                            accuracy: int = 10_000) -> DataFrame:
+    """Arrival delay after export per uploader channel label.
+
+    Per channel (null when the label is unknown): files, files later than
+    ``max_delay``, the median and 95th percentile of the delay in minutes
+    and its maximum.  The percentiles are approximate with a rank error of
+    about 1/``accuracy`` of the channel's files; they merge from per-task
+    sketches, so one channel holding most files is no burden to one task.
+    """
+    us = F.expr("timestampdiff(MICROSECOND, exported_at, arrived_at)")
+    minutes = us / F.lit(60_000_000.0)
+    limit = int(max_delay.total_seconds() * 1_000_000)
+    return (read_table(spark, data_dir, "signup_files")
+            .select("platform_hint", us.alias("_us"), minutes.alias("_min"))
+            .groupBy("platform_hint")
+            .agg(F.count(F.lit(1)).alias("n_files"),
+                 F.count_if(F.col("_us") > F.lit(limit)).alias("n_late"),
+                 F.percentile_approx("_min", [0.5, 0.95], accuracy).alias("_q"),
+                 F.max("_min").alias("max_delay_minutes"))
+            .select("platform_hint", "n_files", "n_late",
+                    F.col("_q")[0].alias("median_delay_minutes"), F.col("_q")[1].alias("p95_delay_minutes"),
+                    "max_delay_minutes"))
+
+
 def file_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, byte-order-mark flag and byte size of each file against its metadata."""
     per_file = (read_table(spark, data_dir, "reg_lines")

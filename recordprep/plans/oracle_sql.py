@@ -196,6 +196,22 @@ NOISE_SYMBOL_REPORT = "WITH " + RECORDS_CTE + ", u AS (" + " UNION ALL ".join(
 PLATFORM_SPELLING_MAP = "WITH " + RECORDS_CTE + f"""
 SELECT platform, {ROUTE_OF_RAW} AS route, count(*) AS n_rows FROM kept GROUP BY 1, 2"""
 
+NATIONALITY_SPELLING_MAP = "WITH " + RECORDS_CTE + f""",
+m AS (SELECT nationality AS raw_nationality, {_strip('nationality')} AS nationality, count(*) AS n_rows
+      FROM kept GROUP BY 1, 2)
+SELECT raw_nationality, nationality, n_rows, count(*) OVER (PARTITION BY nationality) AS n_spellings FROM m"""
+
+BIRTHDATE_FORMAT_PROFILE = "WITH " + RECORDS_CTE + f""",
+t AS (
+  SELECT birthdate, count(*) AS n,
+         regexp_replace(regexp_replace(birthdate, '[0-9]', '9', 'g'), '[A-Za-z]', 'a', 'g') AS shape,
+         (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) IS NOT NULL AS readable
+  FROM kept GROUP BY birthdate
+)
+SELECT shape, sum(n) AS n_rows, sum(CASE WHEN readable THEN n ELSE 0 END) AS n_readable,
+       count(*) AS n_texts, min(birthdate) AS example
+FROM t GROUP BY shape"""
+
 UNKNOWN_PLATFORMS = "WITH " + RECORDS_CTE + rf""",
 k AS (SELECT lower({_strip('platform')}) AS route_key FROM kept)
 SELECT route_key, count(*) AS n_rows,

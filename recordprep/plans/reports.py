@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordprep.functions.dates import year_last_readings
-from recordprep.functions.text import NOISE_SYMBOLS, route_key, route_of, strip_symbols, trim_space
+from recordprep.functions.text import NOISE_SYMBOLS, route_key, route_of, strip_symbols, text_shape, trim_space
 from recordprep.operators.cleansing import customer_name
 from recordprep.operators.joins import fits_broadcast, keep_keys
 from recordprep.functions.dates import normalize_date
@@ -134,6 +134,36 @@ def platform_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("platform", route_of(route_key("platform"), src).alias("route"), "n_rows")
 
 
+def nationality_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw nationality spelling among complete records and the value cleansing makes of it.
+
+    ``n_spellings`` says how many raw spellings end up as the same cleansed
+    value, which shows where noise stripping merges variants such as
+    ``U.K.`` and ``UK``.  The window runs over distinct spellings only.
+    """
+    counts = complete_records(spark, data_dir).groupBy("nationality").agg(F.count(F.lit(1)).alias("n_rows"))
+    mapped = counts.select(F.col("nationality").alias("raw_nationality"),
+                           strip_symbols("nationality").alias("nationality"), "n_rows")
+    return mapped.withColumn("n_spellings", F.count(F.lit(1)).over(Window.partitionBy("nationality")))
+
+
+def birthdate_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapes of raw birthdate texts among complete records and how many of each can be read.
+
+    A shape writes digits as ``9`` and letters as ``a`` (``12/31/1990`` is
+    ``99/99/9999``), so a new export format shows up as a new shape.  Texts
+    are counted first; each distinct text is then read as a date once.
+    """
+    texts = complete_records(spark, data_dir).groupBy("birthdate").agg(F.count(F.lit(1)).alias("n"))
+    read = texts.select(text_shape("birthdate").alias("shape"), "birthdate", "n",
+                        normalize_date("birthdate").isNotNull().alias("readable"))
+    return (read.groupBy("shape")
+            .agg(F.sum("n").alias("n_rows"),
+                 F.sum(F.when(F.col("readable"), F.col("n")).otherwise(F.lit(0))).alias("n_readable"),
+                 F.count(F.lit(1)).alias("n_texts"),
+                 F.min("birthdate").alias("example")))
+
+
 def unknown_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform keys of the remainder branch; near misses differ from a source only by spaces."""
     src = sources(spark, data_dir)

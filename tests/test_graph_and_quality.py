@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordprep.operators.graph import connected_components
 from recordprep.operators.sampling import bernoulli_sample
-from recordprep.plans import quality, registrations
+from recordprep.plans import files, quality, registrations
 from recordprep.sinks.storage import new_work_dir
 
 
@@ -120,3 +120,42 @@ def test_pair_model_held_out_accuracy(spark, sf001):
     assert rows and all(0.0 <= r.score <= 1.0 for r in rows)
     assert all(r.predicted == (r.score >= 0.5) for r in rows)
     assert sum(r.predicted == r.same_person for r in rows) >= 0.9 * len(rows)
+
+
+def _check_delays(spark, data_dir, got_rows):
+    files = spark.read.parquet(f"{data_dir}/signup_files.parquet").select("platform_hint", "exported_at",
+                                                                          "arrived_at").collect()
+    by_hint = {}
+    for r in files:
+        by_hint.setdefault(r.platform_hint, []).append((r.arrived_at - r.exported_at).total_seconds() / 60)
+    assert {r.platform_hint for r in got_rows} == set(by_hint)
+    for r in got_rows:
+        v = sorted(by_hint[r.platform_hint])
+        n = len(v)
+        assert r.n_files == n
+        assert r.n_late == sum(1 for x in v if x > 24 * 60)
+        assert r.max_delay_minutes == pytest.approx(v[-1])
+        for q, got in [(0.5, r.median_delay_minutes), (0.95, r.p95_delay_minutes)]:
+            assert any(got == pytest.approx(x) for x in v)
+            lo = sum(1 for x in v if x < got - 1e-9)
+            hi = sum(1 for x in v if x <= got + 1e-9)
+            assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1
+
+
+def test_export_delay_by_channel_against_exact_ranks(spark, sf001, odd):
+    for d in (sf001, odd):
+        _check_delays(spark, d, files.export_delay_by_channel(spark, d).collect())
+
+
+def test_export_delay_by_channel_on_hand_made_files(spark, tmp_dir):
+    from datetime import datetime, timedelta
+    t0 = datetime(2026, 3, 1, 8, 0)
+    rows = [(i, "fb_export", t0, t0 + timedelta(minutes=i)) for i in range(1, 301)]
+    rows += [(1000, None, t0, t0), (1001, None, t0, t0 + timedelta(days=3)),
+             (1002, "kiosk_batch", t0, t0 + timedelta(hours=24)), (1003, "kiosk_batch", t0, t0 + timedelta(hours=25))]
+    schema = "file_id bigint, platform_hint string, exported_at timestamp_ntz, arrived_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/signup_files.parquet")
+    got = files.export_delay_by_channel(spark, tmp_dir).collect()
+    _check_delays(spark, tmp_dir, got)
+    late = {r.platform_hint: r.n_late for r in got}
+    assert late == {"fb_export": 0, None: 1, "kiosk_batch": 1}
