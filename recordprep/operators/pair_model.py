@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from recordprep.functions.text import capitalize_first, merge_names, strip_symbo
 from recordprep.sources.lines import RECORD_FIELDS
 
 
-def parsed_line(line: Column, prefix: str) -> list[Column]:
-    """Cleansed comparison fields of one raw line."""
+PARSED = ["first", "last", "customer", "birthday", "nat", "sex", "n"]
+
+
+def parsed_line(line: Column, prefix: str = "") -> list[Column]:
+    """Cleansed comparison fields of one raw line, named :data:`PARSED` after ``prefix``."""
     parts = split_fields(line)
     f = {n: field(parts, i) for i, n in enumerate(RECORD_FIELDS)}
     first = F.lower(strip_symbols(capitalize_first(f["name"])))
@@ -50,9 +54,14 @@ FEATURES = ["same_line", "same_first", "same_last", "same_customer", "same_birth
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
-    """Feature columns for rows holding ``line_a`` and ``line_b``."""
-    df = pairs.select("*", *parsed_line(F.col("line_a"), "a_"), *parsed_line(F.col("line_b"), "b_"))
-    return df.select(
+    """Feature columns for rows holding ``line_a``, ``line_b`` and their parsed fields.
+
+    The parsed fields are the :data:`PARSED` columns prefixed ``a_`` and
+    ``b_``; parsing each line once where it is stored, rather than twice per
+    pair here, keeps every generated stage small and the work per pair a
+    handful of comparisons.
+    """
+    return pairs.select(
         "*",
         (F.col("line_a") == F.col("line_b")).cast("double").alias("same_line"),
         _eq("a_first", "b_first").alias("same_first"),
@@ -77,5 +86,4 @@ def fit_pair_model(train: DataFrame, label: str = "label"):
 def score_pairs(assembler, model, pairs: DataFrame) -> DataFrame:
     """Adds ``score``, the model's probability that the pair is one person."""
     scored = model.transform(assembler.transform(pairs))
-    from pyspark.ml.functions import vector_to_array
     return scored.withColumn("score", vector_to_array("probability")[1])

@@ -9,7 +9,7 @@ from recordprep.functions.dates import normalize_date
 from recordprep.functions.text import strip_symbols
 from recordprep.operators.cleansing import customer_name
 from recordprep.operators.graph import connected_components
-from recordprep.operators.pair_model import fit_pair_model, pair_features, score_pairs
+from recordprep.operators.pair_model import PARSED, fit_pair_model, pair_features, parsed_line, score_pairs
 from recordprep.operators.sampling import bernoulli_sample
 from recordprep.plans.common import cleansed, complete
 from recordprep.sinks.storage import new_work_dir
@@ -103,28 +103,61 @@ def sample_for_review(spark: SparkSession, data_dir: str, fraction: float = 0.01
         "file_id", "line_no", *RECORD_FIELDS)
 
 
-def duplicate_pair_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
-    """Train on reviews whose id is not a multiple of ``holdout_mod``, predict the rest.
+def _reviewed_pairs(spark: SparkSession, data_dir: str, work_name: str) -> DataFrame:
+    """Every review with the texts and parsed fields of its two lines.
 
-    The line table is shuffled once, to keep only reviewed lines; both
-    sides of every pair are then looked up in that much smaller set, which
-    is written once because training and scoring both read it.
+    Reviews of a missing line are left out.  The line table is shuffled
+    once, to keep only reviewed lines; those are parsed and written once,
+    and both sides of every pair are then looked up in that much smaller
+    set.
     """
     reviews = read_table(spark, data_dir, "pair_reviews")
     wanted = (reviews.select(F.col("file_id_a").alias("file_id"), F.col("line_no_a").alias("line_no"))
               .unionByName(reviews.select(F.col("file_id_b").alias("file_id"), F.col("line_no_b").alias("line_no")))
               .distinct())
     lines = _stage(read_table(spark, data_dir, "reg_lines").select("file_id", "line_no", "line")
-                   .join(wanted, ["file_id", "line_no"], "left_semi"), new_work_dir(spark, "pair-lines"))
-    la = lines.select(F.col("file_id").alias("file_id_a"), F.col("line_no").alias("line_no_a"),
-                      F.col("line").alias("line_a"))
-    lb = lines.select(F.col("file_id").alias("file_id_b"), F.col("line_no").alias("line_no_b"),
-                      F.col("line").alias("line_b"))
-    pairs = (reviews.join(la, ["file_id_a", "line_no_a"]).join(lb, ["file_id_b", "line_no_b"])
+                   .join(wanted, ["file_id", "line_no"], "left_semi")
+                   .select("file_id", "line_no", "line", *parsed_line(F.col("line"))),
+                   new_work_dir(spark, work_name))
+
+    def side(s: str) -> DataFrame:
+        return lines.select(F.col("file_id").alias(f"file_id_{s}"), F.col("line_no").alias(f"line_no_{s}"),
+                            F.col("line").alias(f"line_{s}"), *[F.col(c).alias(f"{s}_{c}") for c in PARSED])
+
+    la, lb = side("a"), side("b")
+    return reviews.join(la, ["file_id_a", "line_no_a"]).join(lb, ["file_id_b", "line_no_b"])
+
+
+def duplicate_pair_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
+    """Train on reviews whose id is not a multiple of ``holdout_mod``, predict the rest."""
+    pairs = (_reviewed_pairs(spark, data_dir, "pair-lines")
              .select("review_id", "same_person", F.col("same_person").cast("double").alias("label"),
-                     "line_a", "line_b"))
+                     "line_a", "line_b", *[f"{s}_{c}" for s in "ab" for c in PARSED]))
     feats = pair_features(pairs)
     held = F.pmod(F.col("review_id"), F.lit(holdout_mod)) == 0
     assembler, model = fit_pair_model(feats.where(~held))
     scored = score_pairs(assembler, model, feats.where(held))
     return scored.select("review_id", "same_person", "score", (F.col("score") >= 0.5).alias("predicted"))
+
+
+def suspect_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose label contradicts what the two cleansed lines plainly say.
+
+    A pair judged different is suspect when both lines give the same
+    lower-cased name and the same readable birthday; a pair judged the same
+    is suspect when both birthdays are readable and differ and the first
+    names differ too (a missing last name or a day-first date alone is
+    common among true matches).  Such rows are the first to re-check
+    before the labels train the pair model or link identity clusters.
+    """
+    pairs = _reviewed_pairs(spark, data_dir, "suspect-lines")
+    dated = F.col("a_birthday").isNotNull() & F.col("b_birthday").isNotNull()
+    same_name = F.col("a_customer") == F.col("b_customer")
+    same_first = F.col("a_first") == F.col("b_first")
+    same_day = F.col("a_birthday") == F.col("b_birthday")
+    reason = (F.when(~F.col("same_person") & dated & same_name & same_day,
+                     F.lit("judged different, same name and birthday"))
+              .when(F.col("same_person") & dated & ~same_first & ~same_day,
+                    F.lit("judged same, first name and birthday differ")))
+    return (pairs.select("review_id", "reviewer", "same_person", reason.alias("reason"), "line_a", "line_b")
+            .where(F.col("reason").isNotNull()))

@@ -159,3 +159,36 @@ def test_export_delay_by_channel_on_hand_made_files(spark, tmp_dir):
     _check_delays(spark, tmp_dir, got)
     late = {r.platform_hint: r.n_late for r in got}
     assert late == {"fb_export": 0, None: 1, "kiosk_batch": 1}
+
+
+def _suspect_by_brute_force(spark, data_dir):
+    """Each review's verdict from both lines parsed inline, one review at a time."""
+    from recordprep.operators.pair_model import parsed_line
+    lines = spark.read.parquet(f"{data_dir}/reg_lines.parquet").select("file_id", "line_no", "line")
+    reviews = spark.read.parquet(f"{data_dir}/pair_reviews.parquet")
+    a = lines.select(F.col("file_id").alias("file_id_a"), F.col("line_no").alias("line_no_a"),
+                     F.col("line").alias("line_a"))
+    b = lines.select(F.col("file_id").alias("file_id_b"), F.col("line_no").alias("line_no_b"),
+                     F.col("line").alias("line_b"))
+    rows = (reviews.join(a, ["file_id_a", "line_no_a"]).join(b, ["file_id_b", "line_no_b"])
+            .select("review_id", "same_person", *parsed_line(F.col("line_a"), "a_"),
+                    *parsed_line(F.col("line_b"), "b_")).collect())
+    want = {}
+    for r in rows:
+        dated = r.a_birthday is not None and r.b_birthday is not None
+        if not dated or r.same_person is None:
+            continue
+        same_day = r.a_birthday == r.b_birthday
+        if not r.same_person and same_day and r.a_customer is not None and r.a_customer == r.b_customer:
+            want[r.review_id] = "judged different, same name and birthday"
+        elif r.same_person and not same_day and r.a_first is not None and r.b_first is not None \
+                and r.a_first != r.b_first:
+            want[r.review_id] = "judged same, first name and birthday differ"
+    return want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_suspect_review_labels_match_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {r.review_id: r.reason for r in quality.suspect_review_labels(spark, data_dir).collect()}
+    assert got == _suspect_by_brute_force(spark, data_dir)
