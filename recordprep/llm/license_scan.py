@@ -7,7 +7,7 @@ every text that is a licence from its first word to its last, however it is punc
 
 Documents are looked up whole and line by line: a notice such as ``Released under
 the MIT License.`` is a whole text of its own at the foot of many documents.
-Null and empty texts, and those without letters or digits, match nothing.
+Null texts have no digest; texts without letters or digits have that of the empty text and match nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub licence", "
              ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("https", "http"), ("merchantibility", "merchantability"),
              ("version 2 0", "version 2"), ("gnu gpl", "gnu general public license"))
 
+#: A line that claims copyright and grants nothing.
+COPYRIGHT_LINE = r"(?is)^[^\p{L}©]*(copyright\s*(\(c\)|©|\d)|\(c\)\s*\d|©|all rights reserved).*$"
+
 #: Short notices that name a licence, with its SPDX identifier.
 NOTICES = """
 SELECT * FROM VALUES
@@ -66,18 +69,19 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 }
 
 
-def canonical(text: Column) -> Column:
-    """The words of ``text`` in one spelling, without copyright lines."""
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright\s*(\(c\)|©|\d)|\(c\)\s*\d|©|all rights reserved)[^\n]*$", " ")
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    text = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.trim(functools.reduce(lambda t, s: F.replace(t, F.lit(f" {s[0]} "), F.lit(f" {s[1]} ")), SPELLINGS, text))
+def canonical(line: Column) -> Column:
+    """The words of one line in one spelling; nothing for a copyright line."""
+    line = F.regexp_replace(line, COPYRIGHT_LINE, "")
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    return F.trim(functools.reduce(lambda t, s: F.replace(t, F.lit(f" {s[0]} "), F.lit(f" {s[1]} ")), SPELLINGS, words))
+
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.transform(F.split(text, "\n"), canonical), lambda line: line != "")
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null if nothing is left of it."""
-    words = canonical(text)
-    return F.when(words != "", F.sha2(words.cast("binary"), 256))
+def _digest(words: Column) -> Column:
+    return F.sha2(words.cast("binary"), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -85,7 +89,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts = spark.sql(NOTICES)
     for name, text in LICENSES.items():
         texts = texts.unionByName(spark.range(1).select(F.lit(name).alias("license"), F.lit(text).alias("text")))
-    return texts.select("license", digest(F.col("text")).alias("digest")).distinct()
+    return texts.select("license", _digest(F.array_join(_lines(F.col("text")), " ")).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -95,13 +99,14 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``notices`` lists the licences that its single lines are or name, sorted.
     ``known`` has ``license`` and ``digest``; of several licences with one digest the first in order counts.
     """
-    known = known.where("digest is not null").groupBy("digest").agg(F.min("license").alias("license"))
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    lines = docs.select("row", F.explode(F.split("text", "\n")).alias("line")).select("row", digest(F.col("line")).alias("digest"))
-    notices = lines.join(known, "digest").groupBy("row").agg(F.sort_array(F.collect_set("license")).alias("notices"))
-    whole = docs.select("doc_id", "row", digest(F.col("text")).alias("digest")).join(known, "digest", "left")
-    return (whole.join(notices, "row", "left")
-            .select("doc_id", F.col("digest").alias("text_sha256"), F.col("license").alias("text_license"), F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
+    known = known.groupBy("digest").agg(F.min("license").alias("license"))
+    docs = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _lines(F.col("text").cast("string")).alias("lines"))
+    docs = docs.select("doc_id", "row", _digest(F.array_join("lines", " ")).alias("text_sha256"), F.explode_outer("lines").alias("line"))
+    named = docs.withColumn("digest", _digest(F.col("line"))).join(known, "digest", "left")
+    # the lines of a document are in one task, so that each sends a single row
+    found = named.groupBy("doc_id", "row", "text_sha256").agg(F.sort_array(F.collect_set("license")).alias("notices"))
+    whole = known.select(F.col("digest").alias("text_sha256"), F.col("license").alias("text_license"))
+    return found.join(whole, "text_sha256", "left").select("doc_id", "text_sha256", "text_license", "notices")
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
