@@ -84,9 +84,10 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], byte_network.Net
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages that its labels name."""
+    """The rows of ``docs`` whose text is in a language; those without a letter go."""
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    own = F.struct(*docs.columns).alias("document")
+    return identify_languages(docs.select(own, "text"), model).where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
