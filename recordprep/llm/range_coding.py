@@ -36,6 +36,8 @@ class Table:
         if len(parts):
             parts[np.argmax(parts)] += (1 << SCALE) - parts.sum()
         self.parts, self.starts = parts.astype(np.uint64), (np.cumsum(parts) - parts).astype(np.uint64)
+        self.symbol_of_id = np.zeros(self.ids.max(initial=0) + 1, np.int32)
+        self.symbol_of_id[self.ids] = np.arange(len(self.ids))
         self.symbol_of_slot = np.repeat(np.arange(len(parts), dtype=np.int32), parts)
 
 
@@ -43,8 +45,8 @@ def encode_block(ids: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray, first:
     """One block; ``sizes`` are the documents' id counts, ``first`` is the number of ids in earlier blocks."""
     lanes = max(1, min(LANES, len(ids) // 64))
     steps = -(-len(ids) // lanes)
-    symbols = np.full(steps * lanes, np.argmax(table.parts) if len(table.parts) else 0)
-    symbols[:len(ids)] = np.searchsorted(table.ids, ids)
+    symbols = np.full(steps * lanes, np.argmax(table.parts) if len(table.parts) else 0, np.int32)
+    symbols[:len(ids)] = table.symbol_of_id[ids]
     symbols = symbols.reshape(steps, lanes)
     state, chunks, checkpoints = np.full(lanes, _LOW), [], []
     for step in reversed(range(steps)):

@@ -46,7 +46,7 @@ def _stretches(tokenizer: str, end_id: int):
 
 
 def _ids(row: dict) -> np.ndarray:
-    return np.frombuffer(row["ids"], f"<u{row['width']}").astype(np.int64)
+    return np.frombuffer(row["ids"], f"<u{row['width']}")
 
 
 def _count(batches):
