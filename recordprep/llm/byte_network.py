@@ -33,7 +33,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(1, keepdims=True)
 
 
-def predict(net: Network, windows: np.ndarray, batch: int = 1024) -> np.ndarray:
+def predict(net: Network, windows: np.ndarray, batch: int = 256) -> np.ndarray:
     """Class probabilities of each window (rows of ``WINDOW`` bytes)."""
     out = [np.zeros((0, net["classes"].shape[1]), np.float32)]
     for i in range(0, len(windows), batch):

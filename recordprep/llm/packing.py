@@ -122,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, room: int = 4
     ``tokenizer`` is the content of a tokenizer file; ``ids`` holds little-endian unsigned 32-bit integers.
     """
     def cut(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 8 << 20):
             ids, ends = with_end(*encode(batch.column("text"), tokenizer), end_id)
             sizes = np.diff(ends)
             doc = np.repeat(np.arange(len(sizes)), -(-sizes // room))

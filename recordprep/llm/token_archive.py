@@ -34,7 +34,7 @@ def _stretches(tokenizer: str, end_id: int):
     """Blocks of consecutive documents with their ids as 16- or 32-bit integers."""
     def run(batches):
         part, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 8 << 20):
             ids, ends = with_end(*encode(batch.column("text"), tokenizer), end_id)
             width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
             yield pa.RecordBatch.from_pydict({

@@ -68,7 +68,7 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``most_bytes`` of text each, so that memory does not depend on how
     long the texts are; a longer text stands alone."""
     for batch in batches:
