@@ -14,6 +14,8 @@ component label is the smallest node of the component.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +51,7 @@ def _converged(edges: DataFrame) -> bool:
     return stats["max_deg"] is None or (stats["max_deg"] == 1 and stats["bad"] == 0)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``(node, component)`` for every node; ``edges`` has columns ``a`` and ``b``.
 
     Edges naming nodes outside ``nodes`` must be removed by the caller.
@@ -59,14 +60,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
     e = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     schema = e.schema
-    for i in range(max_rounds):
+    for i in itertools.count():
         path = f"{work_dir}/round={i}"
         _small_star(_large_star(e)).write.mode("overwrite").parquet(path)
         e = spark.read.schema(schema).parquet(path)
         if _converged(e):
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = e.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     return (nodes.select(F.col("node")).join(parent, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -11,22 +11,17 @@ from recordprep.functions.text import format_count
 OTHER = "other"
 TOTAL = "total"
 
-# Largest routing configuration accepted; it is read onto the driver.
-MAX_ROUTES = 10_000
 
-
-def route_config(routes: DataFrame, max_routes: int = MAX_ROUTES) -> list[tuple[str, str | None]]:
+def route_config(routes: DataFrame) -> list[tuple[str, str | None]]:
     """Active ``(source, target_table)`` pairs, sources lower-cased.
 
-    The configuration is tiny and bounded: it is read once on the driver,
-    with a size check, and enters plans as literals.
+    The configuration holds one row per target table: it is read once on
+    the driver and enters plans as literals.
     """
     rows = (routes.where(F.col("active"))
             .select(F.lower("source").alias("source"), "target_table")
             .where(~F.col("source").isin(OTHER, TOTAL))
-            .limit(max_routes + 1).collect())
-    if len(rows) > max_routes:
-        raise ValueError(f"routing configuration exceeds {max_routes} active sources")
+            .collect())
     by_source: dict[str, str | None] = {}
     for r in rows:
         by_source.setdefault(r["source"], r["target_table"])

@@ -19,15 +19,10 @@ DECLARED_TYPES = {
     "BOOLEAN": "boolean",
 }
 
-MAX_COLUMNS = 10_000
 
-
-def output_schema(columns: DataFrame, max_columns: int = MAX_COLUMNS) -> list[tuple[str, str]]:
+def output_schema(columns: DataFrame) -> list[tuple[str, str]]:
     """Ordered ``(name, spark type)`` pairs of the configuration table."""
-    rows = (columns.orderBy("position").select("column_name", "type_name")
-            .limit(max_columns + 1).collect())
-    if len(rows) > max_columns:
-        raise ValueError(f"output schema exceeds {max_columns} columns")
+    rows = columns.orderBy("position").select("column_name", "type_name").collect()
     out = []
     for r in rows:
         t = DECLARED_TYPES.get(r["type_name"].strip().upper())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,4 +45,5 @@ def now_ts() -> datetime:
 
 
 def new_run_id(run_ts: datetime) -> str:
-    return "run-" + run_ts.strftime("%Y%m%dT%H%M%S")
+    """A new id on every call, also for runs that share a load time."""
+    return f"run-{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

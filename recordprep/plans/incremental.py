@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.operators.cleansing import run_timestamp
-from recordprep.operators.joins import fits_broadcast, keep_keys
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
@@ -90,12 +89,9 @@ def execute_run(spark: SparkSession, data_dir: str, wh: Warehouse, run: Incremen
     """Cleanse the run's files and write its accepted rows into the run's own partitions."""
     routes = read_routes(spark, data_dir)
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
-    small = fits_broadcast(run.files)
-    lines = read_lines(spark, data_dir)
-    if small:
-        lines = keep_keys(lines, run.files, ["file_id"], broadcast=True)
+    lines = read_lines(spark, data_dir).join(run.files, "file_id", "left_semi")
     accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
-                                 schema, wh, run.run_id, run.run_ts, restrict=None if small else run.files)
+                                 schema, wh, run.run_id, run.run_ts)
     tables = wh.prepare(spark, routes, schema, LOAD_PARTITIONS)
     for table in tables.values():
         parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]

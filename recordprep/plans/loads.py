@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from recordprep.functions.text import format_count
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
-from recordprep.operators.joins import keep_keys
 from recordprep.operators.routing import OTHER
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
@@ -171,11 +170,13 @@ def registration_load_day(spark: SparkSession, data_dir: str, day: date | None =
                           run_id: str | None = None, run_ts: datetime | None = None) -> DataFrame:
     """Scheduled daily run over the files that arrived on ``day`` only.
 
-    Without ``day`` the latest arrival day is used.
+    Without ``day`` the latest arrival day is used; an empty table loads nothing.
     """
     lines = read_lines(spark, data_dir)
     if day is None:
         day = lines.agg(F.max(F.to_date("arrived_at"))).first()[0]
+    if day is None:
+        return _empty_loaded(spark)
     run_ts = run_ts or now_ts()
     run_id = run_id or f"{new_run_id(run_ts)}-{day.isoformat()}"
     wh = new_warehouse(spark)
@@ -194,21 +195,17 @@ def run_status_audit(spark: SparkSession, data_dir: str, run_id: str | None = No
 
 
 def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema, wh: Warehouse,
-               run_id: str, run_ts: datetime, restrict: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+               run_id: str, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
     """Cleanse many logical runs at once, one per value of ``unit``.
 
     De-duplication is within each unit, keyed by the unit and all seven raw
     fields, so even a unit holding a large share of all rows is spread over
     many tasks; a unit with any unreadable birthdate is rejected whole.
-    ``restrict`` keeps only the listed units, applied after de-duplication
-    (it is used when the unit list is too large to broadcast).  Returns the
-    accepted rows of the stored routes (with ``unit`` and ``_ingest_date``)
-    and per-unit statistics.
+    Returns the accepted rows of the stored routes (with ``unit`` and
+    ``_ingest_date``) and per-unit statistics.
     """
     sources = [s for s, _ in routes]
     cleansed = cleansed_registrations(recs, sources, per=[unit], complete=True)
-    if restrict is not None:
-        cleansed = keep_keys(cleansed, restrict, [unit], broadcast=False)
     rows = add_load_time(cleansed, run_ts)
     staged = _stage(rows, wh.staging_path(run_id), ["route"])
     stats = (staged.groupBy(unit)
@@ -234,8 +231,8 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     """The daily load for every arrival day in ``[first, last]``, each day its own run.
 
     All days are computed in one pass keyed by day: a failed day appends
-    nothing and does not stop the others.  Each day gets a status row and
-    its own count reports; days without arrivals succeed with zero rows.
+    nothing, keeps its earlier reports and does not stop the others.  Each
+    day gets a status row, each successful day its count reports; days without arrivals succeed with zero rows.
     """
     run_ts = run_ts or now_ts()
     run_id = run_id or new_run_id(run_ts)
@@ -253,8 +250,12 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     end = F.lit((last + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     lines = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
     recs = complete_records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
-    accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
-    _append_by_route(spark, wh, routes, schema, accepted)
+    try:
+        accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
+        _append_by_route(spark, wh, routes, schema, accepted)
+    except Exception:
+        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
+        raise
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
     per_day = days.join(stats, "run_day", "left").na.fill(0)
     ok = F.col("n_bad") == 0
@@ -264,9 +265,9 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
                     F.when(ok, sum(F.col(f"n_{s}") for s in sources)).otherwise(0).cast("bigint").alias("n_rows"))
      .write.mode("append").parquet(wh.audit_path))
     labels = [("Total", "total")] + [(s.capitalize(), f"n_{s}") for s in sources] + [(OTHER, f"n_{OTHER}")]
-    stack = ", ".join(f"'{lab}', {c}" for lab, c in labels)
-    reports = (per_day.selectExpr("run_day", f"stack({len(labels)}, {stack}) AS (label, n)")
-               .select("run_day", format_count("label", "n").alias("value")))
+    counts = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(c).alias("n")) for lab, c in labels])
+    reports = (per_day.where(ok).select("run_day", F.explode(counts).alias("c"))
+               .select("run_day", format_count("c.label", "c.n").alias("value")))
     (reports.repartition(spark.sparkContext.defaultParallelism, "run_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_day").text(f"{wh.report_dir}/daily"))
     return accepted.select(F.col("run_day"), "customer", "birthday", "nationality", "sex", "route",

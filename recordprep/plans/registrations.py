@@ -46,11 +46,18 @@ def ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.select("file_id", "line_no", n.alias("n_fields"), "line").where(F.col("n_fields") != 7)
 
 
+def _quarantined(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new quarantine folder under the shared root, read back."""
+    path = new_work_dir(df.sparkSession, f"quarantine-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ragged data lines with the name of the file they came from."""
+    """Quarantine ragged data lines with the name of the file they came from."""
     files = read_table(spark, data_dir, "signup_files").select("file_id", "file_name")
-    return (ragged_lines(spark, data_dir).join(files, "file_id", "left")
-            .select("file_id", "file_name", "line_no", "n_fields", "line"))
+    return _quarantined(ragged_lines(spark, data_dir).join(files, "file_id", "left")
+                        .select("file_id", "file_name", "line_no", "n_fields", "line"), "ragged")
 
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +98,10 @@ def unparseable_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparseable_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine complete records whose birthdate cannot be read, with the name of their file."""
     files = read_table(spark, data_dir, "signup_files").select("file_id", "file_name")
-    return (unparseable_records(spark, data_dir).join(files, "file_id", "left")
-            .select("file_id", "file_name", "line_no", "birthdate"))
+    return _quarantined(unparseable_records(spark, data_dir).join(files, "file_id", "left")
+                        .select("file_id", "file_name", "line_no", "birthdate"), "birthdates")
 
 
 def cleansed_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +176,5 @@ def route_count_reports(spark: SparkSession, data_dir: str, report_dir: str | No
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """A bounded number of cleansed rows for a person to look at.
-
-    The first few thousand complete records are de-duplicated and cleansed
-    on their own, which is enough unless repeats are very dense; each such
-    row is one of the full run's rows, so the preview is a sub-bag of it.
-    Only when that small probe yields fewer than ``n`` rows does the whole
-    input get cleansed.
-    """
-    src = sources(spark, data_dir)
-    cols = ["customer", "birthday", "nationality", "sex", "route"]
-    probe_records = complete(spark, data_dir).limit(max(50 * n, 1000))
-    probe = C.cleansed_registrations(probe_records, src, complete=True).select(*cols).limit(n)
-    if probe.count() >= n:
-        return probe
-    return cleansed(spark, data_dir).select(*cols).limit(n)
+    """At most ``n`` cleansed rows for a person to look at."""
+    return cleansed(spark, data_dir).select("customer", "birthday", "nationality", "sex", "route").limit(n)

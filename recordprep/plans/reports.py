@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from recordprep.functions.dates import year_last_readings
 from recordprep.functions.text import NOISE_SYMBOLS, route_key, route_of, strip_symbols, text_shape, trim_space
 from recordprep.operators.cleansing import customer_name
-from recordprep.operators.joins import fits_broadcast, keep_keys
 from recordprep.functions.dates import normalize_date
 from recordprep.plans.common import cleansed, complete, raw_records, sources
 from recordprep.sources.lines import RECORD_FIELDS
@@ -65,12 +64,8 @@ def late_file_report(spark: SparkSession, data_dir: str,
              .where(F.col("_us") > F.lit(limit)))
     late = files.select("file_id")
     lines = read_table(spark, data_dir, "reg_lines").where(F.col("line_no") > 1)
-    if fits_broadcast(late):
-        counts = (keep_keys(lines, late, ["file_id"], broadcast=True)
-                  .groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records")))
-    else:
-        counts = keep_keys(lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records")),
-                           late, ["file_id"], broadcast=False)
+    counts = (lines.join(late, "file_id", "left_semi")
+              .groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records")))
     return (files.join(counts, "file_id", "left")
             .select("file_id", "file_name", "exported_at", "arrived_at",
                     (F.col("_us") / F.lit(3_600_000_000.0)).alias("delay_hours"),

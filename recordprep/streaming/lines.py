@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordprep.sinks.storage import is_folder
+from recordprep.sources.tables import table_path
+
 # Schema of a delivered-lines table.
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string, arrived_at timestamp_ntz"
 
@@ -29,6 +32,12 @@ def line_stream(spark: SparkSession, path: str, name_glob: str | None = None,
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "reg_lines",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one table file of a data folder."""
-    return line_stream(spark, data_dir, name_glob=os.path.basename(f"{name}.parquet"),
+    """Stream one table of a data folder, stored as a folder of part files or as a single file.
+
+    Spark takes only folders as stream paths, so a single file is picked by its name.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return line_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return line_stream(spark, data_dir, name_glob=os.path.basename(path),
                        max_files_per_trigger=max_files_per_trigger)

@@ -63,7 +63,7 @@ def test_backfill_runs_each_day_alone(spark, tmp_dir):
     daily_backfill(spark, d, first=D(2026, 3, 1), last=D(2026, 3, 1), wh=wh, run_id="again")
     reports = spark.read.text(f"{wh.report_dir}/daily")
     assert reports.where(F.col("run_day") == "2026-03-01").count() == 4
-    assert reports.count() == 16
+    assert reports.count() == 12  # the failed day has none
     assert spark.table(wh.table("facebook_data")).count() == 2
 
 

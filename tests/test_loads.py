@@ -99,7 +99,7 @@ def test_merge_adds_only_new_rows(spark):
     assert new_distinct_rows(null_day, read_targets(spark, wh, ROUTES, SCHEMA)).count() == 0
 
 
-def test_unit_restriction_after_deduplication(spark):
+def test_only_the_chosen_files_load(spark):
     wh = new_warehouse(spark, "t_restrict")
     lines = lines_frame(spark, GOOD, file_id=1).unionByName(lines_frame(spark, GOOD, file_id=2))
     only = spark.createDataFrame([(2,)], "file_id bigint")
