@@ -104,6 +104,6 @@ def test_only_the_chosen_files_load(spark):
     lines = lines_frame(spark, GOOD, file_id=1).unionByName(lines_frame(spark, GOOD, file_id=2))
     only = spark.createDataFrame([(2,)], "file_id bigint")
     from recordprep.sources.lines import complete_records
-    accepted, _ = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", ROUTES, SCHEMA, wh,
-                             "r", RUN_TS, restrict=only)
+    accepted, _ = _unit_load(spark, complete_records(lines.join(only, "file_id", "left_semi"), keep=["file_id"]),
+                             "file_id", ROUTES, SCHEMA, wh, "r", RUN_TS)
     assert {r.file_id for r in accepted.collect()} == {2}
