@@ -31,17 +31,13 @@ from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.loads import LOADED_COLUMNS, _unit_load
 from recordprep.plans.warehouse import Warehouse, new_warehouse
-from recordprep.sinks.catalog import add_partition
-from recordprep.sinks.reports import record_status, run_concurrently
+from recordprep.sinks.reports import record_status
 from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import complete_records
 from recordprep.sources.tables import read_table
 
 FILE_LOG_SCHEMA = "run_id string, run_ts timestamp_ntz, file_id bigint, status string, n_rows bigint"
 
-# Target-table partitions of incremental loads: load day, then the run that wrote them.
-LOAD_PARTITIONS = [("_ingest_date", "date"), ("_load_id", "string")]
-
 
 @dataclass
 class IncrementalRun:
@@ -71,6 +67,7 @@ def plan_run(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | No
         return IncrementalRun(last["run_id"], last["run_ts"], files, resumed=True)
     run_ts = run_ts or now_ts()
     run_id = run_id or new_run_id(run_ts)
+    wh.begin_run(spark, run_id, run_ts)
     history = (read_table(spark, data_dir, "load_runs").where(F.col("status") == "succeeded")
                .select(F.explode("file_ids").alias("file_id")))
     loaded = (log.where(F.col("status") == "accepted").join(committed, "run_id", "left_semi")
@@ -92,24 +89,8 @@ def execute_run(spark: SparkSession, data_dir: str, wh: Warehouse, run: Incremen
     lines = read_lines(spark, data_dir).join(run.files, "file_id", "left_semi")
     accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
                                  schema, wh, run.run_id, run.run_ts)
-    tables = wh.prepare(spark, routes, schema, LOAD_PARTITIONS)
-    for table in tables.values():
-        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-        if parts != [n for n, _ in LOAD_PARTITIONS]:
-            raise ValueError(f"{table} is partitioned by {parts}; incremental loads need "
-                             f"{[n for n, _ in LOAD_PARTITIONS]}")
-    names = [n for n, _ in schema]
-
-    def write(source: str, table: str) -> None:
-        name = table.split(".")[-1].strip("`")
-        (accepted.where(F.col("route") == F.lit(source))
-         .select(*names, "_ingest_date", F.lit(run.run_id).alias("_load_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_ingest_date", "_load_id").parquet(wh.table_location(name)))
-        add_partition(spark, table, {"_ingest_date": run.run_ts.date().isoformat(), "_load_id": run.run_id})
-        spark.catalog.refreshTable(table)
-
-    run_concurrently([lambda s=s, t=t: write(s, t) for s, t in tables.items()])
+    wh.write_loads(routes, schema, accepted.withColumn("_load_id", F.lit(run.run_id)))
+    wh.publish(spark, routes, schema, [(run.run_ts.date(), run.run_id)])
     return accepted, stats, [s for s, _ in routes]
 
 

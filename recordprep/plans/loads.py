@@ -1,6 +1,7 @@
 """The registration load: cleanse, validate, append, report and audit.
 
-One run reads delivered lines, cleanses and routes them, and then:
+One run records itself as ``unknown``, reads delivered lines, cleanses and
+routes them, and then:
 
 1. stages the stamped rows once in the shared folder, partitioned by
    route, which cuts lineage and lets every later step re-read them
@@ -9,9 +10,10 @@ One run reads delivered lines, cleanses and routes them, and then:
 3. on an unreadable birthdate, records a failed status and raises before
    any table or report is touched (or, in the lenient variant, sets the
    records aside in a quarantine output);
-4. appends each source's rows to its day-partitioned table;
+4. writes each source's rows to the run's own partition of its table;
 5. replaces the four count reports;
-6. writes the run status row last, also when a step fails.
+6. registers the partitions, and writes how the run ended last, also when a
+   step fails.
 
 Set-based variants run many logical runs in one pass: one per arrival
 day (backfill) or one per file (incremental).  Their unit key is part of
@@ -24,9 +26,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordprep.functions.dates import normalize_date
 from recordprep.functions.text import format_count
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
 from recordprep.operators.routing import OTHER
@@ -34,8 +37,8 @@ from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
 from recordprep.plans.warehouse import Warehouse, new_warehouse
-from recordprep.sinks.catalog import append
-from recordprep.sinks.reports import record_status, run_concurrently, write_count_reports
+from recordprep.sinks.reports import record_status, write_count_reports
+from recordprep.sinks.storage import remove_folder
 from recordprep.sources.lines import complete_records
 from recordprep.sources.tables import read_table
 
@@ -56,7 +59,7 @@ class LoadOutcome:
 
 def _stage(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Write once to the shared folder and read back: a lineage cut that survives lost executors."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -77,12 +80,18 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
                        schema: list[tuple[str, str]], wh: Warehouse, run_id: str, run_ts: datetime,
                        lenient: bool = False, files: DataFrame | None = None,
                        report_dir: str | None = None) -> LoadOutcome:
-    """One batch run over ``lines``; raises :class:`LoadFailed` on an unreadable date."""
+    """One batch run over ``lines``; raises :class:`LoadFailed` on an unreadable date.
+
+    A run that failed or was killed can be tried again, under its id or a new one:
+    its rows count only once it has succeeded.
+    """
     sources = [s for s, _ in routes]
+    wh.begin_run(spark, run_id, run_ts)
+    staging = wh.staging_path(run_id)
     try:
         recs = complete_records(lines)
-        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"], complete=True), run_ts)
-        staged = _stage(rows, wh.staging_path(run_id), ["route"])
+        rows = add_load_time(cleansed_registrations(recs, sources, complete=True), run_ts)
+        staged = _stage(rows, staging, ["route"])
         aggs = [F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("birthday").isNull()).alias("bad"),
                 F.count_if(F.col("birthday").isNull() & F.col("route").isin(*sources)).alias("bad_stored")]
@@ -90,38 +99,31 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
                  for i, r in enumerate([*sources, OTHER])]
         st = staged.agg(*aggs).first()
         by_route = {r: st[f"r{i}"] for i, r in enumerate([*sources, OTHER])}
-    except Exception:
-        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
-        raise
-    if st["bad"] and not lenient:
-        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
-        raise LoadFailed(f"run {run_id}: {st['bad']} rows have an unreadable birthdate")
-    try:
-        keep = F.col("route").isin(*sources)
-        if lenient and st["bad"]:
-            keep = keep & F.col("birthday").isNotNull()
-            bad_texts = staged.where(F.col("birthday").isNull()).select("birthdate").distinct()
-            bad = recs.join(bad_texts, "birthdate", "left_semi")
+        if st["bad"] and not lenient:
+            raise LoadFailed(f"run {run_id}: {st['bad']} rows have an unreadable birthdate")
+        if st["bad"]:
+            bad = recs.where(normalize_date("birthdate").isNull())
             if files is not None:
                 bad = bad.join(files.select("file_id", "file_name"), "file_id", "left")
             else:
                 bad = bad.withColumn("file_name", F.lit(None).cast("string"))
             (bad.select("file_id", "file_name", "line_no", "birthdate")
              .write.mode("overwrite").parquet(wh.quarantine_path(f"birthdates/{run_id}")))
-        tables = wh.prepare(spark, routes, schema)
-        names = [n for n, _ in schema]
-        run_concurrently([
-            lambda s=source, t=table: append(_with_ingest_date(
-                staged.where((F.col("route") == F.lit(s)) & keep).select(*names, "route")), t)
-            for source, table in tables.items()])
-        n_rows = sum(by_route[s] for s in sources) - (st["bad_stored"] if lenient else 0)
+        wh.write_loads(routes, schema, _with_ingest_date(staged.where(F.col("birthday").isNotNull()))
+                       .withColumn("_load_id", F.lit(run_id)))
+        n_rows = sum(by_route[s] for s in sources) - st["bad_stored"]
         write_count_reports(reports_frame(spark, st["total"], by_route, sources),
                             report_dir or wh.report_dir)
+        wh.publish(spark, routes, schema, [(run_ts.date(), run_id)])
     except Exception:
         record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
         raise
     record_status(spark, wh.audit_path, run_id, run_ts, "succeeded", n_rows)
-    appended = _with_ingest_date(staged.where(keep)).select(*LOADED_COLUMNS)
+    remove_folder(spark, staging)
+    appended = _empty_loaded(spark)
+    for source, table in wh.prepare(spark, routes, schema).items():
+        own = spark.table(table).where((F.col("_ingest_date") == F.lit(run_ts.date())) & (F.col("_load_id") == F.lit(run_id)))
+        appended = appended.unionByName(own.withColumn("route", F.lit(source)).select(*LOADED_COLUMNS))
     return LoadOutcome(run_id, "succeeded", n_rows, appended)
 
 
@@ -212,19 +214,13 @@ def _unit_load(spark: SparkSession, recs: DataFrame, unit: str, routes, schema,
              .agg(F.count(F.lit(1)).alias("total"),
                   F.count_if(F.col("birthday").isNull()).alias("n_bad"),
                   *[F.count_if(F.col("route") == F.lit(r)).alias(f"n_{r}") for r in [*sources, OTHER]]))
+    stats = _stage(stats, wh.staging_path(f"{run_id}-counts"), [])
     rejected = stats.where(F.col("n_bad") > 0).select(unit)
     accepted = (staged.where(F.col("route").isin(*sources))
                 .join(rejected, unit, "left_anti"))
     return _with_ingest_date(accepted), stats
 
 
-def _append_by_route(spark: SparkSession, wh: Warehouse, routes, schema, rows: DataFrame) -> None:
-    """Append each source's rows to its table; the per-table jobs run concurrently."""
-    tables = wh.prepare(spark, routes, schema)
-    run_concurrently([lambda s=source, t=table: append(rows.where(F.col("route") == F.lit(s)), t)
-                      for source, table in tables.items()])
-
-
 def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None,
                    run_id: str | None = None, run_ts: datetime | None = None,
                    wh: Warehouse | None = None) -> DataFrame:
@@ -250,26 +246,35 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     end = F.lit((last + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     lines = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
     recs = complete_records(lines, keep=["arrived_at"]).withColumn("run_day", F.to_date("arrived_at"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
+    day_run = F.concat(F.lit(run_id + "-"), F.col("run_day").cast("string"))
+
+    def record(rows: DataFrame, status: Column, n_rows: Column) -> None:
+        (rows.select(day_run.alias("run_id"), run_timestamp(run_ts).alias("run_ts"), status.alias("status"),
+                     n_rows.cast("bigint").alias("n_rows"))
+         .coalesce(1).write.mode("append").parquet(wh.audit_path))
+
+    record(days, F.lit("unknown"), F.lit(None))
     try:
         accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
-        _append_by_route(spark, wh, routes, schema, accepted)
+        # One partition per day: rows of a day meet in few files, a day with very many rows is split.
+        wh.write_loads(routes, schema, accepted.withColumn("_load_id", day_run).hint("rebalance", "_load_id"))
+        per_day = days.join(stats, "run_day", "left").na.fill(0)
+        ok = F.col("n_bad") == 0
+        labels = [("Total", "total")] + [(s.capitalize(), f"n_{s}") for s in sources] + [(OTHER, f"n_{OTHER}")]
+        counts = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(c).alias("n")) for lab, c in labels])
+        reports = (per_day.where(ok).select("run_day", F.explode(counts).alias("c"))
+                   .select("run_day", format_count("c.label", "c.n").alias("value")))
+        (reports.repartition(spark.sparkContext.defaultParallelism, "run_day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_day").text(f"{wh.report_dir}/daily"))
+        loaded = per_day.where(ok & (F.col("total") > 0)).select(day_run).collect()
+        wh.publish(spark, routes, schema, [(run_ts.date(), r[0]) for r in loaded])
     except Exception:
-        record_status(spark, wh.audit_path, run_id, run_ts, "failed", 0)
+        record(days, F.lit("failed"), F.lit(0))
         raise
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_day"))
-    per_day = days.join(stats, "run_day", "left").na.fill(0)
-    ok = F.col("n_bad") == 0
-    (per_day.select(F.concat(F.lit(run_id + "-"), F.col("run_day").cast("string")).alias("run_id"),
-                    run_timestamp(run_ts).alias("run_ts"),
-                    F.when(ok, "succeeded").otherwise("failed").alias("status"),
-                    F.when(ok, sum(F.col(f"n_{s}") for s in sources)).otherwise(0).cast("bigint").alias("n_rows"))
-     .write.mode("append").parquet(wh.audit_path))
-    labels = [("Total", "total")] + [(s.capitalize(), f"n_{s}") for s in sources] + [(OTHER, f"n_{OTHER}")]
-    counts = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(c).alias("n")) for lab, c in labels])
-    reports = (per_day.where(ok).select("run_day", F.explode(counts).alias("c"))
-               .select("run_day", format_count("c.label", "c.n").alias("value")))
-    (reports.repartition(spark.sparkContext.defaultParallelism, "run_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_day").text(f"{wh.report_dir}/daily"))
+    record(per_day, F.when(ok, "succeeded").otherwise("failed"),
+           F.when(ok, sum(F.col(f"n_{s}") for s in sources)).otherwise(0))
     return accepted.select(F.col("run_day"), "customer", "birthday", "nationality", "sex", "route",
                            "_created_at", "_ingest_date")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordprep.operators.schema import ddl
 from recordprep.plans.warehouse import PARTITION_COLS, Warehouse
-from recordprep.sinks.catalog import append
+from recordprep.sinks.storage import new_name, remove_folder
 from recordprep.sources.tables import read_table
 
 # Columns two rows must share to be the same loaded registration.
@@ -19,31 +18,20 @@ MATCH_KEY = ["customer", "birthday", "nationality", "sex", "route"]
 TARGET_COLUMNS = ["customer", "birthday", "nationality", "sex", "_created_at", "route", "_ingest_date"]
 
 
-def append_rows(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]],
-                schema: list[tuple[str, str]], rows: DataFrame) -> None:
-    """Append rows (with ``route`` and ``_ingest_date``) to each source's table.
-
-    Tables are created if absent; existing files and day partitions at their
-    locations are kept and registered first, so nothing earlier is lost.
-    """
-    tables = wh.prepare(spark, routes, schema)
-    for source, table in tables.items():
-        append(rows.where(F.col("route") == F.lit(source)), table)
-
-
 def read_targets(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]],
                  schema: list[tuple[str, str]]) -> DataFrame:
     """Full contents of all target tables, read back from their files, with ``route``.
 
     Reading the locations rather than the session's catalog shows what a new
-    session would see.
+    session would see.  Rows of loads that failed or never ended are left out.
     """
     parts = []
     for source, target in routes:
         name = target or f"{source}_data"
         df = spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(wh.table_location(name))
-        parts.append(df.withColumn("route", F.lit(source)).select(*TARGET_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(df.withColumn("route", F.lit(source)))
+    unfinished = wh.read_status(spark).where(F.col("status") != "succeeded").select(F.col("run_id").alias("_load_id"))
+    return reduce(DataFrame.unionByName, parts).join(unfinished, "_load_id", "left_anti").select(*TARGET_COLUMNS)
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:
@@ -67,12 +55,16 @@ def merge_rows(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str |
     """Append only candidates not already present; a rerun adds nothing."""
     wh.prepare(spark, routes, schema)
     existing = read_targets(spark, wh, routes, schema)
-    fresh = new_distinct_rows(candidates, existing)
-    staged_path = f"{wh.root}/_staging/merge-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    append_rows(spark, wh, routes, schema, staged)
-    return staged.count()
+    load_id = new_name("merge")
+    fresh = new_distinct_rows(candidates, existing).withColumn("_load_id", F.lit(load_id))
+    path = wh.staging_path(load_id)
+    fresh.write.parquet(path)
+    staged = spark.read.schema(fresh.schema).parquet(path)
+    wh.write_loads(routes, schema, staged)
+    per_day = staged.groupBy("_ingest_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    wh.publish(spark, routes, schema, [(r["_ingest_date"], load_id) for r in per_day])
+    remove_folder(spark, path)
+    return sum(r["n"] for r in per_day)
 
 
 def target_table_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

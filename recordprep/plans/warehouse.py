@@ -1,17 +1,27 @@
-"""Layout of a load target: namespace, tables, reports, audit and staging."""
+"""Layout of a load target: namespace, tables, reports, audit and staging.
+
+Every load writes into partitions of its own, ``(_ingest_date, _load_id)``, so
+a load that runs again under its id replaces its rows instead of adding
+them.  The catalog learns of the partitions last, and the audit names every
+run from its start: rows of a load that failed or was killed stay out of sight.
+"""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordprep.operators.schema import ddl
-from recordprep.sinks.catalog import ensure_namespace, ensure_table
-from recordprep.sinks.reports import RUN_STATUS_SCHEMA
+from recordprep.sinks.catalog import add_partitions, ensure_namespace, ensure_table
+from recordprep.sinks.reports import RUN_STATUS_SCHEMA, record_status, run_concurrently
 from recordprep.sinks.storage import new_name, new_work_dir, read_parquet_or_empty
 
-PARTITION_COLS = [("_ingest_date", "date")]
+# Target-table partitions: the day of the load time, then the load that wrote them.
+PARTITION_COLS = [("_ingest_date", "date"), ("_load_id", "string")]
 
 
 @dataclass(frozen=True)
@@ -43,23 +53,53 @@ class Warehouse:
         return f"{self.root}/quarantine/{kind}"
 
     def staging_path(self, run_id: str) -> str:
-        return f"{self.root}/_staging/{run_id}"
+        """A new folder on each call."""
+        return f"{self.root}/_staging/{run_id}-{uuid.uuid4().hex[:12]}"
 
     def prepare(self, spark: SparkSession, routes: list[tuple[str, str | None]],
-                schema: list[tuple[str, str]],
-                partition_cols: list[tuple[str, str]] = PARTITION_COLS) -> dict[str, str]:
+                schema: list[tuple[str, str]]) -> dict[str, str]:
         """Create namespace and one table per source if absent; source -> table."""
         ensure_namespace(spark, self.database, location=f"{self.root}/namespace",
                          comment="cleansed customer registrations by sign-up platform")
         tables = {}
         for source, target in routes:
             name = target or f"{source}_data"
-            ensure_table(spark, self.table(name), schema, partition_cols, self.table_location(name))
+            ensure_table(spark, self.table(name), schema, PARTITION_COLS, self.table_location(name))
             tables[source] = self.table(name)
         return tables
 
+    def write_loads(self, routes: list[tuple[str, str | None]], schema: list[tuple[str, str]],
+                    rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` (with ``route`` and the partition columns) belong to."""
+        columns = [F.col(n).cast(t).alias(n) for n, t in schema + PARTITION_COLS]
+
+        def write(source: str, name: str) -> None:
+            (rows.where(F.col("route") == F.lit(source)).select(*columns)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*[n for n, _ in PARTITION_COLS]).parquet(self.table_location(name)))
+
+        run_concurrently([lambda s=s, t=t: write(s, t or f"{s}_data") for s, t in routes])
+
+    def publish(self, spark: SparkSession, routes: list[tuple[str, str | None]], schema: list[tuple[str, str]],
+                loads: list[tuple[date, str]]) -> None:
+        """Show the partitions of finished loads, given as (day, load id), to readers of the catalog tables."""
+        for table in self.prepare(spark, routes, schema).values():
+            add_partitions(spark, table, [{"_ingest_date": day.isoformat(), "_load_id": load} for day, load in loads])
+            spark.catalog.refreshTable(table)
+
+    def begin_run(self, spark: SparkSession, run_id: str, run_ts: datetime) -> None:
+        """Record a run as ``unknown`` until it ends; an id that has succeeded can't be used again."""
+        done = self.read_status(spark).where((F.col("run_id") == F.lit(run_id)) & (F.col("status") == "succeeded"))
+        if not done.isEmpty():
+            raise ValueError(f"run {run_id} has already succeeded; a further run needs an id of its own")
+        record_status(spark, self.audit_path, run_id, run_ts, "unknown", None)
+
     def read_status(self, spark: SparkSession) -> DataFrame:
-        return read_parquet_or_empty(spark, self.audit_path, ddl(RUN_STATUS_SCHEMA))
+        """One row per run: how it ended, or ``unknown`` where it never said so."""
+        rows = read_parquet_or_empty(spark, self.audit_path, ddl(RUN_STATUS_SCHEMA))
+        order = F.when(F.col("status") == "succeeded", 2).when(F.col("status") == "failed", 1).otherwise(0)
+        last = F.max_by(F.struct("run_ts", "status", "n_rows"), order).alias("last")
+        return rows.groupBy("run_id").agg(last).select("run_id", "last.*")
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "registrations") -> Warehouse:

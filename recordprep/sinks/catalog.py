@@ -1,4 +1,4 @@
-"""Catalog tables: namespaces, day-partitioned targets and appends.
+"""Catalog tables: namespaces, day-partitioned targets and their partitions.
 
 Tables are Parquet tables with explicit locations, so their files outlive
 the session and a new session can register them again.  Creating a
@@ -8,8 +8,7 @@ LOCATION`` followed by partition recovery keeps every earlier row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from recordprep.operators.schema import ddl
 from recordprep.sinks.storage import path_exists
@@ -48,22 +47,8 @@ def ensure_table(spark: SparkSession, table: str, schema: list[tuple[str, str]],
         spark.catalog.recoverPartitions(table)
 
 
-def add_partition(spark: SparkSession, table: str, values: dict[str, str]) -> None:
-    """Register one partition written to the table's folder outside the catalog."""
-    spec = ", ".join(f"`{k}` = '{_quote(v)}'" for k, v in values.items())
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
-
-
-def append(df: DataFrame, table: str) -> None:
-    """Append rows, matching the table's columns by name."""
-    cols = spark_columns(df.sparkSession, table)
-    df.select(*cols).write.insertInto(table)
-
-
-def spark_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table)]
-
-
-def ingest_date(ts_col: str = "_created_at"):
-    """Day partition of a load: the date of its load time."""
-    return F.to_date(F.col(ts_col)).alias("_ingest_date")
+def add_partitions(spark: SparkSession, table: str, partitions: list[dict[str, str]]) -> None:
+    """Register partitions written to the table's folder outside the catalog."""
+    specs = [", ".join(f"`{k}` = '{_quote(v)}'" for k, v in values.items()) for values in partitions]
+    if specs:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in specs))

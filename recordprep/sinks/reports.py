@@ -67,12 +67,12 @@ def rename_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
             fs.rename(p, jvm.org.apache.hadoop.fs.Path(root, name[: -len(old)] + new))
 
 
-def status_row(spark: SparkSession, run_id: str, run_ts: datetime, status: str, n_rows: int) -> DataFrame:
+def status_row(spark: SparkSession, run_id: str, run_ts: datetime, status: str, n_rows: int | None) -> DataFrame:
     return spark.range(1).select(F.lit(run_id).alias("run_id"), run_timestamp(run_ts).alias("run_ts"),
                                  F.lit(status).alias("status"), F.lit(n_rows).cast("bigint").alias("n_rows"))
 
 
 def record_status(spark: SparkSession, audit_path: str, run_id: str, run_ts: datetime,
-                  status: str, n_rows: int) -> None:
+                  status: str, n_rows: int | None) -> None:
     """Append one status row to the audit table at ``audit_path``."""
     status_row(spark, run_id, run_ts, status, n_rows).coalesce(1).write.mode("append").parquet(audit_path)

@@ -46,6 +46,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the running job has made itself and needs no more."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
     """Rows under ``path`` with the given schema; none when nothing was written yet."""
     if path_exists(spark, path):

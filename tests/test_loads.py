@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from recordprep.plans import loads
 from recordprep.plans.loads import LoadFailed, load_registrations, _unit_load
 from recordprep.plans.targets import merge_rows, new_distinct_rows, read_targets
-from recordprep.plans.warehouse import new_warehouse
+from recordprep.plans.warehouse import PARTITION_COLS, new_warehouse
 from recordprep.sinks.catalog import ensure_table
 from recordprep.sources.lines import records
 from tests.test_cleansing import lines_frame
@@ -63,12 +64,39 @@ def test_lenient_load_quarantines_bad_dates(spark):
     assert [(r.line_no, r.birthdate) for r in q] == [(6, "1990-02-30")]
 
 
+@pytest.mark.parametrize("stop, status", [(RuntimeError, "failed"), (KeyboardInterrupt, "unknown")])
+@pytest.mark.parametrize("step", ["write_count_reports", "record_status"])
+def test_retry_after_a_stop_leaves_each_row_once(spark, monkeypatch, stop, status, step):
+    wh = new_warehouse(spark, "t_retry")
+    lines = lines_frame(spark, GOOD)
+    real = getattr(loads, step)
+
+    def broken(*args):
+        if "failed" in args:
+            return real(*args)
+        raise stop("made-up stop")
+
+    with monkeypatch.context() as m:
+        m.setattr(loads, step, broken)
+        with pytest.raises(stop):
+            load_registrations(spark, lines, ROUTES, SCHEMA, wh, "stopped", RUN_TS)
+    if step == "write_count_reports":
+        assert [(r.run_id, r.status) for r in wh.read_status(spark).collect()] == [("stopped", status)]
+    assert read_targets(spark, wh, ROUTES, SCHEMA).count() == 0
+    load_registrations(spark, lines, ROUTES, SCHEMA, wh, "fresh", RUN_TS)
+    assert read_targets(spark, wh, ROUTES, SCHEMA).count() == 2
+    load_registrations(spark, lines, ROUTES, SCHEMA, wh, "stopped", RUN_TS)
+    assert read_targets(spark, wh, ROUTES, SCHEMA).count() == 4
+    assert spark.table(wh.table("facebook_data")).count() == 2
+    with pytest.raises(ValueError, match="already succeeded"):
+        load_registrations(spark, lines, ROUTES, SCHEMA, wh, "stopped", RUN_TS)
+
+
 def test_tables_survive_a_lost_catalog_entry(spark):
     wh = new_warehouse(spark, "t_survive")
     load_registrations(spark, lines_frame(spark, GOOD), ROUTES, SCHEMA, wh, "s1", RUN_TS)
     spark.sql(f"DROP TABLE {wh.table('facebook_data')}")
-    ensure_table(spark, wh.table("facebook_data"), SCHEMA, [("_ingest_date", "date")],
-                 wh.table_location("facebook_data"))
+    ensure_table(spark, wh.table("facebook_data"), SCHEMA, PARTITION_COLS, wh.table_location("facebook_data"))
     assert spark.table(wh.table("facebook_data")).count() == 1
     load_registrations(spark, lines_frame(spark, GOOD), ROUTES, SCHEMA, wh, "s2", RUN_TS)
     assert spark.table(wh.table("facebook_data")).count() == 2
