@@ -19,8 +19,6 @@ def line_stream(spark: SparkSession, path: str, name_glob: str | None = None,
 
     ``name_glob`` selects files by name inside the folder.  Files are
     picked up oldest first; ``max_files_per_trigger`` bounds a micro-batch.
-    A delivered file's lines are expected to land together, in one
-    Parquet file, so a micro-batch always holds whole delivered files.
     """
     reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", False)
     if name_glob:

@@ -22,10 +22,12 @@ from recordprep.functions.records import split_fields
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, customer_name
 from recordprep.operators.routing import OTHER
 from recordprep.sinks.storage import read_parquet_or_empty
-from recordprep.sources.lines import complete_records
+from recordprep.sources.lines import RECORD_FIELDS, complete_records
 
 STREAM_LOADED_SCHEMA = ("file_id bigint, customer string, birthday date, nationality string, sex string, "
                         "route string, _created_at timestamp_ntz")
+RECORDS_SCHEMA = ("file_id bigint, arrived_at timestamp_ntz, " + ", ".join(f"{f} string" for f in RECORD_FIELDS)
+                  + ", _batch_id bigint")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -47,15 +49,41 @@ def _batch_time() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
+def whole_files(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Complete records of the batch's files, together with what earlier batches brought of the same files.
+
+    Records are kept in ``out_dir/records``, and which files a batch held in ``out_dir/files``.  A file
+    has one arrival time, so the scan skips what arrived outside the batch's span.
+    """
+    recs = complete_records(batch, keep=["file_id", "arrived_at"]).select("file_id", "arrived_at", *RECORD_FIELDS)
+    write_batch(recs, f"{out_dir}/records", batch_id)
+    kept = (batch.sparkSession.read.schema(RECORDS_SCHEMA).parquet(f"{out_dir}/records")
+            .where(F.col("_batch_id") <= F.lit(batch_id)))
+    new = kept.where(F.col("_batch_id") == F.lit(batch_id))
+    files = new.select("file_id").distinct()
+    write_batch(files, f"{out_dir}/files", batch_id)
+    first, last = [F.lit(t and str(t)).cast("timestamp_ntz")
+                   for t in new.agg(F.min("arrived_at"), F.max("arrived_at")).first()]
+    return kept.where(F.col("arrived_at").between(first, last)).join(files, "file_id", "left_semi")
+
+
+def latest_of_files(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Of ``rows`` written per file and batch, those of each file's last batch, which saw the most of it."""
+    files = read_parquet_or_empty(rows.sparkSession, f"{out_dir}/files", "file_id bigint, _batch_id bigint")
+    last = files.groupBy("file_id").agg(F.max("_batch_id").alias("_batch_id"))
+    return rows.join(last, ["file_id", "_batch_id"], "left_semi").drop("_batch_id")
+
+
 def registration_batches(out_dir: str, sources: list[str]) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: cleanse each file alone, reject files with unreadable dates, store the rest.
 
     Accepted rows of the stored routes go to ``out_dir/loaded`` (partitioned
-    by batch and route), rejected files to ``out_dir/rejected``.
+    by batch and route), rejected files to ``out_dir/rejected``.  A file that
+    comes in several batches is done again as a whole; its last version counts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = add_load_time(cleansed_registrations(complete_records(batch, keep=["file_id"]), sources,
+        rows = add_load_time(cleansed_registrations(whole_files(batch, batch_id, out_dir), sources,
                                                     per=["file_id"], complete=True), _batch_time())
         stage = f"{out_dir}/_staging/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
@@ -63,31 +91,36 @@ def registration_batches(out_dir: str, sources: list[str]) -> Callable[[DataFram
         bad = (staged.where(F.col("birthday").isNull()).groupBy("file_id")
                .agg(F.count(F.lit(1)).alias("n_bad_dates")))
         write_batch(bad, f"{out_dir}/rejected", batch_id)
-        accepted = (staged.where(F.col("route").isin(*sources)).join(bad, "file_id", "left_anti")
+        bad = spark.read.schema("file_id bigint, n_bad_dates bigint, _batch_id bigint").parquet(f"{out_dir}/rejected")
+        accepted = (staged.where(F.col("route").isin(*sources))
+                    .join(bad.where(F.col("_batch_id") == F.lit(batch_id)), "file_id", "left_anti")
                     .select("file_id", "customer", "birthday", "nationality", "sex", "route", "_created_at"))
         write_batch(accepted, f"{out_dir}/loaded", batch_id, ["route"])
     return handle
 
 
 def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_parquet_or_empty(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint") \
-        .drop("_batch_id")
+    rows = read_parquet_or_empty(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint")
+    return latest_of_files(rows, out_dir).select("file_id", "customer", "birthday", "nationality", "sex", "route",
+                                                 "_created_at")
 
 
 def route_count_batches(out_dir: str, sources: list[str]) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: per-file cleansed rows counted by route."""
+    """Per micro-batch: cleansed rows of each file counted by route, under ``out_dir/route_counts``."""
+    own = f"{out_dir}/route_counts"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleansed_registrations(complete_records(batch, keep=["file_id"]), sources, per=["file_id"],
-                                      complete=True)
-        write_batch(rows.groupBy("route").agg(F.count(F.lit(1)).alias("n_rows")), f"{out_dir}/counts", batch_id)
+        rows = cleansed_registrations(whole_files(batch, batch_id, own), sources, per=["file_id"], complete=True)
+        write_batch(rows.groupBy("file_id", "route").agg(F.count(F.lit(1)).alias("n_rows")), f"{own}/counts", batch_id)
     return handle
 
 
 def read_route_counts(spark: SparkSession, out_dir: str, sources: list[str]) -> DataFrame:
     """Running totals per route, every branch present."""
-    partial = read_parquet_or_empty(spark, f"{out_dir}/counts", "route string, n_rows bigint, _batch_id bigint")
+    own = f"{out_dir}/route_counts"
+    partial = read_parquet_or_empty(spark, f"{own}/counts", "file_id bigint, route string, n_rows bigint, _batch_id bigint")
     branches = spark.createDataFrame([(r,) for r in [*sources, OTHER]], "route string")
-    totals = partial.groupBy("route").agg(F.sum("n_rows").alias("n"))
+    totals = latest_of_files(partial, own).groupBy("route").agg(F.sum("n_rows").alias("n"))
     return branches.join(totals, "route", "left").select(
         "route", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
 

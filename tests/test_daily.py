@@ -5,10 +5,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from recordprep.operators.schema import output_schema
 from recordprep.plans import incremental
+from recordprep.plans.common import lines, routes
 from recordprep.plans.incremental import incremental_registration_load
-from recordprep.plans.loads import daily_backfill, registration_load_day
+from recordprep.plans.loads import daily_backfill, load_registrations, registration_load_day
 from recordprep.plans.warehouse import new_warehouse
+from recordprep.sources.tables import read_table
 from tests.test_cleansing import lines_frame
 
 D = datetime.date
@@ -23,11 +26,11 @@ DELIVERIES = [
 
 
 def data_folder(spark, root):
-    lines = None
+    delivered = None
     for file_id, arrived, rows in DELIVERIES:
         df = lines_frame(spark, rows, file_id=file_id, arrived=arrived)
-        lines = df if lines is None else lines.unionByName(df)
-    lines.write.parquet(os.path.join(root, "reg_lines.parquet"))
+        delivered = df if delivered is None else delivered.unionByName(df)
+    delivered.write.parquet(os.path.join(root, "reg_lines.parquet"))
     spark.createDataFrame([("facebook", "facebook_data", True), ("pinterest", "pinterest_data", True),
                            ("mail", None, False)], "source string, target_table string, active boolean") \
         .write.parquet(os.path.join(root, "platform_routes.parquet"))
@@ -93,6 +96,19 @@ def test_incremental_load_skips_loaded_files_and_rejects_whole_files(spark, tmp_
     assert status == {"i1": ("succeeded", 2), "i2": ("succeeded", 0)}
 
 
+def test_batch_and_incremental_loads_share_tables(spark, tmp_dir):
+    d = with_file_tables(spark, data_folder(spark, tmp_dir), succeeded=[1, 2])
+    wh = new_warehouse(spark, "t_shared")
+    ts = datetime.datetime(2026, 3, 5, 1, 2, 3)
+    schema = output_schema(read_table(spark, d, "output_columns"))
+    batch = load_registrations(spark, lines(spark, d).where("file_id <= 2"), routes(spark, d), schema, wh, "b1", ts)
+    assert batch.n_rows == 2
+    assert [r.customer for r in incremental_registration_load(spark, d, wh=wh, run_ts=ts).collect()] == ["Fay Go"]
+    assert incremental_registration_load(spark, d, wh=wh, run_ts=ts).count() == 0
+    assert spark.table(wh.table("facebook_data")).count() == 1
+    assert spark.table(wh.table("pinterest_data")).count() == 2
+
+
 def test_incremental_load_resumes_a_stopped_run_without_repeats(spark, tmp_dir):
     d = with_file_tables(spark, data_folder(spark, tmp_dir))
     wh = new_warehouse(spark, "t_resume")

@@ -80,6 +80,23 @@ def test_replayed_batch_replaces_its_output(spark, tmp_dir):
     assert loaded(spark, out) == expected_loaded(spark, landing)
 
 
+def test_files_split_over_batches_count_as_whole(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    for f in FILES:
+        land(landing, *f)
+    lines = spark.read.schema("file_id bigint, line_no bigint, line string, arrived_at timestamp_ntz").parquet(landing)
+    # The repeated line of file 1 and the unreadable date of file 2 come in the second batch; the third is a replay.
+    parts = [(lines.where("line_no <= 2"), 0), (lines.where("line_no > 2"), 1), (lines.where("line_no > 2"), 1)]
+    out = new_work_dir(spark, "t-split")
+    load, count = S.registration_batches(out, SOURCES), S.route_count_batches(out, SOURCES)
+    for part, batch_id in parts:
+        load(part, batch_id)
+        count(part, batch_id)
+    assert loaded(spark, out) == expected_loaded(spark, landing)
+    assert {r.route: r.n_rows for r in S.read_route_counts(spark, out, SOURCES).collect()} == {
+        "facebook": 4, "pinterest": 1, "other": 1}
+
+
 def test_route_counts_hourly_first_seen_and_ragged(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     for f in FILES:
