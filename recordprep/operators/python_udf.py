@@ -34,5 +34,6 @@ def filter_rows(df: DataFrame, col: str, predicate: Callable) -> DataFrame:
 
 def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: str) -> DataFrame:
     """``fn`` applied to each row as a dictionary; it returns the new row, or None to drop it."""
-    kind = F.udf(lambda row: fn(row.asDict()), f"struct<{schema}>", useArrow=True)
+    # Called non-deterministic so that Spark does not run it once for the filter and again for the result.
+    kind = F.udf(lambda row: fn(row.asDict()), f"struct<{schema}>", useArrow=True).asNondeterministic()
     return df.select(kind(F.struct(*df.columns)).alias("_row")).where("_row is not null").select("_row.*")

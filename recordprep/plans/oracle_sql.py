@@ -399,3 +399,38 @@ FROM reg_lines WHERE line_no > 1 GROUP BY 1, 2"""
 
 PYTHON_MAP_FILTER = """
 SELECT value_id, value, value + 1 AS result FROM int_values WHERE (value + 1) % 2 = 0"""
+
+RUN_RECONCILIATION = """
+WITH times AS (SELECT run_ts AS t FROM run_audit UNION SELECT _created_at FROM loaded_rows),
+counted AS (
+  SELECT t, coalesce((SELECT list(run_id ORDER BY run_id) FROM run_audit WHERE run_ts = t), []) AS run_ids,
+         coalesce((SELECT sum(n_rows) FROM run_audit WHERE run_ts = t), 0) AS n_recorded,
+         (SELECT count(*) FROM loaded_rows WHERE _created_at = t) AS n_loaded
+  FROM times
+)
+SELECT t AS load_time, run_ids, CAST(n_recorded AS BIGINT) AS n_recorded, n_loaded,
+       CASE WHEN n_recorded = n_loaded THEN 'ok' WHEN n_recorded = 0 THEN 'unrecorded'
+            WHEN n_loaded < n_recorded THEN 'missing' ELSE 'surplus' END AS finding
+FROM counted"""
+
+ROUTE_CONFIG_HISTORY = "WITH " + RECORDS_CTE + f""",
+ordered AS (
+  SELECT change_id, lower(source) AS source, active, changed_at,
+         row_number() OVER (PARTITION BY lower(source) ORDER BY changed_at, change_id) AS i
+  FROM route_changes
+),
+changes AS (
+  SELECT a.* FROM ordered a LEFT JOIN ordered b ON a.source = b.source AND b.i = a.i - 1
+  WHERE a.active <> coalesce(b.active, false)
+),
+spans AS (SELECT *, lead(changed_at) OVER (PARTITION BY source ORDER BY i) AS valid_until FROM changes),
+keyed AS (SELECT lower({_strip('platform')}) AS route_key, arrived_at FROM kept)
+SELECT change_id, source, active, changed_at, valid_until,
+       (SELECT count(*) FROM keyed WHERE route_key = s.source AND arrived_at >= s.changed_at
+        AND arrived_at < coalesce(s.valid_until, TIMESTAMP '9999-01-01')) AS n_rerouted
+FROM spans s"""
+
+PYTHON_ROW_MAP = "WITH " + RECORDS_CTE + """
+SELECT file_id, line_no, concat_ws(' ', nullif(name, ''), nullif(second_name, ''), nullif(lastname, '')) AS customer,
+       n_fields
+FROM kept"""

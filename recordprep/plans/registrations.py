@@ -7,6 +7,7 @@ the per-file joins shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from recordprep.functions.records import split_fields
 from recordprep.functions.text import capitalize_first, route_key, route_of, strip_symbols
 from recordprep.operators import cleansing as C
 from recordprep.operators import routing as R
+from recordprep.operators.python_udf import map_rows
 from recordprep.operators.schema import conform, output_schema, to_json_text
 from recordprep.plans.common import cleansed, complete, lines, now_ts, raw_records, sources
-from recordprep.sources.lines import RECORD_FIELDS
+from recordprep.sources.lines import RECORD_FIELDS, REQUIRED_FIELDS
 from recordprep.sinks.reports import write_count_reports
 from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.tables import read_table
@@ -32,6 +34,25 @@ def scan_registration_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records(spark, data_dir)
 
 
+def is_complete(record: dict) -> bool:
+    """Whether all required fields of a raw record hold text."""
+    return all(record[f] for f in REQUIRED_FIELDS)
+
+
+def with_full_name(record: dict) -> dict:
+    """A record's place in its file, with the non-empty names as delivered, joined by one space."""
+    names = [record[f] for f in ("name", "second_name", "lastname") if record[f]]
+    return {"file_id": record["file_id"], "line_no": record["line_no"], "customer": " ".join(names),
+            "n_fields": record["n_fields"]}
+
+
+def python_row_map(spark: SparkSession, data_dir: str, keep: Callable[[dict], bool] = is_complete,
+                   change: Callable[[dict], dict] = with_full_name,
+                   schema: str = "file_id bigint, line_no bigint, customer string, n_fields int") -> DataFrame:
+    """Raw records filtered and reshaped by two Python functions that each see a whole record."""
+    return map_rows(scan_registration_files(spark, data_dir), lambda r: change(r) if keep(r) else None, schema)
+
+
 def split_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, headers included, as its ordered list of pieces."""
     parts = split_fields("line")

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["reg_lines", "signup_files", "registered_customers", "load_runs", "pair_reviews",
-          "int_values", "platform_routes", "output_columns", "job_params"]
+          "int_values", "platform_routes", "output_columns", "job_params", "run_audit", "loaded_rows", "route_changes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
