@@ -21,8 +21,8 @@ BOM = "\ufeff"  # byte-order mark that may open a file
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names delivered more than once, and whether all copies hold the same lines.
 
-    Copies are compared exactly: lines are grouped by ``(file_name, line_no,
-    line)``, and the copies agree when every such group holds every copy.
+    Lines are grouped by file name, number and SHA-256 digest, and the copies
+    agree when every such group holds every copy; the texts stay out of the shuffle.
     """
     files = read_table(spark, data_dir, "signup_files")
     names = (files.groupBy("file_name")
@@ -32,9 +32,9 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.max("arrived_at").alias("last_arrived_at"))
              .where(F.col("n_copies") >= 2))
     copies = files.select("file_id", "file_name").join(names.select("file_name", "n_copies"), "file_name")
-    agree = (read_table(spark, data_dir, "reg_lines").select("file_id", "line_no", "line")
+    agree = (read_table(spark, data_dir, "reg_lines").select("file_id", "line_no", F.sha2("line", 256).alias("digest"))
              .join(copies, "file_id")
-             .groupBy("file_name", "line_no", "line")
+             .groupBy("file_name", "line_no", "digest")
              .agg(F.count(F.lit(1)).alias("n"), F.first("n_copies").alias("n_copies"))
              .groupBy("file_name").agg(F.bool_and(F.col("n") == F.col("n_copies")).alias("same")))
     return (names.join(agree, "file_name", "left")

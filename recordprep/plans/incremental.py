@@ -56,8 +56,11 @@ def _committed_runs(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def plan_run(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | None = None,
-             run_ts: datetime | None = None) -> IncrementalRun:
-    """Resume the latest uncommitted run, or record a new one over the files still to load."""
+             run_ts: datetime | None = None, files: DataFrame | None = None) -> IncrementalRun:
+    """Resume the latest uncommitted run, or record a new one over the files still to load.
+
+    ``files`` (``file_id``) limits the choice to these files, whatever the run history says of them.
+    """
     log = _file_log(spark, wh)
     committed = _committed_runs(spark, wh)
     pending = log.where(F.col("status") == "pending").join(committed, "run_id", "left_anti")
@@ -68,12 +71,13 @@ def plan_run(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | No
     run_ts = run_ts or now_ts()
     run_id = run_id or new_run_id(run_ts)
     wh.begin_run(spark, run_id, run_ts)
-    history = (read_table(spark, data_dir, "load_runs").where(F.col("status") == "succeeded")
-               .select(F.explode("file_ids").alias("file_id")))
     loaded = (log.where(F.col("status") == "accepted").join(committed, "run_id", "left_semi")
               .select("file_id"))
-    todo = (read_table(spark, data_dir, "signup_files").select("file_id")
-            .join(history.unionByName(loaded), "file_id", "left_anti"))
+    if files is None:
+        files = read_table(spark, data_dir, "signup_files").select("file_id")
+        loaded = loaded.unionByName(read_table(spark, data_dir, "load_runs").where(F.col("status") == "succeeded")
+                                    .select(F.explode("file_ids").alias("file_id")))
+    todo = files.join(loaded, "file_id", "left_anti")
     (todo.select(F.lit(run_id).alias("run_id"), run_timestamp(run_ts).alias("run_ts"), "file_id",
                  F.lit("pending").alias("status"), F.lit(None).cast("bigint").alias("n_rows"))
      .write.mode("append").parquet(wh.file_log_path))
@@ -110,16 +114,18 @@ def commit_run(spark: SparkSession, wh: Warehouse, run: IncrementalRun, stats: D
 
 
 def incremental_registration_load(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                                  run_ts: datetime | None = None, wh: Warehouse | None = None) -> DataFrame:
+                                  run_ts: datetime | None = None, wh: Warehouse | None = None,
+                                  files: DataFrame | None = None) -> DataFrame:
     """Load every file that no successful run has loaded, each file on its own.
 
     A file is done when a succeeded run of the run history lists it, or when
     a committed incremental run into the same warehouse accepted it.  An
-    uncommitted earlier run is resumed first.  Returns the accepted rows of
-    the stored routes, with their file.
+    uncommitted earlier run is resumed first.  With ``files`` (``file_id``) only
+    these are loaded, and the run history plays no part.  Returns the accepted
+    rows of the stored routes, with their file.
     """
     wh = wh or new_warehouse(spark)
-    run = plan_run(spark, data_dir, wh, run_id, run_ts)
+    run = plan_run(spark, data_dir, wh, run_id, run_ts, files)
     try:
         accepted, stats, sources = execute_run(spark, data_dir, wh, run)
         commit_run(spark, wh, run, stats, sources)

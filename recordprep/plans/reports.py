@@ -10,6 +10,8 @@ reading), it is computed after the aggregate, on distinct keys only.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from recordprep.functions.dates import year_last_readings
 from recordprep.functions.text import NOISE_SYMBOLS, route_key, route_of, strip_symbols, text_shape, trim_space
 from recordprep.operators.cleansing import customer_name
+from recordprep.operators.routing import OTHER
 from recordprep.functions.dates import normalize_date
 from recordprep.plans.common import cleansed, complete, raw_records, sources
 from recordprep.sources.lines import RECORD_FIELDS
@@ -36,12 +39,17 @@ def dedupe_after_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People under several spellings: same lower-cased name and birthday."""
+    """People under several spellings: same lower-cased name and birthday.
+
+    Routes are few and known, so one flag each tells which of them a group
+    holds; a second distinct count would multiply the rows before the shuffle.
+    """
+    flags = [F.max((F.col("route") == F.lit(r)).cast("bigint")) for r in [*sources(spark, data_dir), OTHER]]
     rows = cleansed(spark, data_dir).where(F.col("birthday").isNotNull())
     return (rows.groupBy(F.lower("customer").alias("name_key"), "birthday")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("customer").alias("n_spellings"),
-                 F.count_distinct("route").alias("n_routes"))
+                 reduce(add, flags).alias("n_routes"))
             .where(F.col("n_rows") >= 2))
 
 

@@ -19,8 +19,8 @@ TARGET_COLUMNS = ["customer", "birthday", "nationality", "sex", "_created_at", "
 
 
 def read_targets(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]],
-                 schema: list[tuple[str, str]]) -> DataFrame:
-    """Full contents of all target tables, read back from their files, with ``route``.
+                 schema: list[tuple[str, str]], keep: list[str] | None = None) -> DataFrame:
+    """Full contents of all target tables, read back from their files, with ``route`` and the ``keep`` columns.
 
     Reading the locations rather than the session's catalog shows what a new
     session would see.  Rows of loads that failed or never ended are left out.
@@ -31,7 +31,7 @@ def read_targets(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str
         df = spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(wh.table_location(name))
         parts.append(df.withColumn("route", F.lit(source)))
     unfinished = wh.read_status(spark).where(F.col("status") != "succeeded").select(F.col("run_id").alias("_load_id"))
-    return reduce(DataFrame.unionByName, parts).join(unfinished, "_load_id", "left_anti").select(*TARGET_COLUMNS)
+    return reduce(DataFrame.unionByName, parts).join(unfinished, "_load_id", "left_anti").select(*TARGET_COLUMNS, *(keep or []))
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ class Warehouse:
 
         run_concurrently([lambda s=s, t=t: write(s, t or f"{s}_data") for s, t in routes])
 
+    def replace_load(self, routes: list[tuple[str, str | None]], schema: list[tuple[str, str]], rows: DataFrame,
+                     day: date, load_id: str) -> None:
+        """Make ``rows`` (with ``route``) all that one load holds in each table, also where that is nothing."""
+        columns = [F.col(n).cast(t).alias(n) for n, t in schema]
+
+        def write(source: str, name: str) -> None:
+            (rows.where(F.col("route") == F.lit(source)).select(*columns).write.mode("overwrite")
+             .parquet(f"{self.table_location(name)}/_ingest_date={day.isoformat()}/_load_id={load_id}"))
+
+        run_concurrently([lambda s=s, t=t: write(s, t or f"{s}_data") for s, t in routes])
+
     def publish(self, spark: SparkSession, routes: list[tuple[str, str | None]], schema: list[tuple[str, str]],
                 loads: list[tuple[date, str]]) -> None:
         """Show the partitions of finished loads, given as (day, load id), to readers of the catalog tables."""
@@ -95,9 +106,13 @@ class Warehouse:
         record_status(spark, self.audit_path, run_id, run_ts, "unknown", None)
 
     def read_status(self, spark: SparkSession) -> DataFrame:
-        """One row per run: how it ended, or ``unknown`` where it never said so."""
+        """One row per run: how it ended, or ``unknown`` where it never said so.
+
+        A load that has since lost rows to a later one stands with its smaller number of rows.
+        """
         rows = read_parquet_or_empty(spark, self.audit_path, ddl(RUN_STATUS_SCHEMA))
         order = F.when(F.col("status") == "succeeded", 2).when(F.col("status") == "failed", 1).otherwise(0)
+        order = F.struct(order, -F.coalesce("n_rows", F.lit(0)))
         last = F.max_by(F.struct("run_ts", "status", "n_rows"), order).alias("last")
         return rows.groupBy("run_id").agg(last).select("run_id", "last.*")
 

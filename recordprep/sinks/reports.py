@@ -60,11 +60,10 @@ def rename_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(root):
-        p = status.getPath()
-        name = p.getName()
-        if name.startswith("part-") and name.endswith(old):
-            fs.rename(p, jvm.org.apache.hadoop.fs.Path(root, name[: -len(old)] + new))
+    parts = [s.getPath() for s in fs.listStatus(root)]
+    parts = [p for p in parts if p.getName().startswith("part-") and p.getName().endswith(old)]
+    run_concurrently([lambda p=p: fs.rename(p, jvm.org.apache.hadoop.fs.Path(root, p.getName()[: -len(old)] + new))
+                      for p in parts])
 
 
 def status_row(spark: SparkSession, run_id: str, run_ts: datetime, status: str, n_rows: int | None) -> DataFrame:

@@ -11,7 +11,8 @@ delivery into exactly-once results.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from recordprep.functions.dates import normalize_date
 from recordprep.functions.records import split_fields
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, customer_name
 from recordprep.operators.routing import OTHER
+from recordprep.plans.common import now_ts
+from recordprep.plans.warehouse import Warehouse
+from recordprep.sinks.reports import record_status
 from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import RECORD_FIELDS, complete_records
 
@@ -45,8 +49,52 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-def _batch_time() -> datetime:
-    return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+@dataclass(frozen=True)
+class Feed:
+    """The tables that a stream appends to; ``name`` marks its loads there and must outlive restarts."""
+
+    warehouse: Warehouse
+    routes: list[tuple[str, str | None]]
+    schema: list[tuple[str, str]]
+    name: str
+
+    def load_id(self, batch_id: int) -> str:
+        return f"{self.name}-{batch_id}"
+
+    def started(self, spark: SparkSession, batch_ids: list[int]) -> dict[int, datetime]:
+        """Load times of the batches that have begun."""
+        by_load = {self.load_id(b): b for b in batch_ids}
+        rows = self.warehouse.read_status(spark).where(F.col("run_id").isin(*by_load)).collect()
+        return {by_load[r["run_id"]]: r["run_ts"] for r in rows}
+
+    def begin(self, spark: SparkSession, batch_id: int) -> datetime:
+        """The batch's load time, which stays the same when the batch is replayed."""
+        known = self.started(spark, [batch_id])
+        if not known:
+            known = {batch_id: now_ts()}
+            record_status(spark, self.warehouse.audit_path, self.load_id(batch_id), known[batch_id], "unknown", None)
+        return known[batch_id]
+
+    def publish(self, spark: SparkSession, out_dir: str, batch_id: int) -> None:
+        """Bring the batch's rows into the tables.
+
+        Earlier batches that held parts of its files give those files' rows up,
+        so every file stands in the tables once, as its last batch saw it.
+        """
+        wh = self.warehouse
+        files = read_parquet_or_empty(spark, f"{out_dir}/files", "file_id bigint, _batch_id bigint")
+        own = files.where(F.col("_batch_id") == F.lit(batch_id)).select("file_id")
+        touched = {r[0] for r in files.join(own, "file_id", "left_semi").select("_batch_id").distinct().collect()}
+        touched = sorted(touched | {batch_id})
+        times = self.started(spark, touched)
+        rows = latest_of_files(read_parquet_or_empty(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint")
+                               .where(F.col("_batch_id").isin(*touched)), out_dir)
+        counts = {r["_batch_id"]: r["count"] for r in rows.groupBy("_batch_id").count().collect()}
+        for b in touched:
+            wh.replace_load(self.routes, self.schema, rows.where(F.col("_batch_id") == F.lit(b)), times[b].date(),
+                            self.load_id(b))
+            record_status(spark, wh.audit_path, self.load_id(b), times[b], "succeeded", counts.get(b, 0))
+        wh.publish(spark, self.routes, self.schema, [(times[batch_id].date(), self.load_id(batch_id))])
 
 
 def whole_files(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
@@ -71,20 +119,23 @@ def latest_of_files(rows: DataFrame, out_dir: str) -> DataFrame:
     """Of ``rows`` written per file and batch, those of each file's last batch, which saw the most of it."""
     files = read_parquet_or_empty(rows.sparkSession, f"{out_dir}/files", "file_id bigint, _batch_id bigint")
     last = files.groupBy("file_id").agg(F.max("_batch_id").alias("_batch_id"))
-    return rows.join(last, ["file_id", "_batch_id"], "left_semi").drop("_batch_id")
+    return rows.join(last, ["file_id", "_batch_id"], "left_semi")
 
 
-def registration_batches(out_dir: str, sources: list[str]) -> Callable[[DataFrame, int], None]:
+def registration_batches(out_dir: str, feed: Feed) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: cleanse each file alone, reject files with unreadable dates, store the rest.
 
     Accepted rows of the stored routes go to ``out_dir/loaded`` (partitioned
-    by batch and route), rejected files to ``out_dir/rejected``.  A file that
-    comes in several batches is done again as a whole; its last version counts.
+    by batch and route) and from there into the tables of ``feed``, rejected
+    files to ``out_dir/rejected``.  A file that comes in several batches is done
+    again as a whole; its last version counts.
     """
+    sources = [s for s, _ in feed.routes]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = add_load_time(cleansed_registrations(whole_files(batch, batch_id, out_dir), sources,
-                                                    per=["file_id"], complete=True), _batch_time())
+                                                    per=["file_id"], complete=True), feed.begin(spark, batch_id))
         stage = f"{out_dir}/_staging/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         staged = spark.read.schema(rows.schema).parquet(stage)
@@ -96,6 +147,7 @@ def registration_batches(out_dir: str, sources: list[str]) -> Callable[[DataFram
                     .join(bad.where(F.col("_batch_id") == F.lit(batch_id)), "file_id", "left_anti")
                     .select("file_id", "customer", "birthday", "nationality", "sex", "route", "_created_at"))
         write_batch(accepted, f"{out_dir}/loaded", batch_id, ["route"])
+        feed.publish(spark, out_dir, batch_id)
     return handle
 
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordprep.plans.common import sources
-from recordprep.sinks.storage import new_work_dir
+from recordprep.operators.schema import output_schema
+from recordprep.plans.common import routes, sources
+from recordprep.plans.warehouse import new_warehouse
+from recordprep.sinks.storage import new_name, new_work_dir
+from recordprep.sources.tables import read_table
 from recordprep.streaming import loads as S
 from recordprep.streaming.lines import table_stream
 
@@ -23,9 +26,10 @@ def _run(spark: SparkSession, data_dir: str, make_handler, prefix: str) -> str:
 
 
 def streaming_registration_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's accepted facebook and pinterest rows, appended exactly once."""
-    src = sources(spark, data_dir)
-    out = _run(spark, data_dir, lambda o: S.registration_batches(o, src), "stream-load")
+    """Each file's accepted facebook and pinterest rows, appended exactly once to the tables of all loads."""
+    feed = S.Feed(new_warehouse(spark, "stream"), routes(spark, data_dir),
+                  output_schema(read_table(spark, data_dir, "output_columns")), new_name("stream"))
+    out = _run(spark, data_dir, lambda o: S.registration_batches(o, feed), "stream-load")
     return S.read_loaded(spark, out)
 
 

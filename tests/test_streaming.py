@@ -1,5 +1,6 @@
 """Streaming loads over landed line files: restarts and replays neither lose nor repeat a file."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -8,9 +9,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from recordprep.operators.cleansing import cleansed_registrations
+from recordprep.plans.loads import loadable_rows
+from recordprep.plans.targets import read_targets
+from recordprep.plans.warehouse import new_warehouse
 from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.lines import records
+from recordprep.sources.tables import read_table
 from recordprep.streaming import loads as S
+from recordprep.streaming.handover import batch_to_stream_handover
 from recordprep.streaming.lines import line_stream
 from tests.test_cleansing import HEADER
 
@@ -26,7 +32,6 @@ FILES = [
 
 
 def land(folder, file_id, arrived, rows):
-    import datetime
     ts = datetime.datetime.fromisoformat(arrived)
     lines = [HEADER, *rows]
     table = pa.table({"file_id": pa.array([file_id] * len(lines), pa.int64()),
@@ -49,21 +54,44 @@ def loaded(spark, out):
     return Counter(S.read_loaded(spark, out).drop("_created_at").collect())
 
 
+def new_feed(spark):
+    schema = [("customer", "string"), ("birthday", "date"), ("nationality", "string"), ("sex", "string"),
+              ("_created_at", "timestamp_ntz")]
+    return S.Feed(new_warehouse(spark, "t"), [(s, None) for s in SOURCES], schema, "feed")
+
+
+def assert_in_tables(spark, feed, rows):
+    """Files and catalog tables hold exactly ``rows``, and the audit counts them."""
+    cols = ["customer", "birthday", "nationality", "sex", "route"]
+    expected = Counter()
+    for row, n in rows.items():
+        expected[tuple(row[c] for c in cols)] += n
+    wh = feed.warehouse
+    stored = read_targets(spark, wh, feed.routes, feed.schema).select(*cols).collect()
+    assert Counter(map(tuple, stored)) == expected
+    tables = [spark.table(wh.table(f"{s}_data")).withColumn("route", F.lit(s)).select(*cols).collect() for s in SOURCES]
+    assert Counter(tuple(r) for t in tables for r in t) == expected
+    status = wh.read_status(spark).collect()
+    assert {r.status for r in status} == {"succeeded"}
+    assert sum(r.n_rows for r in status) == sum(expected.values())
+
+
 def test_restart_loads_each_file_once(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     for f in FILES[:2]:
         land(landing, *f)
-    out = new_work_dir(spark, "t-stream")
+    out, feed = new_work_dir(spark, "t-stream"), new_feed(spark)
     stream = line_stream(spark, landing, max_files_per_trigger=1)
-    S.run_stream(stream, S.registration_batches(out, SOURCES), f"{out}/_checkpoint").awaitTermination()
+    S.run_stream(stream, S.registration_batches(out, feed), f"{out}/_checkpoint").awaitTermination()
     first = loaded(spark, out)
     assert {r.file_id for r in first} == {1}
     land(landing, *FILES[2])
-    S.run_stream(line_stream(spark, landing, max_files_per_trigger=1), S.registration_batches(out, SOURCES),
+    S.run_stream(line_stream(spark, landing, max_files_per_trigger=1), S.registration_batches(out, feed),
                  f"{out}/_checkpoint").awaitTermination()
-    S.run_stream(line_stream(spark, landing), S.registration_batches(out, SOURCES),
+    S.run_stream(line_stream(spark, landing), S.registration_batches(out, feed),
                  f"{out}/_checkpoint").awaitTermination()
     assert loaded(spark, out) == expected_loaded(spark, landing)
+    assert_in_tables(spark, feed, loaded(spark, out))
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert [(r.file_id, r.n_bad_dates) for r in rejected] == [(2, 1)]
 
@@ -72,12 +100,13 @@ def test_replayed_batch_replaces_its_output(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     for f in FILES:
         land(landing, *f)
-    out = new_work_dir(spark, "t-replay")
+    out, feed = new_work_dir(spark, "t-replay"), new_feed(spark)
     batch = spark.read.schema("file_id bigint, line_no bigint, line string, arrived_at timestamp_ntz").parquet(landing)
-    handler = S.registration_batches(out, SOURCES)
+    handler = S.registration_batches(out, feed)
     handler(batch, 0)
     handler(batch, 0)
     assert loaded(spark, out) == expected_loaded(spark, landing)
+    assert_in_tables(spark, feed, loaded(spark, out))
 
 
 def test_files_split_over_batches_count_as_whole(spark, tmp_dir):
@@ -87,12 +116,13 @@ def test_files_split_over_batches_count_as_whole(spark, tmp_dir):
     lines = spark.read.schema("file_id bigint, line_no bigint, line string, arrived_at timestamp_ntz").parquet(landing)
     # The repeated line of file 1 and the unreadable date of file 2 come in the second batch; the third is a replay.
     parts = [(lines.where("line_no <= 2"), 0), (lines.where("line_no > 2"), 1), (lines.where("line_no > 2"), 1)]
-    out = new_work_dir(spark, "t-split")
-    load, count = S.registration_batches(out, SOURCES), S.route_count_batches(out, SOURCES)
+    out, feed = new_work_dir(spark, "t-split"), new_feed(spark)
+    load, count = S.registration_batches(out, feed), S.route_count_batches(out, SOURCES)
     for part, batch_id in parts:
         load(part, batch_id)
         count(part, batch_id)
     assert loaded(spark, out) == expected_loaded(spark, landing)
+    assert_in_tables(spark, feed, loaded(spark, out))
     assert {r.route: r.n_rows for r in S.read_route_counts(spark, out, SOURCES).collect()} == {
         "facebook": 4, "pinterest": 1, "other": 1}
 
@@ -142,3 +172,20 @@ def test_first_seen_keeps_state_across_restarts(spark, tmp_dir):
                     ("Ed Fu", "1960-06-06"): (3, "2026-01-02 08:00:00")}
     emitted = Counter((r.customer, r._batch_id) for r in spark.read.parquet(f"{out}/first_seen").collect())
     assert sum(n for (c, _), n in emitted.items() if c == "Ann Lee") == 1
+
+
+def test_handover_loads_every_file_once(spark, sf0001):
+    cut = [datetime.datetime(2026, 5, 1), datetime.datetime(2026, 9, 1)]
+    lines = read_table(spark, sf0001, "reg_lines")
+    arrival = {r.file_id: r.t for r in lines.groupBy("file_id").agg(F.min("arrived_at").alias("t")).collect()}
+    cols = ["customer", "birthday", "nationality", "sex", "route"]
+    early = lines.where(F.col("file_id").isin([f for f, t in arrival.items() if t < cut[0]]))
+    expected = Counter(("batch", *r) for r in loadable_rows(early, SOURCES, cut[0]).select(*cols).collect())
+    rows = cleansed_registrations(records(lines, keep=["file_id"]), SOURCES, per=["file_id"]).select("file_id", *cols).collect()
+    bad = {r.file_id for r in rows if r.birthday is None}
+    for r in rows:
+        if arrival[r.file_id] >= cut[0] and r.file_id not in bad and r.route in SOURCES:
+            expected[("incremental" if arrival[r.file_id] < cut[1] else "stream", *r[1:])] += 1
+    got = batch_to_stream_handover(spark, sf0001)
+    assert Counter(map(tuple, got.select("stage", *cols).collect())) == expected
+    assert {stage for stage, *_ in expected} == {"batch", "incremental", "stream"}
