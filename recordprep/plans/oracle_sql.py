@@ -434,3 +434,21 @@ PYTHON_ROW_MAP = "WITH " + RECORDS_CTE + """
 SELECT file_id, line_no, concat_ws(' ', nullif(name, ''), nullif(second_name, ''), nullif(lastname, '')) AS customer,
        n_fields
 FROM kept"""
+
+RUN_STATISTICS_REPORT = "WITH " + CLEANSED_CTE + """,
+labelled AS (
+  SELECT 'Total' AS label, * FROM cleansed
+  UNION ALL SELECT CASE route WHEN 'other' THEN route ELSE upper(route[1]) || route[2:] END, * FROM cleansed
+),
+labels AS (SELECT 'Total' AS label UNION ALL SELECT 'other' UNION ALL SELECT upper(source[1]) || source[2:] FROM active)
+SELECT labels.label, count(customer) AS n_rows,
+       count(DISTINCT CASE WHEN customer IS NOT NULL THEN (customer, birthday) END) AS n_customers,
+       count(DISTINCT nullif(nationality, '')) AS n_nationalities, count_if(sex = '') AS n_no_sex,
+       count_if(customer IS NOT NULL AND birthday IS NULL) AS n_bad_dates,
+       min(birthday) AS first_birthday, max(birthday) AS last_birthday
+FROM labels LEFT JOIN labelled ON labels.label = labelled.label GROUP BY 1"""
+
+NEW_SOURCE_ALERT = "WITH " + RECORDS_CTE + rf""",
+k AS (SELECT trim(lower({_strip('platform')}), ' ') AS source, arrived_at, file_id FROM kept)
+SELECT source, min(arrived_at) AS first_arrived_at, (min((arrived_at, file_id)))[2] AS first_file_id
+FROM k WHERE source <> '' AND source NOT IN (SELECT lower(source) FROM platform_routes) GROUP BY 1"""

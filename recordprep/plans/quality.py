@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.functions.dates import normalize_date
-from recordprep.functions.text import strip_symbols
+from recordprep.functions.text import route_key, route_of, strip_symbols
 from recordprep.operators.cleansing import customer_name
 from recordprep.operators.graph import connected_components
 from recordprep.operators.pair_model import PARSED, fit_pair_model, pair_features, parsed_line, score_pairs
 from recordprep.operators.sampling import bernoulli_sample
-from recordprep.plans.common import cleansed, complete
+from recordprep.plans.common import cleansed, complete, sources
 from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.lines import RECORD_FIELDS
 from recordprep.sources.tables import read_table
@@ -60,6 +60,33 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("component.line_no").alias("cluster_line_no"))
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per person: the latest record of each identity cluster, if possible one with a birthday.
+
+    Also counts the person's records and spellings and tells the platforms they used.
+    """
+    src = sources(spark, data_dir)
+    clusters = identity_clusters(spark, data_dir).dropDuplicates(["file_id", "line_no"])
+    recs = complete(spark, data_dir, keep=["file_id", "line_no", "arrived_at"]).select(
+        "file_id", "line_no", "arrived_at", customer_name().alias("customer"),
+        normalize_date("birthdate").alias("birthday"), strip_symbols("nationality").alias("nationality"),
+        strip_symbols("sex").alias("sex"), route_of(route_key("platform"), src).alias("route"))
+    # One row per spelling first: a person with very many records is reduced in many tasks.
+    rank = F.struct(F.col("birthday").isNotNull().alias("dated"), "arrived_at", "file_id", "line_no")
+    cluster = ["cluster_file_id", "cluster_line_no"]
+    spellings = (recs.join(clusters, ["file_id", "line_no"]).groupBy(*cluster, "customer")
+                 .agg(F.max(F.struct(rank.alias("rank"), "birthday", "nationality", "sex")).alias("m"),
+                      F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first_arrived_at"),
+                      *[F.bool_or(F.col("route") == F.lit(r)).alias(f"on_{r}") for r in ("facebook", "pinterest")]))
+    return (spellings.groupBy(*cluster)
+            .agg(F.max(F.struct("m.rank", "customer", "m.birthday", "m.nationality", "m.sex")).alias("m"),
+                 F.sum("n").alias("n_records"), F.count(F.lit(1)).alias("n_spellings"),
+                 F.min("first_arrived_at").alias("first_arrived_at"),
+                 *[F.bool_or(f"on_{r}").alias(f"on_{r}") for r in ("facebook", "pinterest")])
+            .select(*cluster, "m.customer", "m.birthday", "m.nationality", "m.sex", "n_records", "n_spellings",
+                    "first_arrived_at", "on_facebook", "on_pinterest"))
+
+
 def _stage(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

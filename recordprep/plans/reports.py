@@ -22,6 +22,7 @@ from recordprep.operators.cleansing import customer_name
 from recordprep.operators.routing import OTHER
 from recordprep.functions.dates import normalize_date
 from recordprep.plans.common import cleansed, complete, raw_records, sources
+from recordprep.sinks.storage import new_work_dir
 from recordprep.sources.lines import RECORD_FIELDS
 from recordprep.sources.tables import read_table
 
@@ -235,3 +236,53 @@ def channel_route_mix(spark: SparkSession, data_dir: str) -> DataFrame:
            .groupBy("platform_hint", "route").agg(F.sum("n").cast("bigint").alias("n_rows")))
     total = F.sum("n_rows").over(Window.partitionBy("platform_hint"))
     return mix.select("platform_hint", "route", "n_rows", (F.col("n_rows") / total).alias("share"))
+
+
+STATISTICS_SCHEMA = ("label string, n_rows bigint, n_customers bigint, n_nationalities bigint, n_no_sex bigint, "
+                     "n_bad_dates bigint, first_birthday date, last_birthday date")
+
+
+def run_statistics_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Size, people, gaps and birthday range of a run's total and of each branch, as one text file of JSON lines.
+
+    The report replaces the one before it in ``report_dir`` and is returned read
+    back.  Rows are reduced to one per person and nationality first, with a count per branch.
+    """
+    work = new_work_dir(spark, "run-statistics")
+    report_dir = report_dir or f"{work}/report"
+    src = sources(spark, data_dir)
+    labels = ["Total", *[s.capitalize() for s in src], OTHER]
+    branches = [F.lit(True), *[F.col("route") == F.lit(r) for r in [*src, OTHER]]]
+    (cleansed(spark, data_dir).groupBy("customer", "birthday", "nationality")
+     .agg(*[F.count_if(b).alias(f"n{i}") for i, b in enumerate(branches)],
+          *[F.count_if(b & (F.col("sex") == "")).alias(f"s{i}") for i, b in enumerate(branches)])
+     .write.parquet(f"{work}/people"))
+    rows = spark.read.parquet(f"{work}/people")
+    ids = range(len(labels))
+    bad = F.col("birthday").isNull()
+
+    def held(i: int, value=F.lit(1)):
+        return F.when(F.col(f"n{i}") > 0, value)
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    sizes = rows.groupBy("customer", "birthday").agg(*[F.sum(f"{c}{i}").alias(f"{c}{i}") for i in ids for c in "ns"])
+    sizes = sizes.agg(*[F.struct(total(F.col(f"n{i}")).alias("n_rows"), F.count(held(i)).alias("n_customers"),
+                                 total(F.col(f"s{i}")).alias("n_no_sex"),
+                                 total(F.when(bad, F.col(f"n{i}"))).alias("n_bad_dates"),
+                                 F.min(held(i, F.col("birthday"))).alias("first_birthday"),
+                                 F.max(held(i, F.col("birthday"))).alias("last_birthday")).alias(f"b{i}") for i in ids])
+    nations = (rows.where(F.col("nationality") != "").groupBy("nationality")
+               .agg(*[F.max(f"n{i}").alias(f"n{i}") for i in ids])
+               .agg(*[F.struct(F.count(held(i)).alias("n_nationalities")).alias(f"b{i}") for i in ids]))
+
+    def per_label(df: DataFrame) -> DataFrame:
+        named = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(f"b{i}").alias("b")) for i, lab in enumerate(labels)])
+        return df.select(F.explode(named).alias("r")).select("r.label", "r.b.*")
+
+    columns = [c.split()[0] for c in STATISTICS_SCHEMA.split(", ")]
+    report = per_label(sizes).join(per_label(nations), "label").select(*columns)
+    (report.select(F.to_json(F.struct(*columns)).alias("value")).coalesce(1)
+     .write.mode("overwrite").text(report_dir))
+    return spark.read.schema(STATISTICS_SCHEMA).json(report_dir)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordprep.functions.dates import normalize_date
 from recordprep.functions.records import split_fields
+from recordprep.functions.text import route_key
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, customer_name
 from recordprep.operators.routing import OTHER
 from recordprep.plans.common import now_ts
@@ -201,37 +202,32 @@ def read_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
 FIRST_SEEN_SCHEMA = "customer string, birthday date, first_file_id bigint, first_arrived_at timestamp_ntz"
 
 
-def first_seen_stream(stream: DataFrame) -> DataFrame:
-    """Running first arrival per cleansed customer and birthday, as a streaming aggregation.
+def first_arrivals(recs: DataFrame, keys: list[str]) -> DataFrame:
+    """Running first arrival per ``keys`` of records with ``arrived_at`` and ``file_id``, as a streaming aggregation.
 
     The earliest ``(arrived_at, file_id)`` per key is kept in Spark's keyed
     state store, which the query's checkpoint carries across restarts; each
     micro-batch only touches the state of its own keys, so its cost follows
-    the batch, not the number of customers seen so far.  Records are reduced
-    per task before the shuffle, so a customer holding many records moves
-    one row per task.
+    the batch, not the number of keys seen so far.  Records are reduced per
+    task before the shuffle, so a key holding many records moves one row per task.
 
     Each record also carries its micro-batch's time (``current_timestamp``
     is fixed per batch and kept in the offset log, so a replayed batch gets
     the same value).  ``_changed`` is true when the key's first record came
     from the latest batch that touched the key, i.e. the current one.
     """
-    batch_ts = F.current_timestamp()
-    recs = complete_records(stream, keep=["file_id", "arrived_at"])
-    return (recs.select("file_id", "arrived_at", customer_name().alias("customer"),
-                        normalize_date("birthdate").alias("birthday"), batch_ts.alias("batch_ts"))
-            .where(F.col("birthday").isNotNull())
-            .groupBy("customer", "birthday")
+    return (recs.withColumn("batch_ts", F.current_timestamp())
+            .groupBy(*keys)
             .agg(F.min(F.struct("arrived_at", "file_id", "batch_ts")).alias("f"),
                  F.max("batch_ts").alias("last_batch_ts"))
-            .select("customer", "birthday", F.col("f.file_id").alias("first_file_id"),
+            .select(*keys, F.col("f.file_id").alias("first_file_id"),
                     F.col("f.arrived_at").alias("first_arrived_at"),
                     (F.col("f.batch_ts") == F.col("last_batch_ts")).alias("_changed")))
 
 
-def start_first_seen(stream: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's new or improved first arrivals to ``out_dir/first_seen``.
+def start_first_arrivals(firsts: DataFrame, path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write each micro-batch's new or improved first arrivals to ``path``.
 
     Update mode hands every key the batch touched to the sink; only keys
     whose first arrival the batch set are written, so in an arrival-ordered
@@ -240,14 +236,46 @@ def start_first_seen(stream: DataFrame, out_dir: str, checkpoint: str,
     smallest.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("_changed").drop("_changed"), f"{out_dir}/first_seen", batch_id)
+        write_batch(batch.where("_changed").drop("_changed"), path, batch_id)
 
-    writer = (first_seen_stream(stream).writeStream.outputMode("update").foreachBatch(handle)
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_first_seen(stream: DataFrame, out_dir: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """First arrivals of each cleansed customer and readable birthday, under ``out_dir/first_seen``."""
+    people = (complete_records(stream, keep=["file_id", "arrived_at"])
+              .select("file_id", "arrived_at", customer_name().alias("customer"),
+                      normalize_date("birthdate").alias("birthday"))
+              .where(F.col("birthday").isNotNull()))
+    return start_first_arrivals(first_arrivals(people, ["customer", "birthday"]), f"{out_dir}/first_seen", checkpoint,
+                                available_now)
+
+
+def start_new_sources(stream: DataFrame, known: list[str], out_dir: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """First arrivals of each platform that is not among the lower-cased ``known`` ones, under ``out_dir/new_sources``.
+
+    Noise characters, capitals and surrounding spaces don't make a platform new.
+    """
+    source = F.col("source")
+    named = (complete_records(stream, keep=["file_id", "arrived_at"])
+             .select("file_id", "arrived_at", F.trim(route_key("platform")).alias("source"))
+             .where((source != "") & ~source.isin(*known)))
+    return start_first_arrivals(first_arrivals(named, ["source"]), f"{out_dir}/new_sources", checkpoint, available_now)
+
+
+def read_new_sources(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per new platform with its first arrival."""
+    rows = read_parquet_or_empty(spark, f"{out_dir}/new_sources", "source string, first_file_id bigint, "
+                                                                  "first_arrived_at timestamp_ntz, _batch_id bigint")
+    return (rows.groupBy("source").agg(F.min(F.struct("first_arrived_at", "first_file_id")).alias("f"))
+            .select("source", "f.first_arrived_at", "f.first_file_id"))
+
+
 def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per key: the smallest first arrival any batch wrote for it."""
     rows = read_parquet_or_empty(spark, f"{out_dir}/first_seen", FIRST_SEEN_SCHEMA + ", _batch_id bigint")

@@ -8,6 +8,7 @@ available, and returns the final result read back from the output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import routes, sources
@@ -53,6 +54,14 @@ def streaming_first_seen_customers(spark: SparkSession, data_dir: str) -> DataFr
     return S.read_first_seen(spark, out)
 
 
+def new_source_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sign-up platform that nobody has configured yet, once, with its first arrival."""
+    out = new_work_dir(spark, "stream-new-sources")
+    known = [r[0] for r in read_table(spark, data_dir, "platform_routes").select(F.lower("source")).distinct().collect()]
+    S.start_new_sources(table_stream(spark, data_dir), known, out, f"{out}/_checkpoint").awaitTermination()
+    return S.read_new_sources(spark, out)
+
+
 def streaming_ragged_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ragged data lines diverted to a quarantine folder by a streaming file sink."""
     out = new_work_dir(spark, "stream-ragged")

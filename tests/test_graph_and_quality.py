@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from recordprep.operators.graph import connected_components
 from recordprep.operators.sampling import bernoulli_sample
+from recordprep.operators.cleansing import cleanse
+from recordprep.plans.common import complete
 from recordprep.plans import files, quality, registrations
 from recordprep.sinks.storage import new_work_dir
 
@@ -192,3 +194,21 @@ def test_suspect_review_labels_match_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = {r.review_id: r.reason for r in quality.suspect_review_labels(spark, data_dir).collect()}
     assert got == _suspect_by_brute_force(spark, data_dir)
+
+
+def test_customer_master_takes_latest_dated_record(spark, sf0001):
+    clusters = {(r.file_id, r.line_no): (r.cluster_file_id, r.cluster_line_no)
+                for r in quality.identity_clusters(spark, sf0001).collect()}
+    recs = cleanse(complete(spark, sf0001, keep=["file_id", "line_no", "arrived_at"]), ["facebook", "pinterest"],
+                   keep=["file_id", "line_no", "arrived_at"]).collect()
+    people = {}
+    for r in recs:
+        people.setdefault(clusters[r.file_id, r.line_no], []).append(r)
+    expected = set()
+    for cluster, own in people.items():
+        m = max(own, key=lambda r: (r.birthday is not None, r.arrived_at, r.file_id, r.line_no))
+        routes = {r.route for r in own}
+        expected.add((*cluster, m.customer, m.birthday, m.nationality, m.sex, len(own), len({r.customer for r in own}),
+                      min(r.arrived_at for r in own), "facebook" in routes, "pinterest" in routes))
+    got = [tuple(r) for r in quality.customer_master(spark, sf0001).collect()]
+    assert len(got) == len(expected) and set(got) == expected
