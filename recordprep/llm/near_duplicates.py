@@ -7,9 +7,10 @@ group is everything that links reach.
 1. Documents with equal sets collapse to one representative, the smallest id.
 2. Every representative gets a row of MinHash values.  The forest keeps
    several sorted orders of these rows: order ``t`` starts at value ``4 t``
-   and goes round.  Documents that share a prefix of an order are its region.
-   The depth of the prefix adapts: where more than ``REGION`` documents share
-   four values, eight or sixteen must agree.
+   and goes round.  Documents that share the first ``PREFIX`` values of an order are its
+   region, however many they are.  A region of more than ``REGION`` documents is split into
+   blocks, and each pair of blocks meets in a region of its own, so every pair of documents still meets.
+   Documents that agree further stand side by side, which joins the closest ones first.
 3. Within a region, neighbours whose signatures agree well enough join a
    family.  The bar lies over four standard deviations under the threshold, so
    that only hopeless pairs fall out.
@@ -39,8 +40,8 @@ from recordprep.sources import read_table
 
 #: MinHash values of a signature, and sorted orders; each order starts at a value of its own.
 HASHES, ORDERS = 96, 24
-#: Prefix lengths that a region may have, and the most documents that are compared at one.
-DEPTHS, REGION = (4, 8, 16), 2048
+#: Values of an order that documents of a region share, values that a region is sorted by, and how many documents one task compares at once, about.
+PREFIX, SORTED, REGION = 4, 16, 4096
 #: Shingles that one block of a family holds, about.
 BLOCK_SHINGLES = 2_000_000
 
@@ -85,9 +86,9 @@ def _sign(words: int):
                 digests.append(_digest(s))
                 row = _signature(s)
                 signatures.append(row.astype(np.uint8).tobytes() if len(s) else None)
-                turned = np.concatenate([row, row])[np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(DEPTHS[-1])]
-                turned = np.cumsum(mix(turned * _FACTORS[:DEPTHS[-1]]), axis=1, dtype=np.uint64) + mix(np.arange(ORDERS, dtype=np.uint64))[:, None]
-                keys.append(turned[:, [d - 1 for d in DEPTHS]].astype(np.int64).tobytes() if len(s) else None)
+                turned = np.concatenate([row, row])[np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(SORTED)]
+                turned = np.cumsum(mix(turned * _FACTORS[:SORTED]), axis=1, dtype=np.uint64) + mix(np.arange(ORDERS, dtype=np.uint64))[:, None]
+                keys.append(turned[:, [PREFIX - 1, SORTED - 1]].astype(np.int64).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary()), pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "digest", "signature", "prefixes"])
     return run
 
@@ -96,9 +97,9 @@ def _entries(batches):
     """One row for each order of a signature, with the hashes of its prefixes."""
     for batch in batches:
         if batch.num_rows:
-            keys = np.frombuffer(b"".join(batch.column("prefixes").to_pylist()), np.int64).reshape(-1, len(DEPTHS))
+            keys = np.frombuffer(b"".join(batch.column("prefixes").to_pylist()), np.int64).reshape(-1, 2)
             nodes = np.repeat(np.asarray(batch.column("node")), ORDERS)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["node", *(f"prefix_{d}" for d in DEPTHS)])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["node", "prefix", "longer"])
 
 
 def _roots(parent: np.ndarray) -> np.ndarray:
@@ -211,22 +212,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # A node stands for all documents with one set; the digest names it, its smallest id labels it.
     heads = signed.where("digest is not null").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("head"), F.first("signature").alias("signature"), F.first("prefixes").alias("prefixes"))
     heads = staged(heads, "heads")
-    entries = heads.select("node", "prefixes").mapInArrow(_entries, "node long, " + ", ".join(f"prefix_{d} long" for d in DEPTHS))
-    region, largest = F.lit(None).cast("long"), f"prefix_{DEPTHS[-1]}"
-    for d in DEPTHS:
-        entries = entries.withColumn(f"n_{d}", F.count(F.lit(1)).over(Window.partitionBy(f"prefix_{d}")))
-        entries = entries.where(F.col(f"n_{d}") > 1) if d == DEPTHS[0] else entries
-    for d in reversed(DEPTHS):
-        region = F.when(F.col(f"n_{d}") <= REGION, F.col(f"prefix_{d}")).otherwise(region)
-    entries = staged(entries.select("node", region.alias("region"), largest), "regions")
-    # Where even the longest prefix is common, its documents are one family without a look at each pair.
-    common = entries.where("region is null").select("node", largest)
-    common = common.join(common.groupBy(largest).agg(F.min("node").alias("b")), largest).select(F.col("node").alias("a"), "b")
+    entries = heads.select("node", "prefixes").mapInArrow(_entries, "node long, prefix long, longer long")
+    entries = entries.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("prefix"))).where("n > 1")
+    # two blocks make one region; each block of a crowded prefix meets every other
+    entries = entries.withColumn("blocks", F.when(F.col("n") > REGION, F.ceil(2 * F.col("n") / REGION)).otherwise(1).cast("int"))
+    entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    entries = entries.withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), b -> blocks = 1 or b != block)")))
+    entries = staged(entries.select("node", F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "longer"), "regions")
     sure = percent / 100
     least = int(HASHES * (sure - 4.4 * (sure * (1 - sure) / HASHES) ** 0.5))
-    close = (entries.where("region is not null").join(heads.select("node", "signature"), "node")
-             .repartition("region").sortWithinPartitions("region", "node").mapInArrow(_families(least), "a long, b long"))
-    maybe = staged(close.unionByName(common).where("a != b").distinct(), "families")
+    close = (entries.join(heads.select("node", "signature"), "node")
+             .repartition("region").sortWithinPartitions("region", "longer", "node").mapInArrow(_families(least), "a long, b long"))
+    maybe = staged(close.distinct(), "families")
     ends = maybe.select(F.col("a").alias("node")).union(maybe.select("b")).distinct()
     family = staged(connected_components(ends, maybe, new_work_dir(spark, "family")).select("node", F.col("component").alias("family")), "members")
 

@@ -142,6 +142,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(kept) == sorted(i for i in sets if group[i] == i)
 
 
+def test_crowded_regions_lose_no_near_duplicate(spark, monkeypatch):
+    monkeypatch.setattr("recordprep.llm.near_duplicates.REGION", 8)
+    words = [f"w{i}" for i in range(300)]
+    docs = [(i, " ".join([*words[:i], "x", *words[i + 1:]])) for i in range(60)]
+    # 297 of 367 shingles, 81 %, are shared with each of the first sixty texts at most
+    docs += [(100 + i, " ".join([*words, *(f"own{i}_{k}" for k in range(66))])) for i in range(40)]
+    found = near_duplicate_groups(spark.createDataFrame(docs, DOCS), 3, 80).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_languages(spark):
     rows = [(i, prose(30, i) if i % 2 else prose(30, i).translate(str.maketrans("abcdefgh", "stuvwxyz")), "one" if i % 2 else "two") for i in range(300)]
     docs = spark.createDataFrame(rows, f"{DOCS}, lang string")
