@@ -13,7 +13,9 @@ Null texts have no digest; texts without letters or digits have that of the empt
 from __future__ import annotations
 
 import functools
+from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,28 +48,33 @@ SELECT * FROM VALUES
 AS notices(license, text)
 """
 
-#: Short licences in full.
-LICENSES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
-WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
-CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
-CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+#: Licences in full by SPDX identifier; ``.regents`` marks the wording of the University of California.
+LICENSES = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in (resources.files("recordprep.llm") / "licenses").iterdir() if file.name.endswith(".txt")}
+
+#: The lines that usually stand above a licence, without which it is stored.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "BSD License", "The BSD License"),
+    "Apache-2.0": ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache License\nVersion 2.0, January 2004"),
+    "CC0-1.0": ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0 1.0 Universal"),
+    "GPL-1.0-only": ("GNU General Public License\nVersion 1, February 1989",),
+    "GPL-2.0-only": ("GNU General Public License\nVersion 2, June 1991",),
+    "GPL-3.0-only": ("GNU General Public License\nVersion 3, 29 June 2007",),
+    "LGPL-2.0-only": ("GNU Library General Public License\nVersion 2, June 1991",),
+    "LGPL-2.1-only": ("GNU Lesser General Public License\nVersion 2.1, February 1999",),
+    "LGPL-3.0-only": ("GNU Lesser General Public License\nVersion 3, 29 June 2007",),
+    "GFDL-1.2-only": ("GNU Free Documentation License\nVersion 1.2, November 2002",),
+    "GFDL-1.3-only": ("GNU Free Documentation License\nVersion 1.3, 3 November 2008",),
+    "MPL-1.1": ("Mozilla Public License\nVersion 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"),
+    "Artistic-1.0-Perl": ('The "Artistic License"',),
 }
 
+#: The last line of a licence that advice on its use may follow.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(line: Column) -> Column:
     """The words of one line in one spelling; nothing for a copyright line."""
@@ -84,11 +91,21 @@ def _digest(words: Column) -> Column:
     return F.sha2(words.cast("binary"), 256)
 
 
+def _wordings() -> list[tuple[str, str]]:
+    """Each licence with and without its usual titles, and with and without the advice behind its last line."""
+    found = []
+    for file, text in LICENSES.items():
+        name = file.removesuffix(".regents")
+        terms, last, _ = text.partition(LAST_LINE)
+        for body in {text, terms, terms + last}:
+            found += [(name, body), *((name, f"{title}\n{body}") for title in TITLES[name])]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, digest`` of the licences and notices above."""
-    texts = spark.sql(NOTICES)
-    for name, text in LICENSES.items():
-        texts = texts.unionByName(spark.range(1).select(F.lit(name).alias("license"), F.lit(text).alias("text")))
+    names, texts = zip(*_wordings())
+    texts = spark.createDataFrame(pa.table({"license": names, "text": texts})).unionByName(spark.sql(NOTICES))
     return texts.select("license", _digest(F.array_join(_lines(F.col("text")), " ")).alias("digest")).distinct()
 
 

@@ -233,3 +233,12 @@ def test_licenses(spark):
     rows = [(1, "Copyright (c) 2020 A. Person\n\n" + LICENSES["MIT"].upper()), (2, "text\nReleased under the  MIT Licence!"), (3, None), (4, ""), (4, ""), (5, LICENSES["ISC"] + " more")]
     found = scan_licenses(spark.createDataFrame(rows, DOCS), known_licenses(spark)).collect()
     assert Counter((r.doc_id, r.text_license, tuple(r.notices)) for r in found) == Counter([(1, "MIT", ()), (2, None, ("MIT",)), (3, None, ()), (4, None, ()), (4, None, ()), (5, None, ())])
+
+
+def test_whole_license_files(spark):
+    claim = "Copyright (c) 2020 A. Person"
+    files = {"MIT": f"MIT License\n\n{claim}\n\n{LICENSES['MIT']}", "BSD-3-Clause": f"BSD 3-Clause License\n\n{claim}\nAll rights reserved.\n\n{LICENSES['BSD-3-Clause']}",
+             "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttps://www.apache.org/licenses/\n" + LICENSES["Apache-2.0"].split("APPENDIX")[0],
+             "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + LICENSES["GPL-3.0-only"], "MPL-2.0": LICENSES["MPL-2.0"]}
+    found = scan_licenses(spark.createDataFrame(list(enumerate(files.values())), DOCS), known_licenses(spark)).collect()
+    assert {r.doc_id: r.text_license for r in found} == dict(enumerate(files))
