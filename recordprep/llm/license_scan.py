@@ -1,6 +1,6 @@
 """Recognising licences by a digest of their canonical text.
 
-A text becomes canonical when copyright lines are dropped, ASCII letters lower-cased,
+A text becomes canonical when claims of copyright are dropped, ASCII letters lower-cased,
 equivalent spellings made one, and everything but letters and digits reduced to single
 spaces.  Known licences go the same way, so one hash join on the digests finds
 every text that is a licence from its first word to its last, however it is punctuated or wrapped.
@@ -26,8 +26,16 @@ SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub licence", "
              ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("https", "http"), ("merchantibility", "merchantability"),
              ("version 2 0", "version 2"), ("gnu gpl", "gnu general public license"))
 
-#: A line that claims copyright and grants nothing.
-COPYRIGHT_LINE = r"(?is)^[^\p{L}©]*(copyright\s*(\(c\)|©|\d)|\(c\)\s*\d|©|all rights reserved).*$"
+#: Words with which a licence or notice begins; no holder's name goes on past them.
+_OPENING = r"(?:permission\s+(?:is|to)\b|redistribution\s+and\b|everyone\s+is\b|(?:dual\s+)?licen[sc]ed\b|released\b|distributed\b|this\b|all\s+rights\b|spdx-)"
+#: Words for a group of holders, and words that join names when another follows.
+_GROUP = r"(?:contributors?|authors?|others|developers|team|project|members)\b\S*"
+_LINK = rf"(?:and|the|of|by|for|its|other|individual|de|van|von)\s+(?=(?-i:\p{{Lu}})|{_GROUP}|(?:the|of|its|other|individual)\s)"
+#: A word of a name: capitalised, a number, bracketed, or a lone one in small letters.
+_NAME = rf"(?:(?-i:\p{{Lu}})\S*|[\d<(\[&\"'@]\S*|{_GROUP}|[\p{{L}}\d_-]+[.,]?(?=\s*(?:$|[<(]|all\s+rights)))"
+#: A claim of copyright, with years, holder and "all rights reserved", but not what follows it. A holder ends with the sentence.
+COPYRIGHT_CLAIM = (r"(?i)(?<![\p{L}\d])(?:(?:copyright\s*(?:\(c\)|©|(?=\d{4}))|\(c\)\s*(?=\d{4})|©)[\s,]*(?:\d{4}[\s,–-]*(?:present\b[\s,]*)?)*"
+                   rf"(?:(?!(?<=\p{{L}}{{3}}[.;!?]\s)(?-i:\p{{Lu}}))(?!{_OPENING})(?:{_LINK}|{_NAME}(?:\s|$))\s*+){{0,16}}(?:all\s+rights\s+reserved\b)?|all\s+rights\s+reserved\b)")
 
 #: Short notices that name a licence, with its SPDX identifier.
 NOTICES = """
@@ -77,8 +85,8 @@ LAST_LINE = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(line: Column) -> Column:
-    """The words of one line in one spelling; nothing for a copyright line."""
-    line = F.regexp_replace(line, COPYRIGHT_LINE, "")
+    """The words of one line in one spelling; without claims of copyright."""
+    line = F.regexp_replace(line, COPYRIGHT_CLAIM, " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     return F.trim(functools.reduce(lambda t, s: F.replace(t, F.lit(f" {s[0]} "), F.lit(f" {s[1]} ")), SPELLINGS, words))
 

@@ -19,7 +19,7 @@ from recordprep.llm.decontamination import benchmark_overlaps, without_contamina
 from recordprep.llm.fm_index import FmIndex
 from recordprep.llm.language_id import identify_languages, in_known_language, train_language_model
 from recordprep.llm.language_model import score, train
-from recordprep.llm.license_scan import LICENSES, known_licenses, scan_licenses
+from recordprep.llm.license_scan import LICENSES, canonical, known_licenses, scan_licenses
 from recordprep.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from recordprep.llm.nearest_vectors import nearest
 from recordprep.llm.packing import pack, plan_sequences
@@ -242,3 +242,17 @@ def test_whole_license_files(spark):
              "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + LICENSES["GPL-3.0-only"], "MPL-2.0": LICENSES["MPL-2.0"]}
     found = scan_licenses(spark.createDataFrame(list(enumerate(files.values())), DOCS), known_licenses(spark)).collect()
     assert {r.doc_id: r.text_license for r in found} == dict(enumerate(files))
+
+
+@pytest.mark.parametrize("text, left", [
+    ("Copyright (c) 2020 A. Person", ""), ("Copyright (c) 2013-2026, Kim Day and contributors.", ""), ("(C) 1999, 2001 The Regents of the University of X. All rights reserved.", ""),
+    ("Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>", ""), ("Copyright (c) someone", ""), ("© 2020 Acme Inc. The quick fox, it ran.", "the quick fox it ran"),
+    ("Copyright (c) 2020 Ann Person my cat sat here", "my cat sat here"), ("COPYRIGHT 2020 ANN PERSON PERMISSION IS GRANTED", "permission is granted"), ("The copyright holder", "the copyright holder")])
+def test_only_the_claim_of_copyright_goes(spark, text, left):
+    assert spark.range(1).select(canonical(F.lit(text))).first()[0] == left
+
+
+def test_license_in_one_line(spark):
+    text = " ".join(LICENSES["MIT"].split())
+    docs = [(1, "Copyright (c) 2020 A. Person " + text), (2, "MIT License Copyright (c) 2020 Acme Inc. " + text)]
+    assert [r.text_license for r in scan_licenses(spark.createDataFrame(docs, DOCS), known_licenses(spark)).collect()] == ["MIT", "MIT"]
