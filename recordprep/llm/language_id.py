@@ -84,8 +84,10 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], byte_network.Net
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language; those without a letter go."""
+    """The rows of ``docs`` whose text is in a language; those without a letter go.  Without labels to learn from, all others stay."""
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
+    if model[1] is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     own = F.struct(*docs.columns).alias("document")
     return identify_languages(docs.select(own, "text"), model).where(F.col("lang_pred") != UNKNOWN).select("document.*")
 

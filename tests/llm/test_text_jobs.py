@@ -256,3 +256,8 @@ def test_license_in_one_line(spark):
     text = " ".join(LICENSES["MIT"].split())
     docs = [(1, "Copyright (c) 2020 A. Person " + text), (2, "MIT License Copyright (c) 2020 Acme Inc. " + text)]
     assert [r.text_license for r in scan_licenses(spark.createDataFrame(docs, DOCS), known_licenses(spark)).collect()] == ["MIT", "MIT"]
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], f"{DOCS}, lang string")
+    assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 2]
