@@ -89,7 +89,7 @@ def _sign(words: int):
                 turned = np.concatenate([row, row])[np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(SORTED)]
                 turned = np.cumsum(mix(turned * _FACTORS[:SORTED]), axis=1, dtype=np.uint64) + mix(np.arange(ORDERS, dtype=np.uint64))[:, None]
                 keys.append(turned[:, [PREFIX - 1, SORTED - 1]].astype(np.int64).tobytes() if len(s) else None)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary()), pa.array(keys, pa.binary())], ["doc_id", "n_shingles", "digest", "signature", "prefixes"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary()), pa.array(keys, pa.binary())], ["doc_id", "text_hash", "n_shingles", "digest", "signature", "prefixes"])
     return run
 
 
@@ -199,15 +199,11 @@ def _confirm(percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id`` long, ``text`` string).
-
-    Documents are linked when ``100 * shared >= percent * united`` distinct shingles of ``words`` words.
-    ``component_id`` is the smallest id of the group; ``kept`` marks the document that has it.
-    """
+def _judged_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """What ``near_duplicate_groups`` returns, with the hash of each row's text."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = staged(docs.mapInArrow(_sign(words), "doc_id long, n_shingles long, digest long, signature binary, prefixes binary"), "signatures")
+    signed = staged(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sign(words), "doc_id long, text_hash long, n_shingles long, digest long, signature binary, prefixes binary"), "signatures")
 
     # A node stands for all documents with one set; the digest names it, its smallest id labels it.
     heads = signed.where("digest is not null").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("head"), F.first("signature").alias("signature"), F.first("prefixes").alias("prefixes"))
@@ -242,15 +238,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     heads = heads.select("node", "head").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = heads.where("component is not null").groupBy("group").agg(F.min("head").alias("smallest"))
     label = heads.join(smallest, "group", "left").select(F.col("node").alias("digest"), F.coalesce("smallest", "head").alias("label"))
-    return (signed.select("doc_id", "n_shingles", "digest").join(label, "digest", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("label")).alias("component_id"))
+    return (signed.select("doc_id", "text_hash", "n_shingles", "digest").join(label, "digest", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("label")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id`` long, ``text`` string).
+
+    Documents are linked when ``100 * shared >= percent * united`` distinct shingles of ``words`` words.
+    ``component_id`` is the smallest id of the group; ``kept`` marks the document that has it.
+    """
+    return _judged_rows(docs, words, percent).drop("text_hash")
+
+
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, words, percent).where("not kept").select(F.col("doc_id")).distinct()
-    return docs.join(groups, "doc_id", "left_anti").dropDuplicates(docs.columns)
+    gone = _judged_rows(docs, words, percent).where("not kept").select(F.col("doc_id").alias("gone_id"), "text_hash").distinct()
+    same = (docs["doc_id"].cast("long") == gone["gone_id"]) & (F.xxhash64(docs["text"].cast("string")) == gone["text_hash"])
+    return docs.join(gone, same, "left_anti").dropDuplicates(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -261,3 +261,9 @@ def test_license_in_one_line(spark):
 def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], f"{DOCS}, lang string")
     assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 2]
+
+
+def test_rows_of_one_id_are_dropped_by_their_own_text(spark):
+    copy, other = prose(60, 1), prose(60, 2)
+    kept = without_near_duplicates(spark.createDataFrame([(1, copy), (2, copy + " end"), (2, other)], DOCS))
+    assert sorted(map(tuple, kept.collect())) == [(1, copy), (2, other)]
