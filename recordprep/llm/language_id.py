@@ -47,11 +47,11 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train_language_model(labelled: DataFrame) -> tuple[list[str], byte_network.Network | None]:
-    """Languages and network learned from ``labelled`` (``text``, ``lang``), from ``SAMPLE_TEXTS`` texts of each language."""
+    """Languages and network learned from ``labelled`` (``text``, ``lang``), from ``SAMPLE_TEXTS`` different texts of each language."""
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
     chosen = Window.partitionBy("lang").orderBy("by")
     sample = (labelled.select("lang", "text").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
-              .select("lang", F.xxhash64("text").alias("by"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
+              .select("lang", F.xxhash64("text").alias("by"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text")).distinct()
               .withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").toPandas())
     languages = sorted(set(sample["lang"]))
     if not languages:

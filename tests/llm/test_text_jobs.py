@@ -267,3 +267,11 @@ def test_rows_of_one_id_are_dropped_by_their_own_text(spark):
     copy, other = prose(60, 1), prose(60, 2)
     kept = without_near_duplicates(spark.createDataFrame([(1, copy), (2, copy + " end"), (2, other)], DOCS))
     assert sorted(map(tuple, kept.collect())) == [(1, copy), (2, other)]
+
+
+def test_copies_take_one_place_in_the_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("recordprep.llm.language_id.SAMPLE_TEXTS", 20)
+    monkeypatch.setattr("recordprep.llm.byte_network.train", lambda windows, *_: seen.extend(map(bytes, windows)))
+    train_language_model(spark.createDataFrame([(i, prose(5, i % 30), "one") for i in range(150)], f"{DOCS}, lang string"))
+    assert len(seen) == len(set(seen)) == 20
