@@ -1,12 +1,13 @@
-"""Scoring texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Scoring texts with an interpolated modified Kneser-Ney model of three-word runs.
 
 ``train`` counts the corpus with ``word_pairs``; the counts stay on shared storage as
 sorted hash arrays.  ``score`` maps these files into the memory of its workers, which
-look up each distinct word and pair of a few megabytes of text at once, in
+look up each distinct word, pair and run of a few megabytes of text at once, in
 sorted order, and never load the model whole.
 
-The probability of a token after another is its discounted count plus the mass that the
-discounts freed, spread by how many different words precede the token; what
+The probability of a token after two others is its discounted count plus the mass that the
+discounts freed, spread by its probability after the last one alone.  That comes in the same way from how many
+different words precede the pair, and its freed mass is spread by how many precede the token; what
 those counts' own discounts free is spread evenly over all known words and one unknown.
 A null or empty text is a single boundary token.  Without training texts every
 probability is 1.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.llm.binary_files import read_binary
-from recordprep.llm.word_pairs import BATCH_BYTES, WORD, WORD_STATS, count_pairs, pair_keys, token_pairs, top
+from recordprep.llm.word_pairs import BATCH_BYTES, CONTEXT, WORD, WORD_STATS, context_bits, count_pairs, pair_keys, run_keys, token_runs, top
 from recordprep.llm.words import slices
 from recordprep.sinks.storage import new_work_dir, path_exists
 from recordprep.sources import read_table
@@ -38,12 +39,15 @@ HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
 class Model(NamedTuple):
     """Where the counts are, and the figures that hold for all of them."""
+    runs: dict[int, str]
+    contexts: dict[int, str]
     pairs: dict[int, str]
     words: dict[int, str]
     bits: int
     tokens: int
     distinct: int
-    discounts: np.ndarray  # for pairs seen once, twice and more often
+    run_discounts: np.ndarray  # for runs seen once, twice and more often
+    discounts: np.ndarray  # for pairs after one, two and more different words
     lower_discounts: np.ndarray
     predecessors: int
     freed: float  # of all predecessors, by the lower discounts
@@ -61,20 +65,21 @@ def train(texts: DataFrame, path: str) -> Model:
     """Count the column ``text`` of ``texts`` into the new folder ``path``."""
     spark, bits = texts.sparkSession, count_pairs(texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), path)
 
-    def files(kind: str) -> dict[int, str]:
-        found = spark.read.format("binaryFile").load(f"{path}/{kind}/kind={kind}").select("path").collect() if path_exists(spark, f"{path}/{kind}/kind={kind}") else []
+    def files(kind: str, folder: str | None = None) -> dict[int, str]:
+        folder = f"{path}/{folder or kind}/kind={kind}"
+        found = spark.read.format("binaryFile").load(folder).select("path").collect() if path_exists(spark, folder) else []
         return {int(re.search(r"shard=(\d+)", x.path)[1]): x.path for x in found}
 
-    def stats(kind: str, size: int) -> list[int]:
+    def stats(kind: str, size: int, name: str = "stats") -> list[int]:
         """Sums over shards; each has one small file."""
-        if not path_exists(spark, f"{path}/{kind}/kind=stats"):
+        if not path_exists(spark, f"{path}/{kind}/kind={name}"):
             return [0] * size
-        return sum(np.frombuffer(x.content, "<i8", size) for x in read_binary(spark, f"{path}/{kind}/kind=stats").collect()).tolist()
+        return sum(np.frombuffer(x.content, "<i8", size) for x in read_binary(spark, f"{path}/{kind}/kind={name}").collect()).tolist()
 
     words = dict(zip(WORD_STATS, stats("words", len(WORD_STATS))))
     lower = _discounts([words[f"before_{k}"] for k in (1, 2, 3, 4)])
     freed = float(lower @ [words["before_1"], words["before_2"], words["before_many"]])
-    return Model(files("pairs"), files("words"), bits, words["tokens"], words["words"], _discounts(stats("pairs", 4)), lower, words["before_all"], freed)
+    return Model(files("runs", "pairs"), files("contexts"), files("pairs"), files("words"), bits, words["tokens"], words["words"], _discounts(stats("pairs", 4, "run_stats")), _discounts(stats("pairs", 4)), lower, words["before_all"], freed)
 
 
 @functools.lru_cache(None)
@@ -108,24 +113,44 @@ def _look_up(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], fields
     return found
 
 
-def _scores(texts: pa.Array, model: Model) -> dict[str, np.ndarray]:
-    distinct, tokens, before, ends = token_pairs(texts)
+def _judged(texts: pa.Array, model: Model) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Each token's number, what is known of the distinct ones, each token's probability, and where texts begin."""
+    distinct, tokens, first, second, pair, context, hashes, ends = token_runs(texts)
     word = _look_up(distinct, top(distinct, model.bits), model.words, WORD)
-    pairs, which = np.unique(before * len(distinct) + tokens, return_inverse=True)
-    first, second = pairs // len(distinct), pairs % len(distinct)
-    keys = pair_keys(distinct[first], distinct[second], model.bits)
-    order = np.argsort(keys)
-    n = np.zeros(len(keys))
-    n[order] = _look_up(keys[order], top(keys[order], 2 * model.bits), model.pairs, {"n": "<f4"})["n"]
+    runs, which = np.unique(pair * len(hashes) + context, return_inverse=True)
+    pair, context = runs // len(hashes), runs % len(hashes)
+
+    def found(keys: np.ndarray, bits: int, files: dict[int, str], fields: dict[str, str]) -> dict[str, np.ndarray]:
+        order = np.argsort(keys)
+        back = np.argsort(order)
+        return {name: values[back] for name, values in _look_up(keys[order], top(keys[order], bits), files, fields).items()}
+
+    n = found(pair_keys(distinct[first], distinct[second], model.bits), 2 * model.bits, model.pairs, {"n": "<f4"})["n"]
+    n_runs = found(run_keys(hashes[context], distinct[first[pair]], distinct[second[pair]], model.bits), 2 * model.bits, model.runs, {"n": "<f4"})["n"]
+    begun = found(hashes, context_bits(model.bits), model.contexts, CONTEXT)
 
     less = lambda count, discounts: np.maximum(count - np.append(0, discounts)[np.minimum(count, 3).astype(int)], 0)
     lower = (less(word["before"], model.lower_discounts) + model.freed / (model.distinct + 1)) / model.predecessors if model.predecessors else np.ones(len(distinct))
-    total = word["count"][first]
-    freed = model.discounts[0] * word["once"][first] + model.discounts[1] * word["twice"][first] + model.discounts[2] * word["more"][first]
-    chance = np.where(total > 0, (less(n, model.discounts) + freed * lower[second]) / np.maximum(total, 1), lower[second])
-    base = np.log10((word["count"] + 1) / (model.tokens + model.distinct + 1))
+
+    def chances(n, discounts, before, lower):
+        freed = discounts[0] * before["once"] + discounts[1] * before["twice"] + discounts[2] * before["more"]
+        return np.where(before["count"] > 0, (less(n, discounts) + freed * lower) / np.maximum(before["count"], 1), lower)
+
+    after_one = chances(n, model.discounts, {name: values[first] for name, values in word.items()}, lower[second])
+    chance = chances(n_runs, model.run_discounts, {name: values[context] for name, values in begun.items()}, after_one[pair])
+    return tokens, word, chance[which], ends
+
+
+def token_chances(texts: pa.Array, model: Model) -> np.ndarray:
+    """The probability of each token of all texts, with the end of each text as a token."""
+    return _judged(texts, model)[2]
+
+
+def _scores(texts: pa.Array, model: Model) -> dict[str, np.ndarray]:
+    tokens, word, chance, ends = _judged(texts, model)
+    base = np.log10((word["seen"] + 1) / (model.tokens + model.distinct + 1))
     added = lambda values: np.add.reduceat(values, ends[:-1]) if len(tokens) else np.zeros(0)
-    return {"n_tokens": np.diff(ends), "n_known": added((word["count"] > 0)[tokens].astype(np.int64)), "base_score": added(base[tokens]), "score": added(np.log10(chance)[which])}
+    return {"n_tokens": np.diff(ends), "n_known": added((word["seen"] > 0)[tokens].astype(np.int64)), "base_score": added(base[tokens]), "score": added(np.log10(chance))}
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Counts of neighbouring words over a corpus, as sorted arrays of hashes on shared storage.
+"""Counts of runs of up to three words over a corpus, as sorted arrays of hashes on shared storage.
 
-Every text is its words with a boundary before and after.  Tasks count the pairs of
-their own texts first; pairs then meet in ``4 ** bits`` shards, chosen by the first bits of both
+Every text is its words with two boundaries before and one after.  Tasks count the runs of three words of
+their own texts first; runs then meet in ``4 ** bits`` shards, chosen by the first bits of the last two
 words' hashes, so that the many neighbours of a frequent word spread over many
-shards.  Each shard sorts its pairs once.  What it knows of single words goes on
-to ``2 ** bits`` word shards.
+shards.  A shard has all runs that end in one pair, and so knows how many different words precede
+the pair.  What it knows of single words, and of pairs that begin a run, goes on to shards of their own.
 
 Files under the folder, each ending in one spare byte:
 
-* ``pairs/kind=pairs/shard=N``: 64-bit pair keys in order, then a 32-bit float count for each;
-* ``pairs/kind=stats``: how many pairs occur once, twice, three and four times;
+* ``pairs/kind=runs/shard=N``: 64-bit keys of runs in order, then a 32-bit float count for each;
+* ``pairs/kind=run_stats``: how many runs occur once, twice, three and four times;
+* ``pairs/kind=pairs/shard=N``: 64-bit pair keys in order, then as a 32-bit float how many different words precede each;
+* ``pairs/kind=stats``: how many pairs have one, two, three and four of these;
+* ``contexts/kind=contexts/shard=N``: 64-bit hashes of pairs in order, then the fields of ``CONTEXT``, one array each;
 * ``words/kind=words/shard=N``: 64-bit word hashes in order, then the fields of ``WORD``, one array each;
 * ``words/kind=stats``: the sums that ``WORD_STATS`` names.
 """
@@ -30,8 +33,10 @@ from recordprep.sinks.storage import path_exists
 
 #: Hash of the boundary before and after each text.
 BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
-#: Of each word: how often it occurs, how many different words follow it once, twice or more often, and precede it.
-WORD = {"count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4", "before": "<u4"}
+#: Of each pair that begins a run: how often, and how many different words follow it once, twice or more often.
+CONTEXT = {"count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4"}
+#: Of each word: how often it occurs, the sum of its pairs' values, how many pairs it begins with a value of one, two or more, and how many different words precede it.
+WORD = {"seen": "<i8", "count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4", "before": "<u4"}
 #: Over all words: how many have one, two, three, four, and three or more predecessors, all predecessors, tokens, and words.
 WORD_STATS = ("before_1", "before_2", "before_3", "before_4", "before_many", "before_all", "tokens", "words")
 #: Bytes of text for each shard of pairs, about; texts that are counted at once.
@@ -70,48 +75,91 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return distinct, tokens, before, ends
 
 
+def run_keys(context: np.ndarray, first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    """Keys of runs that end in ``first`` and ``second``, in the shard of that pair; ``context`` is the hash of the pair before ``second``."""
+    key = mix(context * np.uint64(3) + mix(second))
+    return key if not bits else (top(first, bits) << np.uint64(bits) | top(second, bits)) << np.uint64(64 - 2 * bits) | key >> np.uint64(2 * bits)
+
+
+def context_bits(bits: int) -> int:
+    """How many bits of a pair's hash choose the shard of what follows it."""
+    return min(2 * bits, bits + 2)
+
+
+def token_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hashes of the distinct tokens, each token's number among them, both numbers of each distinct pair, each token's pair
+    and the one before it, the hashes of pairs, and where texts begin.  The pair before a text is two boundaries, which come last."""
+    distinct, tokens, before, ends = token_pairs(texts)
+    pairs, pair = np.unique(before * len(distinct) + tokens, return_inverse=True)
+    first, second = pairs // len(distinct), pairs % len(distinct)
+    context = np.append(len(pairs), pair[:-1])[:len(pair)]
+    context[ends[:-1]] = len(pairs)
+    hashes = pair_keys(np.append(distinct[first], BOUNDARY), np.append(distinct[second], BOUNDARY), 0)
+    return distinct, tokens, first, second, pair, context, hashes, ends
+
+
 def _count(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
-            distinct, tokens, before, _ = token_pairs(batch.column("text"))
-            pairs, n = np.unique(before * len(distinct) + tokens, return_counts=True)
-            first, second = distinct[pairs // len(distinct)], distinct[pairs % len(distinct)]
+            distinct, _, first, second, pair, context, hashes, _ = token_runs(batch.column("text"))
+            runs, n = np.unique(pair * len(hashes) + context, return_counts=True)
+            pair, context = runs // len(hashes), hashes[runs % len(hashes)]
+            first, second = distinct[first[pair]], distinct[second[pair]]
             shard = top(first, bits) << np.uint64(bits) | top(second, bits)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(4 ** bits + 1, dtype=np.uint64))
             for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    at = order[a:b]  # pairs of one first word stand together, so it is written once
-                    heads = np.flatnonzero(np.append(True, first[at][1:] != first[at][:-1]))
-                    arrays = first[at][heads], np.diff(np.append(heads, b - a)).astype("<u4"), second[at], n[at].astype("<u4")
-                    yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays)], ["shard", "first", "repeats", "second", "n"])
+                    at = order[a:b]  # runs that end in one pair stand together, so it is written once
+                    heads = np.flatnonzero(np.append(True, pair[at][1:] != pair[at][:-1]))
+                    arrays = first[at][heads], second[at][heads], np.diff(np.append(heads, b - a)).astype("<u4"), context[at], n[at].astype("<u4")
+                    yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays)], ["shard", "first", "second", "repeats", "context", "n"])
     return run
 
 
-def _sums(hashes: np.ndarray, fields: dict[str, np.ndarray]) -> bytes:
-    """Word statistics summed by hash and laid out as ``WORD`` says, with their number in front."""
+def _sums(hashes: np.ndarray, fields: dict[str, np.ndarray], layout: dict[str, str] = WORD) -> bytes:
+    """Statistics summed by hash and laid out as ``layout`` says, with their number in front."""
     order = np.argsort(hashes)
     hashes = hashes[order]
     heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    arrays = [np.add.reduceat(fields[name][order].astype(np.int64), heads).astype(kind) if name in fields else np.zeros(len(heads), kind) for name, kind in WORD.items()]
+    arrays = [np.add.reduceat(fields[name][order].astype(np.int64), heads).astype(kind) if name in fields else np.zeros(len(heads), kind) for name, kind in layout.items()]
     return b"".join([np.int64(len(heads)).tobytes(), hashes[heads].tobytes(), *(a.tobytes() for a in arrays)])
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the order of all, and where each distinct one begins in it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[heads], order, heads
+
+
+def _few(n: np.ndarray) -> bytes:
+    """How many values are one, two, three and four."""
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<i8").tobytes()
+
+
 def _merge(bits: int):
     def run(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        first, second, n = np.repeat(joined("first", "<u8"), joined("repeats", "<u4")), joined("second", "<u8"), joined("n", "<u4")
-        keys = pair_keys(first, second, bits)
-        order = np.argsort(keys)
-        keys = keys[order]
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        n = np.add.reduceat(n[order].astype(np.int64), heads)
-        first, second, keys = first[order[heads]], second[order[heads]], keys[heads]
-        shard = table.column("shard")[0].as_py()
-        follows = _sums(first, {"count": n, "once": n == 1, "twice": n == 2, "more": n > 2})
-        stats = np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<i8")
-        rows = [("pairs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("parts", shard >> bits, follows),
-                ("parts", shard & (1 << bits) - 1, _sums(second, {"before": np.ones(len(second), np.int64)})), ("stats", shard, stats.tobytes())]
+        repeats, shard = joined("repeats", "<u4"), table.column("shard")[0].as_py()
+        first, second, context = np.repeat(joined("first", "<u8"), repeats), np.repeat(joined("second", "<u8"), repeats), joined("context", "<u8")
+        keys, order, heads = _sorted(run_keys(context, first, second, bits))
+        n = np.add.reduceat(joined("n", "<u4")[order].astype(np.int64), heads)
+        first, second, context = (x[order[heads]] for x in (first, second, context))
+        rows = [("runs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("run_stats", shard, _few(n))]
+        target = top(context, context_bits(bits))
+        for t in np.unique(target).tolist():
+            at = np.flatnonzero(target == t)
+            rows.append(("begun", t, _sums(context[at], {"count": n[at], "once": n[at] == 1, "twice": n[at] == 2, "more": n[at] > 2}, CONTEXT)))
+
+        keys, order, heads = _sorted(pair_keys(first, second, bits))
+        seen, first, second = np.add.reduceat(n[order], heads), first[order[heads]], second[order[heads]]
+        # nothing but boundaries precedes the begin of a text, so its pairs keep their counts
+        n = np.where(first == BOUNDARY, seen, np.diff(np.append(heads, len(order))))
+        follows = _sums(first, {"seen": seen, "count": n, "once": n == 1, "twice": n == 2, "more": n > 2})
+        rows += [("pairs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("parts", shard >> bits, follows),
+                ("parts", shard & (1 << bits) - 1, _sums(second, {"before": np.ones(len(second), np.int64)})), ("stats", shard, _few(n))]
         return pa.table(dict(zip(("kind", "shard", "data"), map(list, zip(*rows)))), _FILES)
     return run
 
@@ -119,26 +167,35 @@ def _merge(bits: int):
 _FILES = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("data", pa.binary())])
 
 
-def _unpack(data: memoryview) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _unpack(data: memoryview, layout: dict[str, str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     n, at = int(np.frombuffer(data[:8], "<i8")[0]), 8 + 8 * int(np.frombuffer(data[:8], "<i8")[0])
     hashes, fields = np.frombuffer(data[8:at], "<u8"), {}
-    for name, kind in WORD.items():
+    for name, kind in layout.items():
         fields[name] = np.frombuffer(data[at:at + n * int(kind[-1])], kind).astype(np.int64)
         at += n * int(kind[-1])
     return hashes, fields
 
 
-def _gather(table: pa.Table) -> pa.Table:
+def _summed(table: pa.Table, layout: dict[str, str]) -> bytes:
+    """The sums of all parts in the files of ``table``."""
     parts = []
     for content in table.column("content"):
         data = memoryview(content.as_buffer())
         while len(data):
-            size = 8 + int(np.frombuffer(data[:8], "<i8")[0]) * (8 + sum(int(k[-1]) for k in WORD.values()))
-            parts.append(_unpack(data[:size]))
+            size = 8 + int(np.frombuffer(data[:8], "<i8")[0]) * (8 + sum(int(k[-1]) for k in layout.values()))
+            parts.append(_unpack(data[:size], layout))
             data = data[size + 1:]
-    summed = _sums(np.concatenate([h for h, _ in parts]), {name: np.concatenate([f[name] for _, f in parts]) for name in WORD})
-    fields = _unpack(memoryview(summed))[1]
-    before, count = fields["before"], fields["count"]
+    return _sums(np.concatenate([h for h, _ in parts]), {name: np.concatenate([f[name] for _, f in parts]) for name in layout}, layout)
+
+
+def _gather_contexts(table: pa.Table) -> pa.Table:
+    return pa.table({"kind": ["contexts"], "shard": [table.column("shard")[0].as_py()], "data": [_summed(table, CONTEXT)[8:]]}, _FILES)
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    summed = _summed(table, WORD)
+    fields = _unpack(memoryview(summed), WORD)[1]
+    before, count = fields["before"], fields["seen"]
     stats = [*((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum(), before.sum(), count.sum(), (count > 0).sum()]
     shard = table.column("shard")[0].as_py()
     return pa.table({"kind": ["words", "stats"], "shard": [shard, shard], "data": [summed[8:], np.array(stats, "<i8").tobytes()]}, _FILES)
@@ -148,11 +205,12 @@ def count_pairs(texts: DataFrame, path: str) -> int:
     """Count the column ``text`` into files under ``path``; returns the bits that choose a word's shard."""
     spark, files = texts.sparkSession, "kind string, shard int, data binary"
     bits = shard_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    counted = texts.select("text").mapInArrow(_count(bits), "shard int, first binary, repeats binary, second binary, n binary")
+    counted = texts.select("text").mapInArrow(_count(bits), "shard int, first binary, second binary, repeats binary, context binary, n binary")
     write_binary(counted.groupBy("shard").applyInArrow(_merge(bits), files), "data", f"{path}/pairs", "\n", ["kind", "shard"])
-    parts = f"{path}/pairs/kind=parts"
-    if path_exists(spark, parts):  # there were texts
-        gathered = read_binary(spark, parts).select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
-        write_binary(gathered.groupBy("shard").applyInArrow(_gather, files), "data", f"{path}/words", "\n", ["kind", "shard"])
-        remove([parts], spark)
+    for kind, gather, name in (("parts", _gather, "words"), ("begun", _gather_contexts, "contexts")):
+        parts = f"{path}/pairs/kind={kind}"
+        if path_exists(spark, parts):  # there were texts
+            gathered = read_binary(spark, parts).select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
+            write_binary(gathered.groupBy("shard").applyInArrow(gather, files), "data", f"{path}/{name}", "\n", ["kind", "shard"])
+            remove([parts], spark)
     return bits

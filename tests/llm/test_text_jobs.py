@@ -18,7 +18,7 @@ from recordprep.llm import range_coding, warc
 from recordprep.llm.decontamination import benchmark_overlaps, without_contaminated
 from recordprep.llm.fm_index import FmIndex
 from recordprep.llm.language_id import identify_languages, in_known_language, train_language_model
-from recordprep.llm.language_model import score, train
+from recordprep.llm.language_model import score, token_chances, train
 from recordprep.llm.license_scan import LICENSES, canonical, known_licenses, scan_licenses
 from recordprep.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from recordprep.llm.nearest_vectors import nearest
@@ -275,3 +275,16 @@ def test_copies_take_one_place_in_the_sample(spark, monkeypatch):
     monkeypatch.setattr("recordprep.llm.byte_network.train", lambda windows, *_: seen.extend(map(bytes, windows)))
     train_language_model(spark.createDataFrame([(i, prose(5, i % 30), "one") for i in range(150)], f"{DOCS}, lang string"))
     assert len(seen) == len(set(seen)) == 20
+
+
+def test_language_model_heeds_two_words(spark, tmp_dir):
+    texts = ["a b c", "a b c", "d b e", "d b e", "f b", "c a"]
+    model = train(spark.createDataFrame(list(enumerate(texts)), DOCS), os.path.join(tmp_dir, "lm"))
+    got = {r.text: r.score for r in score(spark.createDataFrame([(0, "a b c"), (1, "a b e"), (2, "d b e"), (3, "d b c")], DOCS), model).collect()}
+    assert got["a b c"] > got["a b e"] + 0.3 and got["d b e"] > got["d b c"] + 0.3
+    # after any two words, the chances of all known words, the end and one unknown word make one
+    words = pa.array([f"a b {w}".strip() for w in ["a", "b", "c", "d", "e", "f", "zz", ""]])
+    distinct_ends = {}
+    for text in words.to_pylist():
+        distinct_ends[text] = token_chances(pa.array([text]), model)[2]
+    assert math.isclose(sum(distinct_ends.values()), 1, rel_tol=1e-9)
