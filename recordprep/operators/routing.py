@@ -52,8 +52,8 @@ def branch_counts(df: DataFrame, sources: list[str]) -> DataFrame:
     branches = [*sources, OTHER]
     counts = df.agg(*[F.count_if(F.col("route") == F.lit(b)).alias(f"b{i}")
                       for i, b in enumerate(branches)])
-    stack = ", ".join(f"'{b}', b{i}" for i, b in enumerate(branches))
-    return counts.selectExpr(f"stack({len(branches)}, {stack}) AS (route, n_rows)")
+    rows = [F.struct(F.lit(b).alias("route"), F.col(f"b{i}").alias("n_rows")) for i, b in enumerate(branches)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def count_reports(df: DataFrame, sources: list[str]) -> DataFrame:
@@ -63,9 +63,8 @@ def count_reports(df: DataFrame, sources: list[str]) -> DataFrame:
     aggs += [F.count_if(F.col("route") == F.lit(r)).alias(f"c{i}")
              for i, (_, r) in enumerate(labels) if r is not None]
     counts = df.agg(*aggs)
-    stack = ", ".join(f"'{lab}', c{i}" for i, (lab, _) in enumerate(labels))
-    return (counts.selectExpr(f"stack({len(labels)}, {stack}) AS (label, n)")
-            .withColumn("value", format_count("label", "n")))
+    rows = [F.struct(F.lit(label).alias("label"), F.col(f"c{i}").alias("n")) for i, (label, _) in enumerate(labels)]
+    return counts.select(F.inline(F.array(*rows))).withColumn("value", format_count("label", "n"))
 
 
 def count_rows(df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordprep.operators.cleansing import cleansed_registrations
 from recordprep.operators.routing import active_sources, route_config
+from recordprep.plans.warehouse import Warehouse
+from recordprep.sinks.storage import path_exists
 from recordprep.sources.lines import complete_records, records
 from recordprep.sources.tables import read_table
 
@@ -21,8 +23,15 @@ def sources(spark: SparkSession, data_dir: str) -> list[str]:
     return active_sources(read_table(spark, data_dir, "platform_routes"))
 
 
-def routes(spark: SparkSession, data_dir: str) -> list[tuple[str, str | None]]:
-    return route_config(read_table(spark, data_dir, "platform_routes"))
+def route_settings(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The routing settings in force: those that ``wh`` has stored, else those delivered with the data."""
+    if wh is not None and path_exists(spark, wh.routes_path):
+        return spark.read.parquet(wh.routes_path)
+    return read_table(spark, data_dir, "platform_routes")
+
+
+def routes(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> list[tuple[str, str | None]]:
+    return route_config(route_settings(spark, data_dir, wh))
 
 
 def raw_records(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:

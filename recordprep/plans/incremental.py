@@ -29,7 +29,7 @@ from recordprep.operators.cleansing import run_timestamp
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import lines as read_lines
 from recordprep.plans.common import new_run_id, now_ts, routes as read_routes
-from recordprep.plans.loads import LOADED_COLUMNS, _unit_load
+from recordprep.plans.loads import LOADED_COLUMNS, _unit_load, load_ids
 from recordprep.plans.warehouse import Warehouse, new_warehouse
 from recordprep.sinks.reports import record_status
 from recordprep.sinks.storage import read_parquet_or_empty
@@ -88,8 +88,10 @@ def plan_run(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | No
 
 def execute_run(spark: SparkSession, data_dir: str, wh: Warehouse, run: IncrementalRun):
     """Cleanse the run's files and write its accepted rows into the run's own partitions."""
-    routes = read_routes(spark, data_dir)
+    routes = read_routes(spark, data_dir, wh)
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
+    if run.resumed:
+        wh.clear_loads(spark, routes, schema, load_ids(spark, run.run_id))
     lines = read_lines(spark, data_dir).join(run.files, "file_id", "left_semi")
     accepted, stats = _unit_load(spark, complete_records(lines, keep=["file_id"]), "file_id", routes,
                                  schema, wh, run.run_id, run.run_ts)

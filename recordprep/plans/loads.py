@@ -63,10 +63,20 @@ def _stage(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def load_ids(spark: SparkSession, *ids: str) -> DataFrame:
+    return spark.createDataFrame([(i,) for i in ids], "_load_id string")
+
+
 def _with_ingest_date(df: DataFrame) -> DataFrame:
     return df.withColumn("_ingest_date", F.to_date("_created_at"))
 
 
+def set_aside(wh: Warehouse, rows: DataFrame, run_id: str) -> None:
+    """Keep cleansed rows whose ``birthdate`` can't be read, for a later attempt; they count once the run has succeeded."""
+    (rows.select("birthdate", "customer", "nationality", "sex", "route")
+     .write.mode("overwrite").parquet(f"{wh.quarantine_path('registrations')}/_load_id={run_id}"))
+
+
 def reports_frame(spark: SparkSession, total: int, by_route: dict[str, int],
                   sources: list[str]) -> DataFrame:
     """The four labelled counts as ``(label, n, value)`` from already computed numbers."""
@@ -86,11 +96,14 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
     its rows count only once it has succeeded.
     """
     sources = [s for s, _ in routes]
-    wh.begin_run(spark, run_id, run_ts)
+    retried = wh.begin_run(spark, run_id, run_ts)
     staging = wh.staging_path(run_id)
     try:
+        if retried:
+            wh.clear_loads(spark, routes, schema, load_ids(spark, run_id))
+            set_aside(wh, spark.createDataFrame([], "birthdate string, customer string, nationality string, sex string, route string"), run_id)
         recs = complete_records(lines)
-        rows = add_load_time(cleansed_registrations(recs, sources, complete=True), run_ts)
+        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"] if lenient else None, complete=True), run_ts)
         staged = _stage(rows, staging, ["route"])
         aggs = [F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("birthday").isNull()).alias("bad"),
@@ -101,7 +114,7 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
         by_route = {r: st[f"r{i}"] for i, r in enumerate([*sources, OTHER])}
         if st["bad"] and not lenient:
             raise LoadFailed(f"run {run_id}: {st['bad']} rows have an unreadable birthdate")
-        if st["bad"]:
+        if lenient and (st["bad"] or retried):
             bad = recs.where(normalize_date("birthdate").isNull())
             if files is not None:
                 bad = bad.join(files.select("file_id", "file_name"), "file_id", "left")
@@ -109,6 +122,7 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
                 bad = bad.withColumn("file_name", F.lit(None).cast("string"))
             (bad.select("file_id", "file_name", "line_no", "birthdate")
              .write.mode("overwrite").parquet(wh.quarantine_path(f"birthdates/{run_id}")))
+            set_aside(wh, staged.where(F.col("birthday").isNull()), run_id)
         wh.write_loads(routes, schema, _with_ingest_date(staged.where(F.col("birthday").isNotNull()))
                        .withColumn("_load_id", F.lit(run_id)))
         n_rows = sum(by_route[s] for s in sources) - st["bad_stored"]
@@ -139,7 +153,7 @@ def _run(spark, data_dir, lines, run_id, run_ts, lenient=False, wh=None, report_
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
     files = read_table(spark, data_dir, "signup_files") if lenient else None
     try:
-        out = load_registrations(spark, lines, read_routes(spark, data_dir), schema, wh, run_id, run_ts,
+        out = load_registrations(spark, lines, read_routes(spark, data_dir, wh), schema, wh, run_id, run_ts,
                                  lenient=lenient, files=files, report_dir=report_dir)
         return out.appended, wh
     except LoadFailed:
@@ -233,7 +247,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
     run_ts = run_ts or now_ts()
     run_id = run_id or new_run_id(run_ts)
     wh = wh or new_warehouse(spark)
-    routes = read_routes(spark, data_dir)
+    routes = read_routes(spark, data_dir, wh)
     sources = [s for s, _ in routes]
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
     lines = read_lines(spark, data_dir)
@@ -254,8 +268,12 @@ def daily_backfill(spark: SparkSession, data_dir: str, first: date | None = None
                      n_rows.cast("bigint").alias("n_rows"))
          .coalesce(1).write.mode("append").parquet(wh.audit_path))
 
+    tried = days.select(day_run.alias("run_id")).join(wh.read_status(spark), "run_id", "left_semi").select(F.col("run_id").alias("_load_id"))
+    tried = load_ids(spark, *[r[0] for r in tried.collect()])
     record(days, F.lit("unknown"), F.lit(None))
     try:
+        if not tried.isEmpty():
+            wh.clear_loads(spark, routes, schema, tried)
         accepted, stats = _unit_load(spark, recs, "run_day", routes, schema, wh, run_id, run_ts)
         # One partition per day: rows of a day meet in few files, a day with very many rows is split.
         wh.write_loads(routes, schema, accepted.withColumn("_load_id", day_run).hint("rebalance", "_load_id"))
@@ -293,5 +311,5 @@ def load_into(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | N
     run_id = run_id or new_run_id(run_ts)
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
     files = read_table(spark, data_dir, "signup_files") if lenient else None
-    return load_registrations(spark, read_lines(spark, data_dir), read_routes(spark, data_dir), schema,
+    return load_registrations(spark, read_lines(spark, data_dir), read_routes(spark, data_dir, wh), schema,
                               wh, run_id, run_ts, lenient=lenient, files=files)

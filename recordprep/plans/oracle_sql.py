@@ -452,3 +452,52 @@ NEW_SOURCE_ALERT = "WITH " + RECORDS_CTE + rf""",
 k AS (SELECT trim(lower({_strip('platform')}), ' ') AS source, arrived_at, file_id FROM kept)
 SELECT source, min(arrived_at) AS first_arrived_at, (min((arrived_at, file_id)))[2] AS first_file_id
 FROM k WHERE source <> '' AND source NOT IN (SELECT lower(source) FROM platform_routes) GROUP BY 1"""
+
+# Delivered lines cleansed within each value of the column unit, with the raw birthdate text.
+_PER_UNIT = f"""
+SELECT unit, birthdate, {CUSTOMER_EXPR} AS customer,
+       (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday,
+       {_strip('nationality')} AS nationality, {_strip('sex')} AS sex, {_strip('platform')} AS platform,
+       lower({_strip('platform')}) AS key
+FROM (SELECT DISTINCT unit, {RECORD_COLS} FROM units)"""
+
+REBUILD_TARGET_TABLES = "WITH " + RECORDS_CTE + f""",
+runs AS (SELECT DISTINCT run_id, date_trunc('second', started_at) AS t, unnest(file_ids) AS file_id FROM load_runs WHERE status = 'succeeded'),
+units AS (SELECT (run_id, t) AS unit, kept.* FROM kept JOIN runs USING (file_id)),
+cleansed AS ({_PER_UNIT})
+SELECT unit[1] AS run_id, customer, birthday, nationality, sex, key AS route, CAST(unit[2] AS TIMESTAMP) AS _created_at, CAST(unit[2] AS DATE) AS _ingest_date
+FROM cleansed JOIN active ON key = source WHERE birthday IS NOT NULL"""
+
+LOAD_BY_PAST_SETTINGS = "WITH " + RECORDS_CTE + f""",
+arrivals AS (SELECT file_id, min(arrived_at) AS t FROM reg_lines GROUP BY ALL),
+units AS (SELECT file_id AS unit, kept.* FROM kept),
+cleansed AS ({_PER_UNIT}),
+in_force AS (
+  SELECT file_id, source, arg_max(active, (changed_at, change_id)) AS active, any_value(t) AS t
+  FROM (SELECT lower(source) AS source, active, changed_at, change_id FROM route_changes) JOIN arrivals ON changed_at <= t GROUP BY ALL
+)
+SELECT unit AS file_id, source, customer, birthday, nationality, sex, date_trunc('second', t) AS _created_at, CAST(t AS DATE) AS _ingest_date
+FROM cleansed JOIN in_force ON unit = file_id AND key = source WHERE active AND birthday IS NOT NULL"""
+
+# Without the load time, which is that of the run.
+RECOVER_MISSPELT_PLATFORMS = "WITH " + CLEANSED_CTE + """,
+sources AS (SELECT DISTINCT lower(source) AS source FROM platform_routes),
+keys AS (SELECT DISTINCT lower(platform) AS key FROM cleansed WHERE lower(platform) NOT IN (SELECT source FROM sources)),
+meant AS (
+  SELECT key, min(source) AS source FROM keys JOIN sources
+  ON damerau_levenshtein(key, source) = 1 GROUP BY key HAVING count(*) = 1
+)
+SELECT platform, customer, birthday, nationality, sex, source AS route
+FROM cleansed JOIN meant ON lower(platform) = key WHERE source IN (SELECT source FROM active) AND birthday IS NOT NULL"""
+
+PEOPLE_IN_ANY_PERIOD = "WITH " + RECORDS_CTE + f""",
+people AS (
+  SELECT CAST(arrived_at AS DATE) AS day, {ROUTE_OF_RAW} AS route, {CUSTOMER_EXPR} AS customer,
+         (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday FROM kept
+),
+periods(first_day, last_day) AS (VALUES (DATE '2026-01-01', DATE '2026-12-31'), (DATE '2026-01-01', DATE '2026-03-31'),
+                                        (DATE '2026-02-27', DATE '2026-09-08'), (DATE '2026-06-15', DATE '2026-06-15')),
+branches AS (SELECT source AS route FROM active UNION ALL VALUES ('other'), ('total'))
+SELECT first_day, last_day, b.route, count(DISTINCT (customer, birthday)) FILTER (customer IS NOT NULL) AS people
+FROM periods CROSS JOIN branches b LEFT JOIN people p ON day BETWEEN first_day AND last_day AND b.route IN (p.route, 'total')
+GROUP BY ALL"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordprep.operators.schema import ddl
 from recordprep.plans.warehouse import PARTITION_COLS, Warehouse
-from recordprep.sinks.storage import new_name, remove_folder
+from recordprep.sinks.storage import new_name, path_exists, remove_folder
 from recordprep.sources.tables import read_table
 
 # Columns two rows must share to be the same loaded registration.
@@ -23,15 +23,25 @@ def read_targets(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str
     """Full contents of all target tables, read back from their files, with ``route`` and the ``keep`` columns.
 
     Reading the locations rather than the session's catalog shows what a new
-    session would see.  Rows of loads that failed or never ended are left out.
+    session would see.  Rows of loads that failed, never ended or have been replaced are left out.
     """
     parts = []
     for source, target in routes:
         name = target or f"{source}_data"
         df = spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(wh.table_location(name))
         parts.append(df.withColumn("route", F.lit(source)))
-    unfinished = wh.read_status(spark).where(F.col("status") != "succeeded").select(F.col("run_id").alias("_load_id"))
-    return reduce(DataFrame.unionByName, parts).join(unfinished, "_load_id", "left_anti").select(*TARGET_COLUMNS, *(keep or []))
+    return reduce(DataFrame.unionByName, parts).join(wh.hidden_loads(spark), "_load_id", "left_anti").select(*TARGET_COLUMNS, *(keep or []))
+
+
+def stored_loads(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]],
+                 schema: list[tuple[str, str]]) -> DataFrame:
+    """``_load_id`` of every load with rows in the tables; only the partitions' names are read."""
+    loads = [spark.createDataFrame([], "_load_id string")]
+    for source, target in routes:
+        location = wh.table_location(target or f"{source}_data")
+        if path_exists(spark, location):
+            loads.append(spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(location).select("_load_id"))
+    return reduce(DataFrame.unionByName, loads).distinct()
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:

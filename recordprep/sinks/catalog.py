@@ -8,6 +8,8 @@ LOCATION`` followed by partition recovery keeps every earlier row.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from recordprep.operators.schema import ddl
@@ -47,8 +49,23 @@ def ensure_table(spark: SparkSession, table: str, schema: list[tuple[str, str]],
         spark.catalog.recoverPartitions(table)
 
 
+def _spec(values: dict[str, str]) -> str:
+    return "PARTITION (" + ", ".join(f"`{k}` = '{_quote(v)}'" for k, v in values.items()) + ")"
+
+
 def add_partitions(spark: SparkSession, table: str, partitions: list[dict[str, str]]) -> None:
     """Register partitions written to the table's folder outside the catalog."""
-    specs = [", ".join(f"`{k}` = '{_quote(v)}'" for k, v in values.items()) for values in partitions]
-    if specs:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in specs))
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(map(_spec, partitions)))
+
+
+def drop_partitions(spark: SparkSession, table: str, partitions: list[dict[str, str]]) -> None:
+    """Take partitions out of the catalog; the files of these tables stay."""
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(map(_spec, partitions)))
+
+
+def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """The partitions that the catalog knows, as column values."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [{k: unquote(v) for k, v in (part.split("=", 1) for part in r["partition"].split("/"))} for r in rows]
