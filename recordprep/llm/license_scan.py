@@ -34,8 +34,9 @@ _LINK = rf"(?:and|the|of|by|for|its|other|individual|de|van|von)\s+(?=(?-i:\p{{L
 #: A word of a name: capitalised, a number, bracketed, or a lone one in small letters.
 _NAME = rf"(?:(?-i:\p{{Lu}})\S*|[\d<(\[&\"'@]\S*|{_GROUP}|[\p{{L}}\d_-]+[.,]?(?=\s*(?:$|[<(]|all\s+rights)))"
 #: A claim of copyright, with years, holder and "all rights reserved", but not what follows it. A holder ends with the sentence.
-COPYRIGHT_CLAIM = (r"(?i)(?<![\p{L}\d])(?:(?:copyright\s*(?:\(c\)|©|(?=\d{4}))|\(c\)\s*(?=\d{4})|©)[\s,]*(?:\d{4}[\s,–-]*(?:present\b[\s,]*)?)*"
-                   rf"(?:(?!(?<=\p{{L}}{{3}}[.;!?]\s)(?-i:\p{{Lu}}))(?!{_OPENING})(?:{_LINK}|{_NAME}(?:\s|$))\s*+){{0,16}}(?:all\s+rights\s+reserved\b)?|all\s+rights\s+reserved\b)")
+#: What repeats never gives back what it has matched, so the longest list of years and holders needs no deep stack.
+COPYRIGHT_CLAIM = (r"(?i)(?<![\p{L}\d])(?:(?:copyright\s*(?:\(c\)|©|(?=\d{4}))|\(c\)\s*(?=\d{4})|©)[\s,]*(?:\d{4}[\s,–-]*(?:present\b[\s,]*)?)*+"
+                   rf"(?:(?!(?<=\p{{L}}{{3}}[.;!?]\s)(?-i:\p{{Lu}}))(?!{_OPENING})(?:{_LINK}|{_NAME}(?:\s|$))\s*+)*+(?:all\s+rights\s+reserved\b)?|all\s+rights\s+reserved\b)")
 
 #: Short notices that name a licence, with its SPDX identifier.
 NOTICES = """

@@ -10,9 +10,10 @@ group is everything that links reach.
    and goes round.  Documents that share the first ``PREFIX`` values of an order are its
    region, however many they are.  A region of more than ``REGION`` documents is split into
    blocks, and each pair of blocks meets in a region of its own, so every pair of documents still meets.
-   Documents that agree further stand side by side, which joins the closest ones first.
-3. Within a region, neighbours whose signatures agree well enough join a
-   family.  The bar lies over four standard deviations under the threshold, so
+3. A region is a branch of the order's prefix tree.  Its documents are sorted by their further values, so those with the
+   longest common prefix stand side by side.  They are compared first; then the depth falls value by value, and
+   where all documents below a branch are one family already, nothing is left to compare.  Documents whose
+   signatures agree well enough join a family.  The bar lies over four standard deviations under the threshold, so
    that only hopeless pairs fall out.
 4. Families are compared on the full sets, in blocks of bounded size: each pair
    of blocks is one task, which walks from document to document and returns
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.llm.staging import staged
@@ -40,8 +41,8 @@ from recordprep.sources import read_table
 
 #: MinHash values of a signature, and sorted orders; each order starts at a value of its own.
 HASHES, ORDERS = 96, 24
-#: Values of an order that documents of a region share, values that a region is sorted by, and how many documents one task compares at once, about.
-PREFIX, SORTED, REGION = 4, 16, 4096
+#: Values of an order that documents of a region share, further values that a region is sorted by, and how many documents one task compares at once, about.
+PREFIX, FURTHER, REGION = 4, 8, 4096
 #: Shingles that one block of a family holds, about.
 BLOCK_SHINGLES = 2_000_000
 
@@ -86,20 +87,22 @@ def _sign(words: int):
                 digests.append(_digest(s))
                 row = _signature(s)
                 signatures.append(row.astype(np.uint8).tobytes() if len(s) else None)
-                turned = np.concatenate([row, row])[np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(SORTED)]
-                turned = np.cumsum(mix(turned * _FACTORS[:SORTED]), axis=1, dtype=np.uint64) + mix(np.arange(ORDERS, dtype=np.uint64))[:, None]
-                keys.append(turned[:, [PREFIX - 1, SORTED - 1]].astype(np.int64).tobytes() if len(s) else None)
+                turned = np.concatenate([row, row])[np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(PREFIX + FURTHER)]
+                prefix = mix(turned[:, :PREFIX] * _FACTORS[:PREFIX]).sum(1, dtype=np.uint64) + mix(np.arange(ORDERS, dtype=np.uint64))
+                # one byte of each further value, the first one on top, sorts as the values do
+                further = np.ascontiguousarray(turned[:, PREFIX:].astype(np.uint8)).view(">i8")[:, 0]
+                keys.append(np.stack([prefix.astype(np.int64), further.astype(np.int64)], 1).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary()), pa.array(keys, pa.binary())], ["doc_id", "text_hash", "n_shingles", "digest", "signature", "prefixes"])
     return run
 
 
 def _entries(batches):
-    """One row for each order of a signature, with the hashes of its prefixes."""
+    """One row for each order of a signature, with its prefix and the values behind it."""
     for batch in batches:
         if batch.num_rows:
             keys = np.frombuffer(b"".join(batch.column("prefixes").to_pylist()), np.int64).reshape(-1, 2)
             nodes = np.repeat(np.asarray(batch.column("node")), ORDERS)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["node", "prefix", "longer"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["node", "prefix", "further"])
 
 
 def _roots(parent: np.ndarray) -> np.ndarray:
@@ -125,16 +128,26 @@ def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 
 def _families(least: int):
     """Links between neighbours of a region whose signatures agree in ``least`` values at least; rows come sorted by region."""
-    def links(region, node, signature):
-        parent = np.arange(len(node))
-        for step in range(1, len(node)):
-            same = np.flatnonzero(region[step:] == region[:-step])
-            if not len(same):
-                break
-            same = same[parent[same] != parent[same + step]]
-            close = same[(signature[same] == signature[same + step]).sum(1) >= least]
-            parent, used = _join(parent, close, close + step)
-            yield node[close[used]], node[close[used] + step]
+    def links(region, further, node, signature):
+        parent, deeper = np.arange(len(node)), np.arange(len(node))
+        for depth in range(FURTHER, -1, -1):
+            shared = further >> 8 * (FURTHER - depth) if depth else np.zeros_like(further)
+            heads = np.append(True, (region[1:] != region[:-1]) | (shared[1:] != shared[:-1]))
+            branch, begins = np.cumsum(heads) - 1, np.flatnonzero(heads)
+            several = np.minimum.reduceat(parent, begins) != np.maximum.reduceat(parent, begins)
+            rows = np.flatnonzero(several[branch])  # branches of one family are done
+            for step in range(1, len(rows)):
+                same = np.flatnonzero(branch[rows[step:]] == branch[rows[:-step]])
+                if not len(same):
+                    break
+                a, b = rows[same], rows[same + step]
+                new = (parent[a] != parent[b]) & (deeper[a] != deeper[b])  # those of a deeper branch have been compared
+                a, b = a[new], b[new]
+                close = (signature[a] == signature[b]).sum(1) >= least
+                a, b = a[close], b[close]
+                parent, used = _join(parent, a, b)
+                yield node[a[used]], node[b[used]]
+            deeper = branch
 
     def run(batches):
         kept = None
@@ -142,7 +155,7 @@ def _families(least: int):
             if batch is not None:
                 if not batch.num_rows:
                     continue
-                new = (np.asarray(batch.column("region")), np.asarray(batch.column("node")), np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES))
+                new = (*(np.asarray(batch.column(c)) for c in ("region", "further", "node")), np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES))
                 kept = new if kept is None else tuple(np.concatenate(x) for x in zip(kept, new))
             if kept is None:
                 continue
@@ -208,17 +221,17 @@ def _judged_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     # A node stands for all documents with one set; the digest names it, its smallest id labels it.
     heads = signed.where("digest is not null").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("head"), F.first("signature").alias("signature"), F.first("prefixes").alias("prefixes"))
     heads = staged(heads, "heads")
-    entries = heads.select("node", "prefixes").mapInArrow(_entries, "node long, prefix long, longer long")
-    entries = entries.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("prefix"))).where("n > 1")
+    entries = heads.select("node", "prefixes").mapInArrow(_entries, "node long, prefix long, further long")
+    entries = entries.join(entries.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix")
     # two blocks make one region; each block of a crowded prefix meets every other
     entries = entries.withColumn("blocks", F.when(F.col("n") > REGION, F.ceil(2 * F.col("n") / REGION)).otherwise(1).cast("int"))
     entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     entries = entries.withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), b -> blocks = 1 or b != block)")))
-    entries = staged(entries.select("node", F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "longer"), "regions")
+    entries = staged(entries.select("node", F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "further"), "regions")
     sure = percent / 100
     least = int(HASHES * (sure - 4.4 * (sure * (1 - sure) / HASHES) ** 0.5))
     close = (entries.join(heads.select("node", "signature"), "node")
-             .repartition("region").sortWithinPartitions("region", "longer", "node").mapInArrow(_families(least), "a long, b long"))
+             .repartition("region").sortWithinPartitions("region", "further", "node").mapInArrow(_families(least), "a long, b long"))
     maybe = staged(close.distinct(), "families")
     ends = maybe.select(F.col("a").alias("node")).union(maybe.select("b")).distinct()
     family = staged(connected_components(ends, maybe, new_work_dir(spark, "family")).select("node", F.col("component").alias("family")), "members")

@@ -252,6 +252,12 @@ def test_only_the_claim_of_copyright_goes(spark, text, left):
     assert spark.range(1).select(canonical(F.lit(text))).first()[0] == left
 
 
+@pytest.mark.parametrize("claim", ["© " + "2001 " * 100_000, "Copyright (c) 2020 " + ", ".join(f"Holder{i} Person" for i in range(40)), "© " + "2001, " * 50_000 + "Holder Person " * 50_000])
+def test_claims_of_any_length_go(spark, claim):
+    rows = [(1, claim + "\n" + LICENSES["MIT"])]
+    assert scan_licenses(spark.createDataFrame(rows, DOCS), known_licenses(spark)).first().text_license == "MIT"
+
+
 def test_license_in_one_line(spark):
     text = " ".join(LICENSES["MIT"].split())
     docs = [(1, "Copyright (c) 2020 A. Person " + text), (2, "MIT License Copyright (c) 2020 Acme Inc. " + text)]
