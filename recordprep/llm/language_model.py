@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.llm.binary_files import read_binary
-from recordprep.llm.word_pairs import BATCH_BYTES, CONTEXT, WORD, WORD_STATS, context_bits, count_pairs, pair_keys, run_keys, token_runs, top
+from recordprep.llm.word_pairs import BATCH_BYTES, BOUNDARY, CONTEXT, WORD, WORD_STATS, Shards, context_shards, count_pairs, run_keys, run_shards, token_runs, top
 from recordprep.llm.words import slices
 from recordprep.sinks.storage import new_work_dir, path_exists
 from recordprep.sources import read_table
@@ -40,10 +40,11 @@ HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 class Model(NamedTuple):
     """Where the counts are, and the figures that hold for all of them."""
     runs: dict[int, str]
+    many: dict[int, str]
     contexts: dict[int, str]
     pairs: dict[int, str]
     words: dict[int, str]
-    bits: int
+    shards: Shards
     tokens: int
     distinct: int
     run_discounts: np.ndarray  # for runs seen once, twice and more often
@@ -63,10 +64,10 @@ def _discounts(n: list[int]) -> np.ndarray:
 
 def train(texts: DataFrame, path: str) -> Model:
     """Count the column ``text`` of ``texts`` into the new folder ``path``."""
-    spark, bits = texts.sparkSession, count_pairs(texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), path)
+    spark, shards = texts.sparkSession, count_pairs(texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), path)
 
-    def files(kind: str, folder: str | None = None) -> dict[int, str]:
-        folder = f"{path}/{folder or kind}/kind={kind}"
+    def files(kind: str, folder: str = "pairs") -> dict[int, str]:
+        folder = f"{path}/{folder}/kind={kind}"
         found = spark.read.format("binaryFile").load(folder).select("path").collect() if path_exists(spark, folder) else []
         return {int(re.search(r"shard=(\d+)", x.path)[1]): x.path for x in found}
 
@@ -79,7 +80,8 @@ def train(texts: DataFrame, path: str) -> Model:
     words = dict(zip(WORD_STATS, stats("words", len(WORD_STATS))))
     lower = _discounts([words[f"before_{k}"] for k in (1, 2, 3, 4)])
     freed = float(lower @ [words["before_1"], words["before_2"], words["before_many"]])
-    return Model(files("runs", "pairs"), files("contexts"), files("pairs"), files("words"), bits, words["tokens"], words["words"], _discounts(stats("pairs", 4, "run_stats")), _discounts(stats("pairs", 4)), lower, words["before_all"], freed)
+    contexts = files("contexts") | {-1 - shard: file for shard, file in files("contexts", "contexts").items()}
+    return Model(files("runs"), files("many"), contexts, files("pairs"), files("words", "words"), shards, words["tokens"], words["words"], _discounts(stats("pairs", 4, "run_stats")), _discounts(stats("pairs", 4)), lower, words["before_all"], freed)
 
 
 @functools.lru_cache(None)
@@ -116,18 +118,23 @@ def _look_up(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], fields
 def _judged(texts: pa.Array, model: Model) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Each token's number, what is known of the distinct ones, each token's probability, and where texts begin."""
     distinct, tokens, first, second, pair, context, hashes, ends = token_runs(texts)
-    word = _look_up(distinct, top(distinct, model.bits), model.words, WORD)
+    word = _look_up(distinct, top(distinct, model.shards.bits), model.words, WORD)
     runs, which = np.unique(pair * len(hashes) + context, return_inverse=True)
     pair, context = runs // len(hashes), runs % len(hashes)
 
-    def found(keys: np.ndarray, bits: int, files: dict[int, str], fields: dict[str, str]) -> dict[str, np.ndarray]:
-        order = np.argsort(keys)
+    def found(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], fields: dict[str, str]) -> dict[str, np.ndarray]:
+        order = np.lexsort((keys, shards))
         back = np.argsort(order)
-        return {name: values[back] for name, values in _look_up(keys[order], top(keys[order], bits), files, fields).items()}
-
-    n = found(pair_keys(distinct[first], distinct[second], model.bits), 2 * model.bits, model.pairs, {"n": "<f4"})["n"]
-    n_runs = found(run_keys(hashes[context], distinct[first[pair]], distinct[second[pair]], model.bits), 2 * model.bits, model.runs, {"n": "<f4"})["n"]
-    begun = found(hashes, context_bits(model.bits), model.contexts, CONTEXT)
+        return {name: values[back] for name, values in _look_up(keys[order], shards[order], files, fields).items()}
+
+    middles, lasts = distinct[first], distinct[second]
+    shards = run_shards(middles, lasts, model.shards)
+    n = found(hashes[:len(first)], shards, model.pairs, {"n": "<f4"})["n"]
+    keys = run_keys(hashes[context], lasts[pair])
+    n_runs = found(keys, shards[pair], model.runs, {"n": "<u1"})["n"].astype("<f4")
+    many = np.flatnonzero(n_runs == 255)
+    n_runs[many] = found(keys[many], shards[pair[many]], model.many, {"n": "<f4"})["n"]
+    begun = found(hashes, context_shards(hashes, np.append(lasts, BOUNDARY), model.shards), model.contexts, CONTEXT)
 
     less = lambda count, discounts: np.maximum(count - np.append(0, discounts)[np.minimum(count, 3).astype(int)], 0)
     lower = (less(word["before"], model.lower_discounts) + model.freed / (model.distinct + 1)) / model.predecessors if model.predecessors else np.ones(len(distinct))

@@ -1,18 +1,19 @@
 """Counts of runs of up to three words over a corpus, as sorted arrays of hashes on shared storage.
 
 Every text is its words with two boundaries before and one after.  Tasks count the runs of three words of
-their own texts first; runs then meet in ``4 ** bits`` shards, chosen by the first bits of the last two
-words' hashes, so that the many neighbours of a frequent word spread over many
-shards.  A shard has all runs that end in one pair, and so knows how many different words precede
-the pair.  What it knows of single words, and of pairs that begin a run, goes on to shards of their own.
+their own texts first.  Runs then meet in the shard of their middle word, which therefore has every run around it: it knows how many
+different words precede each pair that begins with this word, and what follows each pair that ends with it.
+A word so frequent that it would fill a shard by itself has several shards, chosen by the word behind it; what these
+know of the pairs that end with it is added up afterwards.  What shards know of single words goes on to shards of their own.
 
 Files under the folder, each ending in one spare byte:
 
-* ``pairs/kind=runs/shard=N``: 64-bit keys of runs in order, then a 32-bit float count for each;
+* ``pairs/kind=runs/shard=N``: 64-bit keys of runs in order, then a byte for each count; 255 says that the count is in ``many``;
+* ``pairs/kind=many/shard=N``: keys of runs that occur 255 times or more, then a 32-bit float count for each;
 * ``pairs/kind=run_stats``: how many runs occur once, twice, three and four times;
 * ``pairs/kind=pairs/shard=N``: 64-bit pair keys in order, then as a 32-bit float how many different words precede each;
 * ``pairs/kind=stats``: how many pairs have one, two, three and four of these;
-* ``contexts/kind=contexts/shard=N``: 64-bit hashes of pairs in order, then the fields of ``CONTEXT``, one array each;
+* ``pairs/kind=contexts/shard=N`` and ``contexts/kind=contexts/shard=N``: pair keys in order, then the fields of ``CONTEXT``, one array each;
 * ``words/kind=words/shard=N``: 64-bit word hashes in order, then the fields of ``WORD``, one array each;
 * ``words/kind=stats``: the sums that ``WORD_STATS`` names.
 """
@@ -20,6 +21,7 @@ Files under the folder, each ending in one spare byte:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordprep.llm.binary_files import read_binary, write_binary
-from recordprep.llm.staging import remove
+from recordprep.llm.staging import freed_shuffles, remove
 from recordprep.llm.words import hash_words, mix, slices, split_words
 from recordprep.sinks.storage import path_exists
 
@@ -37,28 +39,77 @@ BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
 CONTEXT = {"count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4"}
 #: Of each word: how often it occurs, the sum of its pairs' values, how many pairs it begins with a value of one, two or more, and how many different words precede it.
 WORD = {"seen": "<i8", "count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4", "before": "<u4"}
+#: The fields of a word that the shard of its own runs knows, and the one that those of other words know.
+FOLLOWS, PRECEDED = {k: WORD[k] for k in ("seen", "count", "once", "twice", "more")}, {"before": WORD["before"]}
 #: Over all words: how many have one, two, three, four, and three or more predecessors, all predecessors, tokens, and words.
 WORD_STATS = ("before_1", "before_2", "before_3", "before_4", "before_many", "before_all", "tokens", "words")
-#: Bytes of text for each shard of pairs, about; texts that are counted at once.
+#: Bytes of text for each shard, about; texts that are counted at once.
 SHARD_BYTES, BATCH_BYTES = 16 << 20, 16 << 20
 
 
-def shard_bits(text_bytes: int) -> int:
-    """How many bits of a word's hash choose its shard, for a corpus of this size."""
-    bits = 0
-    while bits < 8 and 4 ** bits * SHARD_BYTES < text_bytes:
-        bits += 1
-    return bits
+class Shards(NamedTuple):
+    """Where runs are counted: ``2 ** bits`` shards by middle word, and for each frequent word ``2 ** extra`` shards from ``first`` on."""
+    bits: int
+    frequent: np.ndarray
+    extra: np.ndarray
+    first: np.ndarray
 
 
 def top(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return hashes >> np.uint64(64 - bits) if bits else np.zeros_like(hashes)
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+
+
+def _frequent(words: np.ndarray, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are frequent ones, and their numbers."""
+    if not len(shards.frequent):
+        return np.zeros(len(words), bool), np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(shards.frequent, words), len(shards.frequent) - 1)
+    return shards.frequent[at] == words, at
+
+
+def run_shards(middle: np.ndarray, last: np.ndarray, shards: Shards) -> np.ndarray:
+    """The shard of each run, which is also that of the pair of its last two words."""
+    own, (often, at) = top(middle, shards.bits), _frequent(middle, shards)
+    own[often] = shards.first[at[often]] + (last[often] >> (64 - shards.extra[at[often]]).astype(np.uint64)).astype(np.int64)
+    return own
+
+
+def context_shards(keys: np.ndarray, second: np.ndarray, shards: Shards) -> np.ndarray:
+    """The shard that knows what follows each pair: that of its second word; for frequent ones, negative numbers by the pair's key."""
+    own, (often, _) = top(second, shards.bits), _frequent(second, shards)
+    own[often] = -1 - top(keys[often], shards.bits)
+    return own
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(3) + mix(second))
+
 
+def choose_shards(texts: DataFrame) -> Shards:
+    """Enough shards for the column ``text``, with further ones for each word that would fill one by itself.
 
-def pair_keys(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """Keys whose first ``2 * bits`` bits are the shard, so that all shards' keys are in one order."""
-    key = mix(first * np.uint64(3) + mix(second))
-    return key if not bits else (top(first, bits) << np.uint64(bits) | top(second, bits)) << np.uint64(64 - 2 * bits) | key >> np.uint64(2 * bits)
+    Only the balance of the work depends on them.
+    """
+    size, bits = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, 0
+    while SHARD_BYTES << bits < size:
+        bits += 1
+
+    def often(batches):
+        for batch in slices(batches, "text", BATCH_BYTES):
+            distinct, tokens, _, _ = token_pairs(batch.column("text"))
+            n = np.bincount(tokens, minlength=len(distinct))
+            kept = n << bits >= len(tokens)  # a word this frequent in all texts is so in some slice
+            yield pa.RecordBatch.from_arrays([pa.array([*distinct[kept].astype(np.int64), None]), pa.array([*n[kept], len(tokens)])], ["word", "n"])
+
+    found = texts.select("text").mapInArrow(often, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    total = F.broadcast(found.where("word is null").select(F.col("n").alias("total")))
+    found = found.where("word is not null").join(total, F.col("n") * F.lit(1 << bits) >= F.col("total")).toPandas() if bits else None
+    if found is None or not len(found):
+        return Shards(bits, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    words = found["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    extra = np.ceil(np.log2(found["n"] / found["total"])).to_numpy(int)[order] + bits + 1
+    return Shards(bits, words[order], extra, (1 << bits) + np.cumsum(1 << extra) - (1 << extra))
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,15 +126,9 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return distinct, tokens, before, ends
 
 
-def run_keys(context: np.ndarray, first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """Keys of runs that end in ``first`` and ``second``, in the shard of that pair; ``context`` is the hash of the pair before ``second``."""
-    key = mix(context * np.uint64(3) + mix(second))
-    return key if not bits else (top(first, bits) << np.uint64(bits) | top(second, bits)) << np.uint64(64 - 2 * bits) | key >> np.uint64(2 * bits)
-
-
-def context_bits(bits: int) -> int:
-    """How many bits of a pair's hash choose the shard of what follows it."""
-    return min(2 * bits, bits + 2)
+def run_keys(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of runs; ``context`` is the key of a run's first two words."""
+    return mix(context * np.uint64(5) + mix(last))
 
 
 def token_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -94,26 +139,24 @@ def token_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     first, second = pairs // len(distinct), pairs % len(distinct)
     context = np.append(len(pairs), pair[:-1])[:len(pair)]
     context[ends[:-1]] = len(pairs)
-    hashes = pair_keys(np.append(distinct[first], BOUNDARY), np.append(distinct[second], BOUNDARY), 0)
+    hashes = pair_keys(np.append(distinct[first], BOUNDARY), np.append(distinct[second], BOUNDARY))
     return distinct, tokens, first, second, pair, context, hashes, ends
 
 
-def _count(bits: int):
+def _count(shards: Shards):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
             distinct, _, first, second, pair, context, hashes, _ = token_runs(batch.column("text"))
             runs, n = np.unique(pair * len(hashes) + context, return_counts=True)
             pair, context = runs // len(hashes), hashes[runs % len(hashes)]
-            first, second = distinct[first[pair]], distinct[second[pair]]
-            shard = top(first, bits) << np.uint64(bits) | top(second, bits)
+            shard = run_shards(distinct[first], distinct[second], shards)[pair]
             order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(4 ** bits + 1, dtype=np.uint64))
-            for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    at = order[a:b]  # runs that end in one pair stand together, so it is written once
-                    heads = np.flatnonzero(np.append(True, pair[at][1:] != pair[at][:-1]))
-                    arrays = first[at][heads], second[at][heads], np.diff(np.append(heads, b - a)).astype("<u4"), context[at], n[at].astype("<u4")
-                    yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays)], ["shard", "first", "second", "repeats", "context", "n"])
+            cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0)) if len(order) else []
+            for a, b in zip(cuts, [*cuts[1:], len(order)]):
+                at = order[a:b]  # runs that end in one pair stand together, so it is written once
+                heads = np.flatnonzero(np.append(True, pair[at][1:] != pair[at][:-1]))
+                arrays = distinct[first[pair[at][heads]]], distinct[second[pair[at][heads]]], np.diff(np.append(heads, b - a)).astype("<u4"), context[at], n[at].astype("<u4")
+                yield pa.RecordBatch.from_arrays([pa.array([shard[at[0]]], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays)], ["shard", "first", "second", "repeats", "context", "n"])
     return run
 
 
@@ -139,27 +182,31 @@ def _few(n: np.ndarray) -> bytes:
     return np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<i8").tobytes()
 
 
-def _merge(bits: int):
+def _merge(shards: Shards):
     def run(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
         repeats, shard = joined("repeats", "<u4"), table.column("shard")[0].as_py()
         first, second, context = np.repeat(joined("first", "<u8"), repeats), np.repeat(joined("second", "<u8"), repeats), joined("context", "<u8")
-        keys, order, heads = _sorted(run_keys(context, first, second, bits))
+        keys, order, heads = _sorted(run_keys(context, second))
         n = np.add.reduceat(joined("n", "<u4")[order].astype(np.int64), heads)
         first, second, context = (x[order[heads]] for x in (first, second, context))
-        rows = [("runs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("run_stats", shard, _few(n))]
-        target = top(context, context_bits(bits))
-        for t in np.unique(target).tolist():
-            at = np.flatnonzero(target == t)
-            rows.append(("begun", t, _sums(context[at], {"count": n[at], "once": n[at] == 1, "twice": n[at] == 2, "more": n[at] > 2}, CONTEXT)))
-
-        keys, order, heads = _sorted(pair_keys(first, second, bits))
+        many = n >= 255
+        rows = [("runs", shard, keys.tobytes() + np.minimum(n, 255).astype("<u1").tobytes()), ("run_stats", shard, _few(n))]
+        if many.any():
+            rows.append(("many", shard, keys[many].tobytes() + n[many].astype("<f4").tobytes()))
+        often, _ = _frequent(first, shards)
+        for kind, own in (("contexts", ~often), ("begun", often)):
+            if own.any():
+                sums = _sums(context[own], {"count": n[own], "once": n[own] == 1, "twice": n[own] == 2, "more": n[own] > 2}, CONTEXT)
+                rows.append((kind, shard, sums[8:] if kind == "contexts" else sums))
+
+        keys, order, heads = _sorted(pair_keys(first, second))
         seen, first, second = np.add.reduceat(n[order], heads), first[order[heads]], second[order[heads]]
         # nothing but boundaries precedes the begin of a text, so its pairs keep their counts
         n = np.where(first == BOUNDARY, seen, np.diff(np.append(heads, len(order))))
-        follows = _sums(first, {"seen": seen, "count": n, "once": n == 1, "twice": n == 2, "more": n > 2})
-        rows += [("pairs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("parts", shard >> bits, follows),
-                ("parts", shard & (1 << bits) - 1, _sums(second, {"before": np.ones(len(second), np.int64)})), ("stats", shard, _few(n))]
+        rows += [("pairs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("stats", shard, _few(n)),
+                 ("follows", shard, _sums(first, {"seen": seen, "count": n, "once": n == 1, "twice": n == 2, "more": n > 2}, FOLLOWS)),
+                 ("preceded", shard, _sums(second, {"before": np.ones(len(second), np.int64)}, PRECEDED))]
         return pa.table(dict(zip(("kind", "shard", "data"), map(list, zip(*rows)))), _FILES)
     return run
 
@@ -176,24 +223,32 @@ def _unpack(data: memoryview, layout: dict[str, str]) -> tuple[np.ndarray, dict[
     return hashes, fields
 
 
-def _summed(table: pa.Table, layout: dict[str, str]) -> bytes:
-    """The sums of all parts in the files of ``table``."""
-    parts = []
-    for content in table.column("content"):
-        data = memoryview(content.as_buffer())
-        while len(data):
-            size = 8 + int(np.frombuffer(data[:8], "<i8")[0]) * (8 + sum(int(k[-1]) for k in layout.values()))
-            parts.append(_unpack(data[:size], layout))
-            data = data[size + 1:]
-    return _sums(np.concatenate([h for h, _ in parts]), {name: np.concatenate([f[name] for _, f in parts]) for name in layout}, layout)
+def _partial(spark, path: str, part: dict[str, str], whole: dict[str, str], bits: int) -> DataFrame:
+    """The sums of all files under ``path`` as rows, with the fields of ``whole`` and a target shard by hash."""
+    def run(batches):
+        for batch in batches:
+            for content in batch.column("content"):
+                data = memoryview(content.as_buffer())
+                while len(data):
+                    size = 8 + int(np.frombuffer(data[:8], "<i8")[0]) * (8 + sum(int(k[-1]) for k in part.values()))
+                    hashes, fields = _unpack(data[:size], part)
+                    yield pa.RecordBatch.from_arrays([pa.array(top(hashes, bits).astype(np.int32)), pa.array(hashes.view(np.int64)),
+                                                      *(pa.array(fields.get(name, np.zeros(len(hashes), np.int64))) for name in whole)], ["shard", "hash", *whole])
+                    data = data[size + 1:]
+
+    return read_binary(spark, path).select("content").mapInArrow(run, ", ".join(["shard int, hash long", *(f"{name} long" for name in whole)]))
+
+
+def _total(table: pa.Table, layout: dict[str, str]) -> bytes:
+    return _sums(table.column("hash").to_numpy().view(np.uint64), {name: table.column(name).to_numpy() for name in layout}, layout)
 
 
 def _gather_contexts(table: pa.Table) -> pa.Table:
-    return pa.table({"kind": ["contexts"], "shard": [table.column("shard")[0].as_py()], "data": [_summed(table, CONTEXT)[8:]]}, _FILES)
+    return pa.table({"kind": ["contexts"], "shard": [table.column("shard")[0].as_py()], "data": [_total(table, CONTEXT)[8:]]}, _FILES)
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    summed = _summed(table, WORD)
+    summed = _total(table, WORD)
     fields = _unpack(memoryview(summed), WORD)[1]
     before, count = fields["before"], fields["seen"]
     stats = [*((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum(), before.sum(), count.sum(), (count > 0).sum()]
@@ -201,16 +256,17 @@ def _gather(table: pa.Table) -> pa.Table:
     return pa.table({"kind": ["words", "stats"], "shard": [shard, shard], "data": [summed[8:], np.array(stats, "<i8").tobytes()]}, _FILES)
 
 
-def count_pairs(texts: DataFrame, path: str) -> int:
-    """Count the column ``text`` into files under ``path``; returns the bits that choose a word's shard."""
-    spark, files = texts.sparkSession, "kind string, shard int, data binary"
-    bits = shard_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    counted = texts.select("text").mapInArrow(_count(bits), "shard int, first binary, second binary, repeats binary, context binary, n binary")
-    write_binary(counted.groupBy("shard").applyInArrow(_merge(bits), files), "data", f"{path}/pairs", "\n", ["kind", "shard"])
-    for kind, gather, name in (("parts", _gather, "words"), ("begun", _gather_contexts, "contexts")):
-        parts = f"{path}/pairs/kind={kind}"
-        if path_exists(spark, parts):  # there were texts
-            gathered = read_binary(spark, parts).select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
-            write_binary(gathered.groupBy("shard").applyInArrow(gather, files), "data", f"{path}/{name}", "\n", ["kind", "shard"])
-            remove([parts], spark)
-    return bits
+def count_pairs(texts: DataFrame, path: str) -> Shards:
+    """Count the column ``text`` into files under ``path``; returns the shards in which they are."""
+    spark, files, shards = texts.sparkSession, "kind string, shard int, data binary", choose_shards(texts)
+    counted = texts.select("text").mapInArrow(_count(shards), "shard int, first binary, second binary, repeats binary, context binary, n binary")
+    with freed_shuffles(spark):
+        write_binary(counted.groupBy("shard").applyInArrow(_merge(shards), files), "data", f"{path}/pairs", "\n", ["kind", "shard"])
+        part = lambda kind, layout, whole: _partial(spark, f"{path}/pairs/kind={kind}", layout, whole, shards.bits)
+        if path_exists(spark, f"{path}/pairs/kind=follows"):  # there were texts
+            words = part("follows", FOLLOWS, WORD).unionByName(part("preceded", PRECEDED, WORD))
+            write_binary(words.groupBy("shard").applyInArrow(_gather, files), "data", f"{path}/words", "\n", ["kind", "shard"])
+        if path_exists(spark, f"{path}/pairs/kind=begun"):
+            write_binary(part("begun", CONTEXT, CONTEXT).groupBy("shard").applyInArrow(_gather_contexts, files), "data", f"{path}/contexts", "\n", ["kind", "shard"])
+    remove([f"{path}/pairs/kind={kind}" for kind in ("follows", "preceded", "begun")], spark)
+    return shards
