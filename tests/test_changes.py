@@ -115,8 +115,9 @@ def run_history(spark, root, rows):
 def test_rebuilt_tables_take_the_place_of_all_loads_at_once(spark, tmp_dir, monkeypatch):
     data_folder(spark, tmp_dir)
     run_history(spark, tmp_dir, [(1, "succeeded", datetime.datetime(2026, 1, 5, 1, 2, 3, 999), [1, 1, None, 77]), (2, "failed", RUN_TS, [2]), (3, "succeeded", RUN_TS, [1])])
+    spark.createDataFrame([(1, "a")], "file_id bigint, file_name string").write.parquet(f"{tmp_dir}/signup_files.parquet")
     wh = new_warehouse(spark, "t_rebuild")
-    load_into(spark, tmp_dir, wh, lenient=False)
+    load_into(spark, tmp_dir, wh)
     old = names(read_targets(spark, wh, ROUTES, SCHEMA))
     with monkeypatch.context() as m:
         m.setattr(special_loads, "stored_loads", lambda *a: 1 / 0)
