@@ -26,7 +26,7 @@ from recordprep.llm.words import slices, text_bytes
 #: Shortest words that are grouped, in characters; least occurrences; and how much more frequent a form has to be.
 SHORTEST, LEAST, TIMES = 7, 2, 10
 #: Words of a shard, and words that are searched at once.
-SHARD_WORDS, SEARCHED = 50_000, 20_000
+SHARD_WORDS, SEARCHED = 25_000, 10_000
 
 _ASCII_LETTERS = np.zeros(256, bool)
 _ASCII_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
