@@ -501,3 +501,70 @@ branches AS (SELECT source AS route FROM active UNION ALL VALUES ('other'), ('to
 SELECT first_day, last_day, b.route, count(DISTINCT (customer, birthday)) FILTER (customer IS NOT NULL) AS people
 FROM periods CROSS JOIN branches b LEFT JOIN people p ON day BETWEEN first_day AND last_day AND b.route IN (p.route, 'total')
 GROUP BY ALL"""
+
+DELIVERY_WATCH = """
+WITH files AS (SELECT *, exported_at + INTERVAL 24 HOUR AS deadline FROM signup_files),
+arrivals AS (
+  SELECT file_id, l.arrived_at, sum(strlen(line) + CASE WHEN line_ending = 'CRLF' THEN 2 ELSE 1 END) AS size
+  FROM files JOIN reg_lines l USING (file_id) GROUP BY ALL
+),
+sums AS (SELECT *, sum(size) OVER (PARTITION BY file_id ORDER BY arrived_at) AS total FROM arrivals)
+SELECT file_id, file_name, deadline, CAST(coalesce(max(total) FILTER (s.arrived_at <= deadline), 0) AS BIGINT) AS bytes_in_time,
+       min(s.arrived_at) FILTER (total >= n_bytes) AS completed_at
+FROM files LEFT JOIN sums s USING (file_id) WHERE deadline < (SELECT max(arrived_at) FROM reg_lines)
+GROUP BY file_id, file_name, deadline, n_bytes HAVING bytes_in_time < n_bytes"""
+
+# Without the load time, which is that of the run.
+CORRECT_MISREAD_BIRTHDATES = "WITH " + CLEANSED_CTE + f""",
+texts AS (SELECT DISTINCT birthdate, {DASHED} AS dd FROM distinct_raw),
+doubt AS (
+  SELECT birthdate, CAST(try_strptime(dd, '%m-%d-%Y') AS DATE) AS m, CAST(try_strptime(dd, '%d-%m-%Y') AS DATE) AS d
+  FROM texts WHERE regexp_full_match(dd, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') AND m IS NOT NULL AND d IS NOT NULL AND m <> d
+),
+rows_ AS (
+  SELECT row_number() OVER () AS i, {CUSTOMER_EXPR} AS customer, birthdate, {_strip('nationality')} AS nationality, {_strip('sex')} AS sex,
+         lower({_strip('platform')}) AS route, (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday
+  FROM distinct_raw
+),
+evidence AS (
+  SELECT lower(customer) AS name, birthday AS day, count(*) AS n FROM rows_
+  WHERE birthday IS NOT NULL AND birthdate NOT IN (SELECT birthdate FROM doubt) GROUP BY ALL
+)
+SELECT r.customer, CASE WHEN coalesce(ed.n, 0) > coalesce(em.n, 0) THEN d ELSE r.birthday END AS birthday, nationality, sex, route
+FROM rows_ r LEFT JOIN doubt USING (birthdate)
+LEFT JOIN evidence ed ON ed.name = lower(r.customer) AND ed.day = d LEFT JOIN evidence em ON em.name = lower(r.customer) AND em.day = m
+WHERE route IN (SELECT source FROM active) AND r.birthday IS NOT NULL"""
+
+CORRECTED_FILE_LOAD = "WITH " + RECORDS_CTE + f""",
+last AS (SELECT file_name, arg_max(file_id, (arrived_at, file_id)) AS unit, max(arrived_at) AS t FROM signup_files GROUP BY ALL),
+units AS (SELECT file_id AS unit, kept.* FROM kept),
+cleansed AS ({_PER_UNIT})
+SELECT unit AS file_id, customer, birthday, nationality, sex, key AS route, date_trunc('second', t) AS _created_at, CAST(t AS DATE) AS _ingest_date
+FROM cleansed JOIN last USING (unit) JOIN active ON key = source WHERE birthday IS NOT NULL"""
+
+_TRAITS = f"""
+SELECT *, {_strip("upper(name[1]) || lower(name[2:])")} AS t1, {_strip('second_name')} AS t2, {_strip('lastname')} AS t3, {_strip('nationality')} AS t4,
+       (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS t5"""
+
+
+def _rescued(field: str, trait: str) -> str:
+    others = [t for t in ("t1", "t2", "t3", "t4", "t5") if t != trait]
+    same = " AND ".join(f"lower(c.{t}) = lower(d.{t})" if t != "t5" else "c.t5 = d.t5" for t in others)
+    return f"""
+SELECT c.file_id, c.line_no, '{field}' AS filled, c.t1, c.t2, c.t3, c.t4, c.t5, c.sex, c.platform, CAST(d.{trait} AS VARCHAR) AS value, count(*) AS n
+FROM candidates c JOIN donors d ON {same} WHERE c.{field} = '' AND d.{trait} IS NOT NULL AND CAST(d.{trait} AS VARCHAR) <> '' GROUP BY ALL"""
+
+
+RESCUE_INCOMPLETE_REGISTRATIONS = "WITH " + RECORDS_CTE + f""",
+donors AS ({_TRAITS} FROM kept),
+candidates AS ({_TRAITS} FROM (
+  SELECT * FROM records WHERE platform <> '' AND CAST(name = '' AS INT) + CAST(lastname = '' AS INT) + CAST(birthdate = '' AS INT) + CAST(nationality = '' AS INT) = 1
+  QUALIFY row_number() OVER (PARTITION BY {RECORD_COLS} ORDER BY file_id, line_no) = 1)),
+fits AS ({" UNION ALL ".join(_rescued(f, t) for f, t in (("name", "t1"), ("lastname", "t3"), ("nationality", "t4"), ("birthdate", "t5")))}),
+filled AS (
+  SELECT file_id, line_no, filled, t1, t2, t3, t4, t5, sex, platform, arg_min(value, (-n, value)) AS value
+  FROM fits GROUP BY ALL HAVING count(DISTINCT lower(value)) = 1)
+SELECT file_id, line_no, filled,
+       concat_ws(' ', nullif(CASE filled WHEN 'name' THEN value ELSE t1 END, ''), nullif(t2, ''), nullif(CASE filled WHEN 'lastname' THEN value ELSE t3 END, '')) AS customer,
+       CASE filled WHEN 'birthdate' THEN CAST(value AS DATE) ELSE t5 END AS birthday, CASE filled WHEN 'nationality' THEN value ELSE t4 END AS nationality,
+       {_strip('sex')} AS sex, {ROUTE_OF_RAW} AS route FROM filled"""

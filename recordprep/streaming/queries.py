@@ -7,6 +7,8 @@ available, and returns the final result read back from the output.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from recordprep.plans.common import routes, sources
 from recordprep.plans.warehouse import new_warehouse
 from recordprep.sinks.storage import new_name, new_work_dir
 from recordprep.sources.tables import read_table
-from recordprep.streaming import loads as S
-from recordprep.streaming.lines import table_stream
+from recordprep.streaming import loads as S, watch
+from recordprep.streaming.lines import FILES_SCHEMA, table_stream
 
 
 def _run(spark: SparkSession, data_dir: str, make_handler, prefix: str) -> str:
@@ -68,3 +70,11 @@ def streaming_ragged_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     q = S.start_ragged_quarantine(table_stream(spark, data_dir), f"{out}/quarantine", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.schema("file_id bigint, line_no bigint, n_fields int, line string").parquet(f"{out}/quarantine")
+
+
+def delivery_watch(spark: SparkSession, data_dir: str, max_wait: timedelta = watch.MAX_WAIT) -> DataFrame:
+    """Each file that wasn't complete within ``max_wait`` of its export, and when it was complete at last."""
+    out = new_work_dir(spark, "stream-watch")
+    watch.start_delivery_watch(table_stream(spark, data_dir, "signup_files", schema=FILES_SCHEMA), table_stream(spark, data_dir), out,
+                               f"{out}/_checkpoint", max_wait).awaitTermination()
+    return watch.read_alerts(spark, out)

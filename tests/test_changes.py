@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordprep.operators.routing import branch_counts, count_reports
-from recordprep.plans import loads, people, quarantine, special_loads
+from recordprep.plans import loads, people, quarantine
 from recordprep.plans.common import routes as read_routes
+from recordprep.plans.corrections import completed_records, corrected_file_load, day_first_where_shown
 from recordprep.plans.erasure import erase, erasure_log, finish_erasures, run_outcomes, undo_run
 from recordprep.plans.loads import load_into, load_registrations
 from recordprep.plans.onboarding import onboard_source
@@ -16,6 +17,7 @@ from recordprep.plans.quarantine import quarantined, read_date, work_off
 from recordprep.plans.special_loads import one_typo_apart, rebuild_target_tables
 from recordprep.plans.targets import read_targets
 from recordprep.plans.warehouse import new_warehouse
+from recordprep.sources.lines import records
 from tests.test_cleansing import lines_frame
 from tests.test_daily import data_folder
 from tests.test_loads import GOOD, ROUTES, RUN_TS, SCHEMA
@@ -120,7 +122,7 @@ def test_rebuilt_tables_take_the_place_of_all_loads_at_once(spark, tmp_dir, monk
     load_into(spark, tmp_dir, wh)
     old = names(read_targets(spark, wh, ROUTES, SCHEMA))
     with monkeypatch.context() as m:
-        m.setattr(special_loads, "stored_loads", lambda *a: 1 / 0)
+        m.setattr(type(wh), "replace_loads", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             rebuild_target_tables(spark, tmp_dir, wh)
     assert names(read_targets(spark, wh, ROUTES, SCHEMA)) == old
@@ -199,3 +201,36 @@ def test_onboarded_sources_stay_for_later_loads(spark, tmp_dir):
     assert [s for s, _ in read_routes(spark, folder)] == ["facebook"]
     load_into(spark, folder, wh)
     assert spark.table(wh.table("mail_data")).where(F.col("_load_id").startswith("run-")).count() > 0
+
+
+def test_latest_delivery_takes_the_place_of_earlier_ones(spark, tmp_dir, monkeypatch):
+    data_folder(spark, tmp_dir)
+    files = [(1, "a", datetime.datetime(2026, 1, 1)), (2, "b", datetime.datetime(2026, 1, 2)), (3, "a", datetime.datetime(2026, 1, 3))]
+    deliver = lambda mode, rows: spark.createDataFrame(rows, "file_id bigint, file_name string, arrived_at timestamp_ntz").write.mode(mode).parquet(f"{tmp_dir}/signup_files.parquet")
+    deliver("overwrite", files[:2])
+    wh = new_warehouse(spark, "t_deliveries")
+    assert {r.file_id for r in corrected_file_load(spark, tmp_dir, wh).collect()} == {1, 2}
+    deliver("append", files[2:])
+    with monkeypatch.context() as m:
+        m.setattr(type(wh), "write_loads", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            corrected_file_load(spark, tmp_dir, wh)
+    assert {r.file_id for r in read_targets(spark, wh, ROUTES, SCHEMA, ["_load_id"]).select(F.substring_index("_load_id", "-", -1).cast("int").alias("file_id")).collect()} == {1, 2}
+    first, again = ([tuple(r) for r in corrected_file_load(spark, tmp_dir, wh).collect()] for _ in range(2))
+    assert sorted(map(str, first)) == sorted(map(str, again)) and {r[0] for r in first} <= {2, 3} and len(first) > 0
+    assert wh.read_status(spark).where("status = 'succeeded'").count() == 3
+
+
+def test_day_comes_first_only_where_other_rows_show_it(spark):
+    rows = [("Ann", "03.04.1990", D(1990, 3, 4)), ("ANN", "1990-04-03", D(1990, 4, 3)), ("Bo", "03.04.1990", D(1990, 3, 4)), ("Cy", "03.04.1990", D(1990, 3, 4)),
+            ("Cy", "1990-04-03", D(1990, 4, 3)), ("Cy", "1990-03-04", D(1990, 3, 4)), ("Di", "04.04.1990", D(1990, 4, 4)), ("Ed", "unknown", None)]
+    found = day_first_where_shown(spark.createDataFrame(rows, "customer string, birthdate string, birthday date")).collect()
+    want = [("Ann", "03.04.1990", D(1990, 4, 3)), *rows[1:]]
+    assert sorted(map(str, [(r.customer, r.birthdate, r.birthday) for r in found])) == sorted(map(str, want))
+
+
+def test_missing_fields_come_from_people_who_agree(spark):
+    lines = ["Ann;;Lee;1990-01-02;US;f;facebook", "Ann;;Lee;1990-01-02;us;f;mail", "Ann;;Lee;02.01.1990;U.S.;f;mail", "ann;;LEE;1990-01-02;;f;pinterest", "ann;;LEE;1990-01-02;;f;pinterest",
+             "Bo;;Kim;1980-03-02;UK;m;facebook", "Bo;;Kim;1980-03-02;FR;m;facebook", "Bo;;Kim;1980-03-02;;m;facebook", ";;Kim;1980-03-02;UK;m;facebook", "Bo;;;x;UK;m;facebook", "Ann;;;;US;f;facebook"]
+    found = completed_records(records(lines_frame(spark, lines)), ["facebook"]).collect()
+    assert {(r.line_no, r.filled, r.customer, r.nationality, r.route) for r in found} == {(5, "nationality", "Ann LEE", "US", "other"), (10, "name", "Bo Kim", "UK", "facebook")}

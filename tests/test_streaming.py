@@ -17,7 +17,8 @@ from recordprep.sources.lines import records
 from recordprep.sources.tables import read_table
 from recordprep.streaming import loads as S
 from recordprep.streaming.handover import batch_to_stream_handover
-from recordprep.streaming.lines import line_stream
+from recordprep.streaming.lines import FILES_SCHEMA, line_stream
+from recordprep.streaming.watch import read_alerts, start_delivery_watch
 from tests.test_cleansing import HEADER
 
 SOURCES = ["facebook", "pinterest"]
@@ -189,3 +190,33 @@ def test_handover_loads_every_file_once(spark, sf0001):
     got = batch_to_stream_handover(spark, sf0001)
     assert Counter(map(tuple, got.select("stage", *cols).collect())) == expected
     assert {stage for stage, *_ in expected} == {"batch", "incremental", "stream"}
+
+
+def test_delivery_alerts_survive_restarts(spark, tmp_dir):
+    """Made-up files of one 4-byte line and a terminator each; file 2 never comes, 3 comes late, 4 in two parts, 5 is due after the last line."""
+    exported = {1: "2026-01-01 10:00:00", 2: "2026-01-01 11:00:00", 3: "2026-01-01 12:00:00", 4: "2026-01-01 12:00:00", 5: "2026-01-03 12:30:00"}
+    arrivals = [(1, "2026-01-01 10:30:00"), (4, "2026-01-01 13:00:00"), (3, "2026-01-03 09:00:00.000001"), (4, "2026-01-03 10:00:00"), (9, "2026-01-04 00:00:00")]
+    announced, landing = os.path.join(tmp_dir, "files"), os.path.join(tmp_dir, "landing")
+    time = datetime.datetime.fromisoformat
+    spark.createDataFrame([(i, f"f{i}", time(t), 10 if i == 4 else 5, "LF") for i, t in exported.items()], FILES_SCHEMA).coalesce(1).write.parquet(announced)
+    os.makedirs(landing)
+
+    def run():
+        files = line_stream(spark, announced, schema=FILES_SCHEMA)
+        start_delivery_watch(files, line_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/out", f"{tmp_dir}/checkpoint").awaitTermination()
+        return {(r.file_id, r.bytes_in_time, r.completed_at) for r in read_alerts(spark, f"{tmp_dir}/out").collect()}
+
+    def deliver(some):
+        for i, at in some:
+            table = pa.table({"file_id": pa.array([i], pa.int64()), "line_no": pa.array([1], pa.int64()), "line": ["abcd"], "arrived_at": pa.array([time(at)], pa.timestamp("us"))})
+            pq.write_table(table, os.path.join(landing, f"{at[:10]}-{at[11:13]}-{i}.parquet"))
+
+    deliver(arrivals[:2])
+    assert run() == set()
+    deliver(arrivals[2:3])
+    assert run() == {(2, 0, None), (3, 0, time(arrivals[2][1])), (4, 5, None)}
+    deliver(arrivals[3:])
+    want = {(2, 0, None), (3, 0, time(arrivals[2][1])), (4, 5, time(arrivals[3][1]))}
+    assert run() == want and run() == want
+    rows = spark.read.parquet(f"{tmp_dir}/out/alerts")
+    assert rows.groupBy("file_id", "completed").count().where("count > 1").count() == 0
