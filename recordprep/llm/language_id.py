@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from recordprep.llm import byte_network
 from recordprep.llm.byte_network import WINDOW
+from recordprep.llm.staging import free_name
 from recordprep.llm.words import slices, text_bytes
 from recordprep.sources import read_table
 
 #: Texts of each language that are learned from, and characters of each, from a place that varies with the text.
 SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 256
+#: Parts in which each language's texts are ranked first.
+RANKED_PARTS = 64
 #: Share of documents that are held back from training.
 HELD_OUT_FOLDS = 5
 
@@ -49,9 +52,11 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train_language_model(labelled: DataFrame) -> tuple[list[str], byte_network.Network | None]:
     """Languages and network learned from ``labelled`` (``text``, ``lang``), from ``SAMPLE_TEXTS`` different texts of each language."""
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
-    chosen = Window.partitionBy("lang").orderBy("by")
+    chosen, part = Window.partitionBy("lang").orderBy("by"), F.pmod("by", F.lit(RANKED_PARTS))
     sample = (labelled.select("lang", "text").where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
               .select("lang", F.xxhash64("text").alias("by"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text")).distinct()
+              # most texts of a language go before those that are left meet in one task
+              .withColumn("n", F.row_number().over(Window.partitionBy("lang", part).orderBy("by"))).where(F.col("n") <= SAMPLE_TEXTS)
               .withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").toPandas())
     languages = sorted(set(sample["lang"]))
     if not languages:
@@ -74,13 +79,13 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], byte_network.Net
                 sums = np.cumsum(np.pad(byte_network.predict(network, windows) * size[:, None].astype(float), ((1, 0), (0, 0))), axis=0)
                 sums = np.diff(sums[first], axis=0)
                 share = sums / np.maximum(sums.sum(1, keepdims=True), 1e-9)
-                lettered = np.asarray(batch.column("_lettered"))
+                lettered = np.asarray(batch.columns[-1])
                 names = [languages[i] if ok else UNKNOWN for i, ok in zip(share.argmax(1), lettered)]
                 scores = np.where(lettered, share.max(1).clip(0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names[:-1], "lang_pred", "score"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string, score double"])
-    return docs.withColumn("_lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(judge, schema)
+    return docs.withColumn(free_name(docs, "lettered"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(judge, schema)
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordprep.llm.staging import staged
+from recordprep.llm.staging import free_name, staged
 from recordprep.llm.tokens import encode, tokenizer_json, with_end
 from recordprep.llm.words import slices
 from recordprep.sources import read_table
@@ -94,7 +94,7 @@ def pack(pieces: DataFrame, room: int = 4096) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     group = F.pmod(F.xxhash64(*[c for c, t in pieces.dtypes if t in ("bigint", "int")]), F.lit(NUMBERING)).cast("int")
     # at most ``room`` times NUMBERING rows, whatever the number of pieces
-    sizes = pieces.groupBy("length", group.alias("group")).agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["length", "group"])
+    sizes = pieces.select("length", group.alias("group")).groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["length", "group"])
     counts = np.zeros(room + 1, np.int64)
     np.add.at(counts, sizes["length"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64))
     length, start, sequence, offset = _places(plan_sequences(counts))
@@ -106,12 +106,14 @@ def pack(pieces: DataFrame, room: int = 4096) -> DataFrame:
     def place(batches):
         for batch in batches:
             n = np.asarray(batch.column("length")).astype(np.int64)
-            number = np.asarray(batch.column("number")) - 1 + base[n, np.asarray(batch.column("group"))]
+            number = np.asarray(batch.columns[-1]) - 1 + base[n, np.asarray(batch.columns[-2])]
             at = np.searchsorted(key, n << 40 | number, "right") - 1
             columns = [batch.column(c) for c in batch.schema.names[:-2]]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence[at] + number - start[at]), pa.array(offset[at])], [*batch.schema.names[:-2], "sequence_id", "offset"])
 
-    numbered = pieces.withColumn("group", group).withColumn("number", F.row_number().over(Window.partitionBy("length", "group").orderBy(F.lit(0))).cast("long"))
+    own = free_name(pieces, "group")
+    numbered = pieces.withColumn(own, group)
+    numbered = numbered.withColumn(free_name(numbered, "number"), F.row_number().over(Window.partitionBy("length", own).orderBy(F.lit(0))).cast("long"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id long, offset long"])
     return numbered.mapInArrow(place, schema)
 

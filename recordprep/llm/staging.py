@@ -26,6 +26,14 @@ def freed_shuffles(spark: SparkSession):
             spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared root and read back.
 

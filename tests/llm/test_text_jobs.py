@@ -294,3 +294,11 @@ def test_language_model_heeds_two_words(spark, tmp_dir):
     for text in words.to_pylist():
         distinct_ends[text] = token_chances(pa.array([text]), model)[2]
     assert math.isclose(sum(distinct_ends.values()), 1, rel_tol=1e-9)
+
+
+def test_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(i, 3 + i, "a", "b", 1) for i in range(9)], "doc_id long, length long, group string, Number string, offset int")
+    found = pack(pieces, 16)
+    assert found.columns == ["doc_id", "length", "group", "Number", "sequence_id", "offset"] and found.where("group = 'a' and Number = 'b'").count() == 9
+    docs = spark.createDataFrame([(1, "some words", "x", 2)], f"{DOCS}, lettered string, Lettered_ int")
+    assert [tuple(r)[:4] for r in identify_languages(docs, ([], None)).collect()] == [(1, "some words", "x", 2)]
