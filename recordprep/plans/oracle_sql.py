@@ -568,3 +568,22 @@ SELECT file_id, line_no, filled,
        concat_ws(' ', nullif(CASE filled WHEN 'name' THEN value ELSE t1 END, ''), nullif(t2, ''), nullif(CASE filled WHEN 'lastname' THEN value ELSE t3 END, '')) AS customer,
        CASE filled WHEN 'birthdate' THEN CAST(value AS DATE) ELSE t5 END AS birthday, CASE filled WHEN 'nationality' THEN value ELSE t4 END AS nationality,
        {_strip('sex')} AS sex, {ROUTE_OF_RAW} AS route FROM filled"""
+
+CUSTOMER_HISTORY = "WITH " + RECORDS_CTE + f""",
+held AS (
+  SELECT lower({CUSTOMER_EXPR}) AS name_key, (SELECT {BIRTHDAY_EXPR} FROM (SELECT {DASHED} AS dd)) AS birthday,
+         {_strip('nationality')} AS nationality, {_strip('sex')} AS sex, {ROUTE_OF_RAW} AS route, exported_at, file_id, line_no
+  FROM kept JOIN signup_files f USING (file_id)
+),
+moments AS (
+  SELECT * FROM held WHERE birthday IS NOT NULL AND exported_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY name_key, birthday, exported_at ORDER BY file_id DESC, line_no DESC) = 1
+),
+changes AS (
+  SELECT * FROM moments
+  QUALIFY lag((lower(nationality), lower(sex), route)) OVER (PARTITION BY name_key, birthday ORDER BY exported_at)
+          IS DISTINCT FROM (lower(nationality), lower(sex), route)
+)
+SELECT name_key, birthday, nationality, sex, route, exported_at AS valid_from,
+       lead(exported_at) OVER (PARTITION BY name_key, birthday ORDER BY exported_at) AS valid_until
+FROM changes"""

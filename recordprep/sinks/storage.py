@@ -52,6 +52,17 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def replace_file(spark: SparkSession, new: str, old: str) -> None:
+    """Put the file ``new`` in the place of ``old`` in one step, both given as URIs: a reader finds the one or the other, whole."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs
+    rename = getattr(fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    source, target = (fs.Path(jvm.java.net.URI(p)) for p in (new, old))
+    fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target, how)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
     """Rows under ``path`` with the given schema; none when nothing was written yet."""
     if path_exists(spark, path):
