@@ -26,13 +26,15 @@ from recordprep.operators.routing import OTHER
 from recordprep.plans.common import now_ts
 from recordprep.plans.warehouse import Warehouse
 from recordprep.sinks.reports import record_status
-from recordprep.sinks.storage import read_parquet_or_empty
+from recordprep.sinks.storage import path_exists, read_parquet_or_empty
 from recordprep.sources.lines import RECORD_FIELDS, complete_records
 
 STREAM_LOADED_SCHEMA = ("file_id bigint, customer string, birthday date, nationality string, sex string, "
                         "route string, _created_at timestamp_ntz")
 RECORDS_SCHEMA = ("file_id bigint, arrived_at timestamp_ntz, " + ", ".join(f"{f} string" for f in RECORD_FIELDS)
-                  + ", _batch_id bigint")
+                  + ", _month date, _batch_id bigint")
+FILES_SCHEMA = "file_id bigint, _month date, _batch_id bigint"
+BATCH_SCHEMA = "month date, _batch_id bigint"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -42,6 +44,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
      .partitionBy("_batch_id", *(partition_by or [])).parquet(path))
 
 
+def write_by_month(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace this batch's partitions of a log kept by month of arrival; ``df`` has the ``_month``."""
+    (df.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_month", "_batch_id").parquet(path))
+
+
+def read_parts(spark: SparkSession, path: str, schema: str, parts: list[str]) -> DataFrame:
+    """Rows of the named partition folders; the others are not even listed, however many there are."""
+    found = [f"{path}/{p}" for p in parts if path_exists(spark, f"{path}/{p}")]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
     """Start ``handler`` over each micro-batch, with a checkpoint."""
@@ -62,11 +79,13 @@ class Feed:
     def load_id(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"
 
+    def _times_path(self) -> str:
+        return f"{self.warehouse.root}/audit/streams/{self.name}"
+
     def started(self, spark: SparkSession, batch_ids: list[int]) -> dict[int, datetime]:
         """Load times of the batches that have begun."""
-        by_load = {self.load_id(b): b for b in batch_ids}
-        rows = self.warehouse.read_status(spark).where(F.col("run_id").isin(*by_load)).collect()
-        return {by_load[r["run_id"]]: r["run_ts"] for r in rows}
+        rows = read_parts(spark, self._times_path(), "run_ts timestamp_ntz, _batch_id bigint", [f"_batch_id={b}" for b in batch_ids])
+        return {r["_batch_id"]: r["run_ts"] for r in rows.collect()}
 
     def begin(self, spark: SparkSession, batch_id: int) -> datetime:
         """The batch's load time, which stays the same when the batch is replayed."""
@@ -74,22 +93,26 @@ class Feed:
         if not known:
             known = {batch_id: now_ts()}
             record_status(spark, self.warehouse.audit_path, self.load_id(batch_id), known[batch_id], "unknown", None)
+            write_batch(spark.createDataFrame([(known[batch_id],)], "run_ts timestamp_ntz"), self._times_path(), batch_id)
         return known[batch_id]
 
-    def publish(self, spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    def publish(self, spark: SparkSession, out_dir: str, batch_id: int, months: list[str]) -> None:
         """Bring the batch's rows into the tables.
 
         Earlier batches that held parts of its files give those files' rows up,
-        so every file stands in the tables once, as its last batch saw it.
+        so every file stands in the tables once, as its last batch saw it.  Of
+        earlier batches only those that held such files are read, and the log of the ``months`` in which the batch's files arrived.
         """
         wh = self.warehouse
-        files = read_parquet_or_empty(spark, f"{out_dir}/files", "file_id bigint, _batch_id bigint")
+        files = read_parts(spark, f"{out_dir}/files", FILES_SCHEMA, months)
         own = files.where(F.col("_batch_id") == F.lit(batch_id)).select("file_id")
         touched = {r[0] for r in files.join(own, "file_id", "left_semi").select("_batch_id").distinct().collect()}
         touched = sorted(touched | {batch_id})
         times = self.started(spark, touched)
-        rows = latest_of_files(read_parquet_or_empty(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint")
-                               .where(F.col("_batch_id").isin(*touched)), out_dir)
+        # Those batches may also hold files of other months, whose log tells whether a later batch has them now.
+        held = sorted({f"_month={r[0]}" for r in read_parts(spark, f"{out_dir}/batches", BATCH_SCHEMA, [f"_batch_id={b}" for b in touched]).select("month").collect()})
+        rows = latest_of_files(read_parts(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint", [f"_batch_id={b}" for b in touched]),
+                               read_parts(spark, f"{out_dir}/files", FILES_SCHEMA, held))
         counts = {r["_batch_id"]: r["count"] for r in rows.groupBy("_batch_id").count().collect()}
         for b in touched:
             wh.replace_load(self.routes, self.schema, rows.where(F.col("_batch_id") == F.lit(b)), times[b].date(),
@@ -98,27 +121,34 @@ class Feed:
         wh.publish(spark, self.routes, self.schema, [(times[batch_id].date(), self.load_id(batch_id))])
 
 
-def whole_files(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+def arrival_months(batch: DataFrame, batch_id: int, out_dir: str) -> list[str]:
+    """Log folders of the months in which the batch's files arrived; they are noted under ``out_dir/batches``."""
+    months = batch.select(F.trunc("arrived_at", "month").alias("month")).where("month is not null").distinct().collect()
+    write_batch(batch.sparkSession.createDataFrame(months, "month date").coalesce(1), f"{out_dir}/batches", batch_id)
+    return [f"_month={r['month']}" for r in months]
+
+
+def whole_files(batch: DataFrame, batch_id: int, out_dir: str, months: list[str]) -> DataFrame:
     """Complete records of the batch's files, together with what earlier batches brought of the same files.
 
-    Records are kept in ``out_dir/records``, and which files a batch held in ``out_dir/files``.  A file
-    has one arrival time, so the scan skips what arrived outside the batch's span.
+    Records are kept in ``out_dir/records``, and which files a batch held in ``out_dir/files``, both by month of
+    arrival.  A file has one arrival time, so only the batch's own ``months`` are read, and of these the scan
+    skips what arrived outside the batch's span: the cost doesn't grow with the number of earlier batches.
     """
-    recs = complete_records(batch, keep=["file_id", "arrived_at"]).select("file_id", "arrived_at", *RECORD_FIELDS)
-    write_batch(recs, f"{out_dir}/records", batch_id)
-    kept = (batch.sparkSession.read.schema(RECORDS_SCHEMA).parquet(f"{out_dir}/records")
-            .where(F.col("_batch_id") <= F.lit(batch_id)))
+    spark = batch.sparkSession
+    recs = complete_records(batch.where("arrived_at is not null"), keep=["file_id", "arrived_at"])
+    write_by_month(recs.select("file_id", "arrived_at", *RECORD_FIELDS, F.trunc("arrived_at", "month").alias("_month")), f"{out_dir}/records", batch_id)
+    kept = read_parts(spark, f"{out_dir}/records", RECORDS_SCHEMA, months).where(F.col("_batch_id") <= F.lit(batch_id))
     new = kept.where(F.col("_batch_id") == F.lit(batch_id))
+    write_by_month(new.select("file_id", "_month").distinct().hint("rebalance", "_month"), f"{out_dir}/files", batch_id)
     files = new.select("file_id").distinct()
-    write_batch(files, f"{out_dir}/files", batch_id)
     first, last = [F.lit(t and str(t)).cast("timestamp_ntz")
                    for t in new.agg(F.min("arrived_at"), F.max("arrived_at")).first()]
     return kept.where(F.col("arrived_at").between(first, last)).join(files, "file_id", "left_semi")
 
 
-def latest_of_files(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Of ``rows`` written per file and batch, those of each file's last batch, which saw the most of it."""
-    files = read_parquet_or_empty(rows.sparkSession, f"{out_dir}/files", "file_id bigint, _batch_id bigint")
+def latest_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Of ``rows`` written per file and batch, those of each file's last batch in the log ``files``, which saw the most of it."""
     last = files.groupBy("file_id").agg(F.max("_batch_id").alias("_batch_id"))
     return rows.join(last, ["file_id", "_batch_id"], "left_semi")
 
@@ -135,7 +165,8 @@ def registration_batches(out_dir: str, feed: Feed) -> Callable[[DataFrame, int],
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = add_load_time(cleansed_registrations(whole_files(batch, batch_id, out_dir), sources,
+        months = arrival_months(batch, batch_id, out_dir)
+        rows = add_load_time(cleansed_registrations(whole_files(batch, batch_id, out_dir, months), sources,
                                                     per=["file_id"], complete=True), feed.begin(spark, batch_id))
         stage = f"{out_dir}/_staging/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
@@ -143,18 +174,18 @@ def registration_batches(out_dir: str, feed: Feed) -> Callable[[DataFrame, int],
         bad = (staged.where(F.col("birthday").isNull()).groupBy("file_id")
                .agg(F.count(F.lit(1)).alias("n_bad_dates")))
         write_batch(bad, f"{out_dir}/rejected", batch_id)
-        bad = spark.read.schema("file_id bigint, n_bad_dates bigint, _batch_id bigint").parquet(f"{out_dir}/rejected")
+        bad = read_parts(spark, f"{out_dir}/rejected", "file_id bigint, n_bad_dates bigint, _batch_id bigint", [f"_batch_id={batch_id}"])
         accepted = (staged.where(F.col("route").isin(*sources))
-                    .join(bad.where(F.col("_batch_id") == F.lit(batch_id)), "file_id", "left_anti")
+                    .join(bad, "file_id", "left_anti")
                     .select("file_id", "customer", "birthday", "nationality", "sex", "route", "_created_at"))
         write_batch(accepted, f"{out_dir}/loaded", batch_id, ["route"])
-        feed.publish(spark, out_dir, batch_id)
+        feed.publish(spark, out_dir, batch_id, months)
     return handle
 
 
 def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = read_parquet_or_empty(spark, f"{out_dir}/loaded", STREAM_LOADED_SCHEMA + ", _batch_id bigint")
-    return latest_of_files(rows, out_dir).select("file_id", "customer", "birthday", "nationality", "sex", "route",
+    return latest_of_files(rows, read_parquet_or_empty(spark, f"{out_dir}/files", FILES_SCHEMA)).select("file_id", "customer", "birthday", "nationality", "sex", "route",
                                                  "_created_at")
 
 
@@ -163,7 +194,8 @@ def route_count_batches(out_dir: str, sources: list[str]) -> Callable[[DataFrame
     own = f"{out_dir}/route_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleansed_registrations(whole_files(batch, batch_id, own), sources, per=["file_id"], complete=True)
+        recs = whole_files(batch, batch_id, own, arrival_months(batch, batch_id, own))
+        rows = cleansed_registrations(recs, sources, per=["file_id"], complete=True)
         write_batch(rows.groupBy("file_id", "route").agg(F.count(F.lit(1)).alias("n_rows")), f"{own}/counts", batch_id)
     return handle
 
@@ -173,7 +205,7 @@ def read_route_counts(spark: SparkSession, out_dir: str, sources: list[str]) ->
     own = f"{out_dir}/route_counts"
     partial = read_parquet_or_empty(spark, f"{own}/counts", "file_id bigint, route string, n_rows bigint, _batch_id bigint")
     branches = spark.createDataFrame([(r,) for r in [*sources, OTHER]], "route string")
-    totals = latest_of_files(partial, own).groupBy("route").agg(F.sum("n_rows").alias("n"))
+    totals = latest_of_files(partial, read_parquet_or_empty(spark, f"{own}/files", FILES_SCHEMA)).groupBy("route").agg(F.sum("n_rows").alias("n"))
     return branches.join(totals, "route", "left").select(
         "route", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
 

@@ -19,7 +19,7 @@ from recordprep.streaming import loads as S
 from recordprep.streaming.handover import batch_to_stream_handover
 from recordprep.streaming.lines import FILES_SCHEMA, line_stream
 from recordprep.streaming.watch import read_alerts, start_delivery_watch
-from tests.test_cleansing import HEADER
+from tests.test_cleansing import HEADER, lines_frame
 
 SOURCES = ["facebook", "pinterest"]
 
@@ -220,3 +220,18 @@ def test_delivery_alerts_survive_restarts(spark, tmp_dir):
     assert run() == want and run() == want
     rows = spark.read.parquet(f"{tmp_dir}/out/alerts")
     assert rows.groupBy("file_id", "completed").count().where("count > 1").count() == 0
+
+
+def test_batch_reads_only_the_months_of_its_own_files(spark):
+    out = new_work_dir(spark, "t-months")
+    row = "Ann;;Lee;1990-01-02;US;f;facebook"
+
+    def handle(batch_id, *args):
+        batch = lines_frame(spark, *args)
+        return S.whole_files(batch, batch_id, out, S.arrival_months(batch, batch_id, out))
+
+    assert handle(0, [row], 1, "2026-01-31 23:59:59").count() == 1
+    assert handle(1, [row], 2, "2026-02-01 00:00:00").count() == 1
+    again = handle(2, [row, row], 2, "2026-02-01 00:00:00")
+    assert again.count() == 3
+    assert {f.split("_month=")[1][:10] for f in again.inputFiles()} == {"2026-02-01"}
