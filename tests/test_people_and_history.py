@@ -48,6 +48,12 @@ def test_nearest_names_are_those_of_all_pairs(spark, share):
     assert not found
 
 
+def test_each_name_is_moved_once_and_whole(spark):
+    people = spark.createDataFrame([(f"ann lee {i}", BORN) for i in range(50)], "name string, birthday date")
+    plan = nearest_names(people, people, ["birthday"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Join") == 1
+
+
 def test_share_must_leave_equal_pieces(spark):
     people = spark.createDataFrame([], "name string, birthday date")
     with pytest.raises(ValueError, match="less than one half"):
