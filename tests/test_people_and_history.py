@@ -136,6 +136,15 @@ def test_erased_lines_leave_the_files_otherwise_as_they_were(spark, tmp_dir):
     assert lines[1, 1] == "\ufeff" + HEADER and lines[1, 3] == "" and lines[2, 2].endswith("x\r") and len(lines) == 8
 
 
+def test_files_may_lie_side_by_side(spark, tmp_dir):
+    for i, text in FILES.items():
+        with open(f"{tmp_dir}/file_id={i}.txt", "wb") as f:
+            f.write(text.encode())
+    file_erasure.erase_from_files(spark, tmp_dir, [("Ann Lee", BORN)], f"{new_work_dir(spark, 't-log')}/log")
+    assert {i: open(f"{tmp_dir}/file_id={i}.txt", "rb").read().decode() for i in FILES} == LEFT
+    assert {r.file_id for r in file_erasure.file_lines(spark, tmp_dir).collect()} == set(FILES)
+
+
 def test_stopped_file_erasure_leaves_whole_files(spark, tmp_dir, monkeypatch):
     deliver(tmp_dir)
     log = f"{new_work_dir(spark, 't-log')}/log"
