@@ -40,24 +40,17 @@ def moments_of(delivered: DataFrame, files: DataFrame, sources: list[str]) -> Da
             .groupBy(*PERSON, "at").agg(F.max(F.struct("file_id", "line_no", *DETAILS)).alias("last")))
 
 
-def beside(rows: DataFrame, value: str, name: str, later: bool = False) -> DataFrame:
-    """``rows`` with ``name``: the ``value`` of the same person's row before, or after if ``later``.
+def stretches_of(moments: DataFrame) -> DataFrame:
+    """Unbroken stretches of equal details, ignoring case, each shown as its first moment has them; the last one has no end.
 
-    Rows are put in order day by day, and days meet by one row each, so a person with very many rows is spread over tasks.
+    A person's moments are moved to one place once.  There are at most as many as export times, however many records a person has.
     """
-    rows = rows.withColumn("_day", F.to_date("at"))
-    in_day, over_days = Window.partitionBy(*PERSON, "_day").orderBy("at"), Window.partitionBy(*PERSON).orderBy("_day")
-    edge, step = (F.min_by, F.lead) if later else (F.max_by, F.lag)
-    days = rows.groupBy(*PERSON, "_day").agg(edge(value, "at").alias("_edge")).select(*PERSON, "_day", step("_edge").over(over_days).alias("_far"))
-    return rows.withColumn(name, step(value).over(in_day)).join(days, [*PERSON, "_day"]).withColumn(name, F.coalesce(name, "_far")).drop("_day", "_far")
-
-
-def stretches_of(moments: DataFrame) -> DataFrame:
-    """Unbroken stretches of equal details, ignoring case, each shown as its first moment has them; the last one has no end."""
-    rows = moments.groupBy(*PERSON, "at").agg(F.max("last").alias("last"))
-    rows = rows.withColumn("_details", F.struct(*[F.lower(F.col(f"last.{d}")).alias(d) for d in DETAILS]))
-    changes = beside(rows, "_details", "_before").where("_before is null or _before <> _details").select(*PERSON, "at", "last")
-    return beside(changes, "at", "valid_until", later=True).select(*PERSON, *[f"last.{d}" for d in DETAILS], F.col("at").alias("valid_from"), "valid_until")
+    in_time = Window.partitionBy(*PERSON).orderBy("at")
+    rows = moments.repartition(*PERSON).groupBy(*PERSON, "at").agg(F.max("last").alias("last"))
+    details = F.struct(*[F.lower(F.col(f"last.{d}")).alias(d) for d in DETAILS])
+    rows = rows.withColumn("_details", details).withColumn("_before", F.lag("_details").over(in_time))
+    changes = rows.where("_before is null or _before <> _details")
+    return changes.select(*PERSON, *[f"last.{d}" for d in DETAILS], F.col("at").alias("valid_from"), F.lead("at").over(in_time).alias("valid_until"))
 
 
 def last_version(spark: SparkSession, path: str) -> int:
@@ -70,8 +63,9 @@ def update_history(spark: SparkSession, path: str, moments: DataFrame) -> None:
     version = last_version(spark, path) + 1
     moments.write.mode("overwrite").parquet(f"{path}/moments/version={version}")
     stored = spark.read.schema(MOMENTS).parquet(f"{path}/moments")
-    people = stored.where(F.col("version") == version).select(*PERSON).distinct()
-    theirs = stored.where(F.col("version") <= version).join(people, PERSON, "left_semi")
+    theirs = stored.where(F.col("version") == version)
+    if version > 1:
+        theirs = stored.where(F.col("version") <= version).join(theirs.select(*PERSON).distinct(), PERSON, "left_semi")
     stretches_of(theirs).write.mode("overwrite").parquet(f"{path}/stretches/version={version}")
     spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{path}/done")
 
@@ -79,8 +73,8 @@ def update_history(spark: SparkSession, path: str, moments: DataFrame) -> None:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history of all people: one row per person and stretch."""
     stored = read_parquet_or_empty(spark, f"{path}/stretches", STRETCHES).where(F.col("version") <= last_version(spark, path))
-    latest = stored.groupBy(*PERSON).agg(F.max("version").alias("version"))
-    return stored.join(latest, [*PERSON, "version"], "left_semi").drop("version")
+    latest = F.max("version").over(Window.partitionBy(*PERSON))
+    return stored.withColumn("_latest", latest).where("version = _latest").drop("version", "_latest")
 
 
 def customer_history(spark: SparkSession, data_dir: str, daily: int = 3) -> DataFrame:

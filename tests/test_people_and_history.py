@@ -83,6 +83,12 @@ def test_late_files_correct_the_history_in_any_order(spark):
         assert stretches(spark, path) == want
 
 
+def test_history_moves_its_rows_once(spark):
+    rows = moments(spark, [(0, 1, "NL"), (5, 2, "UK")])
+    plan = history.stretches_of(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_update_leaves_others_as_stored_and_stopped_ones_dont_count(spark, monkeypatch):
     path = new_work_dir(spark, "t-history")
     other = moments(spark, [(0, 1, "DE")]).replace("ann lee", "bo kim", "name_key")
