@@ -30,7 +30,8 @@ def read_targets(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str
         name = target or f"{source}_data"
         df = spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(wh.table_location(name))
         parts.append(df.withColumn("route", F.lit(source)))
-    return reduce(DataFrame.unionByName, parts).join(wh.hidden_loads(spark), "_load_id", "left_anti").select(*TARGET_COLUMNS, *(keep or []))
+    hidden = F.broadcast(wh.hidden_loads(spark))  # few ids; a load's rows must not meet in one task
+    return reduce(DataFrame.unionByName, parts).join(hidden, "_load_id", "left_anti").select(*TARGET_COLUMNS, *(keep or []))
 
 
 def stored_loads(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]],
