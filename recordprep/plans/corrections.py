@@ -69,7 +69,7 @@ def corrected_file_load(spark: SparkSession, data_dir: str, wh: Warehouse | None
 def day_first_where_shown(rows: DataFrame) -> DataFrame:
     """``rows`` (``customer``, ``birthdate`` text, ``birthday``) with dates read day first where the customer's other rows show it.
 
-    A date is in doubt if both readings are real, different dates.  Rows without doubt are evidence, counted per
+    A date is in doubt if both readings are real, different dates; only such rows are moved.  Rows without doubt are evidence, counted per
     customer and day before they meet the others, so a customer with very many rows moves few.
     """
     month_first, day_first = year_last_readings("birthdate")
@@ -81,8 +81,9 @@ def day_first_where_shown(rows: DataFrame) -> DataFrame:
         counted = evidence.select("_name", F.col("birthday").alias(day), F.col("n").alias(f"n{day}"))
         shown = shown.join(counted, ["_name", day], "left")
     shown = shown.where(F.coalesce("n_d", F.lit(0)) > F.coalesce("n_m", F.lit(0))).select("_name", "_m", "_d", F.lit(True).alias("_swap"))
-    return (rows.join(shown, ["_name", "_m", "_d"], "left")
-            .withColumn("birthday", F.when(F.col("_swap"), F.col("_d")).otherwise(F.col("birthday"))).drop("_m", "_d", "_name", "_swap"))
+    read_again = (rows.where(doubt).join(shown, ["_name", "_m", "_d"], "left")
+                  .withColumn("birthday", F.when(F.col("_swap"), F.col("_d")).otherwise(F.col("birthday"))).drop("_swap"))
+    return rows.where(~doubt).unionByName(read_again).drop("_m", "_d", "_name")
 
 
 def correct_misread_birthdates(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -91,7 +92,9 @@ def correct_misread_birthdates(spark: SparkSession, data_dir: str, run_ts: datet
     first = load_into(spark, data_dir, wh, run_ts=run_ts)
     routes, schema = read_routes(spark, data_dir, wh), output_schema(read_table(spark, data_dir, "output_columns"))
     sources = [s for s, _ in routes]
-    rows = day_first_where_shown(cleansed_registrations(complete(spark, data_dir), sources, raw=["birthdate"], complete=True))
+    path = wh.staging_path("cleansed")  # written once, as the rows are read several times
+    cleansed_registrations(complete(spark, data_dir), sources, raw=["birthdate"], complete=True).write.parquet(path)
+    rows = day_first_where_shown(spark.read.parquet(path))
     # the rows keep the time of the load that brought them
     load_rows(spark, data_dir, wh, add_load_time(rows.where(F.col("route").isin(*sources)), run_ts), f"correction-{new_run_id(run_ts)}", run_ts, routes,
               replaces=load_ids(spark, first.run_id))
