@@ -12,58 +12,81 @@ from recordprep.functions.text import capitalize_first, merge_names, route_key,
 from recordprep.operators.cleansing import add_load_time, cleansed_registrations, run_timestamp
 from recordprep.operators.schema import output_schema
 from recordprep.plans.common import complete, lines, new_run_id, now_ts, raw_records, routes as read_routes
-from recordprep.plans.loads import load_ids, load_into
+from recordprep.plans.loads import SET_ASIDE, load_ids, load_into, set_aside
 from recordprep.plans.special_loads import LOADED, load_rows
 from recordprep.plans.targets import read_targets
-from recordprep.plans.warehouse import Warehouse, new_warehouse
+from recordprep.plans.warehouse import ORIGIN, PARTITION_COLS, Warehouse, new_warehouse
+from recordprep.sinks.storage import read_parquet_or_empty
 from recordprep.sources.lines import RECORD_FIELDS, complete_records
 from recordprep.sources.tables import read_table
 
 
+def _carried(spark: SparkSession, wh: Warehouse, routes: list[tuple[str, str | None]], schema: list[tuple[str, str]], outdated: DataFrame) -> DataFrame:
+    """Stored rows of other deliveries that share a load with rows of the ``outdated`` ones (``_file_id``), with that load as ``old``."""
+    stored = read_targets(spark, wh, routes, schema + [ORIGIN], keep=["_load_id", ORIGIN[0]]).withColumnRenamed("_load_id", "old")
+    touched = stored.join(outdated, ORIGIN[0], "left_semi").select("old").distinct()
+    return stored.join(F.broadcast(touched), "old", "left_semi").join(outdated.withColumn("gone", F.lit(True)), ORIGIN[0], "left")
+
+
 def corrected_file_load(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Load deliveries so that of each file, known by its name, only the latest delivery has rows in the tables.
 
-    Each delivery is a load with a status of its own, all done in one pass; those that have succeeded before are left as they are.  A
-    delivery takes the place of the earlier ones in both tables at once, even if it brings no row.  Returns the tables' contents.
+    Each delivery has a status of its own; all are loaded in one pass, and those that have succeeded before are left as they are.  The
+    deliveries of a day share one partition, named after the first of them, and each row keeps its delivery.  A delivery takes the place of the
+    earlier ones in both tables at once, even if it brings no row: what else shares a partition with them moves to a new one.  Returns the tables' contents.
     """
     wh = wh or new_warehouse(spark, "corrected")
     routes, schema = read_routes(spark, data_dir, wh), output_schema(read_table(spark, data_dir, "output_columns"))
-    sources, load_id = [s for s, _ in routes], F.concat(F.lit("delivery-"), F.col("file_id").cast("string"))
+    sources, run_id = [s for s, _ in routes], F.concat(F.lit("delivery-"), F.col("file_id").cast("string"))
     newest_first = Window.partitionBy("file_name").orderBy(F.desc("arrived_at"), F.desc("file_id"))
     files = (read_table(spark, data_dir, "signup_files")
-             .select("file_id", F.date_trunc("second", "arrived_at").cast("timestamp_ntz").alias("_created_at"), load_id.alias("_load_id"),
-                     F.first(load_id).over(newest_first).alias("newest")))
+             .select("file_id", F.date_trunc("second", "arrived_at").cast("timestamp_ntz").alias("_created_at"), run_id.alias("run_id"),
+                     (F.row_number().over(newest_first) == 1).alias("newest")))
     status = wh.read_status(spark)
-    done = status.where("status = 'succeeded'").select(F.col("run_id").alias("_load_id"))
     path = wh.staging_path("deliveries")
-    files.join(done, "_load_id", "left_anti").write.parquet(f"{path}/files")
-    todo = spark.read.parquet(f"{path}/files")
+    files.join(status.select("run_id", "status"), "run_id", "left").write.parquet(f"{path}/files")
+    files = spark.read.parquet(f"{path}/files")
+    todo = files.where("status is null or status <> 'succeeded'")
 
-    def record(loads: DataFrame, state: str, n_rows: Column) -> None:
-        (loads.select(F.col("_load_id").alias("run_id"), F.col("_created_at").alias("run_ts"), F.lit(state).alias("status"), n_rows.cast("bigint").alias("n_rows"))
-         .write.mode("append").parquet(wh.audit_path))
+    def record(state: str, loads: DataFrame) -> None:
+        """In one file, as deliveries that share a partition must succeed together."""
+        (loads.select("run_id", F.col("_created_at").alias("run_ts"), F.lit(state).alias("status"), F.col("n_rows").cast("bigint").alias("n_rows"))
+         .repartition(1).write.mode("append").parquet(wh.audit_path))
 
-    tried = todo.join(status.select(F.col("run_id").alias("_load_id")), "_load_id", "left_semi").select("_load_id")
+    tried = todo.where("status is not null").select(F.col("run_id").alias("_load_id"))
     if not tried.isEmpty():
-        wh.clear_loads(spark, routes, schema, load_ids(spark, *[r[0] for r in tried.collect()]))
-    record(todo, "unknown", F.lit(None))
-    latest = todo.where("_load_id = newest").drop("newest")
+        wh.clear_loads(spark, routes, schema, tried)
+        aside = read_parquet_or_empty(spark, wh.quarantine_path("registrations"), f"{SET_ASIDE}, _load_id string")
+        for r in aside.join(tried, "_load_id", "left_semi").select("_load_id").distinct().collect():
+            set_aside(wh, spark.createDataFrame([], SET_ASIDE), r[0])
+    record("unknown", todo.withColumn("n_rows", F.lit(None)))
+    latest = todo.where("newest").select("file_id", "_created_at", F.to_date("_created_at").alias("_ingest_date"))
+    first = latest.agg(F.min("file_id")).first()[0]
+    named = lambda file_id: F.concat(F.lit("delivery-"), file_id.cast("string")).alias("_load_id")
+    days = F.broadcast(latest.groupBy("_ingest_date").agg(named(F.min("file_id"))))
     recs = complete_records(lines(spark, data_dir), keep=["file_id"]).join(latest.select("file_id"), "file_id", "left_semi")
-    rows = cleansed_registrations(recs, sources, per=["file_id"], raw=["birthdate"], complete=True).join(latest, "file_id")
-    rows.withColumn("_ingest_date", F.to_date("_created_at")).write.parquet(f"{path}/rows")
+    rows = cleansed_registrations(recs, sources, per=["file_id"], raw=["birthdate"], complete=True).join(latest, "file_id").join(days, "_ingest_date")
+    rows.withColumnRenamed("file_id", ORIGIN[0]).write.parquet(f"{path}/rows")
     staged = spark.read.parquet(f"{path}/rows")
     (staged.where("birthday is null").select("birthdate", "customer", "nationality", "sex", "route", "_load_id").hint("rebalance", "_load_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load_id").parquet(wh.quarantine_path("registrations")))
-    stored = staged.where(F.col("birthday").isNotNull() & F.col("route").isin(*sources))
-    wh.write_loads(routes, schema, stored.hint("rebalance", "_load_id"))
-    # whichever delivery is the newest takes the place of all others of its file, loaded now or before
-    files.where("_load_id <> newest").select(F.col("newest").alias("run_id"), "_load_id").write.mode("append").parquet(wh.replaced_path)
-    counts = stored.groupBy("_load_id").agg(F.count(F.lit(1)).alias("n"))
-    record(todo.join(counts, "_load_id", "left"), "succeeded", F.coalesce("n", F.lit(0)))
+    loaded = staged.where(F.col("birthday").isNotNull() & F.col("route").isin(*sources))
+    stored = loaded.select(*[n for n, _ in schema], "route", ORIGIN[0], *[n for n, _ in PARTITION_COLS])
+    outdated = files.where("status = 'succeeded' and not newest").select(F.col("file_id").alias(ORIGIN[0]))
+    replaces = first is not None and not outdated.isEmpty()
+    if replaces:
+        _carried(spark, wh, routes, schema, outdated).write.parquet(f"{path}/carried")
+        carried = spark.read.parquet(f"{path}/carried")
+        wh.replace_loads(f"delivery-{first}", carried.select(F.col("old").alias("_load_id")))
+        kept = carried.where("gone is null").join(days, "_ingest_date", "left").withColumn("_load_id", F.coalesce("_load_id", F.lit(f"delivery-{first}")))
+        stored = stored.unionByName(kept.select(*stored.columns))
+    wh.write_loads(routes, schema + [ORIGIN], stored.hint("rebalance", "_ingest_date"))
+    counts = loaded.groupBy(F.col(ORIGIN[0]).alias("file_id")).agg(F.count(F.lit(1)).alias("n_rows"))
+    record("succeeded", todo.join(counts, "file_id", "left").na.fill(0, ["n_rows"]))
     wh.publish(spark, routes, schema, [(r[0], r[1]) for r in stored.select("_ingest_date", "_load_id").distinct().collect()])
-    wh.withdraw(spark, routes, schema)
-    file_id = F.substring_index("_load_id", "-", -1).cast("bigint").alias("file_id")
-    return read_targets(spark, wh, routes, schema, keep=["_load_id"]).select(file_id, *LOADED)
+    if replaces:
+        wh.withdraw(spark, routes, schema)
+    return read_targets(spark, wh, routes, schema + [ORIGIN], keep=[ORIGIN[0]]).select(F.col(ORIGIN[0]).alias("file_id"), *LOADED)
 
 
 def day_first_where_shown(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordprep.operators.schema import ddl
 from recordprep.plans.loads import load_ids
-from recordprep.plans.warehouse import PARTITION_COLS, Warehouse
+from recordprep.plans.warehouse import ORIGIN, PARTITION_COLS, Warehouse
 from recordprep.sinks.reports import run_concurrently
 from recordprep.sinks.storage import new_name, path_exists, read_parquet_or_empty, remove_folder
 
@@ -37,11 +37,12 @@ def is_requested(rows: DataFrame, requests: list[tuple[str, date]], how: str) ->
 
 def _stored(spark: SparkSession, wh: Warehouse, routes: Routes, schema: Schema) -> DataFrame:
     """Every row in the tables' files, also of loads that no longer count."""
-    parts = [spark.createDataFrame([], ddl(schema + PARTITION_COLS)).withColumn("route", F.lit(""))]
+    columns = ddl(schema + [ORIGIN] + PARTITION_COLS)
+    parts = [spark.createDataFrame([], columns).withColumn("route", F.lit(""))]
     for source, target in routes:
         location = wh.table_location(target or f"{source}_data")
         if path_exists(spark, location):
-            parts.append(spark.read.schema(ddl(schema + PARTITION_COLS)).parquet(location).withColumn("route", F.lit(source)))
+            parts.append(spark.read.schema(columns).parquet(location).withColumn("route", F.lit(source)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -59,8 +60,8 @@ def _replace(spark: SparkSession, wh: Warehouse, routes: Routes, schema: Schema,
     """Put the remaining rows in the place of the partitions they come from; doing so again changes nothing."""
     folder = f"{wh.root}/erasures/{erasure_id}"
     touched = spark.read.parquet(f"{folder}/touched")
-    rows = spark.read.schema(ddl(schema + [("route", "string")] + PARTITION_COLS)).parquet(f"{folder}/rows")
-    wh.write_loads(routes, schema, rows.hint("rebalance", *PARTS))
+    rows = spark.read.schema(ddl(schema + [ORIGIN, ("route", "string")] + PARTITION_COLS)).parquet(f"{folder}/rows")
+    wh.write_loads(routes, schema + [ORIGIN], rows.hint("rebalance", *PARTS))
     emptied = touched.join(rows.select("route", *PARTS).distinct(), ["route", *PARTS], "left_anti").collect()
     none, names = spark.createDataFrame([], ddl(schema)), {s: t or f"{s}_data" for s, t in routes}
     run_concurrently([lambda p=p: none.write.mode("overwrite").parquet(

@@ -17,6 +17,7 @@ from recordprep.plans.quarantine import quarantined, read_date, work_off
 from recordprep.plans.special_loads import one_typo_apart, rebuild_target_tables
 from recordprep.plans.targets import read_targets
 from recordprep.plans.warehouse import new_warehouse
+from recordprep.sinks.catalog import partitions
 from recordprep.sources.lines import records
 from tests.test_cleansing import lines_frame
 from tests.test_daily import data_folder
@@ -221,6 +222,28 @@ def test_latest_delivery_takes_the_place_of_earlier_ones(spark, tmp_dir, monkeyp
     assert wh.read_status(spark).where("status = 'succeeded'").count() == 3
 
 
+def test_deliveries_of_a_day_share_a_partition_until_one_is_replaced(spark, tmp_dir):
+    day, later = datetime.datetime(2026, 1, 1, 8), datetime.datetime(2026, 1, 3)
+    line = lambda file, no, text: (file, no, text, day)
+    lines = [line(f, no, text) for f in (1, 2, 3) for no, text in enumerate(["header", f"Ann{f};;Lee;1990-01-02;US;f;facebook", f"Bo{f};;Kim;unknown;UK;m;facebook"], 1)]
+    spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string, arrived_at timestamp_ntz").write.parquet(f"{tmp_dir}/reg_lines.parquet")
+    spark.createDataFrame([("facebook", "facebook_data", True)], "source string, target_table string, active boolean").write.parquet(f"{tmp_dir}/platform_routes.parquet")
+    declared = {"string": "STRING", "date": "DATE", "timestamp_ntz": "DATETIME"}
+    spark.createDataFrame([(i, n, declared[t]) for i, (n, t) in enumerate(SCHEMA)], "position int, column_name string, type_name string").write.parquet(f"{tmp_dir}/output_columns.parquet")
+    deliver = lambda rows: spark.createDataFrame(rows, "file_id bigint, file_name string, arrived_at timestamp_ntz").write.mode("append").parquet(f"{tmp_dir}/signup_files.parquet")
+    wh, routes = new_warehouse(spark, "t_shared"), [("facebook", "facebook_data")]
+    held = lambda df: {(r.file_id, r.customer, r._created_at) for r in df.collect()}
+    deliver([(1, "a", day), (2, "b", day)])
+    assert held(corrected_file_load(spark, tmp_dir, wh)) == {(1, "Ann1 Lee", day), (2, "Ann2 Lee", day)}
+    assert len(partitions(spark, wh.table("facebook_data"))) == 1
+    erase(spark, wh, routes, SCHEMA, [("nobody", D(1990, 1, 2)), ("Ann2 Lee", D(1990, 1, 2))])
+    deliver([(3, "b", later)])
+    assert held(corrected_file_load(spark, tmp_dir, wh)) == {(1, "Ann1 Lee", day), (3, "Ann3 Lee", later)}
+    assert names(spark.table(wh.table("facebook_data"))) == ["Ann1 Lee", "Ann3 Lee"]
+    assert {r.run_id: r.n_rows for r in wh.read_status(spark).collect()} == {"delivery-1": 1, "delivery-2": 1, "delivery-3": 1}
+    assert names(quarantined(spark, wh)) == ["Bo1 Kim", "Bo2 Kim", "Bo3 Kim"]
+
+
 def test_day_comes_first_only_where_other_rows_show_it(spark):
     rows = [("Ann", "03.04.1990", D(1990, 3, 4)), ("ANN", "1990-04-03", D(1990, 4, 3)), ("Bo", "03.04.1990", D(1990, 3, 4)), ("Cy", "03.04.1990", D(1990, 3, 4)),
             ("Cy", "1990-04-03", D(1990, 4, 3)), ("Cy", "1990-03-04", D(1990, 3, 4)), ("Di", "04.04.1990", D(1990, 4, 4)), ("Ed", "unknown", None)]
