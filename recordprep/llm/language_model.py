@@ -1,9 +1,8 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of three-word runs.
 
 ``train`` counts the corpus with ``word_pairs``; the counts stay on shared storage as
-sorted hash arrays.  ``score`` maps these files into the memory of its workers, which
-look up each distinct word, pair and run of a few megabytes of text at once, in
-sorted order, and never load the model whole.
+hash tables.  ``score`` maps these files into the memory of its workers, which
+look up each distinct word, pair and run of a few megabytes of text at once, and never load the model whole.
 
 The probability of a token after two others is its discounted count plus the mass that the
 discounts freed, spread by its probability after the last one alone.  That comes in the same way from how many
@@ -16,6 +15,7 @@ probability is 1.
 from __future__ import annotations
 
 import functools
+import mmap
 import re
 import shutil
 import tempfile
@@ -29,18 +29,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep.llm.binary_files import read_binary
-from recordprep.llm.word_pairs import BATCH_BYTES, BOUNDARY, CONTEXT, WORD, WORD_STATS, Shards, context_shards, count_pairs, run_keys, run_shards, token_runs, top
+from recordprep.llm.hash_tables import find, top
+from recordprep.llm.word_pairs import CONTEXT, COUNT, WORD, WORD_STATS, Shards, context_shards, count_pairs, heads, pair_keys, run_keys, run_shards, token_runs
 from recordprep.llm.words import slices
 from recordprep.sinks.storage import new_work_dir, path_exists
 from recordprep.sources import read_table
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
+#: Bytes of text that are scored at once; several arrays have an entry for each token.
+SCORED_BYTES = 8 << 20
 
 
 class Model(NamedTuple):
     """Where the counts are, and the figures that hold for all of them."""
     runs: dict[int, str]
-    many: dict[int, str]
     contexts: dict[int, str]
     pairs: dict[int, str]
     words: dict[int, str]
@@ -71,80 +73,71 @@ def train(texts: DataFrame, path: str) -> Model:
         found = spark.read.format("binaryFile").load(folder).select("path").collect() if path_exists(spark, folder) else []
         return {int(re.search(r"shard=(\d+)", x.path)[1]): x.path for x in found}
 
-    def stats(kind: str, size: int, name: str = "stats") -> list[int]:
+    def stats(folder: str, size: int) -> list[int]:
         """Sums over shards; each has one small file."""
-        if not path_exists(spark, f"{path}/{kind}/kind={name}"):
+        if not path_exists(spark, f"{path}/{folder}/kind=stats"):
             return [0] * size
-        return sum(np.frombuffer(x.content, "<i8", size) for x in read_binary(spark, f"{path}/{kind}/kind={name}").collect()).tolist()
+        return sum(np.frombuffer(x.content, "<i8", size) for x in read_binary(spark, f"{path}/{folder}/kind=stats").collect()).tolist()
 
     words = dict(zip(WORD_STATS, stats("words", len(WORD_STATS))))
     lower = _discounts([words[f"before_{k}"] for k in (1, 2, 3, 4)])
     freed = float(lower @ [words["before_1"], words["before_2"], words["before_many"]])
-    contexts = files("contexts") | {-1 - shard: file for shard, file in files("contexts", "contexts").items()}
-    return Model(files("runs"), files("many"), contexts, files("pairs"), files("words", "words"), shards, words["tokens"], words["words"], _discounts(stats("pairs", 4, "run_stats")), _discounts(stats("pairs", 4)), lower, words["before_all"], freed)
+    contexts = files("contexts") | {-1 - shard: file for shard, file in files("tables", "contexts").items()}
+    few = stats("pairs", 8)
+    return Model(files("runs"), contexts, files("pairs"), files("tables", "words"), shards, words["tokens"], words["words"], _discounts(few[:4]), _discounts(few[4:]), lower, words["before_all"], freed)
 
 
 @functools.lru_cache(None)
 def _mapped(uri: str) -> np.ndarray:
     """The bytes of a file, mapped into memory; one that is not on a mounted file system is copied to an unnamed file first."""
+    def mapped(file) -> np.ndarray:  # without a file handle for each of very many tables
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
+
     if urlparse(uri).scheme in ("", "file"):
-        return np.memmap(unquote(urlparse(uri).path), np.uint8, "r")
+        with open(unquote(urlparse(uri).path), "rb") as file:
+            return mapped(file)
     store, name = pyarrow.fs.FileSystem.from_uri(uri)
     with store.open_input_stream(name) as source, tempfile.TemporaryFile() as copy:
         shutil.copyfileobj(source, copy)
         copy.flush()
-        return np.memmap(copy, np.uint8, "r")
-
-
-def _look_up(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], fields: dict[str, str]) -> dict[str, np.ndarray]:
-    """The fields of each key, 0 where a key is unknown; keys and their shards come in ascending order."""
-    found = {name: np.zeros(len(keys), kind) for name, kind in fields.items()}
-    cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])).tolist() if len(keys) else []
-    for a, b in zip(cuts, [*cuts[1:], len(keys)]):
-        if (uri := files.get(int(shards[a]))) is None:
-            continue
-        data = _mapped(uri)
-        n = len(data) // (8 + sum(np.dtype(k).itemsize for k in fields.values()))
-        known = data[:8 * n].view("<u8")
-        at = np.minimum(np.searchsorted(known, keys[a:b]), n - 1)
-        hit, begin = np.flatnonzero(known[at] == keys[a:b]), 8 * n
-        for name, kind in fields.items():
-            end = begin + n * np.dtype(kind).itemsize
-            found[name][a + hit] = data[begin:end].view(kind)[at[hit]]
-            begin = end
+        return mapped(copy)
+
+
+def _look_up(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], usual: dict[str, int]) -> dict[str, np.ndarray]:
+    """The fields of each key in the table of its shard, 0 where a key is unknown."""
+    found = {name: np.zeros(len(keys), np.int64) for name in usual}
+    order = np.argsort(shards)
+    cuts = heads(shards[order]).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        at = order[a:b]
+        if (uri := files.get(int(shards[at[0]]))) is not None:
+            for name, values in find(_mapped(uri), keys[at], usual).items():
+                found[name][at] = values
     return found
 
 
 def _judged(texts: pa.Array, model: Model) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Each token's number, what is known of the distinct ones, each token's probability, and where texts begin."""
-    distinct, tokens, first, second, pair, context, hashes, ends = token_runs(texts)
-    word = _look_up(distinct, top(distinct, model.shards.bits), model.words, WORD)
-    runs, which = np.unique(pair * len(hashes) + context, return_inverse=True)
-    pair, context = runs // len(hashes), runs % len(hashes)
-
-    def found(keys: np.ndarray, shards: np.ndarray, files: dict[int, str], fields: dict[str, str]) -> dict[str, np.ndarray]:
-        order = np.lexsort((keys, shards))
-        back = np.argsort(order)
-        return {name: values[back] for name, values in _look_up(keys[order], shards[order], files, fields).items()}
-
-    middles, lasts = distinct[first], distinct[second]
-    shards = run_shards(middles, lasts, model.shards)
-    n = found(hashes[:len(first)], shards, model.pairs, {"n": "<f4"})["n"]
-    keys = run_keys(hashes[context], lasts[pair])
-    n_runs = found(keys, shards[pair], model.runs, {"n": "<u1"})["n"].astype("<f4")
-    many = np.flatnonzero(n_runs == 255)
-    n_runs[many] = found(keys[many], shards[pair[many]], model.many, {"n": "<f4"})["n"]
-    begun = found(hashes, context_shards(hashes, np.append(lasts, BOUNDARY), model.shards), model.contexts, CONTEXT)
-
-    less = lambda count, discounts: np.maximum(count - np.append(0, discounts)[np.minimum(count, 3).astype(int)], 0)
-    lower = (less(word["before"], model.lower_discounts) + model.freed / (model.distinct + 1)) / model.predecessors if model.predecessors else np.ones(len(distinct))
+    hashes, tokens, ends, first, middle, last, which, _ = token_runs(texts)
+    word = _look_up(hashes, top(hashes, model.shards.bits), model.words, WORD)
+    begins = heads(middle, last)
+    pair = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(last))))
+    before, after = middle[begins], last[begins]
+    shards = run_shards(hashes[before], hashes[after], model.shards)
+    n = _look_up(pair_keys(hashes[before], hashes[after]), shards, model.pairs, COUNT)["n"]
+    context = pair_keys(hashes[first], hashes[middle])
+    n_runs = _look_up(run_keys(context, hashes[last]), shards[pair], model.runs, COUNT)["n"]
+    begun = _look_up(context, context_shards(context, hashes[middle], model.shards), model.contexts, CONTEXT)
+
+    less = lambda count, discounts: np.maximum(count - np.append(0, discounts)[np.minimum(count, 3)], 0)
+    lower = (less(word["before"], model.lower_discounts) + model.freed / (model.distinct + 1)) / model.predecessors if model.predecessors else np.ones(len(hashes))
 
     def chances(n, discounts, before, lower):
         freed = discounts[0] * before["once"] + discounts[1] * before["twice"] + discounts[2] * before["more"]
         return np.where(before["count"] > 0, (less(n, discounts) + freed * lower) / np.maximum(before["count"], 1), lower)
 
-    after_one = chances(n, model.discounts, {name: values[first] for name, values in word.items()}, lower[second])
-    chance = chances(n_runs, model.run_discounts, {name: values[context] for name, values in begun.items()}, after_one[pair])
+    after_one = chances(n, model.discounts, {name: values[before] for name, values in word.items()}, lower[after])
+    chance = chances(n_runs, model.run_discounts, begun, after_one[pair])
     return tokens, word, chance[which], ends
 
 
@@ -167,7 +160,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     docs = docs.drop(*added)
 
     def run(batches):
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in slices(batches, "text", SCORED_BYTES):
             found = _scores(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found.values())], [*batch.schema.names, *found])
 

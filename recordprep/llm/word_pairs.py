@@ -1,4 +1,4 @@
-"""Counts of runs of up to three words over a corpus, as sorted arrays of hashes on shared storage.
+"""Counts of runs of up to three words over a corpus, as small hash tables on shared storage.
 
 Every text is its words with two boundaries before and one after.  Tasks count the runs of three words of
 their own texts first.  Runs then meet in the shard of their middle word, which therefore has every run around it: it knows how many
@@ -6,15 +6,14 @@ different words precede each pair that begins with this word, and what follows e
 A word so frequent that it would fill a shard by itself has several shards, chosen by the word behind it; what these
 know of the pairs that end with it is added up afterwards.  What shards know of single words goes on to shards of their own.
 
-Files under the folder, each ending in one spare byte:
+Most runs occur once, so what moves between tasks names each word once and then only by its number, and the
+tables keep keys alone where a count is the usual one.  Files under the folder, each ending in one spare byte:
 
-* ``pairs/kind=runs/shard=N``: 64-bit keys of runs in order, then a byte for each count; 255 says that the count is in ``many``;
-* ``pairs/kind=many/shard=N``: keys of runs that occur 255 times or more, then a 32-bit float count for each;
-* ``pairs/kind=run_stats``: how many runs occur once, twice, three and four times;
-* ``pairs/kind=pairs/shard=N``: 64-bit pair keys in order, then as a 32-bit float how many different words precede each;
-* ``pairs/kind=stats``: how many pairs have one, two, three and four of these;
-* ``pairs/kind=contexts/shard=N`` and ``contexts/kind=contexts/shard=N``: pair keys in order, then the fields of ``CONTEXT``, one array each;
-* ``words/kind=words/shard=N``: 64-bit word hashes in order, then the fields of ``WORD``, one array each;
+* ``pairs/kind=runs/shard=N``: how often each run occurs;
+* ``pairs/kind=pairs/shard=N``: how many different words precede each pair;
+* ``pairs/kind=contexts/shard=N`` and ``contexts/kind=tables/shard=N``: the fields of ``CONTEXT`` for each pair;
+* ``words/kind=tables/shard=N``: the fields of ``WORD`` for each word;
+* ``pairs/kind=stats``: how many runs occur once, twice, three and four times, and how many pairs have one to four words before them;
 * ``words/kind=stats``: the sums that ``WORD_STATS`` names.
 """
 
@@ -29,18 +28,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordprep.llm.binary_files import read_binary, write_binary
+from recordprep.llm.hash_tables import pack_arrays, pack_table, top, unpack_arrays
 from recordprep.llm.staging import freed_shuffles, remove
 from recordprep.llm.words import hash_words, mix, slices, split_words
 from recordprep.sinks.storage import path_exists
 
+#: The bits of a word's hash that are kept: enough for hundreds of millions of words, and an eighth less to move.
+KEPT_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 #: Hash of the boundary before and after each text.
-BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
+BOUNDARY = np.uint64(0x9E3779B97F4A7C15) & KEPT_BITS
+#: The fields of each table, with their usual values.  Of each run or pair: its count.
+COUNT = {"n": 1}
 #: Of each pair that begins a run: how often, and how many different words follow it once, twice or more often.
-CONTEXT = {"count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4"}
+CONTEXT = {"count": 1, "once": 1, "twice": 0, "more": 0}
 #: Of each word: how often it occurs, the sum of its pairs' values, how many pairs it begins with a value of one, two or more, and how many different words precede it.
-WORD = {"seen": "<i8", "count": "<i8", "once": "<u4", "twice": "<u4", "more": "<u4", "before": "<u4"}
-#: The fields of a word that the shard of its own runs knows, and the one that those of other words know.
-FOLLOWS, PRECEDED = {k: WORD[k] for k in ("seen", "count", "once", "twice", "more")}, {"before": WORD["before"]}
+WORD = {"seen": 1, "count": 1, "once": 1, "twice": 0, "more": 0, "before": 1}
 #: Over all words: how many have one, two, three, four, and three or more predecessors, all predecessors, tokens, and words.
 WORD_STATS = ("before_1", "before_2", "before_3", "before_4", "before_many", "before_all", "tokens", "words")
 #: Bytes of text for each shard, about; texts that are counted at once.
@@ -55,10 +57,6 @@ class Shards(NamedTuple):
     first: np.ndarray
 
 
-def top(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
-
-
 def _frequent(words: np.ndarray, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
     """Which words are frequent ones, and their numbers."""
     if not len(shards.frequent):
@@ -85,6 +83,11 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(3) + mix(second))
 
 
+def run_keys(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of runs; ``context`` is the key of a run's first two words."""
+    return mix(context * np.uint64(5) + mix(last))
+
+
 def choose_shards(texts: DataFrame) -> Shards:
     """Enough shards for the column ``text``, with further ones for each word that would fill one by itself.
 
@@ -93,180 +96,187 @@ def choose_shards(texts: DataFrame) -> Shards:
     size, bits = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, 0
     while SHARD_BYTES << bits < size:
         bits += 1
+    none = Shards(bits, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    if not bits:
+        return none
 
     def often(batches):
         for batch in slices(batches, "text", BATCH_BYTES):
-            distinct, tokens, _, _ = token_pairs(batch.column("text"))
-            n = np.bincount(tokens, minlength=len(distinct))
-            kept = n << bits >= len(tokens)  # a word this frequent in all texts is so in some slice
-            yield pa.RecordBatch.from_arrays([pa.array([*distinct[kept].astype(np.int64), None]), pa.array([*n[kept], len(tokens)])], ["word", "n"])
+            words = split_words(batch.column("text"))[0].dictionary_encode()
+            n, total = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary)), len(words) + batch.num_rows
+            kept = np.flatnonzero(n << bits >= total)  # a word this frequent in all texts is so in some slice
+            hashes = np.append(hash_words(words.dictionary.take(pa.array(kept))) & KEPT_BITS, BOUNDARY)
+            yield pa.RecordBatch.from_arrays([pa.array([*hashes.view(np.int64), None], pa.int64()), pa.array([*n[kept], batch.num_rows, total], pa.int64())], ["word", "n"])
 
     found = texts.select("text").mapInArrow(often, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    total = F.broadcast(found.where("word is null").select(F.col("n").alias("total")))
-    found = found.where("word is not null").join(total, F.col("n") * F.lit(1 << bits) >= F.col("total")).toPandas() if bits else None
-    if found is None or not len(found):
-        return Shards(bits, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    words = found["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    extra = np.ceil(np.log2(found["n"] / found["total"])).to_numpy(int)[order] + bits + 1
-    return Shards(bits, words[order], extra, (1 << bits) + np.cumsum(1 << extra) - (1 << extra))
-
+    # the row without a word counts all tokens; no more than 2 ** bits words can have so large a part of them
+    rows = found.orderBy(F.desc("n"), F.col("word").asc_nulls_first()).limit((1 << bits) + 1).collect()
+    total = next(r.n for r in rows if r.word is None)
+    frequent = sorted((r.word % (1 << 64), r.n) for r in rows if r.word is not None and r.n << bits >= total)
+    if not frequent:
+        return none
+    extra = np.ceil(np.log2([n / total for _, n in frequent])).astype(int) + bits + 1
+    return Shards(bits, np.array([word for word, _ in frequent], np.uint64), extra, (1 << bits) + np.cumsum(1 << extra) - (1 << extra))
+
+
+class Runs(NamedTuple):
+    """The tokens of some texts and their distinct runs, ordered by middle, last and first word; words are numbers in ``hashes``."""
+    hashes: np.ndarray
+    tokens: np.ndarray
+    ends: np.ndarray  # where texts begin among the tokens, one more entry than texts
+    first: np.ndarray
+    middle: np.ndarray
+    last: np.ndarray
+    which: np.ndarray  # the run that ends with each token
+    n: np.ndarray
 
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, each token's number among them, that of the token before it, and where texts begin.
 
-    The last token of each text is its boundary.
-    """
+def token_runs(texts: pa.Array) -> Runs:
+    """Cut texts into tokens, frequent words having low numbers; the last token of each text is its boundary."""
     words, ends = split_words(texts)
-    distinct, tokens = np.unique(np.append(hash_words(words), BOUNDARY), return_inverse=True)
+    hashes, tokens = np.unique(np.append(hash_words(words) & KEPT_BITS, BOUNDARY), return_inverse=True)
+    order = np.argsort(-np.bincount(tokens), kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    hashes, tokens = hashes[order], number[tokens]
     boundary, tokens = tokens[-1], np.insert(tokens[:-1], ends[1:], tokens[-1])
     ends = ends + np.arange(len(ends))
-    before = np.append(boundary, tokens[:-1])[:len(tokens)]
-    before[ends[:-1]] = boundary
-    return distinct, tokens, before, ends
 
+    def before(values):
+        values = np.append(boundary, values[:-1])[:len(values)]
+        values[ends[:-1]] = boundary
+        return values
 
-def run_keys(context: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Keys of runs; ``context`` is the key of a run's first two words."""
-    return mix(context * np.uint64(5) + mix(last))
+    middle, size, pairs = before(tokens), len(hashes), None
+    keys, first = middle * size + tokens, before(middle)
+    del words, middle
+    if size ** 3 >= 1 << 63:  # only in a very long text
+        pairs, keys = np.unique(keys, return_inverse=True)
+    runs, which, n = np.unique(keys * size + first, return_inverse=True, return_counts=True)
+    pair = runs // size if pairs is None else pairs[runs // size]
+    return Runs(hashes, tokens, ends, *(x.astype(np.int32) for x in (runs % size, pair // size, pair % size, which, n)))
+
+
+def heads(*sorted_by: np.ndarray) -> np.ndarray:
+    """Where runs of equal entries begin."""
+    return np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in sorted_by], axis=0))[:len(sorted_by[0])])
 
 
-def token_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Hashes of the distinct tokens, each token's number among them, both numbers of each distinct pair, each token's pair
-    and the one before it, the hashes of pairs, and where texts begin.  The pair before a text is two boundaries, which come last."""
-    distinct, tokens, before, ends = token_pairs(texts)
-    pairs, pair = np.unique(before * len(distinct) + tokens, return_inverse=True)
-    first, second = pairs // len(distinct), pairs % len(distinct)
-    context = np.append(len(pairs), pair[:-1])[:len(pair)]
-    context[ends[:-1]] = len(pairs)
-    hashes = pair_keys(np.append(distinct[first], BOUNDARY), np.append(distinct[second], BOUNDARY))
-    return distinct, tokens, first, second, pair, context, hashes, ends
+def _parts(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with its entries, in their order."""
+    order = np.argsort(shard, kind="stable")
+    cuts = heads(shard[order]).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        yield int(shard[order[a]]), order[a:b]
+
+
+def _message(shard: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pack_arrays(arrays)], pa.binary())], ["shard", "data"])
+
+
+_MESSAGES = "shard int, data binary"
 
 
 def _count(shards: Shards):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
-            distinct, _, first, second, pair, context, hashes, _ = token_runs(batch.column("text"))
-            runs, n = np.unique(pair * len(hashes) + context, return_counts=True)
-            pair, context = runs // len(hashes), hashes[runs % len(hashes)]
-            shard = run_shards(distinct[first], distinct[second], shards)[pair]
-            order = np.argsort(shard, kind="stable")
-            cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0)) if len(order) else []
-            for a, b in zip(cuts, [*cuts[1:], len(order)]):
-                at = order[a:b]  # runs that end in one pair stand together, so it is written once
-                heads = np.flatnonzero(np.append(True, pair[at][1:] != pair[at][:-1]))
-                arrays = distinct[first[pair[at][heads]]], distinct[second[pair[at][heads]]], np.diff(np.append(heads, b - a)).astype("<u4"), context[at], n[at].astype("<u4")
-                yield pa.RecordBatch.from_arrays([pa.array([shard[at[0]]], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays)], ["shard", "first", "second", "repeats", "context", "n"])
+            hashes, _, _, first, middle, last, _, n = token_runs(batch.column("text"))
+            number = np.zeros(len(hashes), np.int64)
+            for shard, at in _parts(run_shards(hashes[middle], hashes[last], shards)):
+                pairs = heads(middle[at], last[at])  # runs that end in one pair stand together, so it is written once
+                ends = middle[at[pairs]], last[at[pairs]]
+                words = np.unique(np.concatenate([*ends, first[at]]))
+                number[words] = np.arange(len(words))
+                yield _message(shard, [hashes[words], number[ends[0]], number[ends[1]], np.diff(np.append(pairs, len(at))), number[first[at]], n[at]])
     return run
 
 
-def _sums(hashes: np.ndarray, fields: dict[str, np.ndarray], layout: dict[str, str] = WORD) -> bytes:
-    """Statistics summed by hash and laid out as ``layout`` says, with their number in front."""
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    arrays = [np.add.reduceat(fields[name][order].astype(np.int64), heads).astype(kind) if name in fields else np.zeros(len(heads), kind) for name, kind in layout.items()]
-    return b"".join([np.int64(len(heads)).tobytes(), hashes[heads].tobytes(), *(a.tobytes() for a in arrays)])
-
-
 def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the order of all, and where each distinct one begins in it."""
     order = np.argsort(keys)
-    keys = keys[order]
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[heads], order, heads
+    begins = heads(keys[order])
+    return keys[order[begins]], order, begins
+
+
+def _sums(hashes: np.ndarray, fields: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct hashes in order, and each field summed by them."""
+    hashes, order, begins = _sorted(hashes)
+    return [hashes, *(np.add.reduceat(x[order].astype(np.int64), begins) for x in fields)]
 
 
-def _few(n: np.ndarray) -> bytes:
+def _few(n: np.ndarray) -> np.ndarray:
     """How many values are one, two, three and four."""
-    return np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<i8").tobytes()
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5]
 
 
 def _merge(shards: Shards):
     def run(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        repeats, shard = joined("repeats", "<u4"), table.column("shard")[0].as_py()
-        first, second, context = np.repeat(joined("first", "<u8"), repeats), np.repeat(joined("second", "<u8"), repeats), joined("context", "<u8")
-        keys, order, heads = _sorted(run_keys(context, second))
-        n = np.add.reduceat(joined("n", "<u4")[order].astype(np.int64), heads)
-        first, second, context = (x[order[heads]] for x in (first, second, context))
-        many = n >= 255
-        rows = [("runs", shard, keys.tobytes() + np.minimum(n, 255).astype("<u1").tobytes()), ("run_stats", shard, _few(n))]
-        if many.any():
-            rows.append(("many", shard, keys[many].tobytes() + n[many].astype("<f4").tobytes()))
-        often, _ = _frequent(first, shards)
+        runs = []
+        for data in table.column("data"):
+            words, middle, last, repeats, first, n = unpack_arrays(data.as_buffer())
+            words = words.view(np.uint64)
+            middle, last = np.repeat(words[middle], repeats), np.repeat(words[last], repeats)
+            runs.append((pair_keys(words[first], middle), middle, last, n))
+        context, middle, last, n = map(np.concatenate, zip(*runs))
+        del runs
+        keys, order, begins = _sorted(run_keys(context, last))
+        n = np.add.reduceat(n[order], begins)
+        context, middle, last = (x[order[begins]] for x in (context, middle, last))
+        rows, run_stats = [("runs", pack_table(keys, [n], COUNT))], _few(n)
+        often, _ = _frequent(middle, shards)
         for kind, own in (("contexts", ~often), ("begun", often)):
             if own.any():
-                sums = _sums(context[own], {"count": n[own], "once": n[own] == 1, "twice": n[own] == 2, "more": n[own] > 2}, CONTEXT)
-                rows.append((kind, shard, sums[8:] if kind == "contexts" else sums))
+                sums = _sums(context[own], [n[own], n[own] == 1, n[own] == 2, n[own] > 2])
+                rows.append((kind, pack_table(sums[0], sums[1:], CONTEXT) if kind == "contexts" else pack_arrays(sums)))
 
-        keys, order, heads = _sorted(pair_keys(first, second))
-        seen, first, second = np.add.reduceat(n[order], heads), first[order[heads]], second[order[heads]]
+        keys, order, begins = _sorted(pair_keys(middle, last))
+        seen, middle, last = np.add.reduceat(n[order], begins), middle[order[begins]], last[order[begins]]
         # nothing but boundaries precedes the begin of a text, so its pairs keep their counts
-        n = np.where(first == BOUNDARY, seen, np.diff(np.append(heads, len(order))))
-        rows += [("pairs", shard, keys.tobytes() + n.astype("<f4").tobytes()), ("stats", shard, _few(n)),
-                 ("follows", shard, _sums(first, {"seen": seen, "count": n, "once": n == 1, "twice": n == 2, "more": n > 2}, FOLLOWS)),
-                 ("preceded", shard, _sums(second, {"before": np.ones(len(second), np.int64)}, PRECEDED))]
-        return pa.table(dict(zip(("kind", "shard", "data"), map(list, zip(*rows)))), _FILES)
+        n = np.where(middle == BOUNDARY, seen, np.diff(np.append(begins, len(order))))
+        none = np.zeros(len(n), np.int64)
+        follows = [np.append(x, none) for x in (seen, n, n == 1, n == 2, n > 2)]
+        rows += [("pairs", pack_table(keys, [n], COUNT)), ("stats", np.append(run_stats, _few(n)).astype("<i8").tobytes()),
+                 ("sums", pack_arrays(_sums(np.append(middle, last), [*follows, np.append(none, none + 1)])))]
+        return _files(table, rows)
     return run
 
 
-_FILES = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("data", pa.binary())])
+def _files(table: pa.Table, rows: list[tuple[str, bytes]]) -> pa.Table:
+    kinds, data = zip(*rows)
+    return pa.table({"kind": kinds, "shard": [table.column("shard")[0].as_py()] * len(rows), "data": data}, pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("data", pa.binary())]))
 
 
-def _unpack(data: memoryview, layout: dict[str, str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    n, at = int(np.frombuffer(data[:8], "<i8")[0]), 8 + 8 * int(np.frombuffer(data[:8], "<i8")[0])
-    hashes, fields = np.frombuffer(data[8:at], "<u8"), {}
-    for name, kind in layout.items():
-        fields[name] = np.frombuffer(data[at:at + n * int(kind[-1])], kind).astype(np.int64)
-        at += n * int(kind[-1])
-    return hashes, fields
-
-
-def _partial(spark, path: str, part: dict[str, str], whole: dict[str, str], bits: int) -> DataFrame:
-    """The sums of all files under ``path`` as rows, with the fields of ``whole`` and a target shard by hash."""
-    def run(batches):
+def _add_up(spark, source: str, path: str, layout: dict[str, int], bits: int) -> None:
+    """Add up the sums of all files under ``source`` into tables by hash under ``path``."""
+    def scatter(batches):
         for batch in batches:
             for content in batch.column("content"):
-                data = memoryview(content.as_buffer())
-                while len(data):
-                    size = 8 + int(np.frombuffer(data[:8], "<i8")[0]) * (8 + sum(int(k[-1]) for k in part.values()))
-                    hashes, fields = _unpack(data[:size], part)
-                    yield pa.RecordBatch.from_arrays([pa.array(top(hashes, bits).astype(np.int32)), pa.array(hashes.view(np.int64)),
-                                                      *(pa.array(fields.get(name, np.zeros(len(hashes), np.int64))) for name in whole)], ["shard", "hash", *whole])
-                    data = data[size + 1:]
-
-    return read_binary(spark, path).select("content").mapInArrow(run, ", ".join(["shard int, hash long", *(f"{name} long" for name in whole)]))
-
-
-def _total(table: pa.Table, layout: dict[str, str]) -> bytes:
-    return _sums(table.column("hash").to_numpy().view(np.uint64), {name: table.column(name).to_numpy() for name in layout}, layout)
-
-
-def _gather_contexts(table: pa.Table) -> pa.Table:
-    return pa.table({"kind": ["contexts"], "shard": [table.column("shard")[0].as_py()], "data": [_total(table, CONTEXT)[8:]]}, _FILES)
+                arrays = unpack_arrays(content.as_buffer()[:-1])
+                for shard, at in _parts(top(arrays[0].view(np.uint64), bits)):
+                    yield _message(shard, [x[at] for x in arrays])
 
+    def gather(table: pa.Table) -> pa.Table:
+        hashes, *fields = map(np.concatenate, zip(*(unpack_arrays(x.as_buffer()) for x in table.column("data"))))
+        hashes, *fields = _sums(hashes.view(np.uint64), fields)
+        rows = [("tables", pack_table(hashes, fields, layout))]
+        if "before" in layout:
+            before, seen = fields[-1], fields[0]
+            stats = [*_few(before), (before > 2).sum(), before.sum(), seen.sum(), (seen > 0).sum()]
+            rows.append(("stats", np.array(stats, "<i8").tobytes()))
+        return _files(table, rows)
 
-def _gather(table: pa.Table) -> pa.Table:
-    summed = _total(table, WORD)
-    fields = _unpack(memoryview(summed), WORD)[1]
-    before, count = fields["before"], fields["seen"]
-    stats = [*((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum(), before.sum(), count.sum(), (count > 0).sum()]
-    shard = table.column("shard")[0].as_py()
-    return pa.table({"kind": ["words", "stats"], "shard": [shard, shard], "data": [summed[8:], np.array(stats, "<i8").tobytes()]}, _FILES)
+    sums = read_binary(spark, source).select("content").mapInArrow(scatter, _MESSAGES)
+    write_binary(sums.groupBy("shard").applyInArrow(gather, "kind string, shard int, data binary"), "data", path, "\n", ["kind", "shard"])
+    remove([source], spark)
 
 
 def count_pairs(texts: DataFrame, path: str) -> Shards:
     """Count the column ``text`` into files under ``path``; returns the shards in which they are."""
-    spark, files, shards = texts.sparkSession, "kind string, shard int, data binary", choose_shards(texts)
-    counted = texts.select("text").mapInArrow(_count(shards), "shard int, first binary, second binary, repeats binary, context binary, n binary")
+    spark, shards = texts.sparkSession, choose_shards(texts)
+    counted = texts.select("text").mapInArrow(_count(shards), _MESSAGES)
     with freed_shuffles(spark):
-        write_binary(counted.groupBy("shard").applyInArrow(_merge(shards), files), "data", f"{path}/pairs", "\n", ["kind", "shard"])
-        part = lambda kind, layout, whole: _partial(spark, f"{path}/pairs/kind={kind}", layout, whole, shards.bits)
-        if path_exists(spark, f"{path}/pairs/kind=follows"):  # there were texts
-            words = part("follows", FOLLOWS, WORD).unionByName(part("preceded", PRECEDED, WORD))
-            write_binary(words.groupBy("shard").applyInArrow(_gather, files), "data", f"{path}/words", "\n", ["kind", "shard"])
-        if path_exists(spark, f"{path}/pairs/kind=begun"):
-            write_binary(part("begun", CONTEXT, CONTEXT).groupBy("shard").applyInArrow(_gather_contexts, files), "data", f"{path}/contexts", "\n", ["kind", "shard"])
-    remove([f"{path}/pairs/kind={kind}" for kind in ("follows", "preceded", "begun")], spark)
+        write_binary(counted.groupBy("shard").applyInArrow(_merge(shards), "kind string, shard int, data binary"), "data", f"{path}/pairs", "\n", ["kind", "shard"])
+        for kind, folder, layout in (("sums", "words", WORD), ("begun", "contexts", CONTEXT)):
+            if path_exists(spark, f"{path}/pairs/kind={kind}"):
+                _add_up(spark, f"{path}/pairs/kind={kind}", f"{path}/{folder}", layout, shards.bits)
     return shards

@@ -65,3 +65,12 @@ def test_scores_are_those_of_a_plain_model(spark, tmp_dir, monkeypatch, shard_by
     plain = plain_model(texts)
     for r in found:
         assert r.score == pytest.approx(plain(r.text), rel=1e-5), r.text
+
+
+def test_counts_take_few_bytes_for_each_run(spark, tmp_dir):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(400)) for _ in range(200)]
+    runs = {tuple(t[i:i + 3]) for t in map(str.split, texts) for i in range(len(t) - 2)}
+    train(spark.createDataFrame([(t,) for t in texts], "text string"), os.path.join(tmp_dir, "lm"))
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(tmp_dir) for f in files)
+    assert size < 20 * len(runs)
