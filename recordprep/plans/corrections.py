correct_misread_birthdates: cleanse the lines once for load and correction

Symptom: correct_misread_birthdates cleansed all delivered lines twice, once for the load and once for the correction, and then read every birthdate text four more times.
Evidence: over 3.3 million lines, two stages each scanned all lines and shuffled 185 MB for the same rows, and four scans of the stored copy tested each text for a second reading.
Fix: store the cleansed rows once, by route and by whether the date is in doubt, with both readings of the date; the load takes these rows, and each step of the correction reads only its part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2491 -> 1598 s, shuffle 5.26 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.78 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 12292 -> 6656 s, shuffle 31.56 -> 20.40 GB, spill 0.00 -> 0.00 GB, read 45.25 -> 28.57 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 2498 -> 1341 s, shuffle 5.26 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.78 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -89,15 +89,23 @@ def corrected_file_load(spark: SparkSession, data_dir: str, wh: Warehouse | None
     return read_targets(spark, wh, routes, schema + [ORIGIN], keep=[ORIGIN[0]]).select(F.col(ORIGIN[0]).alias("file_id"), *LOADED)
 
 
+def with_both_readings(rows: DataFrame) -> DataFrame:
+    """``rows`` with the month-first and day-first date of their ``birthdate`` text (``_m``, ``_d``) and whether it is ``in_doubt``: both are real, different dates."""
+    month_first, day_first = year_last_readings("birthdate")
+    rows = rows.withColumns({"_m": month_first, "_d": day_first})
+    return rows.withColumn("in_doubt", F.coalesce(F.col("_m") != F.col("_d"), F.lit(False)))
+
+
 def day_first_where_shown(rows: DataFrame) -> DataFrame:
     """``rows`` (``customer``, ``birthdate`` text, ``birthday``) with dates read day first where the customer's other rows show it.
 
-    A date is in doubt if both readings are real, different dates; only such rows are moved.  Rows without doubt are evidence, counted per
-    customer and day before they meet the others, so a customer with very many rows moves few.
+    Only rows whose date is in doubt are moved.  Rows without doubt are evidence, counted per customer and day before they meet the others,
+    so a customer with very many rows moves few.  The rows are read several times: if they are stored ``with_both_readings``, texts aren't read again.
     """
-    month_first, day_first = year_last_readings("birthdate")
-    rows = rows.withColumns({"_m": month_first, "_d": day_first, "_name": F.lower("customer")})
-    doubt = F.coalesce(F.col("_m") != F.col("_d"), F.lit(False))
+    if "in_doubt" not in rows.columns:
+        rows = with_both_readings(rows)
+    rows = rows.withColumn("_name", F.lower("customer"))
+    doubt = F.col("in_doubt")
     evidence = rows.where(~doubt & F.col("birthday").isNotNull()).groupBy("_name", "birthday").agg(F.count(F.lit(1)).alias("n"))
     shown = rows.where(doubt).select("_name", "_m", "_d").distinct()
     for day in ("_m", "_d"):
@@ -106,20 +114,25 @@ def day_first_where_shown(rows: DataFrame) -> DataFrame:
     shown = shown.where(F.coalesce("n_d", F.lit(0)) > F.coalesce("n_m", F.lit(0))).select("_name", "_m", "_d", F.lit(True).alias("_swap"))
     read_again = (rows.where(doubt).join(shown, ["_name", "_m", "_d"], "left")
                   .withColumn("birthday", F.when(F.col("_swap"), F.col("_d")).otherwise(F.col("birthday"))).drop("_swap"))
-    return rows.where(~doubt).unionByName(read_again).drop("_m", "_d", "_name")
+    return rows.where(~doubt).unionByName(read_again).drop("_m", "_d", "_name", "in_doubt")
 
 
 def correct_misread_birthdates(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Load all delivered lines, then put corrected rows in the place of those whose birthday was read the wrong way round."""
+    """Load all delivered lines, then put corrected rows in the place of those whose birthday was read the wrong way round.
+
+    The lines are cleansed once, for the load and the correction.
+    """
     wh, run_ts = new_warehouse(spark, "misread"), run_ts or now_ts()
-    first = load_into(spark, data_dir, wh, run_ts=run_ts)
     routes, schema = read_routes(spark, data_dir, wh), output_schema(read_table(spark, data_dir, "output_columns"))
     sources = [s for s, _ in routes]
-    path = wh.staging_path("cleansed")  # written once, as the rows are read several times
-    cleansed_registrations(complete(spark, data_dir), sources, raw=["birthdate"], complete=True).write.parquet(path)
-    rows = day_first_where_shown(spark.read.parquet(path))
+    path = wh.staging_path("cleansed")
+    rows = with_both_readings(cleansed_registrations(complete(spark, data_dir), sources, raw=["birthdate"], complete=True).drop("platform"))
+    rows.write.partitionBy("route", "in_doubt").parquet(path)  # so that each later step reads its own part only
+    cleansed = spark.read.schema(rows.schema).parquet(path)
+    first = load_into(spark, data_dir, wh, run_ts=run_ts, cleansed=cleansed.drop("_m", "_d", "in_doubt"))
+    corrected = day_first_where_shown(cleansed).where(F.col("route").isin(*sources))
     # the rows keep the time of the load that brought them
-    load_rows(spark, data_dir, wh, add_load_time(rows.where(F.col("route").isin(*sources)), run_ts), f"correction-{new_run_id(run_ts)}", run_ts, routes,
+    load_rows(spark, data_dir, wh, add_load_time(corrected, run_ts), f"correction-{new_run_id(run_ts)}", run_ts, routes,
               replaces=load_ids(spark, first.run_id))
     return read_targets(spark, wh, routes, schema)
 

@@ -90,11 +90,12 @@ def reports_frame(spark: SparkSession, total: int, by_route: dict[str, int],
 def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple[str, str | None]],
                        schema: list[tuple[str, str]], wh: Warehouse, run_id: str, run_ts: datetime,
                        lenient: bool = False, files: DataFrame | None = None,
-                       report_dir: str | None = None) -> LoadOutcome:
+                       report_dir: str | None = None, cleansed: DataFrame | None = None) -> LoadOutcome:
     """One batch run over ``lines``; raises :class:`LoadFailed` on an unreadable date.
 
     A run that failed or was killed can be tried again, under its id or a new one:
-    its rows count only once it has succeeded.
+    its rows count only once it has succeeded.  A caller that has stored the cleansed rows of ``lines``,
+    with their ``birthdate`` text, gives them as ``cleansed``; they are not made again.
     """
     sources = [s for s, _ in routes]
     retried = wh.begin_run(spark, run_id, run_ts)
@@ -104,8 +105,11 @@ def load_registrations(spark: SparkSession, lines: DataFrame, routes: list[tuple
             wh.clear_loads(spark, routes, schema, load_ids(spark, run_id))
             set_aside(wh, spark.createDataFrame([], SET_ASIDE), run_id)
         recs = complete_records(lines)
-        rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"] if lenient else None, complete=True), run_ts)
-        staged = _stage(rows, staging, ["route"])
+        if cleansed is None:
+            rows = add_load_time(cleansed_registrations(recs, sources, raw=["birthdate"] if lenient else None, complete=True), run_ts)
+            staged = _stage(rows, staging, ["route"])
+        else:
+            staged = add_load_time(cleansed, run_ts)
         aggs = [F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("birthday").isNull()).alias("bad"),
                 F.count_if(F.col("birthday").isNull() & F.col("route").isin(*sources)).alias("bad_stored")]
@@ -306,11 +310,11 @@ def loadable_rows(lines: DataFrame, sources: list[str], run_ts: datetime) -> Dat
 
 
 def load_into(spark: SparkSession, data_dir: str, wh: Warehouse, run_id: str | None = None,
-              run_ts: datetime | None = None, lenient: bool = True) -> LoadOutcome:
-    """Run the batch load over all delivered lines into an existing warehouse."""
+              run_ts: datetime | None = None, lenient: bool = True, cleansed: DataFrame | None = None) -> LoadOutcome:
+    """Run the batch load over all delivered lines, or their stored ``cleansed`` rows, into an existing warehouse."""
     run_ts = run_ts or now_ts()
     run_id = run_id or new_run_id(run_ts)
     schema = output_schema(read_table(spark, data_dir, "output_columns"))
     files = read_table(spark, data_dir, "signup_files") if lenient else None
     return load_registrations(spark, read_lines(spark, data_dir), read_routes(spark, data_dir, wh), schema,
-                              wh, run_id, run_ts, lenient=lenient, files=files)
+                              wh, run_id, run_ts, lenient=lenient, files=files, cleansed=cleansed)

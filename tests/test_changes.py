@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordprep.operators.routing import branch_counts, count_reports
-from recordprep.plans import loads, people, quarantine
+from recordprep.plans import corrections, loads, people, quarantine
 from recordprep.plans.common import routes as read_routes
-from recordprep.plans.corrections import completed_records, corrected_file_load, day_first_where_shown
+from recordprep.plans.corrections import completed_records, correct_misread_birthdates, corrected_file_load, day_first_where_shown, with_both_readings
 from recordprep.plans.erasure import erase, erasure_log, finish_erasures, run_outcomes, undo_run
 from recordprep.plans.loads import load_into, load_registrations
 from recordprep.plans.onboarding import onboard_source
@@ -252,6 +252,34 @@ def test_day_comes_first_only_where_other_rows_show_it(spark):
     assert sorted(map(str, [(r.customer, r.birthdate, r.birthday) for r in found])) == sorted(map(str, want))
 
 
+def test_texts_of_stored_readings_are_not_read_again(spark, tmp_dir):
+    rows = [("Ann", "03.04.1990", D(1990, 3, 4)), ("ANN", "1990-04-03", D(1990, 4, 3)), ("Ann", "03.04.1990", D(1990, 3, 4)), (None, "03.04.1990", D(1990, 3, 4)),
+            (None, "1990-04-03", D(1990, 4, 3)), ("Bo", None, None), ("", "", None), ("Cy", "30.04.1990", D(1990, 4, 30)), ("Di", "03.04.1990", D(1990, 3, 4))]
+    rows = spark.createDataFrame(rows, "customer string, birthdate string, birthday date")
+    read = with_both_readings(rows)
+    read.write.partitionBy("in_doubt").parquet(f"{tmp_dir}/rows")
+    stored = day_first_where_shown(spark.read.schema(read.schema).parquet(f"{tmp_dir}/rows"))
+    found = sorted(map(str, stored.select(rows.columns).collect()))
+    assert found == sorted(map(str, day_first_where_shown(rows).collect())) and sum("1990, 4, 3)" in r for r in found) == 4
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "RLIKE" not in plan and scans and all("in_doubt" in line.partition("PartitionFilters: [")[2].partition("]")[0] for line in scans)
+
+
+def test_correction_cleanses_the_lines_once(spark, tmp_dir, monkeypatch):
+    data_folder(spark, tmp_dir)
+    more = ["Fay;;Go;1977-05-04;US;f;mail", "Fay;;Go;1977-05-04;US;f;mail", "Di;;Ox;04.05.1977;;f;facebook", "Di;;Ox;04.05.1977;US;;facebook", "Di;;Ox;04.05.1977;US;;facebook"]
+    lines_frame(spark, more, file_id=5).write.mode("append").parquet(f"{tmp_dir}/reg_lines.parquet")
+    spark.createDataFrame([(1, "a")], "file_id bigint, file_name string").write.parquet(f"{tmp_dir}/signup_files.parquet")
+    calls = []
+    for module in (corrections, loads):
+        monkeypatch.setattr(module, "cleansed_registrations", lambda *a, f=module.cleansed_registrations, **b: calls.append(a) or f(*a, **b))
+    found = sorted((r.customer, r.birthday, r.route) for r in correct_misread_birthdates(spark, tmp_dir, RUN_TS).collect())
+    assert found == [("Ann Lee", D(1990, 1, 2), "facebook"), ("Bo Kim", D(1980, 3, 2), "pinterest"), ("Di Ox", D(1977, 4, 5), "facebook"),
+                     ("Ed Fu", D(1960, 6, 6), "facebook"), ("Fay Go", D(1977, 5, 4), "pinterest")]
+    assert len(calls) == 1
+
+
 def test_missing_fields_come_from_people_who_agree(spark):
     lines = ["Ann;;Lee;1990-01-02;US;f;facebook", "Ann;;Lee;1990-01-02;us;f;mail", "Ann;;Lee;02.01.1990;U.S.;f;mail", "ann;;LEE;1990-01-02;;f;pinterest", "ann;;LEE;1990-01-02;;f;pinterest",
              "Bo;;Kim;1980-03-02;UK;m;facebook", "Bo;;Kim;1980-03-02;FR;m;facebook", "Bo;;Kim;1980-03-02;;m;facebook", ";;Kim;1980-03-02;UK;m;facebook", "Bo;;;x;UK;m;facebook", "Ann;;;;US;f;facebook"]
