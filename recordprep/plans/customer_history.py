customer_history: read deliveries and birthdates once, leave stored moments in place

Symptom: each daily update of customer_history scanned all delivered lines and shuffled the stored moments of all people, although it concerns few of them.
Evidence: over 3.3 million lines, three updates of a few hundred moments shuffled 138 MB each; in the first build a filter pushed down to the scan split each line and read its birthdate again, 83 seconds of task time in one stage.
Fix: prepare the last days' moments in one pass, read an update's moments from their own folder so that Spark knows their size and picks the join, and leave out unreadable birthdates after the grouping.
Effect: at 1 GB of input CPU 2494 -> 1352 s, shuffle 8.10 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.65 GB, longest task 118 -> 47 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 11548 -> 5659 s, shuffle 49.29 -> 22.75 GB, spill 0.00 -> 0.00 GB, read 37.03 -> 28.50 GB, longest task 127 -> 57 s, peak JVM execution memory of a task 597 -> 597 MB; with hot keys, at 1 GB of input CPU 2325 -> 1290 s, shuffle 8.10 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.65 GB, longest task 107 -> 46 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -8,8 +8,6 @@ it is.  An update counts from the moment when it is noted as done; one that stop
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +25,20 @@ MOMENTS = "name_key string, birthday date, at timestamp_ntz, last struct<file_id
 STRETCHES = "name_key string, birthday date, nationality string, sex string, route string, valid_from timestamp_ntz, valid_until timestamp_ntz, version int"
 
 
-def moments_of(delivered: DataFrame, files: DataFrame, sources: list[str]) -> DataFrame:
+def moments_of(delivered: DataFrame, files: DataFrame, sources: list[str], per: list[str] | None = None) -> DataFrame:
     """What a person's details are at each export time of ``files``: those of the record with the largest file id, then line number.
 
-    Lines of unknown files, incomplete records and those without a readable birthdate don't count.
+    Lines of unknown files, incomplete records and those without a readable birthdate don't count.  Deliveries that differ in the columns
+    ``per`` have moments of their own.  Unreadable birthdates are left out last: a filter on the lines would read each text once more.
     """
+    per = per or []
     exported = files.where("exported_at is not null").select("file_id", F.col("exported_at").alias("at")).distinct()
-    rows = complete_records(delivered).select(
-        "file_id", "line_no", F.lower(customer_name()).alias("name_key"), normalize_date("birthdate").alias("birthday"),
+    rows = complete_records(delivered, keep=["file_id", "line_no", *per]).select(
+        *per, "file_id", "line_no", F.lower(customer_name()).alias("name_key"), normalize_date("birthdate").alias("birthday"),
         strip_symbols("nationality").alias("nationality"), strip_symbols("sex").alias("sex"), route_of(route_key("platform"), sources).alias("route"))
-    return (rows.where("birthday is not null").join(exported, "file_id")
-            .groupBy(*PERSON, "at").agg(F.max(F.struct("file_id", "line_no", *DETAILS)).alias("last")))
+    return (rows.join(exported, "file_id")
+            .groupBy(*per, *PERSON, "at").agg(F.max(F.when(F.col("birthday").isNotNull(), F.struct("file_id", "line_no", *DETAILS))).alias("last"))
+            .where("last is not null"))
 
 
 def stretches_of(moments: DataFrame) -> DataFrame:
@@ -59,13 +60,16 @@ def last_version(spark: SparkSession, path: str) -> int:
 
 
 def update_history(spark: SparkSession, path: str, moments: DataFrame) -> None:
-    """Bring new ``moments`` into the history at ``path``, whatever time they are of."""
+    """Bring new ``moments`` into the history at ``path``, whatever time they are of.
+
+    The new moments are read from their own folder, so Spark knows their size: where they are few, the stored ones of all people stay in place.
+    """
     version = last_version(spark, path) + 1
     moments.write.mode("overwrite").parquet(f"{path}/moments/version={version}")
-    stored = spark.read.schema(MOMENTS).parquet(f"{path}/moments")
-    theirs = stored.where(F.col("version") == version)
+    theirs = spark.read.schema(moments.schema).parquet(f"{path}/moments/version={version}")
     if version > 1:
-        theirs = stored.where(F.col("version") <= version).join(theirs.select(*PERSON).distinct(), PERSON, "left_semi")
+        stored = spark.read.schema(MOMENTS).parquet(f"{path}/moments").where(F.col("version") <= version)
+        theirs = stored.join(theirs.select(*PERSON).distinct(), PERSON, "left_semi")
     stretches_of(theirs).write.mode("overwrite").parquet(f"{path}/stretches/version={version}")
     spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{path}/done")
 
@@ -85,7 +89,10 @@ def customer_history(spark: SparkSession, data_dir: str, daily: int = 3) -> Data
     days = sorted(r["day"] for r in arrived.orderBy(F.desc("day")).limit(daily).collect())
     earlier = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.lit(days[0]).cast("timestamp_ntz")) if days else F.lit(True)
     update_history(spark, path, moments_of(delivered.where(earlier), files, sources))
+    if days:
+        latest = moments_of(delivered.where(~earlier).withColumn("day", F.to_date("arrived_at")), files, sources, per=["day"])
+        latest.write.partitionBy("day").parquet(f"{path}/latest")  # one pass over the lines for all these days
+        latest = spark.read.schema(latest.schema).parquet(f"{path}/latest")
     for day in days:
-        of_day = (F.col("arrived_at") >= F.lit(day).cast("timestamp_ntz")) & (F.col("arrived_at") < F.lit(day + timedelta(days=1)).cast("timestamp_ntz"))
-        update_history(spark, path, moments_of(delivered.where(of_day), files, sources))
+        update_history(spark, path, latest.where(F.col("day") == F.lit(day)).drop("day"))
     return read_history(spark, path)

@@ -6,11 +6,13 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordprep.operators.similar_names import nearest_names
 from recordprep.plans import customer_history as history
 from recordprep.plans import file_erasure
 from recordprep.sinks.storage import new_work_dir
+from tests.test_cleansing import lines_frame
 
 D, T = datetime.date, datetime.datetime
 BORN = D(1990, 1, 2)
@@ -89,6 +91,32 @@ def test_history_moves_its_rows_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_birthdates_are_read_once_and_unreadable_ones_dont_count(spark):
+    # Made-up lines.
+    lines = ["Ann;;Lee;01/02/1990;NL;f;facebook", "ANN;;LEE;1990-01-02;UK;;mail", "ANN;;LEE;1990-01-02;UK;;mail", "Ann;;Lee;1990-02-30;US;f;mail", "Ann;;Lee;;US;f;mail", "Bo;;Kim;unknown;US;m;mail"]
+    delivered = lines_frame(spark, lines, file_id=1).unionByName(lines_frame(spark, lines[:1], file_id=2)).unionByName(lines_frame(spark, lines[:1], file_id=3))
+    files = spark.createDataFrame([(1, T(2026, 1, 1)), (1, T(2026, 1, 1)), (2, None)], "file_id bigint, exported_at timestamp_ntz")
+    found = history.moments_of(delivered.withColumn("day", F.lit(7)), files, ["facebook"], per=["day"])
+    assert [tuple(r) for r in found.collect()] == [(7, "ann lee", BORN, T(2026, 1, 1), (1, 4, "UK", "", "other"))]
+    filters = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Filter" in line.partition("(")[0] or " Filter (" in line]
+    assert filters and not any("yyyy" in line for line in filters)
+
+
+def test_small_update_leaves_the_stored_moments_in_place(spark, monkeypatch):
+    path, found = new_work_dir(spark, "t-history"), []
+    many = moments(spark, [(0, 1, "NL")]).crossJoin(spark.range(20000)).withColumn("name_key", F.concat("name_key", F.col("id").cast("string"))).drop("id")
+    history.update_history(spark, path, many)
+    monkeypatch.setattr(history, "stretches_of", lambda rows, f=history.stretches_of: found.append(rows) or f(rows))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+        history.update_history(spark, path, many.limit(1))
+        assert "SortMergeJoin" not in found[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found[0].count() == 2 and history.read_history(spark, path).count() == 20000
+
+
 def test_update_leaves_others_as_stored_and_stopped_ones_dont_count(spark, monkeypatch):
     path = new_work_dir(spark, "t-history")
     other = moments(spark, [(0, 1, "DE")]).replace("ann lee", "bo kim", "name_key")
